@@ -10,13 +10,15 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll import schemas
+from tillroll import Warehouse, schemas
 from tillroll.runtime import BROADCAST_BYTES, HOT_KEYS, MAX_BLOCKS, SAMPLE_ONE_IN, small_frame
 
 # The last minute of a month, so that small offsets cross a minute, a day and a month.
@@ -81,6 +83,17 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage makes, with small tasks left unmerged."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = Counter(row[-1] for row in rows_of(frame.withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
+def data_files(warehouse: Warehouse, folder: str) -> set[Path]:
+    return set((Path(urlparse(warehouse.location).path) / folder).rglob("*.parquet"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
@@ -108,6 +121,10 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(sql, folder).to_pylist()]
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """Names, types and rows must be equal. Doubles may differ by the order in which they were summed."""
     actual, expected = frame.toArrow(), run_sql(sql, folder)

@@ -39,6 +39,7 @@ def consolidate(warehouse: Warehouse, table: str = EVENTS_TABLE, overwrite: bool
     """
     sources = monthly_tables(warehouse, table)
     warehouse.write(table, read_tables(warehouse, sources), "replace" if overwrite else "append")
+    warehouse.set_notes(table, {"months": sorted({*warehouse.notes(table).get("months", []), *sources})})
     return sources
 
 

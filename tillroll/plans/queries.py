@@ -14,7 +14,7 @@ from tillroll.functions.shop import money_total
 from tillroll.operators.joins import join_on, union_all
 from tillroll.plans import build, export, loading, maintenance, merging
 from tillroll.plans.drills import run_until_stopped
-from tillroll.runtime import checkpoint, scratch_folder
+from tillroll.runtime import checkpoint, scratch_folder, unique_name
 from tillroll.sources.database import Database
 from tillroll.sources.names import CATALOG_TABLE, EVENTS_TABLE
 from tillroll.sources.snapshot import PENDING_TABLES, Snapshot
@@ -141,8 +141,8 @@ def export_enriched_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def database_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first pending month as read back from a new table of the database that the session names."""
-    database, table = Database.from_session(spark), PENDING_TABLES[0]
-    database.write(table, Snapshot(spark, sf_dir).read(table))
+    database, table = Database.from_session(spark), unique_name("events")
+    database.write(table, Snapshot(spark, sf_dir).read(PENDING_TABLES[0]))
     return database.read(spark, table, schemas.EVENTS)
 
 

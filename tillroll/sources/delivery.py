@@ -6,6 +6,8 @@ reject a file, and would need a single task for any file that has line breaks in
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tillroll.sources.records import parse_records
 # A quote left open swallows the lines after it. A record of this size is taken for such an accident.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class InvalidFile(ValueError):
     """A file that has to be wholly valid is not."""
@@ -37,7 +41,7 @@ def read_lines(spark: SparkSession, folder: str, file_name: str, newline: str =
     """A file's lines after its header, as ``seq``, ``file_name`` and ``line_text``; ``seq`` rises with gaps."""
     # The splits of a single file are numbered in file order, so these ids follow the lines,
     # come out the same when a task is retried, and are 0 for the header alone.
-    lines = spark.read.text(f"{folder}/{file_name}", lineSep=newline).select(
+    lines = spark.read.text(_GLOB_CHARACTER.sub(r"\\\g<0>", f"{folder}/{file_name}"), lineSep=newline).select(
         F.monotonically_increasing_id().alias("seq"),
         F.lit(file_name).alias("file_name"),
         F.col("value").alias("line_text"),

@@ -81,7 +81,13 @@ class Warehouse:
 
     def notes(self, name: str) -> Notes:
         """What was recorded with the table's current rows; empty if nothing was, or there is no table."""
-        return json.loads(self._properties(name).get(_NOTES, "{}")) if self.exists(name) else {}
+        stored = self._properties(name).get(_NOTES) if self.exists(name) else None
+        return json.loads(bytes.fromhex(stored)) if stored else {}
+
+    def set_notes(self, name: str, notes: Notes) -> None:
+        """Replace the table's notes without changing its rows."""
+        # In hex, because Spark blanks out a property that has "url" or "token" in it, as "hourly.csv" does.
+        self._set_property(name, _NOTES, json.dumps(notes).encode().hex())
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
         """Create an empty table. Returns False, and leaves the table alone, if it exists."""
@@ -201,7 +207,7 @@ class Warehouse:
             self._drop(name)
             raise
         if notes:
-            self._set_notes(name, notes)
+            self.set_notes(name, notes)
 
     def _apply_patch(self, name: str) -> None:
         """Copy a complete patch into its table. Every step can be done again."""
@@ -212,7 +218,7 @@ class Warehouse:
         for value in set(plan["values"]) - filled:
             partition = f"{_quoted(column)} = {_literal(str(value))}"
             self.spark.sql(f"ALTER TABLE {self._id(name)} DROP IF EXISTS PARTITION ({partition})")
-        self._set_notes(name, plan["notes"])
+        self.set_notes(name, plan["notes"])
         self._drop(_PATCH + name)
 
     def _insert(self, name: str, rows: DataFrame, partition_by: Sequence[str], overwrite: bool = False) -> None:
@@ -228,9 +234,6 @@ class Warehouse:
     def _set_property(self, name: str, key: str, value: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._id(name)} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
 
-    def _set_notes(self, name: str, notes: Notes) -> None:
-        self._set_property(name, _NOTES, json.dumps(notes))
-
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._id(name)} RENAME TO {self._id(new_name)}")
 

@@ -40,7 +40,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             # Batch ids mean nothing without their tables, so the two are kept together.
             .option("checkpointLocation", f"{self.warehouse.location}/_streams/{self.table}")
-            .foreachBatch(self._write_cached)
+            .foreachBatch(self._hold_and_write)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -49,7 +49,7 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.warehouse.read(self.table)
 
-    def _write_cached(self, batch: DataFrame, batch_id: int) -> None:
+    def _hold_and_write(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             self.write_batch(batch, batch_id)
@@ -64,9 +64,6 @@ class MergingJob(StreamJob):
         self.warehouse.recover(self.table)
         if batch_id > self.warehouse.notes(self.table).get("batch", -1):
             self.merge(batch, {"batch": batch_id})
-        else:
-            # Spark saves a streaming aggregation's state only when the batch is computed.
-            batch.count()
 
     @abstractmethod
     def merge(self, batch: DataFrame, notes: Notes) -> None:

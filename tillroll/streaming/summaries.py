@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.shop import money_total
 from tillroll.functions.times import utc_month
 from tillroll.operators.products import best_records
+from tillroll.runtime import checkpoint
 from tillroll.sources.warehouse import Notes
 from tillroll.streaming.job import MergingJob
 
@@ -34,6 +35,10 @@ class UpsertJob(MergingJob):
             rows = versions.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
         self.warehouse.replace_partitions(self.table, rows, PART, parts, notes)
 
+    def _hold_and_write(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark saves the aggregation's state as the batch is computed, so even a replayed batch must be, in full.
+        self.write_batch(checkpoint(batch), batch_id)
+
 
 class BestProducts(UpsertJob):
     """Keeps each product's most complete record, and its number of records, while catalogue records arrive."""
