@@ -80,7 +80,7 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def largest_task_share(frame: DataFrame) -> float:

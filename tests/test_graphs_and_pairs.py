@@ -44,13 +44,13 @@ def test_pagerank_equals_the_power_method(spark, any_scale):
     assert dict(rows_of(ranked)) == pytest.approx(dict(enumerate(scores)), rel=1e-12)
 
 
-@pytest.mark.parametrize("small_group", [1, 4, 100])
-def test_recurring_pairs_are_exact_whichever_groups_count_as_large(spark, any_scale, small_group):
+@pytest.mark.parametrize("tile", [1, 4, 100])
+def test_recurring_pairs_are_exact_whichever_groups_count_as_huge(spark, any_scale, tile):
     chance = random.Random(4)
     groups = [chance.sample(range(30), size) for size in [1, 2, 2, 3, 3, 3, 4, 4, 4, 5, 9, 15, 22]]
     counts = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
     members = small_frame(spark, [(n, item) for n, items in enumerate(groups) for item in items], "group int, item int")
-    assert_rows(recurring_pairs(members, small_group), [(*pair, count) for pair, count in counts.items() if count > 1])
+    assert_rows(recurring_pairs(members, tile), [(*pair, count) for pair, count in counts.items() if count > 1])
 
 
 def test_a_huge_group_counts_without_being_expanded(spark):

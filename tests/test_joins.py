@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_rows, final_plan, largest_task_share, rows_of, settings
-from tillroll.operators.joins import lookup
-from tillroll.runtime import BROADCAST_BYTES, small_frame
+from tillroll.operators.joins import lookup, repeated_lookup
+from tillroll.runtime import BROADCAST_BYTES, checkpoint, measured_checkpoint, small_frame
 
 FACTS = [("x", key) for key in [1] * 30 + [None] * 30 + [9] * 30 + [2, 2, 3, 8]]
 DIMENSION = [(1, "one"), (2, "two"), (3, None), (4, "unused"), (None, "nobody")]
@@ -33,3 +33,13 @@ def test_a_third_of_the_rows_being_copies_does_not_overload_a_task(spark):
     facts = spark.range(30_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id"))
     with settings(spark, AS_IF_HUGE):
         assert largest_task_share(lookup(facts, spark.range(30_000), ["id"])) < 0.15
+
+
+def test_a_loop_of_lookups_shuffles_the_facts_once(spark):
+    facts = checkpoint(spark.range(1_000).select((F.col("id") % 100).alias("id")))
+    with settings(spark, AS_IF_HUGE), repeated_lookup(facts, ["id"]) as facts_with:
+        for step in range(2):
+            joined = facts_with(measured_checkpoint(spark.range(100).withColumn("step", F.lit(step))))
+            assert_rows(joined, [(n % 100, step) for n in range(1_000)])
+        # The one shuffle that the join asks for is the dimension's.
+        assert final_plan(joined).count("ENSURE_REQUIREMENTS") == 1

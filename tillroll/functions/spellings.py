@@ -24,6 +24,7 @@ _UUID_DIGITS = r"\p{XDigit}{4}(?:-?\p{XDigit}{4}){7}"
 _UUID = rf"{_UUID_DIGITS}|\{{{_UUID_DIGITS}\}}"
 # Start and length of the five groups of a UUID among its 32 digits.
 _UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+_PROPER_UUID = "-".join(f"[0123456789abcdef]{{{length}}}" for _, length in _UUID_GROUPS)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -31,17 +32,23 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def split_fields(record: Column, width: int, line_breaks: bool = False) -> Column:
     """The record's fields with their quotes still on, or null unless it has ``width`` well-formed ones.
 
     ``line_breaks`` allows line breaks inside quoted fields.
     """
     unbroken = ~(record.contains("\n") | record.contains("\r"))
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    well_formed = matches(record, f"{_FIELD}(?:,{_FIELD}){{{width - 1}}}")
+    well_formed = matches(record, ",".join([_FIELD] * width))
+    # Most records have no quotes, or no commas within them, and can do without the regular expressions.
+    plain = (occurrences(record, ",") == width - 1) & ((unbroken & ~record.contains('"')) | well_formed)
     return (
         F.when(~F.is_valid_utf8(record) | ~(unbroken | F.lit(line_breaks)), None)
-        .when(unbroken & ~record.contains('"'), F.when(commas == width - 1, F.split(record, ",")))
+        .when(plain, F.split(record, ","))
         .when(well_formed, F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1))
     )
 
@@ -76,4 +83,4 @@ def parse_uuid(text: Column) -> Column:
     """A UUID in lower-case 8-4-4-4-12 form, whatever its case, hyphens and braces were."""
     digits = F.lower(F.replace(F.btrim(text, F.lit("{}")), F.lit("-")))
     groups = (digits.substr(start, length) for start, length in _UUID_GROUPS)
-    return F.when(matches(text, _UUID), F.concat_ws("-", *groups))
+    return F.when(matches(text, _PROPER_UUID), text).when(matches(text, _UUID), F.concat_ws("-", *groups))

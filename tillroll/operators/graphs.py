@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, repeated_lookup
 from tillroll.runtime import Measured, checkpoint, measured_checkpoint
 
 
@@ -72,10 +72,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     )
 
     scored, score = shares, F.lit(1 / node_count)
-    for _ in range(iterations):
-        flows = scored.select(F.col("target").alias("node"), (score * F.col("share")).alias("flow"))
-        received = measured_checkpoint(flows.groupBy("node").agg(F.sum("flow").alias("inflow")), flow=F.sum("inflow"))
-        even_share = (1 - damping * (received.totals["flow"] or 0.0)) / node_count
-        scored = lookup(shares, received, ["node"])
-        score = even_share + damping * F.coalesce("inflow", F.lit(0.0))
+    with repeated_lookup(shares, ["node"]) as shares_with:
+        for _ in range(iterations):
+            inflows = scored.groupBy("target").agg(F.sum(score * F.col("share"))).toDF("node", "inflow")
+            received = measured_checkpoint(inflows, flow=F.sum("inflow"))
+            even_share = (1 - damping * (received.totals["flow"] or 0.0)) / node_count
+            scored, score = shares_with(received), even_share + damping * F.zeroifnull("inflow")
     return lookup(everyone.frame, received, ["node"]).select("node", score.alias("score"))

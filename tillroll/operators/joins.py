@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,26 +46,60 @@ def lookup(
     The busiest keys are estimated from a sample. Where the facts are costly to compute, ``skew_from``
     names a cheaper frame with much the same keys to sample instead.
     """
-    spark = facts.sparkSession
     measured = dimension if isinstance(dimension, Measured) else measured_checkpoint(dimension)
-    if measured.size <= BROADCAST_BYTES.of(spark):
+    if _fits_broadcast(measured):
         return join_on(facts, F.broadcast(measured.frame), keys, how, nulls_match)
+    split = _SplitFacts.of(facts, keys, facts if skew_from is None else skew_from)
+    return split.join(measured.frame, how, nulls_match)
 
-    busiest = F.broadcast(_busiest_keys(facts if skew_from is None else skew_from, keys))
-    hot_dimension = join_on(measured.frame, busiest, keys, "semi", nulls_match=True)
-    hot_facts = join_on(facts, busiest, keys, "semi", nulls_match=True)
-    other_facts = join_on(facts, busiest, keys, "anti", nulls_match=True)
-    return union_all(
-        [
-            join_on(hot_facts, F.broadcast(hot_dimension), keys, how, nulls_match),
-            join_on(other_facts, measured.frame.hint("merge"), keys, how, nulls_match),
-        ]
-    )
-
-
-def _busiest_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``spark.tillroll.hotKeys`` keys, checkpointed so that every use sees the same ones."""
-    spark = facts.sparkSession
-    sampled = facts.select(*keys).sample(fraction=1 / SAMPLE_ONE_IN.of(spark), seed=0)
-    counted = sampled.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    return checkpoint(counted.orderBy(F.desc("_rows")).limit(HOT_KEYS.of(spark)).select(*keys))
+
+@contextmanager
+def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[Measured], DataFrame]]:
+    """A left ``lookup`` for loops, where the same checkpointed ``facts`` meet a new dimension each time.
+
+    If a shuffle join is needed, the facts are shuffled once and cached until the ``with`` block ends.
+    """
+    split: _SplitFacts | None = None
+
+    def join(dimension: Measured) -> DataFrame:
+        nonlocal split
+        if _fits_broadcast(dimension):
+            return lookup(facts, dimension, keys)
+        if split is None:
+            split = _SplitFacts.of(facts, keys, facts)
+            split = replace(split, others=split.others.repartition(*keys).sortWithinPartitions(*keys).persist())
+        return split.join(dimension.frame, "left")
+
+    try:
+        yield join
+    finally:
+        if split is not None:
+            split.others.unpersist()
+
+
+@dataclass(frozen=True)
+class _SplitFacts:
+    """Facts in two parts: those of the ``busiest`` keys, at most ``spark.tillroll.hotKeys``, and the others."""
+
+    busiest: DataFrame
+    hot: DataFrame
+    others: DataFrame
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str], skew_from: DataFrame) -> _SplitFacts:
+        spark = facts.sparkSession
+        sampled = skew_from.select(*keys).sample(fraction=1 / SAMPLE_ONE_IN.of(spark), seed=0)
+        counted = sampled.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+        # The checkpoint makes sure that both parts are cut by the same keys.
+        busiest = F.broadcast(checkpoint(counted.orderBy(F.desc("_rows")).limit(HOT_KEYS.of(spark)).select(*keys)))
+        return cls(busiest, *(join_on(facts, busiest, keys, how, nulls_match=True) for how in ("semi", "anti")))
+
+    def join(self, dimension: DataFrame, how: str, nulls_match: bool = False) -> DataFrame:
+        keys = self.busiest.columns
+        hot_dimension = F.broadcast(join_on(dimension, self.busiest, keys, "semi", nulls_match=True))
+        hot = join_on(self.hot, hot_dimension, keys, how, nulls_match)
+        return hot.unionByName(join_on(self.others, dimension.hint("merge"), keys, how, nulls_match))
+
+
+def _fits_broadcast(dimension: Measured) -> bool:
+    return dimension.size <= BROADCAST_BYTES.of(dimension.frame.sparkSession)

@@ -128,16 +128,13 @@ def with_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def _cut(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``_position``, its group's sorted ``_cuts`` if any, and ``_block``, how many it has passed."""
-    frame = frame.withColumn("_position", F.struct(*order))
-    cut_list = F.sort_array(F.collect_list("_position")).alias("_cuts")
-    if keys:
-        # Groups whose hashes collide merely share their cuts.
-        frame = frame.withColumn("_group", F.xxhash64(*keys))
-        cuts = _sample_cuts(frame.select("_group", "_position"))
-        frame = join_on(frame, F.broadcast(cuts.frame.groupBy("_group").agg(cut_list)), ["_group"], "left")
-    else:
-        cuts = _sample_cuts(frame.select("_position"))
-        frame = frame.withColumn("_cuts", cuts.frame.agg(cut_list).scalar())
+    # Groups whose hashes collide merely share their cuts. Without keys the hash is 0, but not as a
+    # literal, for which Catalyst would turn the hash join below into a nested loop.
+    group = F.xxhash64(*keys) if keys else F.xxhash64(*order) * 0
+    frame = frame.withColumns({"_group": group, "_position": F.struct(*order)})
+    cuts = _sample_cuts(frame.select("_group", "_position"))
+    cut_lists = cuts.frame.groupBy("_group").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+    frame = join_on(frame, F.broadcast(cut_lists), ["_group"], "left")
 
     # A binary search, unrolled so that it stays in generated code.
     block = F.col("_block")

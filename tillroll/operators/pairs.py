@@ -1,9 +1,9 @@
-"""Which items occur together in several groups, without pairing up the items of a large group.
+"""Which items occur together in several groups, without pairing up the items of a huge group.
 
 Expanding a group of n items takes n²/2 rows, so one huge group would outweigh all the rest, and nearly all
-its pairs would then be thrown away for occurring once. Only small groups are expanded here. A pair that is in
-two groups is either in a small one or in the overlap of two large ones; large groups are merely asked
-whether they hold such a pair. The counts are exact, and no group is left out.
+its pairs would then be thrown away for occurring once. Huge groups are therefore never expanded. A pair that
+is in two groups is either in an ordinary one or in the overlap of two huge ones, and the huge groups are
+merely asked whether they hold such a pair. The counts are exact, and no group is left out.
 """
 
 from __future__ import annotations
@@ -12,70 +12,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.runtime import checkpoint, measured_checkpoint
+from tillroll.runtime import checkpoint
 
-SMALL_GROUP = 128
+# About how many items are ever held in one array.
+TILE = 128
 
 
-def recurring_pairs(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
+def recurring_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     """From distinct rows of (``group``, ``item``): the items ``a`` < ``b`` that share two or more ``groups``."""
-    recurring = members.groupBy("item").agg(F.count("*").alias("groups")).where(F.col("groups") > 1).select("item")
-    sized = measured_checkpoint(_with_size(lookup(members, recurring, ["item"], "semi")), largest=F.max("size"))
-    is_small = F.col("size") <= small_group
-
-    lists = sized.frame.where(is_small).groupBy("group").agg(F.collect_list("item").alias("items"))
-    counts = _combine(lists, F.col("items"), F.col("items")).groupBy("a", "b").agg(F.count("*").alias("groups"))
-    if (sized.totals["largest"] or 0) > small_group:
-        counts = _add_large_groups(counts, sized.frame.where(~is_small).drop("size"), small_group)
+    recurring = members.groupBy("item").count().where(F.col("count") > 1).select("item")
+    tiles = _tiles(lookup(members, recurring, ["item"], "semi"), tile)
+    least_huge = _least_huge_size(tiles, tile)
+    is_huge = F.col("size") >= least_huge if least_huge else F.lit(False)
+
+    counts = _pairs(tiles.where(~is_huge)).groupBy("a", "b").agg(F.count("*").alias("groups"))
+    if least_huge:
+        counts = _add_huge_groups(counts, tiles.where(is_huge).select("group", F.explode("items").alias("item")), tile)
     return counts.where(F.col("groups") > 1)
 
 
-def _add_large_groups(counts: DataFrame, large: DataFrame, tile: int) -> DataFrame:
-    """Add to each pair's count the large groups that hold it, and add the pairs that only large groups share."""
-    by_item = large.select(F.col("item").alias("group"), F.col("group").alias("item"))
-    overlaps = _tiled_pairs(by_item, tile).select(F.struct("a", "b").alias("group"), F.col("group").alias("item"))
+def _least_huge_size(tiles: DataFrame, tile: int) -> int | None:
+    """A group is huge if it exceeds a tile and has more items than there are groups of at least its size.
+
+    Comparing it with each of those is then cheaper than expanding it.
+    """
+    # Groups of n different sizes take n²/2 rows, so this list is short.
+    sizes = tiles.where(F.col("size") > tile).groupBy("size").agg(F.count_distinct("group")).collect()
+    least, huge_groups = None, 0
+    for size, groups in sorted(sizes, reverse=True):
+        huge_groups += groups
+        if size <= huge_groups:
+            break
+        least = size
+    return least
+
+
+def _add_huge_groups(counts: DataFrame, huge: DataFrame, tile: int) -> DataFrame:
+    """Add to each pair's count the huge groups that hold it, and add the pairs that only huge groups share."""
+    holders = _tiles(huge.select(F.col("item").alias("group"), F.col("group").alias("item")), tile)
+    overlaps = _pairs(holders).select(F.struct("a", "b").alias("group"), F.col("group").alias("item"))
     # Every pair within an overlap belongs to the result.
-    shared = _tiled_pairs(overlaps, tile).select("a", "b", F.lit(0).alias("groups"))
+    shared = _pairs(_tiles(overlaps, tile)).select("a", "b", F.lit(0).alias("groups"))
     candidates = checkpoint(_total(counts.unionByName(shared)))
 
-    holders = checkpoint(_tiles(by_item, tile).withColumnRenamed("group", "a"))
-    asked = lookup(candidates, holders.select("a", "tiles").distinct(), ["a"], "inner")
-    answered = lookup(asked.select("a", "b", _each_tile("tile")), holders.drop("tiles"), ["a", "tile"], "inner")
+    holders = holders.withColumnRenamed("group", "a")
+    asked = lookup(candidates, holders.select("a", "tiles").distinct(), ["a"], "inner").select("a", "b", _each("tile"))
+    answered = lookup(asked, holders.select("a", "tile", "items"), ["a", "tile"], "inner")
     holding_a = answered.select("a", "b", F.explode("items").alias("group"))
-    holding_both = lookup(holding_a, large.withColumnRenamed("item", "b"), ["group", "b"], "semi")
+    holding_both = lookup(holding_a, huge.withColumnRenamed("item", "b"), ["group", "b"], "semi")
     return _total(candidates.unionByName(holding_both.select("a", "b", F.lit(1).alias("groups"))))
 
 
-def _with_size(members: DataFrame) -> DataFrame:
-    return lookup(members, members.groupBy("group").agg(F.count("*").alias("size")), ["group"], "inner")
-
-
 def _tiles(members: DataFrame, tile: int) -> DataFrame:
-    """Deal each group's items by hash into as many ``tiles`` as it takes to have about ``tile`` items in each."""
-    return (
-        _with_size(members)
+    """Deal each group's items by hash into as many ``tiles`` as it takes to have about ``tile`` in each."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    return checkpoint(
+        lookup(members, sizes, ["group"], "inner")
         .withColumn("tiles", F.ceil(F.col("size") / tile))
-        .groupBy("group", "tiles", F.pmod(F.xxhash64("item"), F.col("tiles")).alias("tile"))
+        .groupBy("group", "size", "tiles", F.pmod(F.xxhash64("item"), F.col("tiles")).alias("tile"))
         .agg(F.collect_list("item").alias("items"))
     )
 
 
-def _tiled_pairs(members: DataFrame, tile: int) -> DataFrame:
-    """The pairs of each group, made from two tiles at a time so that the work spreads over many tasks."""
-    tiles = checkpoint(_tiles(members, tile))
-    left = tiles.select("group", F.col("tile").alias("row"), _each_tile("column"), F.col("items").alias("left"))
-    right = tiles.select("group", _each_tile("row"), F.col("tile").alias("column"), F.col("items").alias("right"))
-    return _combine(left.join(right.hint("merge"), ["group", "row", "column"]), F.col("left"), F.col("right"))
+def _pairs(tiles: DataFrame) -> DataFrame:
+    """The pairs of each group, made from two tiles at a time so that a long group spreads over many tasks."""
+    items, several = F.col("items"), tiles.where(F.col("tiles") > 1)
+    left = several.select("group", F.col("tile").alias("row"), _each("column"), items.alias("left"))
+    right = several.select("group", _each("row"), F.col("tile").alias("column"), items.alias("right"))
+    return (
+        tiles.where(F.col("tiles") == 1)
+        .select("group", items.alias("left"), items.alias("right"))
+        .unionByName(left.join(right.hint("merge"), ["group", "row", "column"]).drop("row", "column"))
+        .withColumn("a", F.explode("left"))
+        .withColumn("b", F.explode("right"))
+        .where(F.col("a") < F.col("b"))
+        .select("group", "a", "b")
+    )
 
 
-def _each_tile(name: str) -> Column:
+def _each(name: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias(name)
 
 
-def _combine(lists: DataFrame, left: Column, right: Column) -> DataFrame:
-    paired = lists.withColumn("a", F.explode(left)).withColumn("b", F.explode(right))
-    return paired.where(F.col("a") < F.col("b")).select("group", "a", "b")
-
-
 def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy("a", "b").agg(F.sum("groups").alias("groups"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import micros, micros_between, period_number, periods_touched, shifted
+from tillroll.runtime import checkpoint
 
 # One row in this many lies close enough to the end of its block to be shown to the next.
 _GAPS_PER_BLOCK = 60
@@ -51,7 +52,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures:
     shown = spans.withColumn("_block", F.explode(periods_touched("start_time", reach, block))).withColumns(
         {name: F.when(F.col("_block") == home, F.col(name)) for name in measures}
     )
-    pieces = _merge(shown, [*keys, "_block"], gap, measures).drop("_block")
+    pieces = checkpoint(_merge(shown, [*keys, "_block"], gap, measures).drop("_block"))
     # At most two pieces of a block touch its edges, so few are left to merge by key alone.
     whole = home == period_number(reach, block)
     return pieces.where(whole).unionByName(_merge(pieces.where(~whole), keys, gap, measures))

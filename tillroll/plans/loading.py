@@ -18,7 +18,7 @@ from tillroll.operators.ordered import number_rows
 from tillroll.runtime import small_frame
 from tillroll.sources.delivery import list_files, read_catalog, read_lines
 from tillroll.sources.names import CATALOG_FILE, CATALOG_TABLE, CSV_SUFFIX, table_for_file
-from tillroll.sources.records import parse_records, quarantined
+from tillroll.sources.records import parse_records, sort_out_lines
 from tillroll.sources.warehouse import Warehouse
 
 LOAD_MODES = ("append", "resume", "replace")
@@ -127,9 +127,8 @@ def extend_catalog(warehouse: Warehouse, additions: DataFrame, table: str = CATA
 
 def salvage_lines(warehouse: Warehouse, lines: DataFrame, table: str, quarantine: str) -> None:
     """Store the valid ones among raw event ``lines`` in ``table`` and the rest in ``quarantine``, replacing both."""
-    parsed = parse_records(lines, schemas.EVENTS)
-    valid = parsed.where("is_valid").select("seq", "file_name", *schemas.EVENT_COLUMNS)
-    warehouse.write(quarantine, quarantined(parsed), "replace")
+    valid, invalid = sort_out_lines(lines)
+    warehouse.write(quarantine, invalid, "replace")
     warehouse.write(table, valid, "replace")
 
 

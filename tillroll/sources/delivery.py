@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions.spellings import occurrences
 from tillroll.operators.joins import union_all
 from tillroll.operators.ordered import over_ordered, sum_before
 from tillroll.runtime import checkpoint, measured_checkpoint, small_frame
@@ -64,7 +65,7 @@ def join_quoted_lines(lines: DataFrame, newline: str = "\n", max_record_bytes: i
     sums place every line without reading the file from start to end in one task.
     """
     text = F.col("line_text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    quotes = occurrences(text, '"')
     counted = over_ordered(lines.select("seq", text), [], ["seq"], quotes_before=sum_before(quotes))
     marked = checkpoint(
         counted.select(

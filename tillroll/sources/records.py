@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType, TimestampType
 
 from tillroll.functions import spellings
+from tillroll.runtime import checkpoint
+from tillroll.schemas import EVENT_COLUMNS, EVENTS
 
 LAYOUT_FAULT = "layout"
 
@@ -48,10 +50,25 @@ def parse_records(records: DataFrame, schema: StructType, line_breaks: bool = Fa
     )
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    """The invalid lines among parsed raw lines, verbatim, with their faulty fields as the ``reason``."""
-    reason = F.array_join("faults.field", ",").alias("reason")
-    return parsed.where(~F.col("is_valid")).select("seq", "file_name", "line_text", reason)
+def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw event lines once, and return the valid ones as typed events and the invalid ones verbatim.
+
+    Both keep ``seq`` and ``file_name``. An invalid line has its faulty fields as the ``reason``.
+    """
+    invalid = ~F.col("is_valid")
+    judged = checkpoint(
+        parse_records(lines, EVENTS).select(
+            "seq",
+            "file_name",
+            *EVENT_COLUMNS,
+            F.when(invalid, F.col("line_text")).alias("line_text"),
+            F.when(invalid, F.array_join("faults.field", ",")).alias("reason"),
+        )
+    )
+    return (
+        judged.where(F.isnull("reason")).drop("line_text", "reason"),
+        judged.where(F.isnotnull("reason")).drop(*EVENT_COLUMNS),
+    )
 
 
 def evaluate_once(frame: DataFrame, keep: list[str], *columns: Column) -> DataFrame:

@@ -33,11 +33,6 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str) -> DataFrame:
-        """The table's files as a stream."""
-        # A streaming source must be a folder or a glob; the braces make a glob that also matches a single file.
-        return self.spark.readStream.schema(_SCHEMAS[table]).parquet(self.path(f"{{{table}}}"))
-
     @property
     def log(self) -> DataFrame:
         """The combined event log before cleaning, with its load order ``seq``."""

@@ -17,9 +17,9 @@ from tillroll.operators.products import best_attributes
 from tillroll.operators.repeats import BURST_COLUMNS, REPEAT_GAP, as_bursts, merge_bursts
 from tillroll.plans.merging import EventMerge
 from tillroll.runtime import Measured, measured_checkpoint
-from tillroll.schemas import EVENT_COLUMNS, EVENTS
+from tillroll.schemas import EVENT_COLUMNS
 from tillroll.sources.names import MONTHLY_FILE
-from tillroll.sources.records import parse_records, quarantined
+from tillroll.sources.records import sort_out_lines
 from tillroll.sources.warehouse import Notes
 from tillroll.streaming.job import MergingJob, StreamJob
 
@@ -34,12 +34,13 @@ class LoadEvents(StreamJob):
     quarantine: str = "quarantine"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_records(stream.where(matches(F.col("file_name"), MONTHLY_FILE)), EVENTS)
+        return stream.where(matches(F.col("file_name"), MONTHLY_FILE))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        valid, invalid = sort_out_lines(batch)
         source = F.lower(F.substring_index("file_name", ".", 1)).alias("source_table")
-        self.warehouse.put_batch(self.table, batch.where("is_valid").select("seq", source, *EVENT_COLUMNS), batch_id)
-        self.warehouse.put_batch(self.quarantine, quarantined(batch), batch_id)
+        self.warehouse.put_batch(self.table, valid.select("seq", source, *EVENT_COLUMNS), batch_id)
+        self.warehouse.put_batch(self.quarantine, invalid, batch_id)
 
 
 @dataclass

@@ -40,7 +40,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             # Batch ids mean nothing without their tables, so the two are kept together.
             .option("checkpointLocation", f"{self.warehouse.location}/_streams/{self.table}")
-            .foreachBatch(self._hold_and_write)
+            .foreachBatch(self.write_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -49,13 +49,6 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.warehouse.read(self.table)
 
-    def _hold_and_write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
 
 class MergingJob(StreamJob):
     """A job that changes stored rows. The table's notes hold the last batch merged, which is never merged again."""

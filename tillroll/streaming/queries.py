@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a snapshot's files as a stream into a scratch warehouse until it has caught up."""
+"""The streaming jobs, each filling a scratch warehouse from a snapshot's table, which is replayed as a stream."""
 
 from __future__ import annotations
 
@@ -11,54 +11,55 @@ from tillroll.sources.snapshot import Snapshot
 from tillroll.sources.warehouse import BATCH, Warehouse
 from tillroll.streaming.behaviour import CartConversions, UserVisits
 from tillroll.streaming.events import CleanAndEnrich, EnrichEvents, LoadEvents, RemoveRepeats
+from tillroll.streaming.replay import replay
 from tillroll.streaming.summaries import PART, BestProducts, SlidingActivity
 
 
 def stream_load_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed events loaded from a stream of raw lines."""
     job = LoadEvents(Warehouse.scratch(spark), EVENTS_TABLE)
-    return job.catch_up(Snapshot(spark, sf_dir).stream("event_lines")).drop(BATCH)
+    return replay(Snapshot(spark, sf_dir).lines, job).drop(BATCH)
 
 
 def stream_remove_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event table kept free of one-second repeats from a stream of events."""
     job = RemoveRepeats(Warehouse.scratch(spark), EVENTS_TABLE)
-    return job.catch_up(Snapshot(spark, sf_dir).stream("shop_events")).select(*EVENT_COLUMNS)
+    return replay(Snapshot(spark, sf_dir).log, job).select(*EVENT_COLUMNS)
 
 
 def stream_enrich_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stream of events, stored with category and brand."""
     snapshot = Snapshot(spark, sf_dir)
     job = EnrichEvents(Warehouse.scratch(spark), EVENTS_TABLE, snapshot.catalog)
-    return job.catch_up(snapshot.stream("shop_events")).drop(BATCH)
+    return replay(snapshot.log, job).drop(BATCH)
 
 
 def stream_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stream of events, cleaned and enriched, without those that came more than a day late."""
     snapshot = Snapshot(spark, sf_dir)
     job = CleanAndEnrich(Warehouse.scratch(spark), EVENTS_TABLE, snapshot.catalog)
-    return job.catch_up(snapshot.stream("shop_events")).select(*ENRICHED_COLUMNS)
+    return replay(snapshot.log, job).select(*ENRICHED_COLUMNS)
 
 
 def stream_best_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best record of each product, kept from a stream of catalogue records."""
     job = BestProducts(Warehouse.scratch(spark), "products")
-    return job.catch_up(Snapshot(spark, sf_dir).stream("product_catalog")).drop(PART)
+    return replay(Snapshot(spark, sf_dir).catalog, job).drop(PART)
 
 
 def stream_sliding_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each event type's activity over the past hour, every quarter of an hour, kept from a stream of events."""
     job = SlidingActivity(Warehouse.scratch(spark), "activity")
-    return job.catch_up(Snapshot(spark, sf_dir).stream("shop_events")).drop(PART)
+    return replay(Snapshot(spark, sf_dir).log, job).drop(PART)
 
 
 def stream_user_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's visits, kept from a stream of events."""
     job = UserVisits(Warehouse.scratch(spark), "visits")
-    return job.catch_up(Snapshot(spark, sf_dir).stream("shop_events")).drop(END_DAY)
+    return replay(Snapshot(spark, sf_dir).log, job).drop(END_DAY)
 
 
 def stream_cart_conversions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The carts followed by a purchase within an hour, found in a stream of events."""
     job = CartConversions(Warehouse.scratch(spark), "conversions")
-    return job.catch_up(Snapshot(spark, sf_dir).stream("shop_events")).drop(BATCH)
+    return replay(Snapshot(spark, sf_dir).log, job).drop(BATCH)

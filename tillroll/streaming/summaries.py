@@ -35,9 +35,9 @@ class UpsertJob(MergingJob):
             rows = versions.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
         self.warehouse.replace_partitions(self.table, rows, PART, parts, notes)
 
-    def _hold_and_write(self, batch: DataFrame, batch_id: int) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves the aggregation's state as the batch is computed, so even a replayed batch must be, in full.
-        self.write_batch(checkpoint(batch), batch_id)
+        super().write_batch(checkpoint(batch), batch_id)
 
 
 class BestProducts(UpsertJob):
