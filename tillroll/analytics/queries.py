@@ -91,8 +91,7 @@ def buyer_rfm(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month's first-time buyers, followed through the log and the pending months."""
-    snapshot = Snapshot(spark, sf_dir)
-    return shoppers.cohort_retention(snapshot.events.unionByName(snapshot.new_months))
+    return shoppers.cohort_retention(Snapshot(spark, sf_dir).all_events)
 
 
 def linked_users(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The exact reports in plain DuckDB SQL over a snapshot's tables, for the tests to compare with."""
 
-from tillroll.operators.sql import ALL_EVENTS, DAY, MONTH, PRICE_TOTAL, best, cleaned, enriched
+from tillroll.operators.sql import ALL_EVENTS, CALENDAR, DAY, MONTH, PRICE_TOTAL, best, cleaned, enriched
 
 _PURCHASES = f"(FROM {enriched(cleaned())} WHERE event_type = 'purchase')"
 
@@ -14,15 +14,13 @@ _BASKETS = """(
     WHERE event_type = 'purchase' AND user_id IS NOT NULL AND user_session IS NOT NULL AND product_id IS NOT NULL
 )"""
 
-_CALENDAR = "(SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS event_date FROM dated)"
-
 DAILY_REVENUE = f"""
 WITH dated AS (SELECT *, {DAY} AS day FROM {_PURCHASES})
 SELECT *, revenue::DOUBLE / nullif(buyers, 0) AS revenue_per_buyer,
        (sum(revenue) OVER (ORDER BY event_date ROWS 6 PRECEDING))::DECIMAL(18, 2) AS revenue_7d
 FROM (
     SELECT event_date, count(day) AS purchases, count(DISTINCT user_id) AS buyers, {PRICE_TOTAL} AS revenue
-    FROM {_CALENDAR} LEFT JOIN dated ON day = event_date
+    FROM {CALENDAR} LEFT JOIN dated ON day = event_date
     GROUP BY event_date
 )
 """
@@ -180,7 +178,7 @@ SELECT event_date,
        count(DISTINCT user_id) FILTER (day > event_date - 7) AS users_7d,
        count(DISTINCT user_id) AS users_30d,
        count(DISTINCT user_id) FILTER (first_day = event_date) AS new_users
-FROM {_CALENDAR} LEFT JOIN dated ON day BETWEEN event_date - 29 AND event_date
+FROM {CALENDAR} LEFT JOIN dated ON day BETWEEN event_date - 29 AND event_date
 GROUP BY event_date
 """
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.shop import PURCHASE, completeness, is_type, money_total
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import following, min_before, over_ordered
-from tillroll.operators.products import best_records, record_rank
+from tillroll.operators.products import best_records, merge_best_records, record_rank
 from tillroll.schemas import ATTRIBUTES
 
 
@@ -99,5 +99,28 @@ def join_fanout(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def change_impact(events: DataFrame, catalog: DataFrame, additions: DataFrame) -> DataFrame:
+    """Each attribute that a refresh with the later ``additions`` would change, with the number of events affected.
+
+    The ``change`` is ``filled``, ``altered`` or, as records are replaced whole, ``emptied``.
+    """
+    old, new = F.col("old_value"), F.col("new_value")
+    values = (
+        F.struct(
+            F.lit(name).alias("attribute"),
+            F.col("old")[name].cast("string").alias("old_value"),
+            F.col(name).cast("string").alias("new_value"),
+        )
+        for name in ATTRIBUTES
+    )
+    return (
+        merge_best_records(best_records(catalog), best_records(additions))
+        .select("product_id", F.inline(F.array(*values)))
+        .where(~old.eqNullSafe(new))
+        .withColumn("change", F.when(old.isNull(), "filled").when(new.isNull(), "emptied").otherwise("altered"))
+        .join(events.groupBy("product_id").agg(F.count("*").alias("events")), "product_id")
+    )
+
+
 def _with_product(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("product_id").isNotNull())

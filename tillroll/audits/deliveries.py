@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.spellings import matches, parse_uuid, split_fields, unquote
 from tillroll.functions.times import utc_month
-from tillroll.operators.joins import lookup, union_all
+from tillroll.operators.joins import join_on, lookup, union_all
 from tillroll.runtime import measured_checkpoint
 from tillroll.schemas import EVENT_COLUMNS, EVENTS
 from tillroll.sources.names import EVENT_FILE, is_monthly_table
@@ -79,6 +79,25 @@ def monthly_table_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_audit_table(name, events) for name, events in tables.items())
 
 
+def redelivered_rows(combined: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named table with rows: how many of them the ``combined`` events already hold, equal in every column.
+
+    Combining appends blindly, and cleaning cannot undo that for untimed rows. A share near 1 means that the
+    table has been combined before.
+    """
+    offered = union_all(rows.select(*EVENT_COLUMNS, F.lit(name).alias("table_name")) for name, rows in tables.items())
+    copies = offered.groupBy(*EVENT_COLUMNS, "table_name").agg(F.count("*").alias("copies"))
+    # The offered rows are the far smaller side, so the history is first narrowed down to them.
+    wanted = offered.drop("table_name").distinct()
+    held = lookup(combined.select(*EVENT_COLUMNS), wanted, EVENT_COLUMNS, "semi", nulls_match=True)
+    return (
+        join_on(copies, held.distinct().withColumn("held", F.lit(1)), EVENT_COLUMNS, "left", nulls_match=True)
+        .groupBy("table_name")
+        .agg(F.sum("copies").alias("row_count"), F.sum(F.col("copies") * F.zeroifnull("held")).alias("already_held"))
+        .withColumn("held_share", F.col("already_held") / F.col("row_count"))
+    )
+
+
 def _audit_table(name: str, events: DataFrame) -> DataFrame:
     months = (
         events.groupBy(*EVENT_COLUMNS)

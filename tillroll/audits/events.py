@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.shop import all_present, money_total
 from tillroll.functions.times import micros, micros_between, utc_date, utc_month
-from tillroll.operators.distributions import holds_position, ranked_values
+from tillroll.operators.distributions import every_day, holds_position, ranked_values
 from tillroll.operators.joins import join_on, lookup, union_all
 from tillroll.operators.ordered import max_before, over_ordered
 from tillroll.operators.products import clean_and_enrich
+from tillroll.runtime import checkpoint
 
 LATENESS_STEPS = {"minute": timedelta(minutes=1), "hour": timedelta(hours=1), "day": timedelta(days=1)}
 OUTLIER_FACTOR = 3
+VOLUME_FACTOR = 1.5
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -41,6 +43,23 @@ def lateness_by_day(log: DataFrame) -> DataFrame:
     )
 
 
+def unusual_volumes(events: DataFrame, factor: float = VOLUME_FACTOR) -> DataFrame:
+    """The UTC days with over ``factor`` times more or fewer events than the median for their weekday.
+
+    A ``low`` day points to an outage or a lost file, a ``high`` one to a promotion, a crawler or a double load.
+    """
+    counted = checkpoint(events.groupBy(utc_date("event_time").alias("event_date")).agg(F.count("*").alias("events")))
+    volume, usual = F.col("events"), F.col("usual_events")
+    return (
+        every_day(counted, "event_date")
+        .join(counted, "event_date", "left")
+        .fillna(0)
+        .withColumn("usual_events", F.median(volume).over(Window.partitionBy(F.weekday("event_date"))))
+        .withColumn("verdict", F.when(volume * factor < usual, "low").when(volume > usual * factor, "high"))
+        .where(F.isnotnull("verdict"))
+    )
+
+
 def price_outliers(log: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """The events whose price is not positive, or over ``factor`` times above or below the product's usual price.
 

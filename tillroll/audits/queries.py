@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.audits import catalog, deliveries, events, repeats
-from tillroll.sources.snapshot import PENDING_TABLES, Snapshot
+from tillroll.sources.snapshot import Snapshot
 
 
 def validate_event_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,8 +26,13 @@ def normalize_session_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def monthly_table_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which pending tables will be combined, with their exact copies and misfiled rows."""
+    return deliveries.monthly_table_audit(Snapshot(spark, sf_dir).pending)
+
+
+def redelivered_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each pending table the log holds already."""
     snapshot = Snapshot(spark, sf_dir)
-    return deliveries.monthly_table_audit({table: snapshot.read(table) for table in PENDING_TABLES})
+    return deliveries.redelivered_rows(snapshot.events, snapshot.pending)
 
 
 def event_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,6 +45,11 @@ def late_event_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return events.lateness_by_day(Snapshot(spark, sf_dir).log)
 
 
+def unusual_event_volumes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days of the log and the pending months with far more or fewer events than usual."""
+    return events.unusual_volumes(Snapshot(spark, sf_dir).all_events)
+
+
 def price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The events whose price is impossible or far from the product's usual one."""
     return events.price_outliers(Snapshot(spark, sf_dir).log)
@@ -90,10 +100,16 @@ def unknown_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 def idle_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalogue's products that are in neither the log nor the pending months."""
     snapshot = Snapshot(spark, sf_dir)
-    return catalog.idle_products(snapshot.events.unionByName(snapshot.new_months), snapshot.catalog)
+    return catalog.idle_products(snapshot.all_events, snapshot.catalog)
 
 
 def join_fanout_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products that would multiply events if the raw catalogue were joined to the log."""
     snapshot = Snapshot(spark, sf_dir)
     return catalog.join_fanout(snapshot.events, snapshot.catalog)
+
+
+def catalog_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What enriching the log again with the later catalogue records would change."""
+    snapshot = Snapshot(spark, sf_dir)
+    return catalog.change_impact(snapshot.events, snapshot.catalog, snapshot.additions)

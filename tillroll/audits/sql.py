@@ -3,9 +3,12 @@
 from tillroll.operators.sql import (
     ALL_EVENTS,
     ATTRIBUTES,
+    CALENDAR,
     DAY,
     EVENT_COLUMNS,
     EVENT_GAPS,
+    EVENTS,
+    GROWN_BEST,
     MONTH,
     PRICE_TOTAL,
     REPEAT_KEY,
@@ -62,6 +65,18 @@ MONTHLY_TABLE_AUDIT = " UNION ALL ".join(
     for table in PENDING_TABLES
 )
 
+REDELIVERED_ROWS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count, count(held) AS already_held,
+           count(held) / count(*) AS held_share
+    FROM {table}
+    LEFT JOIN (SELECT DISTINCT row({EVENT_COLUMNS}) AS held FROM {EVENTS})
+        ON row({EVENT_COLUMNS}) IS NOT DISTINCT FROM held
+    HAVING count(*) > 0
+    """
+    for table in PENDING_TABLES
+)
+
 EVENT_COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
@@ -85,6 +100,18 @@ FROM (
 GROUP BY 1
 """
 
+UNUSUAL_EVENT_VOLUMES = f"""
+WITH dated AS (SELECT {DAY} AS day FROM {ALL_EVENTS})
+SELECT *, if(events < usual_events, 'low', 'high') AS verdict
+FROM (
+    SELECT event_date, count(day) AS events,
+           median(count(day)) OVER (PARTITION BY dayofweek(event_date)) AS usual_events
+    FROM {CALENDAR} LEFT JOIN dated ON day = event_date
+    GROUP BY event_date
+)
+WHERE greatest(events, usual_events) > 1.5 * least(events, usual_events)
+"""
+
 PRICE_OUTLIERS = """
 WITH usual AS (
     SELECT product_id, price AS usual_price FROM shop_events WHERE price > 0
@@ -182,3 +209,15 @@ FROM shop_events JOIN (SELECT product_id, count(*) AS catalog_rows FROM product_
 WHERE catalog_rows > 1
 GROUP BY product_id, catalog_rows
 """
+
+CATALOG_CHANGE_IMPACT = " UNION ALL ".join(
+    f"""
+    SELECT product_id, '{name}' AS attribute, was.{name}::VARCHAR AS old_value, grown.{name}::VARCHAR AS new_value,
+           CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'emptied' ELSE 'altered' END AS change,
+           count(*) AS events
+    FROM shop_events LEFT JOIN {best()} was USING (product_id) LEFT JOIN {GROWN_BEST} grown USING (product_id)
+    WHERE old_value IS DISTINCT FROM new_value
+    GROUP BY ALL
+    """
+    for name in ATTRIBUTES.split(", ")
+)

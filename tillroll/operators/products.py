@@ -38,6 +38,23 @@ def best_records(
     )
 
 
+def merge_best_records(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Merge two frames of one record per product. A stored record gives way only to a strictly more complete one.
+
+    Each product's winning attributes and score come with the ``action`` (``inserted``, ``replaced`` or ``kept``)
+    and the stored record as the struct ``old``.
+    """
+    record = F.struct(*ATTRIBUTES, "score")
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "inserted").when(new["score"] > old["score"], "replaced").otherwise("kept")
+    return (
+        stored.select("product_id", record.alias("old"))
+        .join(offered.select("product_id", record.alias("new")), "product_id", "full")
+        .withColumns({"action": action, "winner": F.when(action == "kept", old).otherwise(new)})
+        .select("product_id", "winner.*", "action", "old")
+    )
+
+
 def best_attributes(catalog: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Each product with these columns of its best record, which is chosen by all three attributes."""
     return best_records(catalog).select("product_id", *attributes)

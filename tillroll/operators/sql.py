@@ -13,6 +13,8 @@ ALL_EVENTS = f"(FROM {EVENTS} UNION ALL FROM {NEW_MONTHS})"
 
 DAY = "make_timestamp(epoch_us(event_time))::DATE"
 MONTH = f"date_trunc('month', {DAY})::DATE"
+# Every date between the first and last "day" of a relation "dated".
+CALENDAR = "(SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS event_date FROM dated)"
 PRICE_TOTAL = "coalesce(sum(price), 0)::DECIMAL(18, 2)"
 
 
@@ -37,6 +39,10 @@ def best(catalog: str = "product_catalog", order: str = "seq") -> str:
     )"""
 
 
+# The best records once the additions count as loaded after the catalogue.
+GROWN_BEST = best("(SELECT *, 1 AS part FROM product_catalog UNION ALL SELECT *, 2 FROM catalog_additions)", "part, seq")
+
+
 def enriched(events: str, products: str = best()) -> str:
     return f"(SELECT e.*, {ATTRIBUTES} FROM {events} e LEFT JOIN {products} p ON e.product_id = p.product_id)"
 

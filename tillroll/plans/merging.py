@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.shop import money_total
 from tillroll.functions.times import shifted, utc_date, utc_month
 from tillroll.operators.joins import union_all
-from tillroll.operators.products import best_records
+from tillroll.operators.products import best_records, merge_best_records
 from tillroll.operators.repeats import REPEAT_GAP, as_bursts, merge_bursts
 from tillroll.runtime import checkpoint
-from tillroll.schemas import ATTRIBUTES, EVENT_COLUMNS
+from tillroll.schemas import EVENT_COLUMNS
 from tillroll.sources.warehouse import Notes, Warehouse
 
 # Tables of runs are partitioned by the UTC day on which a run ends, as text.
@@ -118,18 +118,7 @@ def upsert_best_products(warehouse: Warehouse, table: str, records: DataFrame) -
     warehouse.recover(table)
     offered = best_records(records)
     stored = warehouse.read(table) if warehouse.exists(table) else offered.limit(0)
-    record = F.struct(*ATTRIBUTES, "score")
-    paired = stored.select("product_id", record.alias("old")).join(
-        offered.select("product_id", record.alias("new")), "product_id", "full"
-    )
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new.score") > F.col("old.score"), "replaced")
-        .otherwise("kept")
-    )
-    winner = F.when(action == "kept", F.col("old")).otherwise(F.col("new"))
-    chosen = paired.select("product_id", winner.alias("winner"), action.alias("action"))
-    warehouse.replace(table, chosen.select("product_id", "winner.*", "action"))
+    warehouse.replace(table, merge_best_records(stored, offered).drop("old"))
 
 
 def file_by_month(warehouse: Warehouse, table: str, events: DataFrame) -> None:

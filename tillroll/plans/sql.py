@@ -5,6 +5,7 @@ from tillroll.operators.sql import (
     ATTRIBUTES,
     EVENT_COLUMNS,
     EVENTS,
+    GROWN_BEST,
     MONTH,
     NEW_MONTHS,
     PRICE_TOTAL,
@@ -14,8 +15,6 @@ from tillroll.operators.sql import (
 )
 from tillroll.sources.sql import PARSED_LINES
 
-_GROWN_BEST = best("(SELECT *, 1 AS part FROM product_catalog UNION ALL SELECT *, 2 FROM catalog_additions)", "part, seq")
-
 CONSOLIDATE_MONTHS = f"SELECT * FROM {NEW_MONTHS}"
 
 REMOVE_REPEATED_EVENTS = f"SELECT * FROM {cleaned()}"
@@ -26,7 +25,7 @@ APPEND_MONTHS_TO_ENRICHED = f"SELECT * FROM {enriched(EVENTS)} UNION ALL BY NAME
 
 MONTHLY_WAREHOUSE_UPDATE = f"SELECT * FROM {enriched(cleaned(f'(FROM {cleaned()} UNION ALL FROM {NEW_MONTHS})'))}"
 
-REFRESH_ENRICHMENT = f"SELECT * FROM {enriched(EVENTS, _GROWN_BEST)}"
+REFRESH_ENRICHMENT = f"SELECT * FROM {enriched(EVENTS, GROWN_BEST)}"
 
 RESUME_WAREHOUSE_BUILD = f"SELECT * FROM {enriched(cleaned(NEW_MONTHS))}"
 
@@ -46,7 +45,7 @@ SELECT 'delete', * FROM (FROM earlier EXCEPT ALL FROM later)
 UPSERT_BEST_PRODUCTS = f"""
 SELECT product_id, {ATTRIBUTES}, score,
        CASE WHEN old_score IS NULL THEN 'inserted' WHEN score > old_score THEN 'replaced' ELSE 'kept' END AS action
-FROM {_GROWN_BEST} LEFT JOIN (SELECT product_id, score AS old_score FROM {best()}) USING (product_id)
+FROM {GROWN_BEST} LEFT JOIN (SELECT product_id, score AS old_score FROM {best()}) USING (product_id)
 """
 
 REFILE_EVENTS_BY_MONTH = f"""

@@ -56,7 +56,7 @@ def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both keep ``seq`` and ``file_name``. An invalid line has its faulty fields as the ``reason``.
     """
     invalid = ~F.col("is_valid")
-    judged = checkpoint(
+    checked = checkpoint(
         parse_records(lines, EVENTS).select(
             "seq",
             "file_name",
@@ -66,8 +66,8 @@ def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     return (
-        judged.where(F.isnull("reason")).drop("line_text", "reason"),
-        judged.where(F.isnotnull("reason")).drop(*EVENT_COLUMNS),
+        checked.where(F.isnull("reason")).drop("line_text", "reason"),
+        checked.where(F.isnotnull("reason")).drop(*EVENT_COLUMNS),
     )
 
 

@@ -43,11 +43,19 @@ class Snapshot:
         """The six event columns of the log."""
         return self.log.drop("seq")
 
+    @property
+    def pending(self) -> dict[str, DataFrame]:
+        return {table: self.read(table) for table in PENDING_TABLES}
+
     @property
     def new_months(self) -> DataFrame:
         """The events of all pending tables that have a monthly name."""
         return union_all(self.read(table) for table in PENDING_TABLES if is_monthly_table(table))
 
+    @property
+    def all_events(self) -> DataFrame:
+        return self.events.unionByName(self.new_months)
+
     @property
     def catalog(self) -> DataFrame:
         return self.read("product_catalog")

@@ -82,10 +82,10 @@ class CleanAndEnrich(MergingJob):
         return measured_checkpoint(best_attributes(self.catalog))
 
     def merge(self, batch: DataFrame, notes: Notes) -> None:
-        judged, progress = self._judge(batch, self.warehouse.notes(self.table))
-        self.warehouse.put_batch(self.late_table, judged.where("too_late").drop("too_late"), notes["batch"])
+        marked, progress = self._mark_late(batch, self.warehouse.notes(self.table))
+        self.warehouse.put_batch(self.late_table, marked.where("too_late").drop("too_late"), notes["batch"])
 
-        bursts = as_bursts(judged.where(~F.col("too_late")))
+        bursts = as_bursts(marked.where(~F.col("too_late")))
         if self.warehouse.exists(self.table):
             still_open = self.warehouse.read(self.table).where(F.col("settled_in") == OPEN)
             bursts = bursts.unionByName(still_open.select(*BURST_COLUMNS))
@@ -96,12 +96,12 @@ class CleanAndEnrich(MergingJob):
             self.table, enriched.withColumn("settled_in", settled_in), "settled_in", [OPEN], {**notes, **progress}
         )
 
-    def _judge(self, batch: DataFrame, before: Notes) -> tuple[DataFrame, Notes]:
+    def _mark_late(self, batch: DataFrame, before: Notes) -> tuple[DataFrame, Notes]:
         """Mark the rows that are ``too_late``, and find the newest time and last ``seq`` after this batch."""
         instant = F.unix_micros("event_time")
         newest, last_seq = (F.lit(before.get(name)).cast("long") for name in ("newest", "last_seq"))
         lateness = F.greatest("newest_in_batch", newest) - instant
-        judged = measured_checkpoint(
+        marked = measured_checkpoint(
             over_ordered(batch, [], ["seq"], newest_in_batch=max_before(instant)).select(
                 *batch.columns, F.coalesce(lateness > micros(self.allowed_lateness), F.lit(False)).alias("too_late")
             ),
@@ -109,6 +109,6 @@ class CleanAndEnrich(MergingJob):
             last_seq=F.greatest(F.max("seq"), last_seq),
             out_of_order=F.count_if(F.col("seq") <= last_seq),
         )
-        if judged.totals["out_of_order"]:
+        if marked.totals["out_of_order"]:
             raise ValueError(f"Events must arrive in seq order, but some are not above {before['last_seq']}.")
-        return judged.frame, {name: judged.totals[name] for name in ("newest", "last_seq")}
+        return marked.frame, {name: marked.totals[name] for name in ("newest", "last_seq")}
