@@ -1,12 +1,13 @@
-"""A warehouse that crashes on purpose, before a chosen one of its changes to the catalog or the files."""
+"""A warehouse that crashes on purpose, before a chosen one of its changes to the catalog."""
 
 from __future__ import annotations
 
 from itertools import count
 
+from tillroll.sources.metastore import Metastore
 from tillroll.sources.warehouse import Warehouse
 
-_CHANGES = ("create", "put_batch", "_insert", "_set_property", "_rename", "_drop")
+_CHANGES = "create insert rename drop set_properties add_partitions move_partition drop_partition".split()
 
 
 class Crash(BaseException):
@@ -14,8 +15,8 @@ class Crash(BaseException):
 
 
 def crashing(warehouse: Warehouse, steps: int) -> Warehouse:
-    """A twin of ``warehouse`` that makes so many changes and then crashes at every further one."""
-    twin, taken = Warehouse(warehouse.spark, warehouse.database), count()
+    """The same warehouse in another run, which makes so many changes and then crashes at every further one."""
+    metastore, taken = Metastore(warehouse.spark, warehouse.database), count()
 
     def guard(change):
         def guarded(*arguments, **options):
@@ -26,5 +27,5 @@ def crashing(warehouse: Warehouse, steps: int) -> Warehouse:
         return guarded
 
     for name in _CHANGES:
-        setattr(twin, name, guard(getattr(twin, name)))
-    return twin
+        setattr(metastore, name, guard(getattr(metastore, name)))
+    return Warehouse(metastore)

@@ -90,8 +90,13 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-def data_files(warehouse: Warehouse, folder: str) -> set[Path]:
-    return set((Path(urlparse(warehouse.location).path) / folder).rglob("*.parquet"))
+def data_files(warehouse: Warehouse, table: str, partition: str) -> set[str]:
+    """The files that the table now reads for a partition."""
+    return {file for file in warehouse.read(table).inputFiles() if f"/{partition}/" in file}
+
+
+def local_path(uri: str) -> Path:
+    return Path(urlparse(uri).path)
 
 
 @contextmanager

@@ -153,7 +153,7 @@ def test_an_invalid_catalogue_leaves_no_table_so_that_the_load_can_be_retried(wa
 
 def test_a_quote_left_open_is_reported_before_the_rest_of_the_file_is_gathered(spark):
     lines = small_frame(spark, enumerate(["1,2,a,b", '1,2,"open', *["3,4,c,d"] * 50]), "seq long, line_text string")
-    with pytest.raises(InvalidFile, match="Record 2 runs on"):
+    with pytest.raises(InvalidFile, match="runs on for 410 bytes"):
         join_quoted_lines(lines, max_record_bytes=100)
 
 

@@ -145,9 +145,9 @@ def test_deliveries_merged_in_any_order_equal_one_cleaning_and_the_changes_add_u
 def test_a_merge_leaves_the_days_out_of_its_reach_untouched(spark, warehouse):
     day = 86_400
     merging.merge_events(warehouse, "customers", events_frame(spark, [event(0), event(2 * day), event(4 * day)]), "first")
-    before = data_files(warehouse, "customers/end_day=2024-11-02")
+    before = data_files(warehouse, "customers", "end_day=2024-11-02")
     merging.merge_events(warehouse, "customers", events_frame(spark, [event(1), event(4 * day + 5)]), "second")
-    assert before and data_files(warehouse, "customers/end_day=2024-11-02") == before
+    assert before and data_files(warehouse, "customers", "end_day=2024-11-02") == before
 
 
 def test_upserting_equals_choosing_from_all_records_and_can_be_repeated(spark, warehouse):
@@ -162,9 +162,9 @@ def test_upserting_equals_choosing_from_all_records_and_can_be_repeated(spark, w
 
 def test_filing_by_month_adds_late_rows_and_leaves_other_months_untouched(spark, warehouse):
     merging.file_by_month(warehouse, "history", events_frame(spark, [event(59.999999), event(60), event(None)]))
-    november = data_files(warehouse, "history/event_month=2024-11-01")
+    november = data_files(warehouse, "history", "event_month=2024-11-01")
     merging.file_by_month(warehouse, "history", events_frame(spark, [event(0, price=None), event(None)]))
-    assert november and data_files(warehouse, "history/event_month=2024-11-01") == november
+    assert november and data_files(warehouse, "history", "event_month=2024-11-01") == november
     assert_rows(
         merging.month_totals(warehouse.read("history")), [(date(2024, 10, 1), 2, 1), (date(2024, 11, 1), 1, 1), (None, 2, 2)]
     )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from itertools import count
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.faults import Crash, crashing
-from tests.support import assert_rows, data_files, rows_of
+from tests.support import assert_rows, data_files, local_path, rows_of
 from tillroll.runtime import shared_folder, small_frame
 from tillroll.sources.warehouse import TableExists, Warehouse
 
@@ -73,7 +72,7 @@ def test_a_replacement_stopped_at_any_step_leaves_old_or_new_rows_with_their_not
 def test_a_change_of_partitions_stopped_at_any_step_is_all_or_nothing(spark, warehouse):
     versions, seen = [OLD, [(1, "d"), (3, "c"), (9, "b")]], set()
     for step in count():
-        warehouse.replace("t", table(spark, OLD), {"version": 0}, ["part"])
+        warehouse.replace_partitions("t", table(spark, OLD), "part", ["d"], {"version": 0})
         moved = warehouse.read("t").where("part = 'a'").withColumn("part", F.lit("d")).union(table(spark, [(9, "b")]))
         try:
             crashing(warehouse, step).replace_partitions("t", moved, "part", ["a", "b"], {"version": 1})
@@ -88,9 +87,9 @@ def test_a_change_of_partitions_stopped_at_any_step_is_all_or_nothing(spark, war
 
 def test_other_partitions_keep_their_files(spark, warehouse):
     warehouse.replace_partitions("t", table(spark, OLD), "part", [], {"version": 0})
-    before = data_files(warehouse, "t/part=c")
+    before = data_files(warehouse, "t", "part=c")
     warehouse.replace_partitions("t", table(spark, [(9, "b")]), "part", ["b"], {"version": 1})
-    assert before and data_files(warehouse, "t/part=c") == before
+    assert before and data_files(warehouse, "t", "part=c") == before
 
 
 def test_partitions_of_a_table_made_another_way_are_not_replaced(spark, warehouse):
@@ -100,11 +99,41 @@ def test_partitions_of_a_table_made_another_way_are_not_replaced(spark, warehous
     assert_rows(warehouse.read("t"), OLD)
 
 
-@pytest.mark.parametrize("partition_by", [[], ["part"]])
-def test_putting_a_batch_again_replaces_only_that_batch(spark, warehouse, partition_by):
-    for batch_id in (0, 1, 1):
-        warehouse.put_batch("t", table(spark, OLD[batch_id:]), batch_id, partition_by)
-    assert_rows(warehouse.read("t").select("value", "batch"), [(1, 0), (2, 0), (3, 0), (2, 1), (3, 1)])
+def test_putting_a_batch_again_replaces_only_that_batch(spark, warehouse):
+    for batch_id, rows in [(0, OLD[:2]), (1, OLD), (1, OLD[2:]), (2, [])]:
+        warehouse.put_batch("t", table(spark, rows), batch_id)
+    assert_rows(warehouse.read("t").select("value", "batch"), [(1, 0), (2, 0), (3, 1)])
+
+
+def test_published_files_stay_and_exactly_the_replaced_ones_are_listed_as_unused(spark, warehouse):
+    warehouse.write("whole", table(spark, OLD))
+    earlier = warehouse.read("whole")
+    warehouse.write("whole", table(spark, OLD[:1]), "replace")
+    warehouse.create("empty", earlier.schema)
+    for rows in (OLD, [(8, "a"), (9, "b")], [(7, "a")], [(6, "a")]):
+        warehouse.replace_partitions("parts", table(spark, rows), "part", [])
+    assert_rows(earlier, OLD)
+
+    unused = [local_path(folder) for folder in warehouse.unused_folders()]
+    needed = {local_path(file) for name in warehouse.names() for file in warehouse.read(name).inputFiles()}
+    on_disk = set(local_path(warehouse.location).rglob("*.parquet"))
+    assert {file for folder in unused for file in folder.rglob("*.parquet")} == on_disk - needed
+    assert len(unused) == 5
+
+
+def test_staged_files_are_removed_only_by_the_run_that_wrote_them(spark, warehouse):
+    for run, left in ((warehouse, 0), (Warehouse.open(spark, warehouse.database), 1)):
+        run.stage("t", table(spark, OLD))
+        warehouse.recover("t")
+        assert (warehouse.names(), len(warehouse.unused_folders())) == ([], left)
+
+
+def test_a_managed_table_is_set_aside_and_not_dropped(spark, warehouse):
+    table(spark, OLD).write.saveAsTable(f"{warehouse.database}.t")
+    warehouse.replace("t", warehouse.read("t").where("value = 1"))
+    replaced, kept = warehouse.names()
+    assert_rows(warehouse.read(replaced), OLD[:1])
+    assert_rows(warehouse.read(kept), OLD)
 
 
 def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
@@ -135,4 +164,4 @@ def test_unfit_names_are_refused(spark, warehouse, name):
 def test_a_scratch_warehouse_lies_in_the_shared_folder(spark):
     first, second = Warehouse.scratch(spark), Warehouse.scratch(spark)
     assert first.location != second.location
-    assert Path(first.location).parent.as_posix().endswith(Path(shared_folder(spark)).name)
+    assert local_path(first.location).parent == local_path(shared_folder(spark))

@@ -15,7 +15,7 @@ class _Stopped(Exception):
 
 @dataclass
 class _StoppingWarehouse(Warehouse):
-    allowed: int
+    allowed: int = 0
     attempts: Iterator[int] = field(default_factory=count)
 
     def publish(self, name: str) -> None:
@@ -30,7 +30,7 @@ def run_until_stopped(job: Callable[[Warehouse], object], warehouse: Warehouse,
     Nothing is tidied up, as after a crash. Returns whether the job got far enough to be stopped.
     """
     try:
-        job(_StoppingWarehouse(warehouse.spark, warehouse.database, publications))
+        job(_StoppingWarehouse(warehouse.metastore, warehouse.staged, allowed=publications))
     except _Stopped:
         return True
     return False

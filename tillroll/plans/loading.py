@@ -16,7 +16,8 @@ from tillroll.functions.shop import money_total
 from tillroll.operators.joins import union_all
 from tillroll.operators.ordered import number_rows
 from tillroll.runtime import small_frame
-from tillroll.sources.delivery import list_files, read_catalog, read_lines
+from tillroll.sources.delivery import read_catalog, read_lines
+from tillroll.sources.folders import list_files
 from tillroll.sources.names import CATALOG_FILE, CATALOG_TABLE, CSV_SUFFIX, table_for_file
 from tillroll.sources.records import parse_records, sort_out_lines
 from tillroll.sources.warehouse import Warehouse
@@ -45,6 +46,7 @@ def create_event_tables(warehouse: Warehouse, folder: str) -> DataFrame:
     report = []
     for file_name in list_files(warehouse.spark, folder):
         if table := table_for_file(file_name):
+            warehouse.recover(table)
             created = warehouse.create(table, schemas.EVENTS)
             report.append(FileStatus(file_name, "created" if created else "exists", table))
         else:

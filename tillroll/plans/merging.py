@@ -127,7 +127,7 @@ def file_by_month(warehouse: Warehouse, table: str, events: DataFrame) -> None:
     Each row goes by its own time, whichever delivery it came in. Stored files are never rewritten.
     """
     rows = events.select(*EVENT_COLUMNS, utc_month("event_time").alias(EVENT_MONTH))
-    warehouse.create(table, rows.schema, [EVENT_MONTH])
+    warehouse.create(table, rows.schema, EVENT_MONTH)
     warehouse.append(table, rows)
 
 

@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression costs more than running a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _WORD_BYTES = 8

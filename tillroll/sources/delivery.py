@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.spellings import occurrences
 from tillroll.operators.joins import union_all
-from tillroll.operators.ordered import over_ordered, sum_before
+from tillroll.operators.ordered import number_rows, over_ordered, sum_before
 from tillroll.runtime import checkpoint, measured_checkpoint, small_frame
+from tillroll.sources.folders import list_files
 from tillroll.sources.records import parse_records
 
 # A quote left open swallows the lines after it. A record of this size is taken for such an accident.
@@ -28,16 +29,6 @@ class InvalidFile(ValueError):
     """A file that has to be wholly valid is not."""
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files directly in ``folder``, in byte order, on any file system that Spark can read."""
-    # Spark's own listing hides empty files and names that start with an underscore; those must be reported.
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not file_system.exists(path):
-        raise FileNotFoundError(f"There is no folder {folder}.")
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isFile())
-
-
 def read_lines(spark: SparkSession, folder: str, file_name: str, newline: str = "\n") -> DataFrame:
     """A file's lines after its header, as ``seq``, ``file_name`` and ``line_text``; ``seq`` rises with gaps."""
     # The splits of a single file are numbered in file order, so these ids follow the lines,
@@ -59,40 +50,31 @@ def read_folder(spark: SparkSession, folder: str, newline: str = "\n") -> tuple[
 
 
 def join_quoted_lines(lines: DataFrame, newline: str = "\n", max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Put lines together into records, as ``seq`` (1 to N in file order) and ``line_text``.
+    """Put lines together into records, each with its ``line_text`` and the ``seq`` of its first line.
 
-    A line break ends a record exactly when an even number of quotes comes before it, so two running
-    sums place every line without reading the file from start to end in one task.
+    A record of several lines runs from one line with an odd number of quotes to the next. So a running count
+    of such lines places every line, without reading the file from start to end in one task.
     """
     text = F.col("line_text")
-    quotes = occurrences(text, '"')
-    counted = over_ordered(lines.select("seq", text), [], ["seq"], quotes_before=sum_before(quotes))
-    marked = checkpoint(
-        counted.select(
-            F.col("seq").alias("line"),
-            text,
-            (F.col("quotes_before") % 2 == 0).alias("opens"),
-            ((F.col("quotes_before") + quotes) % 2 == 0).alias("closes"),
-        )
-    )
-    numbered = over_ordered(marked, [], ["line"], records_before=sum_before(F.col("closes").cast("int")))
-    placed = checkpoint(numbered.withColumn("seq", F.col("records_before") + 1))
+    odd = occurrences(text, '"') % 2
+    counted = checkpoint(over_ordered(lines.select("seq", text), [], ["seq"], odd_before=sum_before(odd)))
+    is_piece = odd + F.col("odd_before") % 2 > 0
+    pieces = counted.where(is_piece).groupBy(F.floor(F.col("odd_before") / 2))
 
-    whole = F.col("opens") & F.col("closes")
-    pieces = placed.where(~whole).groupBy("seq")
-    runaway = pieces.agg(F.sum(F.octet_length(text)).alias("size")).where(F.col("size") > max_record_bytes).first()
-    if runaway:
-        raise InvalidFile(f"Record {runaway.seq} runs on for {runaway.size} bytes; a quote was probably left open.")
-    in_order = F.sort_array(F.collect_list(F.struct("line", text)))["line_text"]
-    joined = pieces.agg(F.array_join(in_order, newline).alias("line_text"))
-    return placed.where(whole).select("seq", text).unionByName(joined)
+    longest = pieces.agg(F.sum(F.octet_length(text) + 1).alias("size")).agg(F.max("size")).first()[0] or 0
+    if longest > max_record_bytes:
+        raise InvalidFile(f"A record runs on for {longest} bytes; a quote was probably left open.")
+    in_order = F.sort_array(F.collect_list(F.struct("seq", text)))["line_text"]
+    joined = pieces.agg(F.min("seq").alias("seq"), F.array_join(in_order, newline).alias("line_text"))
+    return counted.where(~is_piece).select("seq", text).unionByName(joined.select("seq", text))
 
 
 def read_catalog(spark: SparkSession, folder: str, file_name: str, newline: str = "\n") -> DataFrame:
     """The typed records of a catalogue file with their position ``seq``. One invalid record fails the whole read."""
     if file_name not in list_files(spark, folder):
         raise FileNotFoundError(f"There is no {file_name} in {folder}.")
-    records = join_quoted_lines(read_lines(spark, folder, file_name, newline), newline)
+    joined = join_quoted_lines(read_lines(spark, folder, file_name, newline), newline)
+    records = number_rows(joined.withColumnRenamed("seq", "line"), ["line"], "seq")
     parsed = parse_records(records, schemas.PRODUCTS, line_breaks=True).select(*schemas.CATALOG.names, "is_valid")
     invalid = F.when(~F.col("is_valid"), F.col("seq"))
     checked = measured_checkpoint(parsed, invalid=F.count(invalid), first=F.min(invalid))

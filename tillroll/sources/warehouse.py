@@ -1,25 +1,31 @@
-"""A database of Parquet tables in Spark's catalog, with changes that survive a stop at any point.
+"""A database of Parquet tables, with changes that survive a stop at any point.
 
-Parquet tables have no transactions, so new content is first written to a side table and takes the place of
-the old only when it is complete. A job's progress is kept in the table's *notes*, a table property that
-changes together with the rows, so the two cannot disagree. After a stop, ``recover`` puts a table right.
+Parquet tables have no transactions. New content is therefore written to a new folder, and the catalog is
+pointed at it once it is complete. No file is moved, so this is as quick on an object store as anywhere. A job's
+progress is kept in the table's *notes*, which change together with the rows, so the two cannot disagree.
+After a stop, ``recover`` puts a table right.
 
-One job at a time may change a table. A reader can find it missing for the moment between two renames.
-Files are never touched directly: they come and go with their tables, through the catalog.
+Published files are never deleted, and running queries can finish with them; ``unused_folders`` tells which
+may go. One job at a time may change a table. A reader can find it missing for the moment between two renames.
 """
 
 from __future__ import annotations
 
-import json
+import logging
 import re
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.runtime import shared_folder, unique_name
+from tillroll.sources.folders import OwnFolder, list_folders
+from tillroll.sources.metastore import Metastore, partition_value
 from tillroll.sources.names import TABLE_NAME
 
 WRITE_MODES = ("fail", "keep", "append", "replace")
@@ -28,13 +34,12 @@ BATCH = "batch"
 # Side tables start with a digit, which no other table may.
 _STAGED = "0_staged_"
 _RETIRED = "0_retired_"
-_PATCH = "0_patch_"
-_SIDE_TABLE = f"(?:{_STAGED}|{_RETIRED}|{_PATCH})"
-_NOTES = "tillroll.notes"
-_ATTACHED = "tillroll.attached"
+_VERSION_FOLDER = TABLE_NAME + "-[0-9a-f]{32}"
 
 Notes = Mapping[str, Any]
 
+log = logging.getLogger(__name__)
+
 
 class TableExists(RuntimeError):
     """A write was refused because its table is there already."""
@@ -42,17 +47,16 @@ class TableExists(RuntimeError):
 
 @dataclass
 class Warehouse:
-    spark: SparkSession
-    database: str
+    metastore: Metastore
+    # The folders that this run has staged and not yet published, by table.
+    staged: dict[str, OwnFolder] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
         """Use ``database``, creating it first if need be, at ``location`` or the catalog's default place."""
-        if not re.fullmatch(TABLE_NAME, database):
-            raise ValueError(f"{database!r} is not a valid database name.")
-        place = f" LOCATION {_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
-        return cls(spark, database)
+        metastore = Metastore(spark, _checked(database))
+        metastore.create_database(location)
+        return cls(metastore)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -61,47 +65,46 @@ class Warehouse:
         return cls.open(spark, database, f"{shared_folder(spark)}/{database}")
 
     @property
+    def spark(self) -> SparkSession:
+        return self.metastore.spark
+
+    @property
+    def database(self) -> str:
+        return self.metastore.database
+
+    @cached_property
     def location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect()
-        return dict(details)["Location"]
+        return self.metastore.database_location()
 
     def names(self) -> list[str]:
         """All tables and views of the database, side tables included."""
-        listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
-        return sorted(table.tableName for table in listed if not table.isTemporary)
+        return self.metastore.names()
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._id(name))
+        return self.metastore.exists(_checked(name))
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now. The frame is good until the table's rows are next replaced."""
-        self.spark.catalog.refreshTable(self._id(name))
-        return self.spark.table(self._id(name))
+        return self.metastore.read(name)
 
     def notes(self, name: str) -> Notes:
         """What was recorded with the table's current rows; empty if nothing was, or there is no table."""
-        stored = self._properties(name).get(_NOTES) if self.exists(name) else None
-        return json.loads(bytes.fromhex(stored)) if stored else {}
+        return self.metastore.properties(name).get("notes", {}) if self.exists(name) else {}
 
     def set_notes(self, name: str, notes: Notes) -> None:
         """Replace the table's notes without changing its rows."""
-        # In hex, because Spark blanks out a property that has "url" or "token" in it, as "hourly.csv" does.
-        self._set_property(name, _NOTES, json.dumps(notes).encode().hex())
+        self.metastore.set_properties(name, notes=notes)
 
-    def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
+    def create(self, name: str, schema: StructType, partition_by: str | None = None) -> bool:
         """Create an empty table. Returns False, and leaves the table alone, if it exists."""
         if self.exists(name):
             return False
-        layout = ""
-        if partition_by:
-            layout = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_name_list(partition_by)})"
-        self.spark.sql(f"CREATE TABLE {self._id(name)} ({_column_list(schema)}) USING parquet{layout}")
+        self.metastore.create(name, schema, self._new_folder(name).path, partition_by)
         return True
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Make Parquet files a table without copying them. Changing the table later never changes those files."""
-        self.spark.catalog.createTable(self._id(name), path=path, source="parquet", schema=schema)
-        self._set_property(name, _ATTACHED, "true")
+        self.metastore.create(_checked(name), schema, path)
+        self.metastore.set_properties(name, attached=True)
 
     def write(self, name: str, rows: DataFrame, mode: str = "fail") -> None:
         """Store ``rows`` as a table. If it exists, ``mode`` says whether to fail, keep, append to or replace it."""
@@ -120,59 +123,68 @@ class Warehouse:
         stored = self.read(name)
         if unknown := set(rows.columns) - set(stored.columns):
             raise ValueError(f"The table {name} has no column {', '.join(sorted(unknown))}.")
-        if _ATTACHED in self._properties(name):
-            self.replace(name, stored.union(rows.to(stored.schema)))
+        if self.metastore.properties(name).get("attached"):
+            self.replace(name, stored.union(rows.to(stored.schema)), self.notes(name))
         else:
-            self._insert(name, rows, self._partition_columns(name))
+            self.metastore.insert(name, _clustered(rows, self.metastore.partition_column(name)))
 
-    def replace(
-        self, name: str, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def replace(self, name: str, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
-        self._write_side_table(_STAGED + name, rows, notes, partition_by)
+        self.stage(name, rows, notes)
         self.publish(name)
 
     def stage(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Write the table's next content out of sight and return it, to be checked before ``publish`` or ``discard``."""
-        self._write_side_table(_STAGED + name, rows, notes)
-        return self.read(_STAGED + name)
+        """Write the table's next content out of sight and return it. ``publish`` or ``discard`` must follow."""
+        self.discard(name)
+        self.staged[name] = self._new_folder(name)
+        try:
+            rows.write.mode("append").parquet(self.staged[name].path)
+        except Exception:
+            self.discard(name)
+            raise
+        self.metastore.create(_STAGED + name, rows.schema, self.staged[name].path)
+        if notes:
+            self.metastore.set_properties(_STAGED + name, notes=notes)
+        return self.metastore.read(_STAGED + name)
 
     def publish(self, name: str) -> None:
         """Let the staged content take the table's place."""
+        del self.staged[name]
         if self.exists(name):
-            self._drop(_RETIRED + name)
-            self._rename(name, _RETIRED + name)
-        self._rename(_STAGED + name, name)
-        self._drop(_RETIRED + name)
+            self._retire(name)
+        self.metastore.rename(_STAGED + name, name)
+        self.metastore.drop(_RETIRED + name)
 
     def discard(self, name: str) -> None:
-        """Give up the staged content."""
-        self._drop(_STAGED + name)
+        """Give up the staged content. Its files go too if this run wrote them."""
+        self.metastore.drop(_STAGED + name)
+        if folder := self.staged.pop(name, None):
+            folder.remove()
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, values: Collection[str | int], notes: Notes
+        self, name: str, rows: DataFrame, column: str, values: Collection[Any], notes: Notes | None = None
     ) -> None:
         """Replace the partitions with these ``values``, and any others that ``rows`` fall in, by ``rows``.
 
-        The table is created if it is missing. The rows may be computed from the table itself.
+        The table is created if it is missing. The rows may be computed from the table itself, and must have
+        no null in ``column``.
         """
-        if not self.exists(name):
-            self.replace(name, rows, notes, [column])
-            return
-        if self._partition_columns(name) != [column] or not self.notes(name):
+        self.create(name, rows.schema, column)
+        if self.metastore.partition_column(name) != column or self.metastore.is_managed(name):
             raise ValueError(f"The table {name} was not created by replacing partitions of {column}.")
-        self._write_side_table(_PATCH + name, rows, {"column": column, "values": sorted(values), "notes": notes})
-        self._apply_patch(name)
-
-    def put_batch(self, name: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        folder = self._new_folder(name).path
+        _clustered(rows.to(self.read(name).schema), column).write.mode("append").partitionBy(column).parquet(folder)
+        # Once this is recorded the change counts as made, and recovery will finish it.
+        patch = {"folder": folder, "column": column, "values": sorted(map(str, values)), "notes": notes or {}}
+        self.metastore.set_properties(name, patch=patch)
+        self._apply_patch(name, **patch)
+
+    def put_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the partition ``batch = batch_id``, in place of any earlier attempt at that batch."""
-        data = rows.select(*(column for column in rows.columns if column not in partition_by), *partition_by)
-        self.create(name, StructType(list(data.schema)).add(BATCH, "long"), [BATCH, *partition_by])
-        partition = ", ".join([f"{BATCH} = {int(batch_id)}", *map(_quoted, partition_by)])
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {self._id(name)} PARTITION ({partition}) SELECT * FROM {{data}}",
-            data=_clustered(data, partition_by),
-        )
+        self.create(name, rows.withColumn(BATCH, F.lit(batch_id).cast("long")).schema, BATCH)
+        location = f"{self._new_folder(name).path}/{BATCH}={batch_id}"
+        rows.write.parquet(location)
+        self._point_partitions(name, BATCH, {str(batch_id): location})
 
     def recover(self, name: str) -> None:
         """Leave the table whole and without side tables, wherever an earlier change to it stopped.
@@ -180,88 +192,76 @@ class Warehouse:
         A stopped replacement is undone, and a stopped change of partitions is finished. Call this before
         reading a table or its notes in order to change it.
         """
-        if self.exists(_RETIRED + name) and not self.exists(name):
-            self._rename(_RETIRED + name, name)
-        if self.notes(_PATCH + name):
-            self._apply_patch(name)
-        for prefix in (_STAGED, _RETIRED, _PATCH):
-            self._drop(prefix + name)
+        if not self.exists(name) and self.metastore.exists(_RETIRED + name):
+            self.metastore.rename(_RETIRED + name, name)
+        if self.exists(name) and (patch := self.metastore.properties(name).get("patch")):
+            self._apply_patch(name, **patch)
+        self.discard(name)
+        self.metastore.drop(_RETIRED + name)
 
     def recover_all(self, wanted: Callable[[str], bool]) -> None:
         """Recover the tables with a ``wanted`` name, some of which a stopped job may have left out of ``names``."""
         for table in self.names():
-            side = re.fullmatch(f"{_SIDE_TABLE}({TABLE_NAME})", table)
+            side = re.fullmatch(f"(?:{_STAGED}|{_RETIRED})({TABLE_NAME})", table)
             if side and wanted(side[1]):
                 self.recover(side[1])
 
-    def _write_side_table(
-        self, name: str, rows: DataFrame, notes: Notes | None, partition_by: Sequence[str] = ()
-    ) -> None:
-        # The table comes before its files, so that a killed write leaves nothing the catalog does not know.
-        self._drop(name)
-        self.create(name, rows.schema, partition_by)
-        try:
-            self._insert(name, rows, partition_by)
-        except Exception:
-            self._drop(name)
-            raise
-        if notes:
-            self.set_notes(name, notes)
-
-    def _apply_patch(self, name: str) -> None:
-        """Copy a complete patch into its table. Every step can be done again."""
-        patch, plan = self.read(_PATCH + name), self.notes(_PATCH + name)
-        column = plan["column"]
-        filled = {value for (value,) in patch.select(column).distinct().collect()}
-        self._insert(name, patch, [column], overwrite=True)
-        for value in set(plan["values"]) - filled:
-            partition = f"{_quoted(column)} = {_literal(str(value))}"
-            self.spark.sql(f"ALTER TABLE {self._id(name)} DROP IF EXISTS PARTITION ({partition})")
-        self.set_notes(name, plan["notes"])
-        self._drop(_PATCH + name)
-
-    def _insert(self, name: str, rows: DataFrame, partition_by: Sequence[str], overwrite: bool = False) -> None:
-        _clustered(rows.to(self.read(name).schema), partition_by).write.insertInto(self._id(name), overwrite)
-
-    def _partition_columns(self, name: str) -> list[str]:
-        described = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self._id(name)}").collect()]
-        return described[described.index("# col_name") + 1 :] if "# col_name" in described else []
-
-    def _properties(self, name: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._id(name)}").collect())
-
-    def _set_property(self, name: str, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._id(name)} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
-
-    def _rename(self, name: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._id(name)} RENAME TO {self._id(new_name)}")
-
-    def _drop(self, name: str) -> None:
-        if self.exists(name):
-            self.spark.sql(f"DROP TABLE {self._id(name)}")
-
-    def _id(self, name: str) -> str:
-        if not re.fullmatch(f"{_SIDE_TABLE}?{TABLE_NAME}", name):
-            raise ValueError(f"{name!r} is not a valid table name.")
-        return f"{_quoted(self.database)}.{_quoted(name)}"
-
-
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and partitions, for the operator to delete. Ask while no job is writing."""
+        roots, pending, parts = set(), set(), set()
+        for name in self.names():
+            roots.add((self.metastore.location(name) or "").rpartition("/")[2])
+            if patch := self.metastore.properties(name).get("patch"):
+                pending.add(patch["folder"].rpartition("/")[2])
+            parts.update(tuple(unquote(file).split("/")[-3:-1]) for file in self.read(name).inputFiles())
+
+        unused, in_use = [], roots | {folder for folder, _ in parts}
+        for folder in list_folders(self.spark, self.location):
+            path = f"{self.location}/{folder}"
+            if folder in pending or not re.fullmatch(_VERSION_FOLDER, folder):
+                continue
+            if folder in in_use:
+                unused += [f"{path}/{part}" for part in list_folders(self.spark, path) if (folder, part) not in parts]
+            else:
+                unused.append(path)
+        return unused
+
+    def _new_folder(self, name: str) -> OwnFolder:
+        return OwnFolder.make(self.spark, self.location, _checked(name))
+
+    def _retire(self, name: str) -> None:
+        if self.metastore.is_managed(name):
+            kept = unique_name(f"former_{name}")
+            log.warning("Keeping the old %s as %s, since dropping a managed table deletes its files.", name, kept)
+            self.metastore.rename(name, kept)
+        else:
+            self.metastore.drop(_RETIRED + name)
+            self.metastore.rename(name, _RETIRED + name)
+
+    def _apply_patch(self, name: str, folder: str, column: str, values: list[str], notes: Notes) -> None:
+        """Every step of this can be done again."""
+        written = {partition_value(label): f"{folder}/{label}" for label in list_folders(self.spark, folder)}
+        self._point_partitions(name, column, dict.fromkeys(values) | written)
+        self.metastore.set_properties(name, notes=notes, patch=None)
+
+    def _point_partitions(self, name: str, column: str, locations: Mapping[str, str | None]) -> None:
+        """Give each partition its new folder, or drop it if it has none."""
+        existing = self.metastore.partitions(name)
+        for value in existing & locations.keys():
+            if location := locations[value]:
+                self.metastore.move_partition(name, column, value, location)
+            else:
+                self.metastore.drop_partition(name, column, value)
+        if new := {value: location for value, location in locations.items() if location and value not in existing}:
+            self.metastore.add_partitions(name, column, new)
+
+
+def _checked(name: str) -> str:
+    if not re.fullmatch(TABLE_NAME, name):
+        raise ValueError(f"{name!r} is not a valid name for a table or database.")
+    return name
+
+
+def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Gather each partition's rows into few files; adaptive execution splits a large one over several tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _name_list(names: Iterable[str]) -> str:
-    return ", ".join(map(_quoted, names))
-
-
-def _column_list(schema: StructType) -> str:
-    return ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    return rows.hint("rebalance", partition_by) if partition_by else rows

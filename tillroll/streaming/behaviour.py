@@ -13,8 +13,8 @@ from tillroll.functions.times import micros, micros_between, period_number, peri
 from tillroll.operators.runs import merge_spans
 from tillroll.plans.merging import END_DAY, days_in_reach, end_day
 from tillroll.runtime import checkpoint
-from tillroll.sources.warehouse import BATCH, Notes
-from tillroll.streaming.job import MergingJob, StreamJob
+from tillroll.sources.warehouse import Notes
+from tillroll.streaming.job import MergingJob
 
 _BUYER_KEY = ("user_id", "product_id")
 _MOMENT = (*_BUYER_KEY, "event_type", "event_time")
@@ -55,7 +55,7 @@ class UserVisits(MergingJob):
 
 
 @dataclass
-class CartConversions(StreamJob):
+class CartConversions(MergingJob):
     """Appends each pair of a cart and a purchase of the same user and product at most ``patience`` later.
 
     The distinct carts and purchases seen so far lie in ``history``, by day. A batch reads only the days near
@@ -65,24 +65,25 @@ class CartConversions(StreamJob):
     history: str = "conversion_history"
     patience: timedelta = timedelta(hours=1)
 
+    @property
+    def state_table(self) -> str:
+        return self.history
+
     def transform(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(all_present(*_MOMENT) & is_type(CART, PURCHASE))
         return wanted.select(*_MOMENT, utc_date("event_time").alias("day"))
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self._seen_nearby(batch, batch_id)
+    def merge(self, batch: DataFrame, notes: Notes) -> None:
+        day, reach = F.col("day"), self.patience.days + 1
+        days = [row.day for row in batch.select(day).distinct().collect()]
+        nearby = sorted({own + timedelta(days=step) for own in days for step in range(-reach, reach + 1)})
+        self.warehouse.create(self.history, batch.schema, "day")
+        seen = self.warehouse.read(self.history).where(day.isin(nearby))
+
         new = checkpoint(batch.distinct().join(seen, list(_MOMENT), "anti"))
         pairs = self._pairs(new, new.unionByName(seen)).unionByName(self._pairs(seen, new))
-        self.warehouse.put_batch(self.table, pairs, batch_id)
-        self.warehouse.put_batch(self.history, new, batch_id, ["day"])
-
-    def _seen_nearby(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        if not self.warehouse.exists(self.history):
-            return batch.limit(0)
-        reach = self.patience.days + 1
-        nearby = batch.select("day").distinct().select(F.explode(F.sequence(F.col("day") - reach, F.col("day") + reach)))
-        days = [day for (day,) in nearby.distinct().collect()]
-        return self.warehouse.read(self.history).where((F.col(BATCH) < batch_id) & F.col("day").isin(days)).drop(BATCH)
+        self.warehouse.put_batch(self.table, pairs, notes["batch"])
+        self.warehouse.replace_partitions(self.history, new.unionByName(seen.where(day.isin(days))), "day", days, notes)
 
     def _pairs(self, carts_from: DataFrame, purchases_from: DataFrame) -> DataFrame:
         """A range join by periods as long as the patience, so a busy user and product is split by time."""

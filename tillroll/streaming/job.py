@@ -51,13 +51,17 @@ class StreamJob(ABC):
 
 
 class MergingJob(StreamJob):
-    """A job that changes stored rows. The table's notes hold the last batch merged, which is never merged again."""
+    """A job whose state is a table. That table's notes hold the last batch merged, which is never merged again."""
+
+    @property
+    def state_table(self) -> str:
+        return self.table
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.recover(self.table)
-        if batch_id > self.warehouse.notes(self.table).get("batch", -1):
+        self.warehouse.recover(self.state_table)
+        if batch_id > self.warehouse.notes(self.state_table).get("batch", -1):
             self.merge(batch, {"batch": batch_id})
 
     @abstractmethod
     def merge(self, batch: DataFrame, notes: Notes) -> None:
-        """Merge a new batch into the table, and store ``notes`` in the same step."""
+        """Merge a new batch, changing the state table last and storing ``notes`` in that same step."""
