@@ -31,7 +31,7 @@ USERS = [1, 1, 1, 2, 3, 4, -5, 2**63 - 1, None]
 SESSIONS = ["a", "a", "a", "b", "c", "", None]
 PRODUCTS = [7, 7, 7, 0, 1, 2, 3, 4, 5, -(2**31), 2**31 - 1, None]
 TYPES = ["view"] * 4 + ["cart"] * 3 + ["purchase"] * 3 + ["remove_from_cart", "Purchase", " cart", "", "表示", None]
-PRICES = ["1.00", "1.00", "3.00", "3.01", "0.33", "0.00", "-4.50", "999999.99", None]
+PRICES = [*map(Decimal, ["1.00", "1.00", "3.00", "3.01", "0.33", "0.00", "-4.50", "999999.99"]), None]
 # Events crowd around a few moments, which lie on the edges of minutes, days, months and the clock change.
 MOMENTS = [0, 59, 60, 1_860, 3_660, 86_460, 194_460, 198_060, 2_592_059, 7_948_859, 8_121_660]
 NUDGES_US = [0, 0, 0, 1, 499_999, 500_000, 999_999, 1_000_000, 1_000_001, 2_000_000, 3_000_000, -1, -1_000_000]
@@ -58,10 +58,7 @@ def odd_events(count: int, seed: int) -> list[Event]:
 
     def one() -> Event:
         time = T0 + timedelta(seconds=pick(MOMENTS), microseconds=pick(NUDGES_US))
-        price = pick(PRICES)
-        return Event(
-            pick([time] * 15 + [None]), pick(TYPES), pick(PRODUCTS), price and Decimal(price), pick(USERS), pick(SESSIONS)
-        )
+        return Event(pick([time] * 15 + [None]), *map(pick, (TYPES, PRODUCTS, PRICES, USERS, SESSIONS)))
 
     events = [one() for _ in range(count)]
     return events + [pick(events) for _ in range(count // 10)]

@@ -40,7 +40,8 @@ def test_pagerank_equals_the_power_method(spark, any_scale):
     for _ in range(7):
         scores = 0.15 / 6 + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
 
-    ranked = pagerank(spark.range(6).toDF("node"), small_frame(spark, edges, "source long, target long, weight long"), 7)
+    links = small_frame(spark, edges, "source long, target long, weight long")
+    ranked = pagerank(spark.range(6).toDF("node"), links, iterations=7)
     assert dict(rows_of(ranked)) == pytest.approx(dict(enumerate(scores)), rel=1e-12)
 
 
@@ -68,7 +69,11 @@ def test_frequent_sets_equal_counting_every_subset(spark):
     chance = random.Random(5)
     baskets = [chance.sample([-1, 2, 9, 10, 11, 100], chance.randint(1, 6)) for _ in range(40)]
     subsets = (subset for items in baskets for size in range(2, 7) for subset in combinations(sorted(items), size))
-    expected = [(",".join(map(str, s)), len(s), count, count / 40) for s, count in Counter(subsets).items() if count >= 10]
+    expected = [
+        (",".join(map(str, subset)), len(subset), count, count / 40)
+        for subset, count in Counter(subsets).items()
+        if count >= 10
+    ]
     events = [event(None, "purchase", item, user=n) for n, items in enumerate(baskets) for item in items * 2]
     assert {size for _, size, _, _ in expected} >= {2, 3, 4}
     assert_rows(frequent_sets(events_frame(spark, events), min_baskets=3, one_in=4), expected)

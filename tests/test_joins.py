@@ -16,7 +16,8 @@ DIMENSION = [(1, "one"), (2, "two"), (3, None), (4, "unused"), (None, "nobody")]
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, any_scale, how, nulls_match):
-    facts, dimension = small_frame(spark, FACTS, "tag string, key int"), small_frame(spark, DIMENSION, "key int, name string")
+    facts = small_frame(spark, FACTS, "tag string, key int")
+    dimension = small_frame(spark, DIMENSION, "key int, name string")
     condition = facts.key.eqNullSafe(dimension.key) if nulls_match else facts.key == dimension.key
     expected = facts.join(dimension, condition, how).drop(dimension.key)
     assert_rows(lookup(facts, dimension, ["key"], how, nulls_match), rows_of(expected))
@@ -30,7 +31,8 @@ def test_bytes_and_not_rows_decide_whether_to_broadcast(spark, text_bytes, shuff
 
 
 def test_a_third_of_the_rows_being_copies_does_not_overload_a_task(spark):
-    facts = spark.range(30_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id"))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    facts = spark.range(30_000, numPartitions=8).withColumn("id", key)
     with settings(spark, AS_IF_HUGE):
         assert largest_task_share(lookup(facts, spark.range(30_000), ["id"])) < 0.15
 

@@ -44,15 +44,16 @@ def folder(tmp_path):
 
 
 def test_one_empty_table_is_created_for_each_fit_file(spark, warehouse, folder):
-    for name in ["A.csv", "a.csv", "kept.csv", "1.csv", "_b.csv", "c d.csv", "é.csv", "e.CSV", "f.csv.bak", "g.csv/h.csv"]:
+    unfit, others = ["1.csv", "_b.csv", "c d.csv", "é.csv"], ["e.CSV", "f.csv.bak"]
+    for name in ["A.csv", "a.csv", "kept.csv", *unfit, *others, "g.csv/h.csv"]:
         write_file(folder, name, ["ignored"])
     warehouse.write("kept", spark.range(3))
     report = loading.create_event_tables(warehouse, str(folder))
     assert_rows(
         report,
         [("A.csv", "created", "a"), ("a.csv", "exists", "a"), ("kept.csv", "exists", "kept")]
-        + [(name, "bad_name", None) for name in ["1.csv", "_b.csv", "c d.csv", "é.csv"]]
-        + [(name, "ignored", None) for name in ["e.CSV", "f.csv.bak"]],
+        + [(name, "bad_name", None) for name in unfit]
+        + [(name, "ignored", None) for name in others],
     )
     assert warehouse.names() == ["a", "kept"]
     assert (warehouse.read("a").schema, warehouse.read("a").count()) == (schemas.EVENTS, 0)
@@ -219,7 +220,8 @@ def test_a_build_cleans_across_files_and_a_second_one_leaves_the_same_tables(war
         assert_rows(warehouse.read("customers"), BUILT)
         contents.append({name: sorted(map(str, rows_of(warehouse.read(name)))) for name in warehouse.names()})
     assert contents[0] == contents[1]
-    assert list(contents[0]) == ["customers", *(f"data_2024_{month}" for month in ("dec", "nov", "oct", "sept")), "items"]
+    event_tables = [f"data_2024_{month}" for month in ("dec", "nov", "oct", "sept")]
+    assert list(contents[0]) == ["customers", *event_tables, "items"]
 
 
 def test_an_invalid_catalogue_fails_the_build_and_publishes_nothing(warehouse, folder, delivery):

@@ -196,5 +196,6 @@ def test_the_forecast_against_the_plain_daily_mean(spark, scale, error_ratio):
 
 def test_a_forecast_from_one_day_of_history_covers_all_weekdays_and_ignores_the_future(spark):
     events = [event(0, "purchase", user=1), event(0, "purchase", user=2), event(60, "purchase")]
-    forecast = demand.forecast_demand(events_frame(spark, events), catalog_frame(spark, [(10, 1, "a.b", None)]), date(2024, 11, 1))
+    catalog = catalog_frame(spark, [(10, 1, "a.b", None)])
+    forecast = demand.forecast_demand(events_frame(spark, events), catalog, date(2024, 11, 1))
     assert_rows(forecast, [("a", date(2024, 11, day), int(day == 1), 2.0) for day in range(1, 31)])

@@ -19,8 +19,8 @@ from tillroll.runtime import MAX_BLOCKS, SAMPLE_ONE_IN, small_frame
 @pytest.fixture
 def frame(spark):
     pick = random.Random(1).choice
-    rows = [(pick(["hot", "hot", "hot", "", None, f"rare{n}"]), pick([0, 1, None]), n**3 - 500, pick([-2, 5, 9, None, None]))
-            for n in range(200)]
+    keys = [pick(["hot", "hot", "hot", "", None, f"rare{n}"]) for n in range(200)]
+    rows = [(key, pick([0, 1, None]), n**3 - 500, pick([-2, 5, 9, None, None])) for n, key in enumerate(keys)]
     return small_frame(spark, rows, "key string, major int, minor long, value int")
 
 
@@ -38,8 +38,9 @@ def test_every_scan_equals_its_window_function(spark, frame, keys, one_in, max_b
         "min": (ordered.min_before(value), F.min(value).over(before)),
         "total": (ordered.group_total(value), F.sum(value).over(Window.partitionBy(*keys))),
     }
+    scans = {name: scan for name, (scan, _) in cases.items()}
     with settings(spark, {SAMPLE_ONE_IN.key: str(one_in), MAX_BLOCKS.key: str(max_blocks)}):
-        result = ordered.over_ordered(frame, keys, ["major", "minor"], **{name: scan for name, (scan, _) in cases.items()})
+        result = ordered.over_ordered(frame, keys, ["major", "minor"], **scans)
     assert_rows(result, rows_of(frame.withColumns({name: plain for name, (_, plain) in cases.items()})))
 
 

@@ -40,7 +40,8 @@ def test_the_earliest_most_complete_record_wins_whole(spark):
 
 def test_every_event_gives_exactly_one_row(spark, any_scale):
     events = [event(0, product=product) for product in (10, 10, 10, 11, 12, 13, 14, 0, 99, None, None)]
-    assert_rows(enrich(events_frame(spark, events), catalog_frame(spark, RECORDS)), brute_force.enriched(events, RECORDS))
+    result = enrich(events_frame(spark, events), catalog_frame(spark, RECORDS))
+    assert_rows(result, brute_force.enriched(events, RECORDS))
 
 
 def test_enriching_again_replaces_the_attributes_as_a_whole(spark):

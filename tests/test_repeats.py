@@ -82,8 +82,8 @@ def test_times_before_1970_chain_like_any_other(spark):
 
 
 def test_other_columns_stay_with_their_row(spark):
-    frame = small_frame(spark, [("k", at(0), 9, "late"), ("k", at(0), 3, "first"), ("k", at(5), 1, "next")],
-                        "key string, seen timestamp, rank int, note string")
+    rows = [("k", at(0), 9, "late"), ("k", at(0), 3, "first"), ("k", at(5), 1, "next")]
+    frame = small_frame(spark, rows, "key string, seen timestamp, rank int, note string")
     kept = drop_repeats(frame, ["key"], "seen", timedelta(seconds=5), tie_break=["rank"])
     assert_rows(kept, [("k", at(0), 3, "first")])
 
@@ -95,9 +95,8 @@ def test_the_gap_must_be_positive(spark):
 
 def test_a_long_span_absorbs_those_inside_it_and_each_counts_once(spark):
     spans = [(0, 500), (130, 131), (501, 501), (502.000001, 503), (-200, -1)]
-    frame = small_frame(
-        spark, [(None, at(start), at(end), 1) for start, end in spans], "key int, start_time timestamp, end_time timestamp, n long"
-    )
+    rows = [(None, at(start), at(end), 1) for start, end in spans]
+    frame = small_frame(spark, rows, "key int, start_time timestamp, end_time timestamp, n long")
     merged = merge_spans(frame, ["key"], timedelta(seconds=1), {"n": F.sum})
     assert_rows(merged, [(None, at(-200), at(501), 4), (None, at(502.000001), at(503), 1)])
 

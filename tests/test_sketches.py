@@ -37,9 +37,8 @@ def test_distinct_users(spark, folder):
 
 
 def test_price_percentiles(spark, folder):
-    prices = dict(
-        sql_rows(f"SELECT category_id, list(price) FROM {enriched('shop_events')} WHERE price IS NOT NULL GROUP BY 1", folder)
-    )
+    sql = f"SELECT category_id, list(price) FROM {enriched('shop_events')} WHERE price IS NOT NULL GROUP BY 1"
+    prices = dict(sql_rows(sql, folder))
     estimated = rows_of(queries.approx_price_quantiles(spark, folder))
     assert len(estimated) == len({row[:2] for row in estimated}) == len(sketches.PERCENTILES) * len(prices)
     for category, percentile, size, estimate in estimated:
@@ -59,8 +58,8 @@ def check_heavy_products(estimated, counts):
 
 
 def test_heavy_products(spark, folder):
-    counts = dict(sql_rows("SELECT product_id, count(*) FROM shop_events WHERE product_id IS NOT NULL GROUP BY 1", folder))
-    check_heavy_products(rows_of(queries.approx_heavy_products(spark, folder)), counts)
+    counts = sql_rows("SELECT product_id, count(*) FROM shop_events WHERE product_id IS NOT NULL GROUP BY 1", folder)
+    check_heavy_products(rows_of(queries.approx_heavy_products(spark, folder)), dict(counts))
 
 
 def test_heavy_products_among_far_more_products_than_counters(spark):
@@ -72,7 +71,8 @@ def test_heavy_products_among_far_more_products_than_counters(spark):
     check_heavy_products(estimated, dict(rows_of(events.groupBy("product_id").count())))
 
 
-def check_overlaps(estimated, audiences):
+def check_overlaps(estimated, users):
+    audiences = {name: set(members) for name, members in users.items()}
     assert sorted(row[:2] for row in estimated) == list(combinations(sorted(audiences), 2))
     for first, second, either, both in estimated:
         union = len(audiences[first] | audiences[second])
@@ -89,7 +89,7 @@ def test_audience_overlap(spark, folder):
         """,
         folder,
     )
-    check_overlaps(rows_of(queries.approx_audience_overlap(spark, folder)), {name: set(users) for name, users in audiences})
+    check_overlaps(rows_of(queries.approx_audience_overlap(spark, folder)), dict(audiences))
 
 
 def test_overlap_of_audiences_far_larger_than_a_sketch(spark):
@@ -99,4 +99,4 @@ def test_overlap_of_audiences_far_larger_than_a_sketch(spark):
         spark.range(users.start, users.stop).toDF("user_id").withColumn("product_id", F.lit(ord(name)))
         for name, users in audiences.items()
     )
-    check_overlaps(rows_of(sketches.audience_overlap(events, catalog)), {name: set(users) for name, users in audiences.items()})
+    check_overlaps(rows_of(sketches.audience_overlap(events, catalog)), audiences)

@@ -106,8 +106,10 @@ def test_unquoted_empty_fields_are_nulls(spark):
 
 
 def test_a_line_without_six_well_formed_fields_has_one_layout_fault(spark):
-    lines = ["", "x,,,,", "x,,,,,,", '"x",,,,', ',"open,,,,', ',st"ray,,,,', ',"a"b,,,,', ', "a",,,,', ",,,,,\r", ',"a\nb",,,,']
-    assert [row["faults"] for row in parse(spark, lines)] == [[{"field": "layout", "raw_value": line}] for line in lines]
+    wrong_count = ["", "x,,,,", "x,,,,,,", '"x",,,,', '"x,",,,,']
+    wrong_quotes = [',"open,,,,', ',st"ray,,,,', ',"a"b,,,,', ', "a",,,,']
+    for row in parse(spark, [*wrong_count, *wrong_quotes, ",,,,,\r", ',"a\nb",,,,']):
+        assert row["faults"] == [{"field": "layout", "raw_value": row["line_text"]}]
 
 
 def test_line_breaks_can_be_allowed_inside_quotes_only(spark):

@@ -15,7 +15,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.faults import Crash, crashing
-from tests.support import assert_matches_sql, assert_rows, catalog_frame, event, log_frame, numbered, run_sql
+from tests.support import assert_matches_sql, assert_rows, at, catalog_frame, event, log_frame, numbered, run_sql
 from tillroll import Snapshot, schemas
 from tillroll.runtime import small_frame
 from tillroll.streaming import sql
@@ -90,7 +90,8 @@ def test_a_stream_that_fails_after_storing_a_batch_resumes_without_loss_or_doubl
     *early, last = case.batches(snapshot, 4)
     for rows in early:
         deliver(inbox, rows)
-    stream = spark.readStream.schema(snapshot.read(case.source).schema).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    schema = snapshot.read(case.source).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(inbox))
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         case.start(warehouse, snapshot, FailsAfterSecondBatch).catch_up(stream)
 
@@ -106,7 +107,7 @@ def test_a_batch_that_crashes_at_ever_later_steps_is_stored_once(spark, warehous
     job = case.start(warehouse, snapshot)
     first, second = (job.transform(spark.createDataFrame(rows)) for rows in case.batches(snapshot, 2))
     job.write_batch(first, 0)
-    for step in count(1, 2):
+    for step in count():
         try:
             replace(job, warehouse=crashing(warehouse, step)).write_batch(second, 1)
             break
@@ -149,4 +150,4 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, warehouse):
     job = UserVisits(warehouse, "result")
     for batch_id, rows in enumerate([[event(-1_800, "purchase"), event(1_800)], [event(0, None)]]):
         job.write_batch(job.transform(log_frame(spark, rows)), batch_id)
-    assert_rows(warehouse.read("result"), [(1, event(-1_800).event_time, event(1_800).event_time, 3, True, "2024-11-01")])
+    assert_rows(warehouse.read("result"), [(1, at(-1_800), at(1_800), 3, True, "2024-11-01")])

@@ -73,7 +73,8 @@ def test_adding_months_forgets_dropped_rows_and_adds_each_month_once(spark, load
     build.build_in_stages(loaded)
     loaded.write("data_2024_nov", events_frame(spark, NOVEMBER))
     assert [maintenance.add_months(loaded) for _ in range(2)] == [["data_2024_nov"], []]
-    assert_rows(loaded.read("customers"), brute_force.enriched([event(58), event(60), event(None), event(None)], RECORDS))
+    kept = [event(58), event(60), event(None), event(None)]
+    assert_rows(loaded.read("customers"), brute_force.enriched(kept, RECORDS))
 
 
 def test_a_stopped_build_does_only_the_remaining_stages(spark, loaded):
@@ -99,7 +100,8 @@ def test_a_build_that_crashes_anywhere_ends_as_an_undisturbed_one(loaded):
 
 def test_only_busy_users_who_never_choose_anything_are_purged(spark, warehouse, any_scale):
     crawler = [event(None, None, user=1)] * 99 + [event(0, "Cart", user=1)]
-    others = [event(0, user=2)] * 99 + [event(0, user=3)] * 150 + [event(0, "cart", user=3)] + [event(0, user=None)] * 150
+    shopper = [event(0, user=3)] * 150 + [event(0, "cart", user=3)]
+    others = [event(0, user=2)] * 99 + shopper + [event(0, user=None)] * 150
     warehouse.write("customers", events_frame(spark, crawler + others))
     for _ in range(2):
         maintenance.purge_users(warehouse)
@@ -144,7 +146,7 @@ def test_deliveries_merged_in_any_order_equal_one_cleaning_and_the_changes_add_u
 
 def test_a_merge_leaves_the_days_out_of_its_reach_untouched(spark, warehouse):
     day = 86_400
-    merging.merge_events(warehouse, "customers", events_frame(spark, [event(0), event(2 * day), event(4 * day)]), "first")
+    merging.merge_events(warehouse, "customers", events_frame(spark, map(event, [0, 2 * day, 4 * day])), "first")
     before = data_files(warehouse, "customers", "end_day=2024-11-02")
     merging.merge_events(warehouse, "customers", events_frame(spark, [event(1), event(4 * day + 5)]), "second")
     assert before and data_files(warehouse, "customers", "end_day=2024-11-02") == before
@@ -166,7 +168,8 @@ def test_filing_by_month_adds_late_rows_and_leaves_other_months_untouched(spark,
     merging.file_by_month(warehouse, "history", events_frame(spark, [event(0, price=None), event(None)]))
     assert november and data_files(warehouse, "history", "event_month=2024-11-01") == november
     assert_rows(
-        merging.month_totals(warehouse.read("history")), [(date(2024, 10, 1), 2, 1), (date(2024, 11, 1), 1, 1), (None, 2, 2)]
+        merging.month_totals(warehouse.read("history")),
+        [(date(2024, 10, 1), 2, 1), (date(2024, 11, 1), 1, 1), (None, 2, 2)],
     )
 
 

@@ -47,8 +47,9 @@ def test_append_pads_missing_columns_and_refuses_unknown_ones(spark, warehouse):
 def test_a_write_whose_last_task_fails_changes_nothing(spark, warehouse, mode):
     warehouse.write("t", table(spark, OLD))
     value = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("bad row")).cast("int")
+    rows = spark.range(100, numPartitions=20).select(value.alias("value"), F.lit("x").alias("part"))
     with pytest.raises(PySparkException, match="bad row"):
-        warehouse.write("t", spark.range(100, numPartitions=20).select(value.alias("value"), F.lit("x").alias("part")), mode)
+        warehouse.write("t", rows, mode)
     assert_rows(warehouse.read("t"), OLD)
     assert warehouse.names() == ["t"]
 

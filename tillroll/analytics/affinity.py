@@ -69,9 +69,8 @@ def frequent_sets(events: DataFrame, min_baskets: int = 5, one_in: int = 2_000)
 
 def browsing_rank(events: DataFrame) -> DataFrame:
     """PageRank of the viewed products, where each step from one product to another in a session is a link."""
-    views = checkpoint(
-        events.where(is_type(VIEW) & all_present(*JOURNEY_KEY, "event_time")).select(*JOURNEY_KEY, "event_time").distinct()
-    )
+    columns = [*JOURNEY_KEY, "event_time"]
+    views = checkpoint(events.where(is_type(VIEW) & all_present(*columns)).select(*columns).distinct())
     product = F.col("product_id")
     edges = (
         over_ordered(views, SESSION_KEY, ["event_time", "product_id"], source=previous(product))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.shop import MONEY, PURCHASE, all_present, is_type, money_total, ratio
@@ -33,8 +33,9 @@ def daily_revenue(events: DataFrame) -> DataFrame:
     days = checkpoint(
         clean_purchases(events, ["event_time"])
         .groupBy(utc_date("event_time").alias("event_date"))
-        .agg(F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers"), money_total().alias("revenue"))
+        .agg(*_figures("purchases", "buyers", "revenue"))
     )
+    # The window has no partitions, but sees only one row per day.
     week = Window.orderBy("event_date").rowsBetween(-6, Window.currentRow)
     return (
         every_day(days, "event_date")
@@ -53,7 +54,7 @@ def category_rollup(events: DataFrame, catalog: DataFrame) -> DataFrame:
         clean_and_enrich(events.where(is_type(PURCHASE)), catalog, ["category_code"])
         .withColumn("depth", F.explode(levels))
         .groupBy(F.call_function("substring_index", code, F.lit("."), F.col("depth")).alias("category_path"), "depth")
-        .agg(F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers"), money_total().alias("revenue"))
+        .agg(*_figures("purchases", "buyers", "revenue"))
     )
 
 
@@ -62,7 +63,7 @@ def brand_shares(events: DataFrame, catalog: DataFrame) -> DataFrame:
     brands = (
         clean_and_enrich(events.where(is_type(PURCHASE) & all_present("event_time")), catalog, ["brand"])
         .groupBy(utc_month("event_time").alias("event_month"), "brand")
-        .agg(F.count("*").alias("purchases"), money_total().alias("revenue"))
+        .agg(*_figures("purchases", "revenue"))
     )
     revenue, history = F.col("revenue"), Window.partitionBy("brand").orderBy("event_month")
     consecutive = F.lag("event_month").over(history) == F.add_months("event_month", -1)
@@ -78,13 +79,13 @@ def top_products(events: DataFrame, catalog: DataFrame, places: int = 5) -> Data
     sold = (
         clean_purchases(events, ["product_id"])
         .groupBy("product_id")
-        .agg(F.count("*").alias("purchases"), money_total().alias("revenue"))
+        .agg(*_figures("purchases", "revenue"))
     )
     # Spark applies a limit on row numbers before the shuffle too, so a large category is no burden.
-    ranking = Window.partitionBy("category_id").orderBy(F.desc("revenue"), "product_id")
+    place = F.row_number().over(Window.partitionBy("category_id").orderBy(F.desc("revenue"), "product_id"))
     return (
         sold.join(best_records(catalog).where(all_present("category_id")), "product_id")
-        .select("category_id", F.row_number().over(ranking).alias("place"), "product_id", "brand", "purchases", "revenue")
+        .select("category_id", place.alias("place"), "product_id", "brand", "purchases", "revenue")
         .where(F.col("place") <= places)
     )
 
@@ -122,10 +123,16 @@ def price_history(events: DataFrame) -> DataFrame:
         instants=group_total(F.lit(1)),
     )
     changes = checkpoint(placed.where(~price.eqNullSafe(F.col("old_price"))))
-    return over_ordered(changes, ["product_id"], ["event_time"], next=following(F.struct("event_time", "place"))).select(
+    periods = over_ordered(changes, ["product_id"], ["event_time"], next=following(F.struct("event_time", "place")))
+    return periods.select(
         "product_id",
         F.col("event_time").alias("valid_from"),
         F.col("next.event_time").alias("valid_to"),
         "price",
         (F.coalesce("next.place", "instants") - F.col("place")).alias("observations"),
     )
+
+
+def _figures(*names: str) -> list[Column]:
+    figures = {"purchases": F.count("*"), "buyers": F.count_distinct("user_id"), "revenue": money_total()}
+    return [figures[name].alias(name) for name in names]

@@ -66,7 +66,11 @@ def buyer_measures(events: DataFrame) -> DataFrame:
 def rfm_scores(events: DataFrame) -> DataFrame:
     """Score each buyer from 1 to 5 on recency, frequency and spend, by the share of buyers who do strictly worse."""
     buyers = buyer_measures(events)
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("orders"), "spend_score": F.col("spend")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("orders"),
+        "spend_score": F.col("spend"),
+    }
     stacked = buyers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
     score = 1 + F.call_function("div", SCORE_LEVELS * F.col("rows_below"), F.col("group_rows"))
     # At most five rows per measure: the least merit that earns each score.

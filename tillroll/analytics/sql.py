@@ -111,25 +111,30 @@ QUALIFY bool_or(event_type = 'purchase') OVER (PARTITION BY user_id, user_sessio
 EVENT_TRANSITIONS = f"""
 WITH paths AS (
     SELECT ['start'] || list(event_type ORDER BY event_time, step) || ['end'] AS path
-    FROM (SELECT *, list_position(['view', 'cart', 'remove_from_cart', 'purchase'], event_type) AS step FROM {cleaned()})
+    FROM (
+        SELECT *, list_position(['view', 'cart', 'remove_from_cart', 'purchase'], event_type) AS step FROM {cleaned()}
+    )
     WHERE user_id IS NOT NULL AND user_session IS NOT NULL AND event_time IS NOT NULL AND step > 0
     GROUP BY user_id, user_session
 )
-SELECT from_type, to_type, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability
+SELECT from_type, to_type, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability
 FROM (SELECT unnest(path[:-2]) AS from_type, unnest(path[2:]) AS to_type FROM paths)
 GROUP BY from_type, to_type
 """
 
 PURCHASE_FUNNEL = f"""
 WITH viewed AS (
-    SELECT *, min(event_time) FILTER (event_type = 'view') OVER (PARTITION BY user_id, user_session, product_id) AS view_time
+    SELECT *, min(event_time) FILTER (event_type = 'view')
+              OVER (PARTITION BY user_id, user_session, product_id) AS view_time
     FROM {_STEPS}
 ), carted AS (
     SELECT *, min(event_time) FILTER (event_type = 'cart' AND event_time >= view_time)
               OVER (PARTITION BY user_id, user_session, product_id) AS cart_time
     FROM viewed WHERE view_time IS NOT NULL
 ), journeys AS (
-    SELECT product_id, min(cart_time) AS cart_time, bool_or(event_type = 'purchase' AND event_time >= cart_time) AS bought
+    SELECT product_id, min(cart_time) AS cart_time,
+           bool_or(event_type = 'purchase' AND event_time >= cart_time) AS bought
     FROM carted GROUP BY user_id, user_session, product_id
 )
 SELECT category_id, count(*) AS viewed, count(cart_time) AS carted, count(*) FILTER (bought) AS purchased,
@@ -141,7 +146,9 @@ GROUP BY category_id
 ABANDONED_CARTS = f"""
 WITH steps AS {_STEPS}, carts AS (
     SELECT user_id, user_session, product_id, event_time AS cart_time, price FROM steps WHERE event_type = 'cart'
-    QUALIFY row_number() OVER (PARTITION BY user_id, user_session, product_id ORDER BY event_time DESC, price NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, user_session, product_id ORDER BY event_time DESC, price NULLS LAST
+    ) = 1
 )
 SELECT c.*, brand, EXISTS (
     FROM steps s
@@ -227,7 +234,9 @@ SELECT user_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP
 """
 
 PRODUCTS_BOUGHT_TOGETHER = f"""
-WITH members AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS holding, max(basket) OVER () AS total FROM {_BASKETS})
+WITH members AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS holding, max(basket) OVER () AS total FROM {_BASKETS}
+)
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets,
        count(*) / a.holding AS confidence_ab, count(*) / b.holding AS confidence_ba,
        count(*) * a.total / (a.holding * b.holding) AS lift
@@ -258,7 +267,8 @@ GROUP BY items, total
 
 PRODUCT_PAGERANK = f"""
 WITH RECURSIVE views AS (
-    SELECT product_id, lag(product_id) OVER (PARTITION BY user_id, user_session ORDER BY event_time, product_id) AS source
+    SELECT product_id,
+           lag(product_id) OVER (PARTITION BY user_id, user_session ORDER BY event_time, product_id) AS source
     FROM {_STEPS} WHERE event_type = 'view'
 ), nodes AS (
     SELECT product_id, count(*) OVER () AS n FROM views GROUP BY product_id
@@ -272,8 +282,9 @@ WITH RECURSIVE views AS (
         SELECT coalesce(sum(score), 0) FROM scores ANTI JOIN edges ON source = product_id
     ) / n)
     FROM scores s
-    LEFT JOIN (SELECT target, sum(score * share) AS inflow FROM scores JOIN edges ON source = product_id GROUP BY target)
-        ON target = s.product_id
+    LEFT JOIN (
+        SELECT target, sum(score * share) AS inflow FROM scores JOIN edges ON source = product_id GROUP BY target
+    ) ON target = s.product_id
     WHERE step < 20
 )
 SELECT product_id, score FROM scores WHERE step = 20

@@ -31,7 +31,8 @@ _IN_BURSTS = f"""(
 VALIDATE_EVENT_FILES = f"""
 SELECT file_name, count(seq) AS data_lines, count(*) FILTER (NOT is_valid) AS invalid_lines,
        min(line) FILTER (NOT is_valid) AS first_invalid_line,
-       CASE WHEN NOT {LOADABLE_NAME} THEN 'skipped' WHEN invalid_lines > 0 THEN 'rejected' ELSE 'accepted' END AS verdict
+       CASE WHEN NOT {LOADABLE_NAME} THEN 'skipped'
+            WHEN invalid_lines > 0 THEN 'rejected' ELSE 'accepted' END AS verdict
 FROM event_files
 LEFT JOIN (SELECT *, 1 + row_number() OVER (PARTITION BY file_name ORDER BY seq) AS line FROM {PARSED_LINES})
     USING (file_name)
@@ -115,7 +116,8 @@ WHERE greatest(events, usual_events) > 1.5 * least(events, usual_events)
 PRICE_OUTLIERS = """
 WITH usual AS (
     SELECT product_id, price AS usual_price FROM shop_events WHERE price > 0
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY price) = (count(*) OVER (PARTITION BY product_id) + 1) // 2
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY price)
+        = (count(*) OVER (PARTITION BY product_id) + 1) // 2
 )
 SELECT seq, product_id, price, usual_price,
        CASE WHEN price <= 0 THEN 'not_positive'
@@ -156,7 +158,8 @@ HAVING count(*) > 1
 """
 
 REPEAT_GAP_SENSITIVITY = f"""
-SELECT event_type, gap_ms, count(*) FILTER (gap_us <= gap_ms * 1000) AS dropped_rows, count(*) - dropped_rows AS kept_rows
+SELECT event_type, gap_ms, count(*) FILTER (gap_us <= gap_ms * 1000) AS dropped_rows,
+       count(*) - dropped_rows AS kept_rows
 FROM (SELECT *, unnest([0, 500, 1000, 2000, 5000, 60000]) AS gap_ms FROM {_WITH_GAPS})
 GROUP BY event_type, gap_ms
 """
@@ -186,7 +189,8 @@ CATALOG_CONFLICTS = " UNION ALL ".join(
     SELECT product_id, '{name}' AS attribute, distinct_values, {name}::VARCHAR AS chosen_value,
            if({name} IS NULL, 'lost', 'conflict') AS problem
     FROM {best()}
-    JOIN (SELECT product_id, count(DISTINCT {name}) AS distinct_values FROM product_catalog GROUP BY 1) USING (product_id)
+    JOIN (SELECT product_id, count(DISTINCT {name}) AS distinct_values FROM product_catalog GROUP BY 1)
+        USING (product_id)
     WHERE distinct_values > ({name} IS NOT NULL)::INT
     """
     for name in ATTRIBUTES.split(", ")

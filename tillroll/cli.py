@@ -51,6 +51,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command("enrich", "add or refresh each event's category and brand")
     command("add-months", "add new monthly tables to a finished table, cleaning and enriching it again")
     command("build-in-stages", "combine, clean and enrich the loaded tables, resuming a stopped build")
+    command("unused-folders", "list the folders of replaced tables, which may be deleted")
     return parser.parse_args(argv)
 
 
@@ -93,4 +94,6 @@ def _dispatch(spark: SparkSession, options: argparse.Namespace) -> DataFrame | N
             print("Added:", *maintenance.add_months(warehouse))
         case "build-in-stages":
             print("Ran:", *build.build_in_stages(warehouse))
+        case "unused-folders":
+            print(*warehouse.unused_folders(), sep="\n")
     return None

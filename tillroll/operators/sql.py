@@ -40,7 +40,9 @@ def best(catalog: str = "product_catalog", order: str = "seq") -> str:
 
 
 # The best records once the additions count as loaded after the catalogue.
-GROWN_BEST = best("(SELECT *, 1 AS part FROM product_catalog UNION ALL SELECT *, 2 FROM catalog_additions)", "part, seq")
+GROWN_BEST = best(
+    "(SELECT *, 1 AS part FROM product_catalog UNION ALL SELECT *, 2 FROM catalog_additions)", "part, seq"
+)
 
 
 def enriched(events: str, products: str = best()) -> str:

@@ -46,7 +46,9 @@ class Metastore:
     def create(self, name: str, schema: StructType, location: str, partition_by: str | None = None) -> None:
         columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self._id(name)} ({columns}) USING parquet {layout} LOCATION {_literal(location)}")
+        self.spark.sql(
+            f"CREATE TABLE {self._id(name)} ({columns}) USING parquet {layout} LOCATION {_literal(location)}"
+        )
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Add rows whose columns are matched by name, with null for those they lack."""

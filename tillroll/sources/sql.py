@@ -4,7 +4,8 @@ from __future__ import annotations
 
 _EVENT_FIELD = r'("(?:[^"\r\n]|"")*"|[^",\r\n]*)'
 _CATALOG_FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
-_TIME = r"(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)" + (
+_TIME = (
+    r"(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
     r"(?: UTC|Z|([+-])(0\d|1[0-5])(?::([0-5]\d))?)?)?"
 )
 _UUID_DIGITS = "[0-9a-fA-F]{4}(-?[0-9a-fA-F]{4}){7}"
@@ -18,7 +19,8 @@ def _fields(table: str, field: str, width: int) -> str:
         f"""CASE WHEN r{n} LIKE '"%' THEN replace(r{n}[2:-2], '""', '"') ELSE nullif(r{n}, '') END AS t{n}"""
         for n in range(1, width + 1)
     )
-    return f"(SELECT *, regexp_matches(line_text, '{layout}') AS well_formed, {texts} FROM (SELECT *, {raw} FROM {table}))"
+    split = f"(SELECT *, {raw} FROM {table})"
+    return f"(SELECT *, regexp_matches(line_text, '{layout}') AS well_formed, {texts} FROM {split})"
 
 
 def _instant(text: str) -> str:

@@ -37,7 +37,9 @@ WITH paused AS (
 )
 SELECT user_id, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS events,
        coalesce(bool_or(event_type = 'purchase'), false) AS has_purchase
-FROM (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM paused)
+FROM (
+    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM paused
+)
 GROUP BY user_id, visit
 """
 
