@@ -22,6 +22,13 @@ def test_odd_rows_come_back_exactly_over_several_connections(spark):
     assert_rows(stored, rows)
 
 
+def test_a_table_made_elsewhere_is_read_by_ranges_of_a_column_with_nulls(spark):
+    rows = [event(second, product=product) for second in (0, None) for product in (None, -7, 0, 2**31 - 1)]
+    database = Database.from_session(spark)
+    events_frame(spark, rows).write.jdbc(database.url, "events")
+    assert_rows(database.read(spark, "events", schemas.EVENTS, split_by="product_id"), rows)
+
+
 def test_an_existing_table_is_left_alone(spark):
     database = Database.from_session(spark)
     database.write("events", events_frame(spark, [event(0)]))

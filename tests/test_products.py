@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests import brute_force
 from tests.snapshots import odd_events, odd_records
-from tests.support import assert_rows, catalog_frame, event, events_frame, final_plan
+from tests.support import AS_IF_HUGE, assert_rows, catalog_frame, event, events_frame, final_plan, settings
 from tillroll import best_records, clean_and_enrich, enrich
 
 RECORDS = [
@@ -59,3 +59,11 @@ def test_events_are_not_shuffled_for_a_small_catalogue(spark):
     plan = final_plan(enrich(events_frame(spark, [event(0)]), catalog_frame(spark, RECORDS)))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_cleaning_and_joining_share_their_shuffle_for_a_huge_catalogue(spark):
+    with settings(spark, AS_IF_HUGE):
+        plan = final_plan(clean_and_enrich(events_frame(spark, odd_events(300, seed=3)), catalog_frame(spark, RECORDS)))
+    below_join = plan.split("SortMergeJoin")[1].splitlines()
+    (extra_shuffle,) = (line for line in below_join if "ENSURE_REQUIREMENTS" in line)
+    assert "_right_product_id" in extra_shuffle

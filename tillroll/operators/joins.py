@@ -53,6 +53,21 @@ def lookup(
     return split.join(measured.frame, how, nulls_match)
 
 
+def lookup_after(
+    step: Callable[[DataFrame], DataFrame], facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """A left ``lookup`` of ``step(facts)``, for a step that groups by ``keys`` and perhaps by more columns.
+
+    If a shuffle join is needed, the step and the join share one shuffle of the facts.
+    """
+    measured = measured_checkpoint(dimension)
+    if _fits_broadcast(measured):
+        return lookup(step(facts), measured, keys)
+    split = _SplitFacts.of(facts, keys, facts)
+    stepped = replace(split, hot=step(split.hot), others=step(split.others.repartition(*keys)))
+    return stepped.join(measured.frame, "left")
+
+
 @contextmanager
 def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[Measured], DataFrame]]:
     """A left ``lookup`` for loops, where the same checkpointed ``facts`` meet a new dimension each time.

@@ -150,7 +150,8 @@ def _sample_cuts(positions: DataFrame) -> Measured:
     """One position in ``spark.tillroll.sampleOneIn``, thinned to at most ``spark.tillroll.maxBlocks``."""
     spark = positions.sparkSession
     limit = MAX_BLOCKS.of(spark)
-    cuts = measured_checkpoint(positions.sample(fraction=1 / SAMPLE_ONE_IN.of(spark), seed=0))
+    # Without rebalancing, every task of a long scan would save its few samples in a file of its own.
+    cuts = measured_checkpoint(positions.sample(fraction=1 / SAMPLE_ONE_IN.of(spark), seed=0).hint("rebalance"))
     while cuts.rows > limit:
         cuts = measured_checkpoint(cuts.frame.sample(fraction=0.9 * limit / cuts.rows, seed=cuts.rows))
     return cuts
@@ -161,6 +162,7 @@ def _across_blocks(blocked: DataFrame, keys: Sequence[str], scans: Mapping[str,
     summaries = blocked.groupBy(*keys, "_block").agg(
         *(scan.summary(scan.value, F.col("_position")).alias(f"_summary_{name}") for name, scan in scans.items())
     )
+    # One row per block, so this window is small even for a single group of all rows.
     blocks = Window.partitionBy(*keys).orderBy("_block")
     return summaries.select(
         *keys,

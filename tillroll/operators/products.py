@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.shop import completeness
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, lookup_after
 from tillroll.operators.repeats import drop_repeats
 from tillroll.schemas import ATTRIBUTES, EVENT_COLUMNS
 
@@ -71,5 +71,9 @@ def enrich(
 
 
 def clean_and_enrich(events: DataFrame, catalog: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Raw events made ready for analysis: the six event columns without repeats, then the ``attributes``."""
-    return enrich(drop_repeats(events.select(*EVENT_COLUMNS)), catalog, attributes, skew_from=events)
+    """Raw events made ready for analysis: the six event columns without repeats, then the ``attributes``.
+
+    The events are shuffled once, whatever the size of the catalogue.
+    """
+    products = best_attributes(catalog, attributes)
+    return lookup_after(drop_repeats, events.select(*EVENT_COLUMNS), products, ["product_id"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.shop import money_total
 from tillroll.operators.joins import join_on, union_all
+from tillroll.operators.products import clean_and_enrich
 from tillroll.plans import build, export, loading, maintenance, merging
 from tillroll.plans.drills import run_until_stopped
 from tillroll.runtime import checkpoint, scratch_folder, unique_name
@@ -52,9 +53,9 @@ def append_months_to_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def monthly_warehouse_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A cleaned and enriched event table after it is brought up to date with the pending months."""
-    warehouse = _warehouse(Snapshot(spark, sf_dir))
-    maintenance.clean_table(warehouse)
-    maintenance.enrich_table(warehouse)
+    snapshot = Snapshot(spark, sf_dir)
+    warehouse = _warehouse_without_events(snapshot)
+    warehouse.write(EVENTS_TABLE, clean_and_enrich(snapshot.events, snapshot.catalog))
     maintenance.add_months(warehouse)
     return warehouse.read(EVENTS_TABLE)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
@@ -52,22 +52,28 @@ class Database:
         source = measured_checkpoint(encoded.repartition(self.connections).withColumn(SLICE, F.spark_partition_id()))
         for attempt in range(_WRITE_ATTEMPTS):
             self._send(table, source.frame, "overwrite" if attempt else "errorifexists")
-            if self._count(rows.sparkSession, table) == source.rows:
+            if self._ask(rows.sparkSession, f"SELECT COUNT(*) AS stored_rows FROM {table}")[0] == source.rows:
                 return
         raise RuntimeError(f"The table {table} does not hold the {source.rows} rows that were sent.")
 
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """A table that ``write`` made from rows of this ``schema``."""
+    def read(self, spark: SparkSession, table: str, schema: StructType, split_by: str = SLICE) -> DataFrame:
+        """The columns of ``schema`` from a table, each connection reading a range of ``split_by``.
+
+        For a table that ``write`` did not make, name any whole-number column. Rows where it is null are read too.
+        """
+        low, high = self._ask(spark, f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}')
         stored = spark.read.jdbc(
             self.url,
             table,
-            column=SLICE,
-            lowerBound=0,
-            upperBound=self.connections,
+            column=split_by,
+            lowerBound=low or 0,
+            upperBound=(high or 0) + 1,
             numPartitions=self.connections,
             properties={"fetchsize": "10000", **self.options},
         )
-        decoded = stored.withColumns({name: F.timestamp_micros(name) for name in self._micros_columns(schema)})
+        types = {name.lower(): kind for name, kind in stored.dtypes}
+        in_micros = [name for name in _instants(schema) if types[name.lower()] == "bigint"]
+        decoded = stored.withColumns({name: F.timestamp_micros(name) for name in in_micros})
         return decoded.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))
 
     def _micros_columns(self, schema: StructType) -> list[str]:
@@ -76,13 +82,15 @@ class Database:
         Spark gives them a zoned type in PostgreSQL. Elsewhere they would pass through the JVM's local time,
         where the hour that repeats when clocks go back cannot be told apart.
         """
-        if self.url.startswith("jdbc:postgresql:"):
-            return []
-        return [column.name for column in schema if isinstance(column.dataType, TimestampType)]
+        return [] if self.url.startswith("jdbc:postgresql:") else _instants(schema)
 
     def _send(self, table: str, rows: DataFrame, mode: str) -> None:
         rows.write.jdbc(self.url, table, mode, {"batchsize": "10000", **self.options})
 
-    def _count(self, spark: SparkSession, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS row_total FROM {table}) counted"
-        return spark.read.jdbc(self.url, counted, properties=dict(self.options)).first()[0]
+    def _ask(self, spark: SparkSession, query: str) -> Row:
+        """The single row of a query that the database itself evaluates."""
+        return spark.read.jdbc(self.url, f"({query}) answer", properties=dict(self.options)).first()
+
+
+def _instants(schema: StructType) -> list[str]:
+    return [column.name for column in schema if isinstance(column.dataType, TimestampType)]
