@@ -1,9 +1,16 @@
-"""A warehouse that crashes on purpose, before a chosen one of its changes to the catalog."""
+"""Failures on purpose: a job that crashes at a chosen step, and executors that lose their shuffle files."""
 
 from __future__ import annotations
 
+import random
+import threading
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import count
 
+from pyspark.sql import SparkSession
+
 from tillroll.sources.metastore import Metastore
 from tillroll.sources.warehouse import Warehouse
 
@@ -29,3 +36,34 @@ def crashing(warehouse: Warehouse, steps: int) -> Warehouse:
     for name in _CHANGES:
         setattr(metastore, name, guard(getattr(metastore, name)))
     return Warehouse(metastore)
+
+
+@contextmanager
+def losing_shuffle_files(spark: SparkSession) -> Iterator[set[int]]:
+    """Take one map output away from each shuffle as it completes, so that Spark must compute it again.
+
+    Yields the ids of the shuffles that were hit.
+    """
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    chance, done, hit = random.Random(0), threading.Event(), set()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def strike(earlier: set[int]) -> None:
+        while not done.wait(0.002):
+            for shuffle in shuffles() - earlier - hit:
+                found = tracker.shuffleStatuses().get(shuffle)
+                if found.isDefined() and found.get().findMissingPartitions().isEmpty():
+                    if outputs := found.get().numAvailableMapOutputs():
+                        found.get().removeMapOutput(chance.randrange(outputs), executor)
+                    hit.add(shuffle)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike, shuffles())
+        try:
+            yield hit
+        finally:
+            done.set()
+            striking.result()

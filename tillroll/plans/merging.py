@@ -16,7 +16,7 @@ from tillroll.operators.products import best_records, merge_best_records
 from tillroll.operators.repeats import REPEAT_GAP, as_bursts, merge_bursts
 from tillroll.runtime import checkpoint
 from tillroll.schemas import EVENT_COLUMNS
-from tillroll.sources.warehouse import Notes, Warehouse
+from tillroll.sources.warehouse import Notes, Warehouse, clustered
 
 # Tables of runs are partitioned by the UTC day on which a run ends, as text.
 END_DAY = "end_day"
@@ -85,7 +85,7 @@ class EventMerge:
         return balance.unionByName(untimed).select(change, *EVENT_COLUMNS)
 
     def apply(self, warehouse: Warehouse, table: str, notes: Notes) -> None:
-        warehouse.replace_partitions(table, self.after, END_DAY, self.days, notes)
+        warehouse.replace_partitions(table, clustered(self.after, END_DAY), END_DAY, self.days, notes)
 
 
 def merge_events(
@@ -128,7 +128,7 @@ def file_by_month(warehouse: Warehouse, table: str, events: DataFrame) -> None:
     """
     rows = events.select(*EVENT_COLUMNS, utc_month("event_time").alias(EVENT_MONTH))
     warehouse.create(table, rows.schema, EVENT_MONTH)
-    warehouse.append(table, rows)
+    warehouse.append(table, clustered(rows, EVENT_MONTH))
 
 
 def month_totals(filed: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ class Warehouse:
         if self.metastore.properties(name).get("attached"):
             self.replace(name, stored.union(rows.to(stored.schema)), self.notes(name))
         else:
-            self.metastore.insert(name, _clustered(rows, self.metastore.partition_column(name)))
+            self.metastore.insert(name, rows)
 
     def replace(self, name: str, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
@@ -173,7 +173,7 @@ class Warehouse:
         if self.metastore.partition_column(name) != column or self.metastore.is_managed(name):
             raise ValueError(f"The table {name} was not created by replacing partitions of {column}.")
         folder = self._new_folder(name).path
-        _clustered(rows.to(self.read(name).schema), column).write.mode("append").partitionBy(column).parquet(folder)
+        rows.to(self.read(name).schema).write.mode("append").partitionBy(column).parquet(folder)
         # Once this is recorded the change counts as made, and recovery will finish it.
         patch = {"folder": folder, "column": column, "values": sorted(map(str, values)), "notes": notes or {}}
         self.metastore.set_properties(name, patch=patch)
@@ -256,12 +256,15 @@ class Warehouse:
             self.metastore.add_partitions(name, column, new)
 
 
+def clustered(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a table with many partitions, so that not every task writes a file into each.
+
+    Adaptive execution still splits a large partition over several tasks.
+    """
+    return rows.hint("rebalance", column)
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(TABLE_NAME, name):
         raise ValueError(f"{name!r} is not a valid name for a table or database.")
     return name
-
-
-def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Gather each partition's rows into few files; adaptive execution splits a large one over several tasks."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows

@@ -13,7 +13,7 @@ from tillroll.functions.times import micros, micros_between, period_number, peri
 from tillroll.operators.runs import merge_spans
 from tillroll.plans.merging import END_DAY, days_in_reach, end_day
 from tillroll.runtime import checkpoint
-from tillroll.sources.warehouse import Notes
+from tillroll.sources.warehouse import Notes, clustered
 from tillroll.streaming.job import MergingJob
 
 _BUYER_KEY = ("user_id", "product_id")
@@ -51,7 +51,8 @@ class UserVisits(MergingJob):
             days = days_in_reach(stored, "start_time", "end_time", batch, self.pause)
             spans = stored.where(F.col(END_DAY).isin(days)).drop(END_DAY).unionByName(spans)
         visits = merge_spans(spans, ["user_id"], self.pause, {"events": F.sum, "has_purchase": F.bool_or})
-        self.warehouse.replace_partitions(self.table, visits.select("*", end_day("end_time")), END_DAY, days, notes)
+        filed = clustered(visits.select("*", end_day("end_time")), END_DAY)
+        self.warehouse.replace_partitions(self.table, filed, END_DAY, days, notes)
 
 
 @dataclass
@@ -83,7 +84,8 @@ class CartConversions(MergingJob):
         new = checkpoint(batch.distinct().join(seen, list(_MOMENT), "anti"))
         pairs = self._pairs(new, new.unionByName(seen)).unionByName(self._pairs(seen, new))
         self.warehouse.put_batch(self.table, pairs, notes["batch"])
-        self.warehouse.replace_partitions(self.history, new.unionByName(seen.where(day.isin(days))), "day", days, notes)
+        grown = clustered(new.unionByName(seen.where(day.isin(days))), "day")
+        self.warehouse.replace_partitions(self.history, grown, "day", days, notes)
 
     def _pairs(self, carts_from: DataFrame, purchases_from: DataFrame) -> DataFrame:
         """A range join by periods as long as the patience, so a busy user and product is split by time."""
