@@ -77,10 +77,13 @@ def with_seq(rows: Iterable[tuple]) -> list[tuple]:
 
 def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
     shuffler = random.Random(seed)
-    # Mostly in time order, with some rows up to two days late.
-    log = sorted(odd_events(900, seed), key=lambda e: (e.event_time or T0) + timedelta(days=2 * shuffler.random() ** 3))
+
+    def arrival(row: Event) -> timedelta:
+        """Mostly in time order, with some rows up to two days late."""
+        return (row.event_time or T0) - T0 + timedelta(days=2 * shuffler.random() ** 3)
+
     tables = {
-        "shop_events": with_seq(log),
+        "shop_events": with_seq(sorted(odd_events(900, seed), key=arrival)),
         **{name: odd_events(150, seed + place) for place, name in enumerate(PENDING_TABLES, start=1)},
         "product_catalog": with_seq(odd_records(90, seed)),
         "catalog_additions": with_seq(odd_records(60, seed + 5)),

@@ -8,6 +8,9 @@ import sys
 from pathlib import Path
 
 import tillroll
+from tests.support import assert_matches_sql
+from tillroll import cli
+from tillroll.analytics.sql import DAILY_REVENUE
 
 
 def test_a_new_process_does_not_load_a_finished_file_again(tmp_path):
@@ -28,3 +31,9 @@ def test_a_new_process_does_not_load_a_finished_file_again(tmp_path):
     assert load() == ["status=loaded"]
     (tmp_path / "events" / "b.csv").write_text("header\n")
     assert load() == ["status=already_loaded", "status=loaded"]
+
+
+def test_a_query_writes_its_result(spark, odd_snapshot, tmp_path):
+    output = str(tmp_path / "revenue")
+    assert cli.run(spark, cli.parse_arguments(["query", "daily_revenue", odd_snapshot, "--output", output])) == 0
+    assert_matches_sql(spark.read.parquet(output), DAILY_REVENUE, odd_snapshot)

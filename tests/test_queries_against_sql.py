@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 
 import pytest
 
 from tests.support import AS_IF_HUGE, assert_matches_sql, settings, snapshot_folder
+from tillroll.discovery import queries_in
 
 
 def queries_with_sql():
     for package in ("operators", "plans", "audits", "analytics", "streaming"):
         queries, sql = (importlib.import_module(f"tillroll.{package}.{module}") for module in ("queries", "sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and not name.startswith(("_", "approx_")):
+        for name, query in queries_in(queries).items():
+            if not name.startswith("approx_"):
                 yield pytest.param(query, getattr(sql, name.upper()), id=name)
 
 

@@ -83,6 +83,7 @@ def audience_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(all_present("department"))
         .groupBy("department")
         .agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("users"))
+        # The window has no partitions, but sees only one row per department.
         .withColumn("place", F.row_number().over(Window.orderBy("department")))
     )
     first = audiences.toDF("department_a", "users_a", "place")

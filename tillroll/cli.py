@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each step from delivered CSV files to the finished event table."""
+"""The command line: each step from delivered CSV files to the finished event table, and the snapshot queries."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.audits.deliveries import validate_event_files
+from tillroll.discovery import snapshot_queries
 from tillroll.plans import build, loading, maintenance
 from tillroll.runtime import start_session
 from tillroll.sources.delivery import InvalidFile, read_folder
@@ -20,8 +21,18 @@ SOME_FILES_REJECTED = 3
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = parse_arguments(argv)
-    # Tables must outlive this process, so they are kept in a metastore: the cluster's, or one in this folder.
-    return run(start_session(conf={"spark.sql.catalogImplementation": "hive"}), options)
+    # A job's tables must outlive this process, so they go in a metastore: the cluster's, or one in this folder.
+    catalog = "hive" if options.handler is _run_job else "in-memory"
+    return run(start_session(conf={"spark.sql.catalogImplementation": catalog}), options)
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a parsed command and return the exit status."""
+    try:
+        return options.handler(spark, options)
+    except (FileNotFoundError, InvalidFile) as error:
+        print(error, file=sys.stderr)
+        return FAILED
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -33,14 +44,17 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, purpose: str, *folders: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
+    def command(name: str, purpose: str, *folders: str, handler=_run_job) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(
+            name, help=purpose, description=purpose, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        subparser.set_defaults(handler=handler)
         for folder in folders:
             subparser.add_argument(folder)
         return subparser
 
     command("build", "run every step, replacing all tables", "events_folder", "catalog_folder")
-    command("validate", "report which event files would load, without loading them", "events_folder")
+    command("validate", "report which event files would load", "events_folder", handler=_validate)
     command("create-tables", "create an empty table for each event file", "events_folder")
     load = command("load-events", "load each event file into its table", "events_folder")
     load.add_argument("--mode", choices=loading.LOAD_MODES, default="append")
@@ -51,38 +65,42 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command("enrich", "add or refresh each event's category and brand")
     command("add-months", "add new monthly tables to a finished table, cleaning and enriching it again")
     command("build-in-stages", "combine, clean and enrich the loaded tables, resuming a stopped build")
+    command("purge-crawlers", "delete all events of busy users who never put anything in a cart")
     command("unused-folders", "list the folders of replaced tables, which may be deleted")
+
+    queries = snapshot_queries()
+    query = command("query", "run a report or a trial of a job on a snapshot folder", handler=_run_query)
+    query.add_argument("name", choices=queries, metavar="name")
+    query.add_argument("snapshot_folder")
+    query.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
+    query.epilog = "queries:\n" + "\n".join(f"  {name:28}{function.__doc__}" for name, function in queries.items())
     return parser.parse_args(argv)
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run a parsed command and return the exit status."""
-    try:
-        report = _dispatch(spark, options)
-    except (FileNotFoundError, InvalidFile) as error:
-        print(error, file=sys.stderr)
-        return FAILED
-    files = [] if report is None else report.orderBy("file_name").collect()
-    for file in files:
-        print("  ".join(f"{name}={value}" for name, value in file.asDict().items() if value is not None))
-    outcomes = {file["verdict" if options.command == "validate" else "status"] for file in files}
-    return SOME_FILES_REJECTED if "rejected" in outcomes else 0
+def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _report(validate_event_files(*read_folder(spark, options.events_folder, options.newline)), "verdict")
+
 
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
+    result = snapshot_queries()[options.name](spark, options.snapshot_folder)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return 0
 
-def _dispatch(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    """Run the job. Those that read event files return a report with one row per file."""
-    if options.command == "validate":
-        return validate_event_files(*read_folder(spark, options.events_folder, options.newline))
-    warehouse = Warehouse.open(spark, options.database, options.location)
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse, newline = Warehouse.open(spark, options.database, options.location), options.newline
     match options.command:
         case "build":
-            return build.build_warehouse(warehouse, options.events_folder, options.catalog_folder, options.newline)
+            return _report(build.build_warehouse(warehouse, options.events_folder, options.catalog_folder, newline))
         case "create-tables":
-            return loading.create_event_tables(warehouse, options.events_folder)
+            return _report(loading.create_event_tables(warehouse, options.events_folder))
         case "load-events":
-            return loading.load_event_files(warehouse, options.events_folder, options.mode, options.newline)
+            return _report(loading.load_event_files(warehouse, options.events_folder, options.mode, newline))
         case "load-catalog":
-            loaded = loading.load_catalog(warehouse, options.catalog_folder, newline=options.newline)
+            loaded = loading.load_catalog(warehouse, options.catalog_folder, newline=newline)
             print("Loaded the catalogue." if loaded else "The catalogue table exists; nothing was loaded.")
         case "consolidate":
             print("Combined:", *maintenance.consolidate(warehouse, overwrite=options.overwrite))
@@ -94,6 +112,16 @@ def _dispatch(spark: SparkSession, options: argparse.Namespace) -> DataFrame | N
             print("Added:", *maintenance.add_months(warehouse))
         case "build-in-stages":
             print("Ran:", *build.build_in_stages(warehouse))
+        case "purge-crawlers":
+            maintenance.purge_users(warehouse)
         case "unused-folders":
             print(*warehouse.unused_folders(), sep="\n")
-    return None
+    return 0
+
+
+def _report(report: DataFrame, outcome: str = "status") -> int:
+    """Print a report of one row per file, and return the exit status it calls for."""
+    files = report.orderBy("file_name").collect()
+    for file in files:
+        print("  ".join(f"{name}={value}" for name, value in file.asDict().items() if value is not None))
+    return SOME_FILES_REJECTED if any(file[outcome] == "rejected" for file in files) else 0

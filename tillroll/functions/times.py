@@ -7,8 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
-
 
 def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
@@ -33,8 +31,13 @@ def periods_touched(start: Column | str, end: Column | str, length: timedelta) -
     return F.sequence(period_number(start, length), period_number(end, length))
 
 
+def day_number(time: Column | str) -> Column:
+    """The UTC day, counted from 1970."""
+    return period_number(time, timedelta(days=1)).cast("int")
+
+
 def utc_date(time: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(day_number(time))
 
 
 def utc_month(time: Column | str) -> Column:
@@ -43,4 +46,4 @@ def utc_month(time: Column | str) -> Column:
 
 
 def utc_midnight(day: date) -> Column:
-    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * _SECONDS_PER_DAY))
+    return F.timestamp_micros(F.lit(micros(day - date(1970, 1, 1))))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +75,14 @@ def load_event_files(
         else:
             report.append(_refusal(file_name))
 
-    def load(table: str) -> list[FileStatus]:
-        return _load_table(warehouse, table, folder, files_by_table[table], mode, newline)
-
     # Each file is a Spark job of its own. Running several keeps the cluster busy through the small ones.
+    in_callers_job_group = inheritable_thread_target(warehouse.spark)
     with ThreadPoolExecutor(parallel_tables) as pool:
-        for statuses in pool.map(load, files_by_table):
-            report.extend(statuses)
+        loads = [
+            pool.submit(in_callers_job_group(_load_table), warehouse, table, folder, file_names, mode, newline)
+            for table, file_names in files_by_table.items()
+        ]
+    report += [status for load in loads for status in load.result()]
     return small_frame(warehouse.spark, sorted(report), _REPORT)
 
 
@@ -158,17 +160,14 @@ def _load_table(
 
 
 def _load_file(warehouse: Warehouse, table: str, file_name: str, lines: DataFrame, extend: bool) -> FileStatus:
-    """Stage the valid lines, and publish them only if none is missing. That way the file is parsed once."""
-    rows = parse_records(lines, schemas.EVENTS).where("is_valid").select(*schemas.EVENT_COLUMNS)
-    files, stored_rows = [file_name], 0
+    """Stage all lines with a flag for validity, and publish them if all are valid. The file is read just once."""
+    rows, files = parse_records(lines, schemas.EVENTS).select(*schemas.EVENT_COLUMNS, "is_valid"), [file_name]
     if extend:
-        stored = warehouse.read(table)
-        rows, stored_rows = stored.unionByName(rows), stored.count()
+        rows = warehouse.read(table).unionByName(rows, allowMissingColumns=True)
         files = [*warehouse.notes(table).get("files", []), file_name]
-    staged = warehouse.stage(table, rows, {"files": files})
+    staged = warehouse.stage(table, rows, {"files": files}, hidden=["is_valid"])
 
-    total = lines.count()
-    invalid = stored_rows + total - staged.count()
+    ((total, invalid),) = staged.agg(F.count("is_valid"), F.count_if(~F.col("is_valid"))).collect()
     if invalid:
         log.warning("Rejected %s: %d of its %d lines are invalid.", file_name, invalid, total)
         warehouse.discard(table)

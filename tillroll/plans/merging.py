@@ -1,16 +1,16 @@
-"""Merging new and late rows into stored tables, at a cost that follows the delivery and not the history."""
+"""Merging new and late rows into stored tables, without going back to the raw history."""
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.shop import money_total
-from tillroll.functions.times import shifted, utc_date, utc_month
+from tillroll.functions.times import day_number, shifted, utc_date, utc_month
 from tillroll.operators.joins import union_all
 from tillroll.operators.products import best_records, merge_best_records
 from tillroll.operators.repeats import REPEAT_GAP, as_bursts, merge_bursts
@@ -32,19 +32,20 @@ def days_in_reach(runs: DataFrame, start: str, end: str, events: DataFrame, gap:
 
     Both results collected here have at most one row per calendar day.
     """
-    dated = events.where(F.col("event_time").isNotNull()).select(utc_date("event_time")).distinct()
-    days = sorted(day for (day,) in dated.collect())
-    if not days:
+    timed = events.where(F.col("event_time").isNotNull())
+    names = dict(timed.select(day_number("event_time"), end_day("event_time")).distinct().collect())
+    if not names:
         return []
-    earliest = F.date_sub(F.lit(days[0]), gap.days + 1).cast("string")
+    days = sorted(names)
+    earliest = F.date_from_unix_date(F.lit(days[0] - gap.days - 1)).cast("string")
     extents = (
         runs.where((F.col(END_DAY) >= earliest) & F.col(end).isNotNull())
         .groupBy(END_DAY)
-        .agg(utc_date(shifted(F.min(start), -gap)), utc_date(shifted(F.max(end), gap)))
+        .agg(day_number(shifted(F.min(start), -gap)), day_number(shifted(F.max(end), gap)))
         .collect()
     )
     reached = {name for name, first, last in extents if bisect_left(days, first) < bisect_right(days, last)}
-    return sorted(reached.union(map(str, days)))
+    return sorted(reached.union(names.values()))
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,7 @@ def merge_events(
         return False
     merge = EventMerge.plan(warehouse, table, events, len(merged))
     if change_log:
-        merge = EventMerge(merge.days, merge.before, checkpoint(merge.after))
+        merge = replace(merge, after=checkpoint(merge.after))
         warehouse.put_batch(change_log, merge.changes(), len(merged))
     merge.apply(warehouse, table, {"deliveries": [*merged, delivery]})
     return True

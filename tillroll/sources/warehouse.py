@@ -133,19 +133,22 @@ class Warehouse:
         self.stage(name, rows, notes)
         self.publish(name)
 
-    def stage(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Write the table's next content out of sight and return it. ``publish`` or ``discard`` must follow."""
+    def stage(self, name: str, rows: DataFrame, notes: Notes | None = None, hidden: Collection[str] = ()) -> DataFrame:
+        """Write the table's next content out of sight and return it. ``publish`` or ``discard`` must follow.
+
+        The ``hidden`` columns are there to check the content by, and do not become columns of the table.
+        """
         self.discard(name)
-        self.staged[name] = self._new_folder(name)
+        folder = self.staged[name] = self._new_folder(name)
         try:
-            rows.write.mode("append").parquet(self.staged[name].path)
+            rows.write.mode("append").parquet(folder.path)
         except Exception:
             self.discard(name)
             raise
-        self.metastore.create(_STAGED + name, rows.schema, self.staged[name].path)
+        self.metastore.create(_STAGED + name, rows.drop(*hidden).schema, folder.path)
         if notes:
             self.metastore.set_properties(_STAGED + name, notes=notes)
-        return self.metastore.read(_STAGED + name)
+        return self.spark.read.schema(rows.schema).parquet(folder.path)
 
     def publish(self, name: str) -> None:
         """Let the staged content take the table's place."""

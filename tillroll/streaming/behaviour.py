@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.shop import CART, PURCHASE, all_present, is_type
-from tillroll.functions.times import micros, micros_between, period_number, periods_touched, shifted, utc_date
+from tillroll.functions.times import day_number, micros, micros_between, period_number, periods_touched, shifted
 from tillroll.operators.runs import merge_spans
 from tillroll.plans.merging import END_DAY, days_in_reach, end_day
 from tillroll.runtime import checkpoint
@@ -72,12 +72,12 @@ class CartConversions(MergingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(all_present(*_MOMENT) & is_type(CART, PURCHASE))
-        return wanted.select(*_MOMENT, utc_date("event_time").alias("day"))
+        return wanted.select(*_MOMENT, day_number("event_time").alias("day"))
 
     def merge(self, batch: DataFrame, notes: Notes) -> None:
         day, reach = F.col("day"), self.patience.days + 1
         days = [row.day for row in batch.select(day).distinct().collect()]
-        nearby = sorted({own + timedelta(days=step) for own in days for step in range(-reach, reach + 1)})
+        nearby = sorted({own + step for own in days for step in range(-reach, reach + 1)})
         self.warehouse.create(self.history, batch.schema, "day")
         seen = self.warehouse.read(self.history).where(day.isin(nearby))
 
