@@ -11,6 +11,8 @@ from tillroll.runtime import unique_name
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
+    # A JVM zone with daylight saving shows up any instant that passes through local time.
+    java_options = f"-Duser.timezone=America/New_York -Dderby.system.home={home} -XX:+UseParallelGC"
     session = start_session(
         "local[*]",
         {
@@ -18,8 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # A JVM zone with daylight saving shows up any instant that passes through local time.
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone=America/New_York",
+            "spark.driver.extraJavaOptions": java_options,
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -20,8 +20,12 @@ def session(master, conf):
     return spark
 
 
-def test_the_folder_that_the_session_names_is_used():
-    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+@pytest.mark.parametrize(("in_use", "is_set"), [(None, True), ("file:/other/1", True), ("hdfs://host/shared/1", False)])
+def test_the_folder_that_the_session_names_is_used(in_use, is_set):
+    spark = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    spark.sparkContext.getCheckpointDir.return_value = in_use
+    assert shared_folder(spark) == "hdfs:///shared"
+    assert spark.sparkContext.setCheckpointDir.called == is_set
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -117,4 +117,6 @@ class _SplitFacts:
 
 
 def _fits_broadcast(dimension: Measured) -> bool:
-    return dimension.size <= BROADCAST_BYTES.of(dimension.frame.sparkSession)
+    spark = dimension.frame.sparkSession
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and dimension.size <= BROADCAST_BYTES.of(spark)

@@ -93,7 +93,7 @@ def burst_members(log: DataFrame, gap: timedelta = REPEAT_GAP) -> DataFrame:
         F.struct("event_time", *nulls_last("price"), "seq").alias("kept"),
         F.lit(1).alias("row_count"),
     )
-    bursts = merge_spans(spans, REPEAT_KEY, gap, {"kept": F.min, "row_count": F.sum}).where(F.col("row_count") > 1)
+    bursts = merge_spans(spans, REPEAT_KEY, gap, {"kept": F.min, "row_count": F.sum}, having=F.col("row_count") > 1)
     # Two bursts of a key never share a slot one gap long, which turns the range join into a lookup.
     slots = bursts.select(
         *REPEAT_KEY,

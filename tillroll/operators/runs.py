@@ -40,11 +40,14 @@ def first_of_runs(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelt
     )
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures, having: Column | None = None
+) -> DataFrame:
     """Merge each key's spans (``start_time`` to ``end_time``) that overlap or lie at most ``gap`` apart.
 
     ``measures`` maps each further column to the aggregate that merges it, such as ``F.sum`` or ``F.min``.
-    The result has the shape of the input, so stored runs can later be merged with new rows.
+    The result has the shape of the input, so stored runs can later be merged with new rows. ``having``
+    filters the result, and spares saving the runs that are known to fail it.
     """
     block = _block_length(gap)
     reach = shifted("end_time", gap)
@@ -52,10 +55,10 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures:
     shown = spans.withColumn("_block", F.explode(periods_touched("start_time", reach, block))).withColumns(
         {name: F.when(F.col("_block") == home, F.col(name)) for name in measures}
     )
-    pieces = checkpoint(_merge(shown, [*keys, "_block"], gap, measures).drop("_block"))
+    whole, wanted = home == period_number(reach, block), F.lit(True) if having is None else having
+    pieces = checkpoint(_merge(shown, [*keys, "_block"], gap, measures).drop("_block").where(wanted | ~whole))
     # At most two pieces of a block touch its edges, so few are left to merge by key alone.
-    whole = home == period_number(reach, block)
-    return pieces.where(whole).unionByName(_merge(pieces.where(~whole), keys, gap, measures))
+    return pieces.where(whole).unionByName(_merge(pieces.where(~whole), keys, gap, measures).where(wanted))
 
 
 def _merge(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures) -> DataFrame:
