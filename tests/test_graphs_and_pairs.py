@@ -46,9 +46,10 @@ def test_pagerank_equals_the_power_method(spark, any_scale):
 
 
 @pytest.mark.parametrize("tile", [1, 4, 100])
-def test_recurring_pairs_are_exact_whichever_groups_count_as_huge(spark, any_scale, tile):
+@pytest.mark.parametrize("largest", [(9, 15, 22), (28, 29, 30, 30)], ids=["unlike", "alike"])
+def test_recurring_pairs_are_exact_whichever_groups_count_as_huge(spark, any_scale, tile, largest):
     chance = random.Random(4)
-    groups = [chance.sample(range(30), size) for size in [1, 2, 2, 3, 3, 3, 4, 4, 4, 5, 9, 15, 22]]
+    groups = [chance.sample(range(30), size) for size in [1, 2, 2, 3, 3, 3, 4, 4, 4, 5, *largest]]
     counts = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
     members = small_frame(spark, [(n, item) for n, items in enumerate(groups) for item in items], "group int, item int")
     assert_rows(recurring_pairs(members, tile), [(*pair, count) for pair, count in counts.items() if count > 1])

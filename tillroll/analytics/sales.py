@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,19 +17,15 @@ from tillroll.schemas import EVENT_COLUMNS
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def clean_purchases(events: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The purchases without repeats, leaving out those with a null in a ``required`` key or time column.
-
-    Such rows cannot make any of the others a repeat, so they are left out before the shuffle.
-    """
-    purchases = events.where(is_type(PURCHASE) & all_present("event_type", *required))
-    return drop_repeats(purchases.select(*EVENT_COLUMNS))
+def clean_purchases(events: DataFrame, timed_only: bool = False) -> DataFrame:
+    """The purchases without repeats. Only a purchase can repeat a purchase, so no other event is shuffled."""
+    return drop_repeats(events.where(is_type(PURCHASE)).select(*EVENT_COLUMNS), timed_only=timed_only)
 
 
 def daily_revenue(events: DataFrame) -> DataFrame:
     """Purchases, buyers and revenue for every UTC day, quiet ones included, with the trailing week's revenue."""
     days = checkpoint(
-        clean_purchases(events, ["event_time"])
+        clean_purchases(events, timed_only=True)
         .groupBy(utc_date("event_time").alias("event_date"))
         .agg(*_figures("purchases", "buyers", "revenue"))
     )
@@ -61,7 +55,7 @@ def category_rollup(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def brand_shares(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each brand's revenue per UTC month, its share of that month, and its change from the calendar month before."""
     brands = (
-        clean_and_enrich(events.where(is_type(PURCHASE) & all_present("event_time")), catalog, ["brand"])
+        clean_and_enrich(events.where(is_type(PURCHASE)), catalog, ["brand"], timed_only=True)
         .groupBy(utc_month("event_time").alias("event_month"), "brand")
         .agg(*_figures("purchases", "revenue"))
     )
@@ -77,7 +71,7 @@ def brand_shares(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def top_products(events: DataFrame, catalog: DataFrame, places: int = 5) -> DataFrame:
     """The best-selling products of each category by revenue; the lower product id wins a tie."""
     sold = (
-        clean_purchases(events, ["product_id"])
+        clean_purchases(events)
         .groupBy("product_id")
         .agg(*_figures("purchases", "revenue"))
     )
@@ -92,7 +86,7 @@ def top_products(events: DataFrame, catalog: DataFrame, places: int = 5) -> Data
 
 def price_quartiles(events: DataFrame) -> DataFrame:
     """The exact box plot of purchase prices for each UTC month."""
-    purchases = clean_purchases(events, ["event_time"]).withColumn("event_month", utc_month("event_time"))
+    purchases = clean_purchases(events, timed_only=True).withColumn("event_month", utc_month("event_time"))
     return (
         ranked_values(purchases, ["event_month"], "price")
         .groupBy("event_month")

@@ -10,7 +10,7 @@ from tillroll.functions.times import utc_month
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import following, max_before, over_ordered, previous
 from tillroll.operators.products import best_records, enrich
-from tillroll.operators.repeats import drop_repeats
+from tillroll.operators.repeats import REPEAT_KEY, drop_repeats
 from tillroll.runtime import checkpoint
 from tillroll.schemas import EVENT_COLUMNS, JOURNEY_KEY, SESSION_KEY
 
@@ -21,7 +21,7 @@ STEPS = (VIEW, CART, REMOVE_FROM_CART, PURCHASE)
 def event_type_mix(events: DataFrame) -> DataFrame:
     """The events, users and share of each event type per UTC month, without repeats."""
     return (
-        drop_repeats(events.select(*JOURNEY_KEY, "event_type", "event_time"), tie_break=())
+        drop_repeats(events.select(*REPEAT_KEY, "event_time"), tie_break=())
         .groupBy(utc_month("event_time").alias("event_month"), "event_type")
         .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
         .withColumn("share", ratio(F.col("events"), F.sum("events").over(Window.partitionBy("event_month"))))
@@ -54,8 +54,8 @@ def buying_session_events(events: DataFrame) -> DataFrame:
 
 def transitions(events: DataFrame) -> DataFrame:
     """How often each step follows each other within a session, from ``start`` to ``end``, without repeats."""
-    steps = events.where(all_present(*SESSION_KEY, "event_time") & is_type(*STEPS))
-    cleaned = checkpoint(drop_repeats(steps.select(*JOURNEY_KEY, "event_type", "event_time"), tie_break=()))
+    steps = events.where(all_present(*SESSION_KEY) & is_type(*STEPS)).select(*REPEAT_KEY, "event_time")
+    cleaned = checkpoint(drop_repeats(steps, tie_break=(), timed_only=True))
     step = F.col("event_type")
     order = ["event_time", F.array_position(F.lit(list(STEPS)), step), "product_id"]
     neighbours = over_ordered(cleaned, SESSION_KEY, order, before=previous(step), after=following(step))
@@ -127,8 +127,8 @@ def purchase_cart_match(events: DataFrame) -> DataFrame:
     This as-of join pairs no rows: carts and purchases share one timeline, along which the latest cart is carried.
     """
     buyer_key = ["user_id", "product_id"]
-    steps = events.where(all_present(*buyer_key, "event_time") & is_type(CART, PURCHASE))
-    cleaned = checkpoint(drop_repeats(steps.select(*EVENT_COLUMNS)))
+    steps = events.where(all_present(*buyer_key) & is_type(CART, PURCHASE))
+    cleaned = checkpoint(drop_repeats(steps.select(*EVENT_COLUMNS), timed_only=True))
     order = ["event_time", is_type(PURCHASE), "user_session"]
     return (
         over_ordered(cleaned, buyer_key, order, cart=max_before(_cart()))

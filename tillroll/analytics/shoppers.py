@@ -51,7 +51,7 @@ def active_users(events: DataFrame) -> DataFrame:
 def buyer_measures(events: DataFrame) -> DataFrame:
     """Each buyer's ``recency_days`` before the last purchase of all, ``orders`` (purchase instants) and ``spend``."""
     buyers = checkpoint(
-        clean_purchases(events, ["user_id", "event_time"])
+        clean_purchases(events.where(all_present("user_id")), timed_only=True)
         .groupBy("user_id")
         .agg(
             utc_date(F.max("event_time")).alias("last_day"),

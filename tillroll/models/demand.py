@@ -24,7 +24,7 @@ def forecast_demand(events: DataFrame, catalog: DataFrame, cutoff: date) -> Data
     """
     day = F.col("event_date")
     sales = checkpoint(
-        clean_and_enrich(events.where(is_type(PURCHASE) & all_present("event_time")), catalog, ["category_code"])
+        clean_and_enrich(events.where(is_type(PURCHASE)), catalog, ["category_code"], timed_only=True)
         .select(department().alias("department"), utc_date("event_time").alias("event_date"))
         .where(all_present("department"))
         .groupBy("department", "event_date")

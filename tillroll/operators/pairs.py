@@ -23,11 +23,7 @@ def recurring_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     recurring = members.groupBy("item").count().where(F.col("count") > 1).select("item")
     tiles = _tiles(lookup(members, recurring, ["item"], "semi"), tile)
     least_huge = _least_huge_size(tiles, tile)
-    is_huge = F.col("size") >= least_huge if least_huge else F.lit(False)
-
-    counts = _pairs(tiles.where(~is_huge)).groupBy("a", "b").agg(F.count("*").alias("groups"))
-    if least_huge:
-        counts = _add_huge_groups(counts, tiles.where(is_huge).select("group", F.explode("items").alias("item")), tile)
+    counts = _count_around_huge_groups(tiles, least_huge, tile) if least_huge else _count_by_expanding(tiles)
     return counts.where(F.col("groups") > 1)
 
 
@@ -47,13 +43,22 @@ def _least_huge_size(tiles: DataFrame, tile: int) -> int | None:
     return least
 
 
-def _add_huge_groups(counts: DataFrame, huge: DataFrame, tile: int) -> DataFrame:
-    """Add to each pair's count the huge groups that hold it, and add the pairs that only huge groups share."""
+def _count_by_expanding(tiles: DataFrame) -> DataFrame:
+    return _pairs(tiles).groupBy("a", "b").agg(F.count("*").alias("groups"))
+
+
+def _count_around_huge_groups(tiles: DataFrame, least_huge: int, tile: int) -> DataFrame:
+    """Count every pair that is in an ordinary group or in two huge ones."""
+    is_huge = F.col("size") >= least_huge
+    huge = tiles.where(is_huge).select("group", F.explode("items").alias("item"))
     holders = _tiles(huge.select(F.col("item").alias("group"), F.col("group").alias("item")), tile)
-    overlaps = _pairs(holders).select(F.struct("a", "b").alias("group"), F.col("group").alias("item"))
+    overlaps = _tiles(_pairs(holders).select(F.struct("a", "b").alias("group"), F.col("group").alias("item")), tile)
+    if _expanded_rows(overlaps) > _expanded_rows(tiles.where(is_huge)):
+        # The huge groups are so alike that their pairs recur as a rule, and little is gained by avoiding them.
+        return _count_by_expanding(tiles)
     # Every pair within an overlap belongs to the result.
-    shared = _pairs(_tiles(overlaps, tile)).select("a", "b", F.lit(0).alias("groups"))
-    candidates = checkpoint(_total(counts.unionByName(shared)))
+    shared = _pairs(overlaps).select("a", "b", F.lit(0).alias("groups"))
+    candidates = checkpoint(_total(_count_by_expanding(tiles.where(~is_huge)).unionByName(shared)))
 
     holders = holders.withColumnRenamed("group", "a")
     asked = lookup(candidates, holders.select("a", "tiles").distinct(), ["a"], "inner").select("a", "b", _each("tile"))
@@ -90,6 +95,10 @@ def _pairs(tiles: DataFrame) -> DataFrame:
     )
 
 
+def _expanded_rows(tiles: DataFrame) -> float:
+    return tiles.agg(F.sum(F.size("items") * (F.col("size") - 1) / 2)).first()[0] or 0.0
+
+
 def _each(name: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias(name)
 

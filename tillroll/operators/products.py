@@ -7,6 +7,7 @@ whole: attributes of different records are never mixed, as they may describe dif
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,10 +71,12 @@ def enrich(
     return lookup(events.drop(*attributes), best_attributes(catalog, attributes), ["product_id"], skew_from=skew_from)
 
 
-def clean_and_enrich(events: DataFrame, catalog: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def clean_and_enrich(
+    events: DataFrame, catalog: DataFrame, attributes: Sequence[str] = ATTRIBUTES, timed_only: bool = False
+) -> DataFrame:
     """Raw events made ready for analysis: the six event columns without repeats, then the ``attributes``.
 
     The events are shuffled once, whatever the size of the catalogue.
     """
-    products = best_attributes(catalog, attributes)
-    return lookup_after(drop_repeats, events.select(*EVENT_COLUMNS), products, ["product_id"])
+    clean = partial(drop_repeats, timed_only=timed_only)
+    return lookup_after(clean, events.select(*EVENT_COLUMNS), best_attributes(catalog, attributes), ["product_id"])

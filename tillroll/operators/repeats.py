@@ -33,16 +33,18 @@ def drop_repeats(
     time: str = "event_time",
     gap: timedelta = REPEAT_GAP,
     tie_break: Sequence[str] = ("price",),
+    timed_only: bool = False,
 ) -> DataFrame:
     """Keep the first event of every burst, whole, and every event without a time.
 
     Events of the same instant are ordered by ``tie_break`` with nulls last and then by the remaining
-    columns, so the result depends on neither load order nor partitioning.
+    columns, so the result depends on neither load order nor partitioning. Untimed events bypass the shuffle
+    through a second scan, which ``timed_only`` spares a caller that has no use for them.
     """
     rest = [name for name in events.columns if name not in {*keys, time, *tie_break}]
     firsts = first_of_runs(events, keys, time, gap, F.struct(time, *nulls_last(*tie_break), *rest))
     kept = firsts.select(*(name if name in keys else F.col("first")[name].alias(name) for name in events.columns))
-    return kept.unionByName(events.where(F.col(time).isNull()))
+    return kept if timed_only else kept.unionByName(events.where(F.col(time).isNull()))
 
 
 def as_bursts(events: DataFrame) -> DataFrame:
