@@ -1,4 +1,4 @@
-"""Writing to and reading from a relational database, here an in-memory one inside the test's own process."""
+"""Writing to and reading from a relational database, here an embedded one inside the test's own process."""
 
 from __future__ import annotations
 

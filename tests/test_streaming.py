@@ -18,6 +18,7 @@ from tests.faults import Crash, crashing
 from tests.support import assert_matches_sql, assert_rows, at, catalog_frame, event, log_frame, numbered, run_sql
 from tillroll import Snapshot, schemas
 from tillroll.runtime import small_frame
+from tillroll.sources.delivery import stream_lines
 from tillroll.streaming import sql
 from tillroll.streaming.behaviour import CartConversions, UserVisits
 from tillroll.streaming.events import OPEN, CleanAndEnrich, EnrichEvents, LoadEvents, RemoveRepeats
@@ -126,6 +127,15 @@ def test_invalid_lines_of_monthly_files_go_to_quarantine(spark, warehouse):
     assert_rows(warehouse.read("result").select("seq", "source_table"), [(1, "data_2024_oct")])
 
 
+def test_csv_files_are_loaded_as_they_arrive(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for month, product in (("oct", 1), ("NOV", 2)):
+        (inbox / f"data_2024_{month}.csv").write_text(f"header\n,,{product},,,\n")
+        loaded = LoadEvents(warehouse, "result").catch_up(stream_lines(spark, str(inbox)))
+    assert_rows(loaded.select("source_table", "product_id"), [("data_2024_oct", 1), ("data_2024_nov", 2)])
+
+
 def test_only_the_last_day_stays_open_and_later_rows_are_set_aside(spark, warehouse):
     just_in_time, too_late = event(DAY + 10), event(DAY + 9.999999)
     log = numbered([event(0), event(DAY + 11), event(2 * DAY + 10), too_late, just_in_time, event(None)])

@@ -173,6 +173,14 @@ def test_filing_by_month_adds_late_rows_and_leaves_other_months_untouched(spark,
     )
 
 
+def test_a_table_filed_by_month_stays_so_when_it_is_cleaned(spark, warehouse):
+    merging.file_by_month(warehouse, "history", events_frame(spark, OCTOBER + NOVEMBER))
+    maintenance.clean_table(warehouse, "history")
+    merging.file_by_month(warehouse, "history", events_frame(spark, [event(99)]))
+    assert_rows(six_columns(warehouse, "history"), [event(58), event(99), event(None), event(None)])
+    assert data_files(warehouse, "history", "event_month=2024-10-01")
+
+
 def test_pages_are_full_in_load_order_and_can_be_read_alone(spark, tmp_path, any_scale):
     events, folder = [event(-n, product=10 + n % 2) for n in range(7)], str(tmp_path / "pages")
     export.export_pages(log_frame(spark, events), catalog_frame(spark, [(10, None, None, "")]), folder, page_rows=3)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from tillroll.runtime import is_single_machine, measured_checkpoint, unique_name
+from tillroll.runtime import is_single_machine, measured_checkpoint, scratch_folder
 
 # Which connection wrote a row. Reading by it gives even shares, however skewed the data is.
 SLICE = "load_slice"
@@ -31,16 +33,17 @@ class Database:
     def from_session(cls, spark: SparkSession) -> Database:
         """The database named by ``spark.tillroll.jdbc.url``; other settings with that prefix become options.
 
-        Without the setting, a single-machine session gets a new in-memory database that only its process sees.
+        Without the setting, a single-machine session gets a new embedded database that only its process sees.
         """
         settings = spark.conf.getAll
         options = {key.removeprefix(_SETTINGS): value for key, value in settings.items() if key.startswith(_SETTINGS)}
         connections = int(options.pop("connections", cls.connections))
         if url := options.pop("url", None):
             return cls(url, options, connections)
-        if not is_single_machine(spark):
+        folder = urlparse(scratch_folder(spark, "database")) if is_single_machine(spark) else None
+        if folder is None or folder.scheme not in ("", "file"):
             raise RuntimeError(f"Set {_SETTINGS}url to a database that all executors can reach.")
-        return cls(f"jdbc:derby:memory:{unique_name('database')};create=true", options, connections)
+        return cls(f"jdbc:derby:{os.path.abspath(folder.path)};create=true", options, connections)
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Create ``table`` and fill it with ``rows``, each exactly once. It is an error if the table exists.

@@ -22,8 +22,6 @@ from tillroll.sources.records import parse_records
 # A quote left open swallows the lines after it. A record of this size is taken for such an accident.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
 
 class InvalidFile(ValueError):
     """A file that has to be wholly valid is not."""
@@ -33,7 +31,7 @@ def read_lines(spark: SparkSession, folder: str, file_name: str, newline: str =
     """A file's lines after its header, as ``seq``, ``file_name`` and ``line_text``; ``seq`` rises with gaps."""
     # The splits of a single file are numbered in file order, so these ids follow the lines,
     # come out the same when a task is retried, and are 0 for the header alone.
-    lines = spark.read.text(_GLOB_CHARACTER.sub(r"\\\g<0>", f"{folder}/{file_name}"), lineSep=newline).select(
+    lines = spark.read.text(_no_glob(f"{folder}/{file_name}"), lineSep=newline).select(
         F.monotonically_increasing_id().alias("seq"),
         F.lit(file_name).alias("file_name"),
         F.col("value").alias("line_text"),
@@ -49,6 +47,16 @@ def read_folder(spark: SparkSession, folder: str, newline: str = "\n") -> tuple[
     return listing, union_all([small_frame(spark, [], schemas.RAW_LINES), *lines])
 
 
+def stream_lines(spark: SparkSession, folder: str, newline: str = "\n") -> DataFrame:
+    """The lines of the files that arrive in ``folder``, as a stream.
+
+    A stream has no line numbers, so ``seq`` is null, and a header is simply one more invalid line.
+    """
+    return spark.readStream.text(_no_glob(folder), lineSep=newline).select(
+        F.lit(None).cast("long").alias("seq"), "_metadata.file_name", F.col("value").alias("line_text")
+    )
+
+
 def join_quoted_lines(lines: DataFrame, newline: str = "\n", max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Put lines together into records, each with its ``line_text`` and the ``seq`` of its first line.
 
@@ -84,3 +92,7 @@ def read_catalog(spark: SparkSession, folder: str, file_name: str, newline: str
             f"the first at position {checked.totals['first']}."
         )
     return checked.frame.drop("is_valid")
+
+
+def _no_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,4 +1,4 @@
-"""The catalog statements that a warehouse is made of. Each is one step, and none moves or deletes a file."""
+"""The catalog statements that a warehouse is made of. Each is one step, and on external tables none deletes a file."""
 
 from __future__ import annotations
 
@@ -84,6 +84,10 @@ class Metastore:
         """The values of the partition column, as text."""
         return {partition_value(label) for (label,) in self.spark.sql(f"SHOW PARTITIONS {self._id(name)}").collect()}
 
+    def find_partitions(self, name: str) -> None:
+        """Add the partitions that lie in the table's own folder."""
+        self.spark.catalog.recoverPartitions(self._id(name))
+
     def add_partitions(self, name: str, column: str, locations: Mapping[str, str]) -> None:
         added = (f"{_partition(column, value)} LOCATION {_literal(location)}" for value, location in locations.items())
         self.spark.sql(f"ALTER TABLE {self._id(name)} ADD {' '.join(added)}")

@@ -136,16 +136,21 @@ class Warehouse:
     def stage(self, name: str, rows: DataFrame, notes: Notes | None = None, hidden: Collection[str] = ()) -> DataFrame:
         """Write the table's next content out of sight and return it. ``publish`` or ``discard`` must follow.
 
-        The ``hidden`` columns are there to check the content by, and do not become columns of the table.
+        A partitioned table stays so. The ``hidden`` columns are there to check the content by, and do not
+        become columns of the table.
         """
         self.discard(name)
+        column = self.metastore.partition_column(name) if self.exists(name) else None
+        partition_by = column if column in rows.columns else None
         folder = self.staged[name] = self._new_folder(name)
         try:
-            rows.write.mode("append").parquet(folder.path)
+            rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
         except Exception:
             self.discard(name)
             raise
-        self.metastore.create(_STAGED + name, rows.drop(*hidden).schema, folder.path)
+        self.metastore.create(_STAGED + name, rows.drop(*hidden).schema, folder.path, partition_by)
+        if partition_by:
+            self.metastore.find_partitions(_STAGED + name)
         if notes:
             self.metastore.set_properties(_STAGED + name, notes=notes)
         return self.spark.read.schema(rows.schema).parquet(folder.path)
@@ -154,9 +159,10 @@ class Warehouse:
         """Let the staged content take the table's place."""
         del self.staged[name]
         if self.exists(name):
-            self._retire(name)
+            self._release_retired(name)
+            self.metastore.rename(name, _RETIRED + name)
         self.metastore.rename(_STAGED + name, name)
-        self.metastore.drop(_RETIRED + name)
+        self._release_retired(name)
 
     def discard(self, name: str) -> None:
         """Give up the staged content. Its files go too if this run wrote them."""
@@ -200,7 +206,7 @@ class Warehouse:
         if self.exists(name) and (patch := self.metastore.properties(name).get("patch")):
             self._apply_patch(name, **patch)
         self.discard(name)
-        self.metastore.drop(_RETIRED + name)
+        self._release_retired(name)
 
     def recover_all(self, wanted: Callable[[str], bool]) -> None:
         """Recover the tables with a ``wanted`` name, some of which a stopped job may have left out of ``names``."""
@@ -232,14 +238,14 @@ class Warehouse:
     def _new_folder(self, name: str) -> OwnFolder:
         return OwnFolder.make(self.spark, self.location, _checked(name))
 
-    def _retire(self, name: str) -> None:
-        if self.metastore.is_managed(name):
+    def _release_retired(self, name: str) -> None:
+        retired = _RETIRED + name
+        if self.metastore.exists(retired) and self.metastore.is_managed(retired):
             kept = unique_name(f"former_{name}")
             log.warning("Keeping the old %s as %s, since dropping a managed table deletes its files.", name, kept)
-            self.metastore.rename(name, kept)
+            self.metastore.rename(retired, kept)
         else:
-            self.metastore.drop(_RETIRED + name)
-            self.metastore.rename(name, _RETIRED + name)
+            self.metastore.drop(retired)
 
     def _apply_patch(self, name: str, folder: str, column: str, values: list[str], notes: Notes) -> None:
         """Every step of this can be done again."""

@@ -1,4 +1,4 @@
-"""Feeding stored history to a streaming job, to fill its tables before it goes live or to try it out."""
+"""Feeding stored history to a streaming job, to try the job out on it."""
 
 from __future__ import annotations
 
