@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import count
 
 import pytest
@@ -148,6 +149,15 @@ def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == before
 
 
+def test_attaching_takes_a_relative_path_and_refuses_a_missing_one(spark, warehouse, tmp_path):
+    rows = table(spark, OLD)
+    rows.write.parquet(str(tmp_path / "source"))
+    warehouse.attach("t", os.path.relpath(tmp_path / "source"), rows.schema)
+    assert_rows(warehouse.read("t"), OLD)
+    with pytest.raises(FileNotFoundError):
+        warehouse.attach("other", str(tmp_path / "missing"), rows.schema)
+
+
 def test_notes_hold_any_text(spark, warehouse):
     notes = {"files": ["it's", 'a "b"', "back\\slash", "${spark.app.name}", "表示\n", "secret_token.csv"], "none": None}
     warehouse.replace("t", table(spark, []), notes)

@@ -6,6 +6,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.audits.deliveries import validate_event_files
@@ -30,8 +31,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command and return the exit status."""
     try:
         return options.handler(spark, options)
-    except (FileNotFoundError, InvalidFile) as error:
-        print(error, file=sys.stderr)
+    except (AnalysisException, FileNotFoundError, InvalidFile) as error:
+        print(str(error).splitlines()[0], file=sys.stderr)
         return FAILED
 
 

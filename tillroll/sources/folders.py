@@ -11,6 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system. The catalog would take a relative one to start in its own folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def require(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        raise FileNotFoundError(f"There is no {path}.")
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files directly in ``folder``, in byte order."""
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())
@@ -41,9 +53,8 @@ class OwnFolder:
 
 
 def _entries(spark: SparkSession, folder: str) -> list:
+    require(spark, folder)
     file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        raise FileNotFoundError(f"There is no folder {folder}.")
     return list(file_system.listStatus(path))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.runtime import shared_folder, unique_name
-from tillroll.sources.folders import OwnFolder, list_folders
+from tillroll.sources.folders import OwnFolder, absolute, list_folders, require
 from tillroll.sources.metastore import Metastore, partition_value
 from tillroll.sources.names import TABLE_NAME
 
@@ -55,7 +55,7 @@ class Warehouse:
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
         """Use ``database``, creating it first if need be, at ``location`` or the catalog's default place."""
         metastore = Metastore(spark, _checked(database))
-        metastore.create_database(location)
+        metastore.create_database(location and absolute(spark, location))
         return cls(metastore)
 
     @classmethod
@@ -103,7 +103,8 @@ class Warehouse:
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Make Parquet files a table without copying them. Changing the table later never changes those files."""
-        self.metastore.create(_checked(name), schema, path)
+        require(self.spark, path)
+        self.metastore.create(_checked(name), schema, absolute(self.spark, path))
         self.metastore.set_properties(name, attached=True)
 
     def write(self, name: str, rows: DataFrame, mode: str = "fail") -> None:
