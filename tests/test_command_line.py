@@ -7,6 +7,9 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
+
 import tillroll
 from tests.support import assert_matches_sql
 from tillroll import cli
@@ -37,3 +40,12 @@ def test_a_query_writes_its_result(spark, odd_snapshot, tmp_path):
     output = str(tmp_path / "revenue")
     assert cli.run(spark, cli.parse_arguments(["query", "daily_revenue", odd_snapshot, "--output", output])) == 0
     assert_matches_sql(spark.read.parquet(output), DAILY_REVENUE, odd_snapshot)
+
+
+def test_a_missing_table_is_reported_in_one_line_and_other_errors_in_full(spark, warehouse, capsys):
+    options = cli.parse_arguments(["--database", warehouse.database, "clean"])
+    assert cli.run(spark, options) == cli.FAILED
+    assert "`customers` cannot be found" in capsys.readouterr().err.splitlines()[-1]
+    warehouse.write("customers", spark.range(1))
+    with pytest.raises(AnalysisException, match="event_time"):
+        cli.run(spark, options)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.faults import Crash, crashing
 from tests.support import assert_rows, data_files, local_path, rows_of
-from tillroll.runtime import shared_folder, small_frame
+from tillroll.runtime import shared_folder, small_frame, unique_name
 from tillroll.sources.warehouse import TableExists, Warehouse
 
 OLD = [(1, "a"), (2, "b"), (3, "c")]
@@ -149,15 +150,26 @@ def test_attached_files_are_never_changed(spark, warehouse, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == before
 
 
-def test_attaching_takes_a_relative_path_and_refuses_a_missing_one(spark, warehouse, tmp_path):
+def test_paths_are_literal_and_start_in_the_current_folder(spark, tmp_path):
+    # From this deep a folder, a path relative to the current one cannot climb to the same place by chance.
+    home = tmp_path.joinpath(*["deep"] * len(Path.cwd().parts))
+    warehouse = Warehouse.open(spark, unique_name("test"), os.path.relpath(home))
+    assert local_path(warehouse.location) == home
+
     rows = table(spark, OLD)
-    rows.write.parquet(str(tmp_path / "source"))
-    warehouse.attach("t", os.path.relpath(tmp_path / "source"), rows.schema)
+    rows.write.parquet(str(tmp_path / "source[1]"))
+    rows.limit(1).write.parquet(str(tmp_path / "source1"))
+    warehouse.attach("t", os.path.relpath(tmp_path / "source[1]"), rows.schema)
     assert_rows(warehouse.read("t"), OLD)
     with pytest.raises(FileNotFoundError):
         warehouse.attach("other", str(tmp_path / "missing"), rows.schema)
 
 
+def test_any_column_names_can_be_stored(spark, warehouse):
+    warehouse.write("t", spark.range(1).select(F.struct(F.col("id").alias("utm-source")).alias("click id")))
+    assert rows_of(warehouse.read("t")) == [({"utm-source": 0},)]
+
+
 def test_notes_hold_any_text(spark, warehouse):
     notes = {"files": ["it's", 'a "b"', "back\\slash", "${spark.app.name}", "表示\n", "secret_token.csv"], "none": None}
     warehouse.replace("t", table(spark, []), notes)

@@ -31,9 +31,13 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command and return the exit status."""
     try:
         return options.handler(spark, options)
-    except (AnalysisException, FileNotFoundError, InvalidFile) as error:
-        print(str(error).splitlines()[0], file=sys.stderr)
-        return FAILED
+    except (FileNotFoundError, InvalidFile) as error:
+        print(error, file=sys.stderr)
+    except AnalysisException as error:
+        if error.getCondition() not in ("TABLE_OR_VIEW_NOT_FOUND", "PATH_NOT_FOUND"):
+            raise
+        print(str(error).partition("\n")[0], file=sys.stderr)
+    return FAILED
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:

@@ -6,8 +6,6 @@ reject a file, and would need a single task for any file that has line breaks in
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tillroll.functions.spellings import occurrences
 from tillroll.operators.joins import union_all
 from tillroll.operators.ordered import number_rows, over_ordered, sum_before
 from tillroll.runtime import checkpoint, measured_checkpoint, small_frame
-from tillroll.sources.folders import list_files
+from tillroll.sources.folders import list_files, no_glob
 from tillroll.sources.records import parse_records
 
 # A quote left open swallows the lines after it. A record of this size is taken for such an accident.
@@ -31,7 +29,7 @@ def read_lines(spark: SparkSession, folder: str, file_name: str, newline: str =
     """A file's lines after its header, as ``seq``, ``file_name`` and ``line_text``; ``seq`` rises with gaps."""
     # The splits of a single file are numbered in file order, so these ids follow the lines,
     # come out the same when a task is retried, and are 0 for the header alone.
-    lines = spark.read.text(_no_glob(f"{folder}/{file_name}"), lineSep=newline).select(
+    lines = spark.read.text(no_glob(f"{folder}/{file_name}"), lineSep=newline).select(
         F.monotonically_increasing_id().alias("seq"),
         F.lit(file_name).alias("file_name"),
         F.col("value").alias("line_text"),
@@ -52,7 +50,7 @@ def stream_lines(spark: SparkSession, folder: str, newline: str = "\n") -> DataF
 
     A stream has no line numbers, so ``seq`` is null, and a header is simply one more invalid line.
     """
-    return spark.readStream.text(_no_glob(folder), lineSep=newline).select(
+    return spark.readStream.text(no_glob(folder), lineSep=newline).select(
         F.lit(None).cast("long").alias("seq"), "_metadata.file_name", F.col("value").alias("line_text")
     )
 
@@ -92,7 +90,3 @@ def read_catalog(spark: SparkSession, folder: str, file_name: str, newline: str
             f"the first at position {checked.totals['first']}."
         )
     return checked.frame.drop("is_valid")
-
-
-def _no_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

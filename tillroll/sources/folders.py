@@ -5,22 +5,29 @@ Spark's own listing is no use for a report, as it hides empty files and names th
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system. The catalog would take a relative one to start in its own folder."""
+    if urlparse(path).scheme:
+        return path
     file_system, located = _locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
+def no_glob(path: str) -> str:
+    """The path as Spark's readers need it, which take brackets and the like for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def require(spark: SparkSession, path: str) -> None:
-    file_system, located = _locate(spark, path)
-    if not file_system.exists(located):
-        raise FileNotFoundError(f"There is no {path}.")
+    _locate(spark, path, must_exist=True)
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -53,11 +60,13 @@ class OwnFolder:
 
 
 def _entries(spark: SparkSession, folder: str) -> list:
-    require(spark, folder)
-    file_system, path = _locate(spark, folder)
+    file_system, path = _locate(spark, folder, must_exist=True)
     return list(file_system.listStatus(path))
 
 
-def _locate(spark: SparkSession, folder: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _locate(spark: SparkSession, name: str, must_exist: bool = False) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if must_exist and not file_system.exists(path):
+        raise FileNotFoundError(f"There is no {name}.")
+    return file_system, path

@@ -44,7 +44,7 @@ class Metastore:
         return self.spark.table(self._id(name))
 
     def create(self, name: str, schema: StructType, location: str, partition_by: str | None = None) -> None:
-        columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        columns = schema.toNullable().toDDL()
         layout = f"PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self._id(name)} ({columns}) USING parquet {layout} LOCATION {_literal(location)}"

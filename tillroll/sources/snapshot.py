@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 from tillroll.operators.joins import union_all
+from tillroll.sources.folders import no_glob
 from tillroll.sources.names import is_monthly_table
 
 # The tables of events that are loaded but not yet combined with the log.
@@ -17,6 +18,7 @@ _SCHEMAS = {
     "shop_events": schemas.EVENT_LOG,
     "product_catalog": schemas.CATALOG,
     "catalog_additions": schemas.CATALOG,
+    "event_files": "file_name string",
     "event_lines": schemas.RAW_LINES,
     **dict.fromkeys(PENDING_TABLES, schemas.EVENTS),
 }
@@ -31,7 +33,7 @@ class Snapshot:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(no_glob(self.path(table)))
 
     @property
     def log(self) -> DataFrame:
@@ -73,4 +75,4 @@ class Snapshot:
     @property
     def files(self) -> DataFrame:
         """The ``file_name`` of every file of that delivery."""
-        return self.spark.read.schema("file_name string").parquet(self.path("event_files"))
+        return self.read("event_files")

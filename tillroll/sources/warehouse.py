@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.runtime import shared_folder, unique_name
-from tillroll.sources.folders import OwnFolder, absolute, list_folders, require
+from tillroll.sources.folders import OwnFolder, absolute, list_folders, no_glob, require
 from tillroll.sources.metastore import Metastore, partition_value
 from tillroll.sources.names import TABLE_NAME
 
@@ -104,7 +104,7 @@ class Warehouse:
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Make Parquet files a table without copying them. Changing the table later never changes those files."""
         require(self.spark, path)
-        self.metastore.create(_checked(name), schema, absolute(self.spark, path))
+        self.metastore.create(_checked(name), schema, no_glob(absolute(self.spark, path)))
         self.metastore.set_properties(name, attached=True)
 
     def write(self, name: str, rows: DataFrame, mode: str = "fail") -> None:
