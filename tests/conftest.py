@@ -12,7 +12,7 @@ from tillroll.runtime import unique_name
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     # A JVM zone with daylight saving shows up any instant that passes through local time.
-    java_options = f"-Duser.timezone=America/New_York -Dderby.system.home={home} -XX:+UseParallelGC"
+    java_options = f"-Duser.timezone=America/New_York -Dderby.system.home={home}"
     session = start_session(
         "local[*]",
         {

@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
-import importlib
+from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
 from tests.support import AS_IF_HUGE, assert_matches_sql, settings, snapshot_folder
 from tillroll.discovery import queries_in
 
+CASES = {
+    name: (query, getattr(import_module(f"tillroll.{package}.sql"), name.upper()))
+    for package in ("operators", "plans", "audits", "analytics", "streaming")
+    for name, query in queries_in(import_module(f"tillroll.{package}.queries")).items()
+    if not name.startswith("approx_")
+}
 
-def queries_with_sql():
-    for package in ("operators", "plans", "audits", "analytics", "streaming"):
-        queries, sql = (importlib.import_module(f"tillroll.{package}.{module}") for module in ("queries", "sql"))
-        for name, query in queries_in(queries).items():
-            if not name.startswith("approx_"):
-                yield pytest.param(query, getattr(sql, name.upper()), id=name)
 
+@pytest.fixture(scope="module", params=["shop_data", "odd_rows_as_if_huge", "empty_tables"])
+def comparisons(request, spark, odd_snapshot, empty_snapshot):
+    """The finished comparison of each selected query. They run side by side, as one alone leaves most cores idle."""
+    folder, conf = {
+        "shop_data": (snapshot_folder("sf0.01"), {}),
+        "odd_rows_as_if_huge": (odd_snapshot, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/St_Johns"}),
+        "empty_tables": (empty_snapshot, {}),
+    }[request.param]
+    selected = {
+        item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames
+    }
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+    def compare(query, sql):
+        assert_matches_sql(query(spark, folder), sql, folder)
 
+    with settings(spark, conf), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, *case) for name, case in CASES.items() if name in selected}
 
-def test_on_shop_data(spark, query, sql):
-    folder = snapshot_folder("sf0.01")
-    assert_matches_sql(query(spark, folder), sql, folder)
 
-
-def test_on_odd_rows_as_if_huge_and_far_from_utc(spark, odd_snapshot, query, sql):
-    with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(query(spark, odd_snapshot), sql, odd_snapshot)
-
-
-def test_on_empty_tables(spark, empty_snapshot, query, sql):
-    assert_matches_sql(query(spark, empty_snapshot), sql, empty_snapshot)
+@pytest.mark.parametrize("name", CASES)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
