@@ -35,7 +35,7 @@ def crashing(warehouse: Warehouse, steps: int) -> Warehouse:
 
     for name in _CHANGES:
         setattr(metastore, name, guard(getattr(metastore, name)))
-    return Warehouse(metastore)
+    return Warehouse(metastore, warehouse.database_id)
 
 
 @contextmanager

@@ -40,6 +40,7 @@ CODES = ["a", "a.b", "a.b.c", "a..c", ".b", "b.", "A.b", " a", "é.x", "é.x", "
 BRANDS = ["zed", "Zed", "zed ", "", "NULL", 'two\n"lines",\\', None, None]
 
 FILES = ["data_2023_oct.csv", "DATA_2023_OCT.csv", "data_202x_1_3.csv", "other.csv", "data_2023_nov.CSV", "old/x.csv"]
+FILES_WITHOUT_LINES = ["no.csv", "_x.csv", "upload 12:30.csv"]
 DAMAGED_FILE = "data_2023_dec.csv"
 VALID_FIELDS = [
     ["2023-10-01", "2023-10-01T00:00:01Z", "2023-10-01 02:00:00.5+02", '"2023-09-30 20:30:02-03:30"', ""],
@@ -82,12 +83,13 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
         """Mostly in time order, with some rows up to two days late."""
         return (row.event_time or T0) - T0 + timedelta(days=2 * shuffler.random() ** 3)
 
+    listed = [*FILES, DAMAGED_FILE, *FILES_WITHOUT_LINES]
     tables = {
         "shop_events": with_seq(sorted(odd_events(900, seed), key=arrival)),
         **{name: odd_events(150, seed + place) for place, name in enumerate(PENDING_TABLES, start=1)},
         "product_catalog": with_seq(odd_records(90, seed)),
         "catalog_additions": with_seq(odd_records(60, seed + 5)),
-        "event_files": [(name, shuffler.choice(['"odd', None])) for name in [*FILES, DAMAGED_FILE, "_x.csv", "no.csv"]],
+        "event_files": [(name, shuffler.choice(['"odd', None])) for name in listed],
         "event_lines": with_seq(_odd_lines(300, seed)),
         "catalog_lines": with_seq((csv_record(record),) for record in odd_records(90, seed)),
     }

@@ -78,3 +78,9 @@ def test_frequent_sets_equal_counting_every_subset(spark):
     events = [event(None, "purchase", item, user=n) for n, items in enumerate(baskets) for item in items * 2]
     assert {size for _, size, _, _ in expected} >= {2, 3, 4}
     assert_rows(frequent_sets(events_frame(spark, events), min_baskets=3, one_in=4), expected)
+
+
+def test_one_large_basket_of_products_that_are_frequent_alone_is_not_taken_apart(spark):
+    alone = [event(0, "purchase", product, user=product, session=name) for product in range(100) for name in "bcde"]
+    together = [event(0, "purchase", product) for product in range(100)]
+    assert_rows(frequent_sets(events_frame(spark, alone + together)), [])

@@ -39,12 +39,12 @@ def write_file(folder, name, lines, header="not,the,right,names", newline="\n"):
 
 @pytest.fixture
 def folder(tmp_path):
-    (tmp_path / "delivery").mkdir()
-    return tmp_path / "delivery"
+    (tmp_path / "delivery [1]").mkdir()
+    return tmp_path / "delivery [1]"
 
 
 def test_one_empty_table_is_created_for_each_fit_file(spark, warehouse, folder):
-    unfit, others = ["1.csv", "_b.csv", "c d.csv", "é.csv"], ["e.CSV", "f.csv.bak"]
+    unfit, others = ["1.csv", "_b.csv", "c d.csv", "é.csv", "Items.csv"], ["e.CSV", "f.csv.bak"]
     for name in ["A.csv", "a.csv", "kept.csv", *unfit, *others, "g.csv/h.csv"]:
         write_file(folder, name, ["ignored"])
     warehouse.write("kept", spark.range(3))
@@ -183,7 +183,7 @@ def test_a_folder_can_be_validated_without_loading_it(spark, folder):
     write_file(folder, "a.csv", [anonymous(0)] * 5)
     write_file(folder, "b.csv", [anonymous(0)] * 7 + ["x", anonymous(0), ""])
     write_file(folder, "c.csv", [])
-    write_file(folder, "notes [1]*.txt", ["x"])
+    write_file(folder, "damaged.csv.gz", ["x"])
     with settings(spark, TINY_SPLITS):
         assert_rows(
             validate_event_files(*read_folder(spark, str(folder))),
@@ -191,7 +191,7 @@ def test_a_folder_can_be_validated_without_loading_it(spark, folder):
                 ("a.csv", 5, 0, None, "accepted"),
                 ("b.csv", 10, 2, 9, "rejected"),
                 ("c.csv", 0, 0, None, "accepted"),
-                ("notes [1]*.txt", 1, 1, 2, "skipped"),
+                ("damaged.csv.gz", 0, 0, None, "skipped"),
             ],
         )
 
@@ -208,6 +208,7 @@ def delivery(folder):
     write_file(events, "Data_2024_NOV.csv", NOVEMBER)
     write_file(events, "data_2024_dec.csv", [anonymous(500), "x"])
     write_file(events, "data_2024_sept.csv", [anonymous(-500)])
+    write_file(events, "customers.csv", ["x"])
     write_file(catalog, "item.csv", map(csv_record, RECORDS))
     return str(events), str(catalog)
 

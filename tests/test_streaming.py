@@ -6,6 +6,7 @@ import os
 import random
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from pyspark.errors import StreamingQueryException
 from tests.faults import Crash, crashing
 from tests.support import assert_matches_sql, assert_rows, at, catalog_frame, event, log_frame, numbered, run_sql
 from tillroll import Snapshot, schemas
+from tillroll.plans.merging import merge_events
 from tillroll.runtime import small_frame
 from tillroll.sources.delivery import stream_lines
 from tillroll.streaming import sql
@@ -123,7 +125,7 @@ def test_invalid_lines_of_monthly_files_go_to_quarantine(spark, warehouse):
     lines = [(1, "data_2024_oct.csv", ",,,,,"), (2, "data_2024_oct.csv", ",,,x,,"), (3, "notes.txt", "x")]
     job = LoadEvents(warehouse, "result")
     job.write_batch(job.transform(small_frame(spark, lines, schemas.RAW_LINES)), 0)
-    assert_rows(warehouse.read("quarantine"), [(*lines[1], "price", 0)])
+    assert_rows(warehouse.read("result_quarantine"), [(*lines[1], "price", 0)])
     assert_rows(warehouse.read("result").select("seq", "source_table"), [(1, "data_2024_oct")])
 
 
@@ -142,7 +144,7 @@ def test_only_the_last_day_stays_open_and_later_rows_are_set_aside(spark, wareho
     job = CleanAndEnrich(warehouse, "result", catalog_frame(spark, []))
     for batch_id, row in enumerate(log):
         job.write_batch(small_frame(spark, [row], schemas.EVENT_LOG), batch_id)
-    assert_rows(warehouse.read("late_events"), [(40, *too_late, 3)])
+    assert_rows(warehouse.read("result_late"), [(40, *too_late, 3)])
     assert_rows(
         warehouse.read("result").select(*schemas.EVENT_COLUMNS, "settled_in"),
         [(*event(0), 1), (*just_in_time, OPEN), (*event(2 * DAY + 10), OPEN), (*event(None), 5)],
@@ -161,3 +163,19 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, warehouse):
     for batch_id, rows in enumerate([[event(-1_800, "purchase"), event(1_800)], [event(0, None)]]):
         job.write_batch(job.transform(log_frame(spark, rows)), batch_id)
     assert_rows(warehouse.read("result"), [(1, at(-1_800), at(1_800), 3, True, "2024-11-01")])
+
+
+def test_a_stream_can_take_over_a_table_that_was_filled_by_merges(spark, warehouse):
+    history = log_frame(spark, [event(None, user=1), event(0)])
+    merge_events(warehouse, "result", history, "history")
+    RemoveRepeats(warehouse, "result").write_batch(log_frame(spark, [event(None, user=2), event(1)]), 0)
+    assert not merge_events(warehouse, "result", history, "history")
+    stored = warehouse.read("result").select(*schemas.EVENT_COLUMNS)
+    assert_rows(stored, [event(None, user=1), event(None, user=2), event(0)])
+
+
+def test_two_jobs_in_one_warehouse_keep_their_own_state(spark, warehouse):
+    events = log_frame(spark, [event(0, "cart"), event(7_000, "purchase")])
+    for job in (CartConversions(warehouse, "hour"), CartConversions(warehouse, "day", timedelta(days=1))):
+        job.write_batch(job.transform(events), 0)
+    assert (warehouse.read("hour").count(), warehouse.read("day").count()) == (0, 1)

@@ -77,6 +77,34 @@ def test_adding_months_forgets_dropped_rows_and_adds_each_month_once(spark, load
     assert_rows(loaded.read("customers"), brute_force.enriched(kept, RECORDS))
 
 
+def test_a_month_that_was_empty_is_added_later_and_one_that_has_changed_is_refused(spark, loaded):
+    loaded.create("data_2024_nov", schemas.EVENTS)
+    build.build_in_stages(loaded)
+    loaded.append("data_2024_nov", events_frame(spark, NOVEMBER))
+    assert maintenance.add_months(loaded) == ["data_2024_nov"]
+    loaded.append("data_2024_nov", events_frame(spark, [event(500)]))
+    with pytest.raises(maintenance.NeedsRebuild, match="data_2024_nov"):
+        maintenance.add_months(loaded)
+    build.build_in_stages(loaded)
+    assert_rows(six_columns(loaded), brute_force.cleaned([*OCTOBER, *NOVEMBER, event(500)]))
+
+
+def test_months_are_not_added_again_after_a_consolidation_that_stopped_unrecorded(loaded):
+    loaded.create("customers", schemas.EVENTS)
+    for step in count():
+        with pytest.raises(Crash):
+            maintenance.consolidate(crashing(loaded, step))
+        if loaded.read("customers").count():
+            break
+    with pytest.raises(maintenance.NeedsRebuild, match="stopped"):
+        maintenance.add_months(loaded)
+
+
+def test_events_are_not_merged_into_a_table_without_the_history_for_it(spark, loaded):
+    with pytest.raises(ValueError, match="as merging left it"):
+        merging.merge_events(loaded, "data_2024_oct", events_frame(spark, NOVEMBER), "november")
+
+
 def test_a_stopped_build_does_only_the_remaining_stages(spark, loaded):
     assert run_until_stopped(build.build_in_stages, loaded, publications=2)
     assert_rows(loaded.read("customers"), brute_force.cleaned(OCTOBER))

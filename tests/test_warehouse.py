@@ -122,6 +122,7 @@ def test_published_files_stay_and_exactly_the_replaced_ones_are_listed_as_unused
     on_disk = set(local_path(warehouse.location).rglob("*.parquet"))
     assert {file for folder in unused for file in folder.rglob("*.parquet")} == on_disk - needed
     assert len(unused) == 5
+    assert Warehouse.open(spark, unique_name("neighbour"), warehouse.location).unused_folders() == []
 
 
 def test_staged_files_are_removed_only_by_the_run_that_wrote_them(spark, warehouse):

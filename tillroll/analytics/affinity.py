@@ -55,11 +55,14 @@ def frequent_sets(events: DataFrame, min_baskets: int = 5, one_in: int = 2_000)
         .where(F.size("items") > 1)
         .select("items")
     )
+    remaining = baskets.count()
+    if remaining < needed:
+        baskets = baskets.limit(0)
     # FP-growth takes a share and turns it back into a count; half a basket less keeps that count exact.
-    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
+    share = (needed - 0.5) / max(remaining, needed)
     tasks = max(baskets.rdd.getNumPartitions(), events.sparkSession.sparkContext.defaultParallelism)
     sets = FPGrowth(itemsCol="items", minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+    return sets.where(F.size("items") > 1).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("baskets"),

@@ -31,7 +31,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command and return the exit status."""
     try:
         return options.handler(spark, options)
-    except (FileNotFoundError, InvalidFile) as error:
+    except (FileNotFoundError, InvalidFile, maintenance.NeedsRebuild) as error:
         print(error, file=sys.stderr)
     except AnalysisException as error:
         if error.getCondition() not in ("TABLE_OR_VIEW_NOT_FOUND", "PATH_NOT_FOUND"):
@@ -58,7 +58,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
             subparser.add_argument(folder)
         return subparser
 
-    command("build", "run every step, replacing all tables", "events_folder", "catalog_folder")
+    command("build", "run every step, replacing the tables of the delivered files", "events_folder", "catalog_folder")
     command("validate", "report which event files would load", "events_folder", handler=_validate)
     command("create-tables", "create an empty table for each event file", "events_folder")
     load = command("load-events", "load each event file into its table", "events_folder")

@@ -1,4 +1,4 @@
-"""Building the cleaned, enriched event table from scratch."""
+"""Building the cleaned, enriched event table anew."""
 
 from __future__ import annotations
 
@@ -17,7 +17,9 @@ def build_warehouse(warehouse: Warehouse, events_folder: str, catalog_folder: st
     """Go from the delivered CSV files to one cleaned event table with category and brand.
 
     Returns the status of every event file. A rejected file contributes nothing, whereas an invalid catalogue
-    stops the job before any table changes. Every table is replaced, so a second run leaves the same tables.
+    stops the job before any table changes. Each file replaces its table, so a second run leaves the same tables.
+    Monthly tables that earlier deliveries loaded stay, and are combined too.
+
     Combining, cleaning and enriching are one query, which writes the combined events once.
     """
     catalog = read_catalog(warehouse.spark, catalog_folder, CATALOG_FILE, newline)
@@ -34,8 +36,8 @@ def build_in_stages(warehouse: Warehouse, table: str = EVENTS_TABLE, catalog: st
     """Combine the monthly tables, clean them and enrich them, going on from where an earlier run stopped.
 
     Each stage replaces ``table`` and records itself in the same step, so none is ever done twice. That
-    costs a write per stage, and suits builds too long to start over. A changed set of monthly tables
-    starts a new build. Returns the stages that this run did.
+    costs a write per stage, and suits builds too long to start over. A change in the monthly tables or
+    their row counts starts a new build. Returns the stages that this run did.
     """
     warehouse.recover(table)
     months = monthly_tables(warehouse, table)

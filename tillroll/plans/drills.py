@@ -30,7 +30,7 @@ def run_until_stopped(job: Callable[[Warehouse], object], warehouse: Warehouse,
     Nothing is tidied up, as after a crash. Returns whether the job got far enough to be stopped.
     """
     try:
-        job(_StoppingWarehouse(warehouse.metastore, warehouse.staged, allowed=publications))
+        job(_StoppingWarehouse(warehouse.metastore, warehouse.database_id, warehouse.staged, allowed=publications))
     except _Stopped:
         return True
     return False

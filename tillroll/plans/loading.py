@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -19,11 +19,13 @@ from tillroll.operators.ordered import number_rows
 from tillroll.runtime import small_frame
 from tillroll.sources.delivery import read_catalog, read_lines
 from tillroll.sources.folders import list_files
-from tillroll.sources.names import CATALOG_FILE, CATALOG_TABLE, CSV_SUFFIX, table_for_file
+from tillroll.sources.names import CATALOG_FILE, CATALOG_TABLE, CSV_SUFFIX, EVENTS_TABLE, table_for_file
 from tillroll.sources.records import parse_records, sort_out_lines
 from tillroll.sources.warehouse import Warehouse
 
 LOAD_MODES = ("append", "resume", "replace")
+# A file that would load into one of the warehouse's own tables has a bad name.
+RESERVED_TABLES = (EVENTS_TABLE, CATALOG_TABLE)
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +41,14 @@ class FileStatus(NamedTuple):
 _REPORT = "file_name string, status string, table_name string, data_lines long, invalid_lines long"
 
 
-def create_event_tables(warehouse: Warehouse, folder: str) -> DataFrame:
+def create_event_tables(warehouse: Warehouse, folder: str, reserved: Collection[str] = RESERVED_TABLES) -> DataFrame:
     """Create an empty event table for each CSV file in ``folder``, whatever the file holds.
 
     Reports each file as ``created``, ``exists`` (the table is left alone), ``bad_name`` or ``ignored``.
     """
     report = []
     for file_name in list_files(warehouse.spark, folder):
-        if table := table_for_file(file_name):
+        if (table := table_for_file(file_name)) and table not in reserved:
             warehouse.recover(table)
             created = warehouse.create(table, schemas.EVENTS)
             report.append(FileStatus(file_name, "created" if created else "exists", table))
@@ -56,7 +58,12 @@ def create_event_tables(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def load_event_files(
-    warehouse: Warehouse, folder: str, mode: str = "append", newline: str = "\n", parallel_tables: int = 8
+    warehouse: Warehouse,
+    folder: str,
+    mode: str = "append",
+    newline: str = "\n",
+    parallel_tables: int = 8,
+    reserved: Collection[str] = RESERVED_TABLES,
 ) -> DataFrame:
     """Load each CSV file in ``folder`` into the table named after it, wholly or not at all.
 
@@ -70,7 +77,7 @@ def load_event_files(
         raise ValueError(f"The mode must be one of {LOAD_MODES}, not {mode!r}.")
     report, files_by_table = [], defaultdict(list)
     for file_name in list_files(warehouse.spark, folder):
-        if table := table_for_file(file_name):
+        if (table := table_for_file(file_name)) and table not in reserved:
             files_by_table[table].append(file_name)
         else:
             report.append(_refusal(file_name))

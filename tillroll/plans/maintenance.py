@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,18 @@ from tillroll.sources.warehouse import Warehouse
 CRAWLER_EVENTS = 100
 
 
-def monthly_tables(warehouse: Warehouse, target: str = EVENTS_TABLE) -> list[str]:
-    """The tables and views with a monthly name. The ``target`` is never its own source."""
+class NeedsRebuild(RuntimeError):
+    """Adding to the combined table could lose or double rows; it has to be built again from the monthly tables."""
+
+
+def monthly_tables(warehouse: Warehouse, target: str = EVENTS_TABLE) -> dict[str, int]:
+    """The tables and views with a monthly name, and their row counts. The ``target`` is never its own source."""
     warehouse.recover_all(is_monthly_table)
-    return [name for name in warehouse.names() if is_monthly_table(name) and name != target]
+    names = (name for name in warehouse.names() if is_monthly_table(name) and name != target)
+    return {name: warehouse.read(name).count() for name in names}
 
 
-def read_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+def read_tables(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """The six event columns of all rows of these tables, of which there may be none."""
     tables = [warehouse.read(name).select(*schemas.EVENT_COLUMNS) for name in names]
     return union_all(tables or [small_frame(warehouse.spark, [], schemas.EVENTS)])
@@ -37,10 +42,18 @@ def consolidate(warehouse: Warehouse, table: str = EVENTS_TABLE, overwrite: bool
     A second run appends the same rows again, unless it overwrites. If the table is already enriched,
     the new rows get null attributes.
     """
-    sources = monthly_tables(warehouse, table)
-    warehouse.write(table, read_tables(warehouse, sources), "replace" if overwrite else "append")
-    warehouse.set_notes(table, {"months": sorted({*warehouse.notes(table).get("months", []), *sources})})
-    return sources
+    warehouse.recover(table)
+    months = monthly_tables(warehouse, table)
+    rows = read_tables(warehouse, months)
+    if overwrite or not warehouse.exists(table):
+        warehouse.replace(table, rows, {"months": months})
+    else:
+        held = warehouse.notes(table).get("months", {})
+        # An append cannot change the notes in the same step, so meanwhile they say that they are in doubt.
+        warehouse.set_notes(table, {"months": held, "in_doubt": True})
+        warehouse.append(table, rows)
+        warehouse.set_notes(table, {"months": held | months})
+    return list(months)
 
 
 def clean_table(warehouse: Warehouse, table: str = EVENTS_TABLE) -> None:
@@ -61,10 +74,14 @@ def add_months(warehouse: Warehouse, table: str = EVENTS_TABLE, catalog: str = C
     """
     warehouse.recover(table)
     notes = warehouse.notes(table)
-    held = notes.get("months", [])
-    new = [name for name in monthly_tables(warehouse, table) if name not in held]
-    rows = clean_and_enrich(read_tables(warehouse, [table, *new]), warehouse.read(catalog))
-    warehouse.replace(table, rows, {**notes, "months": sorted([*held, *new])})
+    held, months = notes.get("months", {}), monthly_tables(warehouse, table)
+    if notes.get("in_doubt"):
+        raise NeedsRebuild(f"A consolidation into {table} was stopped, so it is unknown which months it holds.")
+    if changed := [name for name, rows in months.items() if held.get(name) not in (None, 0, rows)]:
+        raise NeedsRebuild(f"{table} holds an earlier state of {', '.join(changed)}.")
+    new = [name for name, rows in months.items() if rows and not held.get(name)]
+    updated = clean_and_enrich(read_tables(warehouse, [table, *new]), warehouse.read(catalog))
+    warehouse.replace(table, updated, {**notes, "months": held | months})
     return new
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -60,16 +61,18 @@ class EventMerge:
     after: DataFrame
 
     @classmethod
-    def plan(cls, warehouse: Warehouse, table: str, events: DataFrame, number: int) -> EventMerge:
-        """Work out the merge of raw ``events``. No two merges into a table may have the same ``number``."""
+    def plan(cls, warehouse: Warehouse, table: str, events: DataFrame) -> EventMerge:
+        """Work out the merge of raw ``events``."""
         arrivals = as_bursts(events)
         days, before = [], arrivals.limit(0)
         if warehouse.exists(table):
             stored = warehouse.read(table)
+            if stored.columns != [*arrivals.columns, END_DAY]:
+                raise ValueError(f"Events can only be merged into a table as merging left it, which {table} is not.")
             days = days_in_reach(stored, "event_time", "repeated_until", events, REPEAT_GAP)
             before = stored.where(F.col(END_DAY).isin(days)).drop(END_DAY)
         # Untimed events never change, so those of each delivery get a partition that is not touched again.
-        partition = F.coalesce(end_day("repeated_until"), F.lit(f"untimed-{number}"))
+        partition = F.coalesce(end_day("repeated_until"), F.lit(f"untimed-{uuid.uuid4().hex}"))
         return cls(days, before, merge_bursts(before.unionByName(arrivals)).withColumn(END_DAY, partition))
 
     def changes(self) -> DataFrame:
@@ -99,14 +102,15 @@ def merge_events(
     the inserts and deletes are added to it. Returns False, changing nothing, if ``delivery`` was merged before.
     """
     warehouse.recover(table)
-    merged = warehouse.notes(table).get("deliveries", [])
+    notes = warehouse.notes(table)
+    merged = notes.get("deliveries", [])
     if delivery in merged:
         return False
-    merge = EventMerge.plan(warehouse, table, events, len(merged))
+    merge = EventMerge.plan(warehouse, table, events)
     if change_log:
         merge = replace(merge, after=checkpoint(merge.after))
         warehouse.put_batch(change_log, merge.changes(), len(merged))
-    merge.apply(warehouse, table, {"deliveries": [*merged, delivery]})
+    merge.apply(warehouse, table, {**notes, "deliveries": [*merged, delivery]})
     return True
 
 

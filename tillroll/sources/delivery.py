@@ -15,6 +15,7 @@ from tillroll.operators.joins import union_all
 from tillroll.operators.ordered import number_rows, over_ordered, sum_before
 from tillroll.runtime import checkpoint, measured_checkpoint, small_frame
 from tillroll.sources.folders import list_files, no_glob
+from tillroll.sources.names import table_for_file
 from tillroll.sources.records import parse_records
 
 # A quote left open swallows the lines after it. A record of this size is taken for such an accident.
@@ -38,9 +39,9 @@ def read_lines(spark: SparkSession, folder: str, file_name: str, newline: str =
 
 
 def read_folder(spark: SparkSession, folder: str, newline: str = "\n") -> tuple[DataFrame, DataFrame]:
-    """The folder's listing and the data lines of all its files. ``seq`` orders the lines within a file."""
+    """The folder's listing and the data lines of its event files. ``seq`` orders the lines within a file."""
     names = list_files(spark, folder)
-    lines = [read_lines(spark, folder, name, newline) for name in names if not name.startswith(("_", "."))]
+    lines = [read_lines(spark, folder, name, newline) for name in names if table_for_file(name)]
     listing = small_frame(spark, [(name,) for name in names], "file_name string")
     return listing, union_all([small_frame(spark, [], schemas.RAW_LINES), *lines])
 

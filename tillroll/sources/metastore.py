@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _PROPERTY_PREFIX = "tillroll."
+_DATABASE_ID = _PROPERTY_PREFIX + "id"
 
 
 @dataclass
@@ -25,6 +28,15 @@ class Metastore:
         place = f" LOCATION {_literal(location)}" if location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)}{place}")
 
+    def database_id(self) -> str:
+        """A random id that tells this database from any other at the same location. The first call makes it."""
+        properties = self._describe(f"DESCRIBE DATABASE EXTENDED {_quoted(self.database)}")["Properties"]
+        if found := re.search(rf"\({_DATABASE_ID},(\w+)\)", properties):
+            return found[1]
+        new_id = uuid.uuid4().hex[:8]
+        self.spark.sql(f"ALTER DATABASE {_quoted(self.database)} SET DBPROPERTIES ('{_DATABASE_ID}' = '{new_id}')")
+        return new_id
+
     def database_location(self) -> str:
         return self._describe(f"DESCRIBE DATABASE {_quoted(self.database)}")["Location"]
 

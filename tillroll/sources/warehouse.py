@@ -34,7 +34,6 @@ BATCH = "batch"
 # Side tables start with a digit, which no other table may.
 _STAGED = "0_staged_"
 _RETIRED = "0_retired_"
-_VERSION_FOLDER = TABLE_NAME + "-[0-9a-f]{32}"
 
 Notes = Mapping[str, Any]
 
@@ -48,6 +47,8 @@ class TableExists(RuntimeError):
 @dataclass
 class Warehouse:
     metastore: Metastore
+    # Marks this database's folders, since another might share its location.
+    database_id: str
     # The folders that this run has staged and not yet published, by table.
     staged: dict[str, OwnFolder] = field(default_factory=dict, repr=False)
 
@@ -56,7 +57,7 @@ class Warehouse:
         """Use ``database``, creating it first if need be, at ``location`` or the catalog's default place."""
         metastore = Metastore(spark, _checked(database))
         metastore.create_database(location and absolute(spark, location))
-        return cls(metastore)
+        return cls(metastore, metastore.database_id())
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -228,7 +229,7 @@ class Warehouse:
         unused, in_use = [], roots | {folder for folder, _ in parts}
         for folder in list_folders(self.spark, self.location):
             path = f"{self.location}/{folder}"
-            if folder in pending or not re.fullmatch(_VERSION_FOLDER, folder):
+            if folder in pending or not re.fullmatch(rf"\w+-{self.database_id}-\w+", folder):
                 continue
             if folder in in_use:
                 unused += [f"{path}/{part}" for part in list_folders(self.spark, path) if (folder, part) not in parts]
@@ -237,7 +238,7 @@ class Warehouse:
         return unused
 
     def _new_folder(self, name: str) -> OwnFolder:
-        return OwnFolder.make(self.spark, self.location, _checked(name))
+        return OwnFolder.make(self.spark, self.location, f"{_checked(name)}-{self.database_id}")
 
     def _release_retired(self, name: str) -> None:
         retired = _RETIRED + name

@@ -59,16 +59,15 @@ class UserVisits(MergingJob):
 class CartConversions(MergingJob):
     """Appends each pair of a cart and a purchase of the same user and product at most ``patience`` later.
 
-    The distinct carts and purchases seen so far lie in ``history``, by day. A batch reads only the days near
-    its own, and adds the pairs of which it brings at least one side, so either side may come any time later.
+    The distinct carts and purchases seen so far lie in ``<table>_history``, by day. A batch reads only the days
+    near its own, and adds the pairs of which it brings at least one side, so either side may come any time later.
     """
 
-    history: str = "conversion_history"
     patience: timedelta = timedelta(hours=1)
 
     @property
     def state_table(self) -> str:
-        return self.history
+        return f"{self.table}_history"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(all_present(*_MOMENT) & is_type(CART, PURCHASE))
@@ -78,14 +77,14 @@ class CartConversions(MergingJob):
         day, reach = F.col("day"), self.patience.days + 1
         days = [row.day for row in batch.select(day).distinct().collect()]
         nearby = sorted({own + step for own in days for step in range(-reach, reach + 1)})
-        self.warehouse.create(self.history, batch.schema, "day")
-        seen = self.warehouse.read(self.history).where(day.isin(nearby))
+        self.warehouse.create(self.state_table, batch.schema, "day")
+        seen = self.warehouse.read(self.state_table).where(day.isin(nearby))
 
         new = checkpoint(batch.distinct().join(seen, list(_MOMENT), "anti"))
         pairs = self._pairs(new, new.unionByName(seen)).unionByName(self._pairs(seen, new))
         self.warehouse.put_batch(self.table, pairs, notes["batch"])
         grown = clustered(new.unionByName(seen.where(day.isin(days))), "day")
-        self.warehouse.replace_partitions(self.history, grown, "day", days, notes)
+        self.warehouse.replace_partitions(self.state_table, grown, "day", days, notes)
 
     def _pairs(self, carts_from: DataFrame, purchases_from: DataFrame) -> DataFrame:
         """A range join by periods as long as the patience, so a busy user and product is split by time."""

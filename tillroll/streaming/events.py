@@ -27,11 +27,8 @@ from tillroll.streaming.job import MergingJob, StreamJob
 OPEN = -1
 
 
-@dataclass
 class LoadEvents(StreamJob):
-    """Appends the valid raw lines of monthly files to ``table`` as typed events, and the others to ``quarantine``."""
-
-    quarantine: str = "quarantine"
+    """Appends the valid lines of monthly files to ``table`` as typed events, the others to ``<table>_quarantine``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(matches(F.col("file_name"), MONTHLY_FILE))
@@ -40,7 +37,7 @@ class LoadEvents(StreamJob):
         valid, invalid = sort_out_lines(batch)
         source = F.lower(F.substring_index("file_name", ".", 1)).alias("source_table")
         self.warehouse.put_batch(self.table, valid.select("seq", source, *EVENT_COLUMNS), batch_id)
-        self.warehouse.put_batch(self.quarantine, invalid, batch_id)
+        self.warehouse.put_batch(f"{self.table}_quarantine", invalid, batch_id)
 
 
 @dataclass
@@ -61,20 +58,19 @@ class RemoveRepeats(MergingJob):
     """Keeps ``table`` equal to a cleaning of all events so far, however late they come. See ``EventMerge``."""
 
     def merge(self, batch: DataFrame, notes: Notes) -> None:
-        EventMerge.plan(self.warehouse, self.table, batch, notes["batch"]).apply(self.warehouse, self.table, notes)
+        EventMerge.plan(self.warehouse, self.table, batch).apply(self.warehouse, self.table, notes)
 
 
 @dataclass
 class CleanAndEnrich(MergingJob):
     """Keeps ``table`` cleaned and enriched with bounded history. Batches must arrive in ``seq`` order.
 
-    An event more than ``allowed_lateness`` older than one with a lower ``seq`` goes to ``late_table`` and
+    An event more than ``allowed_lateness`` older than one with a lower ``seq`` goes to ``<table>_late`` and
     links nothing. A burst that no event in time can reach any more is final: it moves to the partition
     ``settled_in`` of the current batch and is never read again. Only the open partition is rewritten.
     """
 
     catalog: DataFrame
-    late_table: str = "late_events"
     allowed_lateness: timedelta = timedelta(days=1)
 
     @cached_property
@@ -82,8 +78,8 @@ class CleanAndEnrich(MergingJob):
         return measured_checkpoint(best_attributes(self.catalog))
 
     def merge(self, batch: DataFrame, notes: Notes) -> None:
-        marked, progress = self._mark_late(batch, self.warehouse.notes(self.table))
-        self.warehouse.put_batch(self.late_table, marked.where("too_late").drop("too_late"), notes["batch"])
+        marked, progress = self._mark_late(batch, notes)
+        self.warehouse.put_batch(f"{self.table}_late", marked.where("too_late").drop("too_late"), notes["batch"])
 
         bursts = as_bursts(marked.where(~F.col("too_late")))
         if self.warehouse.exists(self.table):

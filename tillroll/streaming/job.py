@@ -59,8 +59,9 @@ class MergingJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.warehouse.recover(self.state_table)
-        if batch_id > self.warehouse.notes(self.state_table).get("batch", -1):
-            self.merge(batch, {"batch": batch_id})
+        notes = self.warehouse.notes(self.state_table)
+        if batch_id > notes.get("batch", -1):
+            self.merge(batch, {**notes, "batch": batch_id})
 
     @abstractmethod
     def merge(self, batch: DataFrame, notes: Notes) -> None:
