@@ -172,6 +172,12 @@ def test_additions_are_numbered_after_the_stored_records(spark, warehouse):
     assert_rows(warehouse.read("items").select("seq", "product_id"), [(10, 1), (20, 2), (21, 9), (22, 8)])
 
 
+def test_a_catalogue_without_room_for_more_numbers_is_renumbered(spark, warehouse):
+    warehouse.write("items", small_frame(spark, [(2**63 - 1, 1, 1, "a", "b"), (-4, 2, 1, "a", "b")], schemas.CATALOG))
+    loading.extend_catalog(warehouse, catalog_frame(spark, [(9, 1, "a", "b")]))
+    assert_rows(warehouse.read("items").select("seq", "product_id"), [(1, 2), (2, 1), (3, 9)])
+
+
 def test_salvaged_and_quarantined_lines_together_are_the_input(spark, warehouse):
     lines = small_frame(spark, [(1, "f", as_line(anonymous(0))), (2, "f", ",,x,,,"), (3, "f", "")], schemas.RAW_LINES)
     loading.salvage_lines(warehouse, lines, "saved", "set_aside")

@@ -162,11 +162,11 @@ def test_later_records_confirm_the_inferred_departments(spark, shop):
 
 
 def test_a_product_follows_its_surest_clue_or_else_the_commonest_department(spark, any_scale):
-    known = [(None, 1, "toys.x", "mixed")] * 3 + [(None, 2, "pets", "mixed")] * 4
+    known = [(None, 1, "toys.x", "mixed")] * 3 + [(None, 2, "pets", None)] * 36
     unknown = [(1, 1, None, "mixed"), (2, None, "", None), (3, 9, ".x", "new")]
     assert_rows(
         departments.infer_departments(catalog_frame(spark, known + unknown)),
-        [(1, "toys", 0.75), (2, "pets", 0.5), (3, "pets", 0.5)],
+        [(1, "toys", 0.75), (2, "pets", 0.9), (3, "pets", 0.9)],
     )
     assert_rows(departments.infer_departments(catalog_frame(spark, unknown[:1])), [(1, None, 0.0)])
 
@@ -195,7 +195,8 @@ def test_the_forecast_against_the_plain_daily_mean(spark, scale, error_ratio):
 
 
 def test_a_forecast_from_one_day_of_history_covers_all_weekdays_and_ignores_the_future(spark):
-    events = [event(0, "purchase", user=1), event(0, "purchase", user=2), event(60, "purchase")]
+    misdated = event(-1e9, "purchase")
+    events = [misdated, event(0, "purchase", user=1), event(0, "purchase", user=2), event(60, "purchase")]
     catalog = catalog_frame(spark, [(10, 1, "a.b", None)])
     forecast = demand.forecast_demand(events_frame(spark, events), catalog, date(2024, 11, 1))
     assert_rows(forecast, [("a", date(2024, 11, day), int(day == 1), 2.0) for day in range(1, 31)])

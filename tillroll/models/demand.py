@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from tillroll.runtime import checkpoint
 
 # A weekday's level is its mean with this share of days at either end pulled in, so promotions do not carry over.
 EXTREME_DAYS = 0.1
+# Levels come from this much history, which also keeps one misdated purchase from adding years of empty days.
+RECENT = timedelta(weeks=26)
 
 
 def forecast_demand(events: DataFrame, catalog: DataFrame, cutoff: date) -> DataFrame:
@@ -52,11 +54,12 @@ def forecast_demand(events: DataFrame, catalog: DataFrame, cutoff: date) -> Data
 
 def _weekday_levels(past: DataFrame, cutoff: date) -> DataFrame:
     """The shop's usual purchases on each of the seven weekdays. One not seen yet gets the mean of all days."""
-    calendar = past.agg(F.min("event_date").alias("first")).select(
+    recent = past.where(F.col("event_date") >= F.lit(cutoff - RECENT))
+    calendar = recent.agg(F.min("event_date").alias("first")).select(
         F.explode(F.sequence("first", F.date_sub(F.lit(cutoff), 1))).alias("event_date")
     )
     days = checkpoint(
-        calendar.join(past.groupBy("event_date").agg(F.sum("actual").alias("sold")), "event_date", "left").select(
+        calendar.join(recent.groupBy("event_date").agg(F.sum("actual").alias("sold")), "event_date", "left").select(
             F.weekday("event_date").alias("weekday"), F.zeroifnull("sold").alias("sold")
         )
     )
@@ -66,5 +69,5 @@ def _weekday_levels(past: DataFrame, cutoff: date) -> DataFrame:
     levels = days.join(bounds, "weekday").groupBy("weekday").agg(F.avg(F.least(F.greatest("sold", "low"), "high")))
     week = past.sparkSession.range(7, numPartitions=1).toDF("weekday")
     return week.join(levels.toDF("weekday", "level"), "weekday", "left").select(
-        "weekday", F.coalesce("level", days.agg(F.avg("sold")).scalar()).alias("level")
+        "weekday", F.coalesce("level", days.agg(F.avg("sold")).scalar(), F.lit(0.0)).alias("level")
     )

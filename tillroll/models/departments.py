@@ -9,6 +9,9 @@ from tillroll.functions.shop import all_present, department
 from tillroll.operators.joins import lookup
 from tillroll.operators.products import best_records
 
+# The kind of the clue that every record has.
+_FALLBACK = "any_record"
+
 
 def infer_departments(catalog: DataFrame) -> DataFrame:
     """A ``predicted_department`` and its ``confidence`` for each product whose best record lacks one.
@@ -31,7 +34,7 @@ def infer_departments(catalog: DataFrame) -> DataFrame:
     predictions = (
         lookup(clues, rules, ["kind", "clue"], "inner")
         .groupBy("product_id")
-        .agg(F.max(F.struct("confidence", "predicted_department")).alias("surest"))
+        .agg(F.max(F.struct(F.col("kind") != _FALLBACK, "confidence", "predicted_department")).alias("surest"))
     )
     missing = best_records(catalog).where(department().isNull()).select("product_id")
     return missing.join(predictions, "product_id", "left").select(
@@ -46,7 +49,7 @@ def with_later_departments(predictions: DataFrame, additions: DataFrame) -> Data
 
 
 def _clues(catalog: DataFrame) -> DataFrame:
-    kinds = {"category": F.col("category_id").cast("string"), "brand": F.col("brand"), "any_record": F.lit("")}
+    kinds = {"category": F.col("category_id").cast("string"), "brand": F.col("brand"), _FALLBACK: F.lit("")}
     return (
         catalog.withColumns({"department": department(), **kinds})
         .unpivot(["product_id", "department"], list(kinds), "kind", "clue")

@@ -6,6 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,8 @@ from tillroll.sources.warehouse import Warehouse
 LOAD_MODES = ("append", "resume", "replace")
 # A file that would load into one of the warehouse's own tables has a bad name.
 RESERVED_TABLES = (EVENTS_TABLE, CATALOG_TABLE)
+# Beyond this a catalogue is renumbered from 1, to leave room for more records.
+_MAX_SEQ = 2**62
 
 log = logging.getLogger(__name__)
 
@@ -84,12 +87,13 @@ def load_event_files(
 
     # Each file is a Spark job of its own. Running several keeps the cluster busy through the small ones.
     in_callers_job_group = inheritable_thread_target(warehouse.spark)
+    loads = [
+        partial(in_callers_job_group(_load_table), warehouse, table, folder, file_names, mode, newline)
+        for table, file_names in files_by_table.items()
+    ]
     with ThreadPoolExecutor(parallel_tables) as pool:
-        loads = [
-            pool.submit(in_callers_job_group(_load_table), warehouse, table, folder, file_names, mode, newline)
-            for table, file_names in files_by_table.items()
-        ]
-    report += [status for load in loads for status in load.result()]
+        for statuses in pool.map(lambda load: load(), loads):
+            report += statuses
     return small_frame(warehouse.spark, sorted(report), _REPORT)
 
 
@@ -132,8 +136,10 @@ def extend_catalog(warehouse: Warehouse, additions: DataFrame, table: str = CATA
     """Append later records, renumbered to follow the stored ones, so that they lose ties against them."""
     warehouse.recover(table)
     last = warehouse.read(table).agg(F.max("seq")).first()[0] or 0
-    numbered = number_rows(additions, ["seq"], "position")
-    warehouse.append(table, numbered.select((F.col("position") + last).alias("seq"), *schemas.PRODUCTS.names))
+    if last > _MAX_SEQ:
+        warehouse.replace(table, _renumbered(warehouse.read(table), after=0))
+        last = warehouse.read(table).count()
+    warehouse.append(table, _renumbered(additions, after=last))
 
 
 def salvage_lines(warehouse: Warehouse, lines: DataFrame, table: str, quarantine: str) -> None:
@@ -143,6 +149,11 @@ def salvage_lines(warehouse: Warehouse, lines: DataFrame, table: str, quarantine
     warehouse.write(table, valid, "replace")
 
 
+def _renumbered(records: DataFrame, after: int) -> DataFrame:
+    numbered = number_rows(records, ["seq"], "position")
+    return numbered.select((F.col("position") + after).alias("seq"), *schemas.PRODUCTS.names)
+
+
 def _refusal(file_name: str) -> FileStatus:
     return FileStatus(file_name, "bad_name" if file_name.endswith(CSV_SUFFIX) else "ignored")
 

@@ -38,9 +38,9 @@ def days_in_reach(runs: DataFrame, start: str, end: str, events: DataFrame, gap:
     if not names:
         return []
     days = sorted(names)
-    earliest = F.date_from_unix_date(F.lit(days[0] - gap.days - 1)).cast("string")
+    earliest = F.date_from_unix_date(F.lit(days[0] - gap.days - 1))
     extents = (
-        runs.where((F.col(END_DAY) >= earliest) & F.col(end).isNotNull())
+        runs.where(F.col(END_DAY).try_cast("date") >= earliest)
         .groupBy(END_DAY)
         .agg(day_number(shifted(F.min(start), -gap)), day_number(shifted(F.max(end), gap)))
         .collect()

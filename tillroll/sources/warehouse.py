@@ -238,7 +238,8 @@ class Warehouse:
         return unused
 
     def _new_folder(self, name: str) -> OwnFolder:
-        return OwnFolder.make(self.spark, self.location, f"{_checked(name)}-{self.database_id}")
+        # The name only labels the folder, so a long one is shortened to fit the file system.
+        return OwnFolder.make(self.spark, self.location, f"{_checked(name)[:100]}-{self.database_id}")
 
     def _release_retired(self, name: str) -> None:
         retired = _RETIRED + name
