@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.runtime import BROADCAST_BYTES, HOT_KEYS, SAMPLE_ONE_IN, Measured, checkpoint, measured_checkpoint
+from tillroll.runtime import HOT_KEYS, SAMPLE_ONE_IN, Measured, checkpoint, fits_broadcast, measured_checkpoint
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -117,6 +117,4 @@ class _SplitFacts:
 
 
 def _fits_broadcast(dimension: Measured) -> bool:
-    spark = dimension.frame.sparkSession
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and dimension.size <= BROADCAST_BYTES.of(spark)
+    return fits_broadcast(dimension.frame.sparkSession, dimension.size)

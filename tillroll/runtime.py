@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tillroll.sources.folders import no_glob
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -88,6 +90,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, which is compressed and lets each later read take only what it needs.
+
+    Spark does not clean these files up, so ``folder`` should be one that the caller removes.
+    """
+    spark = frame.sparkSession
+    path = f"{folder or shared_folder(spark)}/{unique_name('table')}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(no_glob(path))
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many measured bytes may be sent to every executor."""
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and size <= BROADCAST_BYTES.of(spark)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed frame with its row count, its bytes as a join table and any further totals."""
@@ -113,9 +132,12 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), 2 * word)
     if isinstance(kind, (StringType, BinaryType)):
         return 2 * word + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(kind, (ArrayType, MapType)):
-        # Every element takes at least one character of JSON and at most a word of memory for each.
-        return 2 * word + word * F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, word, lambda total, element: total + _bytes_of(element, kind.elementType))
+        return 2 * word + F.coalesce(elements, F.lit(0))
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
     return word
 
 

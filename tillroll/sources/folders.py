@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -40,6 +41,13 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isDirectory())
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. One that exists already is an error."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
 @dataclass(frozen=True)
 class OwnFolder:
     """A folder that this run has made under a random name. No other kind is ever removed."""
