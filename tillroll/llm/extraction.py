@@ -121,17 +121,23 @@ def _furniture(page: Page) -> set[Element]:
     article's own header belongs to the article.
     """
     marked = {element for element in page.elements if _marks_furniture(element)}
+    marked -= _ancestors(page, _article_holders(page, marked))
+    own_headers = {element for element in marked if _is_header(element) and _marks_article(element.parent)}
+    headlines = {element for element in page.elements if element.tag == "h1" and element.parent in own_headers}
+    bylines = _with_descendants(page, own_headers) - _with_descendants(page, headlines)
+    return _with_descendants(page, marked - own_headers) | bylines
+
+
+def _article_holders(page: Page, marked: set[Element]) -> set[Element]:
+    """``<main>``, and marked elements with a headline and far more text than the page has outside of any mark."""
     chars: Counter[Element | None] = Counter()
     for block in page.blocks:
         chars[block.box] += _plain_chars(block)
     for element in reversed(page.elements):
         chars[element.parent] += 0 if element in marked else chars[element]
-    around_main, around_article = _ancestors_of(page, "main"), _ancestors_of(page, "h1")
-    marked -= around_main | {element for element in around_article if chars[element] > 2 * chars[None] + 100}
-    own_headers = {element for element in marked if _is_header(element) and _marks_article(element.parent)}
-    headlines = {element for element in page.elements if element.tag == "h1" and element.parent in own_headers}
-    bylines = _with_descendants(page, own_headers) - _with_descendants(page, headlines)
-    return _with_descendants(page, marked - own_headers) | bylines
+    headed = _ancestors(page, {element for element in page.elements if element.tag == "h1"})
+    mains = {element for element in page.elements if element.tag == "main"}
+    return mains | {element for element in headed & marked if chars[element] > 2 * chars[None] + 100}
 
 
 def _densest_part(page: Page, furniture: set[Element], marked: set[Element]) -> Element:
@@ -162,10 +168,11 @@ def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
     return found
 
 
-def _ancestors_of(page: Page, tag: str) -> set[Element]:
-    found = set()
-    for element in reversed(page.elements):
-        if element.parent and (element.tag == tag or element in found):
+def _ancestors(page: Page, elements: set[Element]) -> set[Element]:
+    """The elements themselves, and all around them."""
+    found = set(elements)
+    for element in reversed(page.elements) if found else ():
+        if element.parent and element in found:
             found.add(element.parent)
     return found
 

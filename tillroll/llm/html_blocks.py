@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -51,8 +52,8 @@ class Page:
 
 def read_page(html: str) -> Page:
     reader = _BlockReader()
-    # Browsers take a marked section for a comment, whereas some versions of the parser raise an error.
-    reader.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
+    # The parser can raise an error on a marked section or a huge number. Browsers see a comment and U+FFFD.
+    reader.feed(re.sub("&#[0-9]{100,}", "&#0", html.removeprefix("\ufeff").replace("<![", "<!-[")))
     reader.close()
     reader.end_block()
     return reader.page

@@ -66,7 +66,8 @@ class Matcher:
         """The number of the term of each match in the folded words, unless an exception phrase covers the match."""
         if not len(self._automaton):
             return []
-        found = [(end - size, end, number) for end, (number, size) in self._automaton.iter(f" {' '.join(words)} ")]
+        text = f" {' '.join(words)} "
+        found = [(end - size, text.index(" ", end), number) for end, (number, size) in self._automaton.iter(text)]
         excused = sorted((start, end) for start, end, number in found if number is None)
         starts, reach = [start for start, _ in excused], list(accumulate((end for _, end in excused), max, initial=-1))
         return [

@@ -60,3 +60,24 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
        doc_id = max(doc_id) OVER copies AS kept, sha256({_TEXT}) AS text_sha256
 FROM documents WINDOW copies AS (PARTITION BY {_TEXT})
 """
+
+VERBATIM_LEAKS = "SELECT doc_id, EXISTS (FROM benchmark b WHERE contains(d.text, b.text)) AS contaminated FROM documents d"
+
+# DuckDB has no CRC-32, so this folds the bits of the id's digits through the reversed polynomial 0xEDB88320.
+_ID_CRC32 = """xor(4294967295, list_reduce(
+    flatten([[(ascii(digit) >> bit & 1)::BIGINT FOR bit IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, bit: xor(crc >> 1, xor(crc & 1, bit) * 3988292384), 4294967295
+))"""
+
+WORD_LIKELIHOODS = f"""
+WITH tokens AS (
+    SELECT doc_id, {_ID_CRC32} % 5 = 1 AS held_out, unnest(list_append({_WORDS}, ' ')) AS token FROM documents
+), counts AS (
+    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
+       (SELECT count(*) FROM tokens WHERE NOT held_out) AS train_tokens,
+       sum(log10((2 * coalesce(seen, 0) + 1) / (SELECT coalesce(sum(2 * seen + 1), 0) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""

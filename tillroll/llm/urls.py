@@ -152,6 +152,12 @@ def _prior_strength(siblings: DataFrame) -> float:
 
 
 def _lower_bound(mean: Column, weight: Column, z: float) -> Column:
-    """Wilson's approximation of a beta quantile, which stays between 0 and 1 however little is known."""
-    margin = z * F.sqrt(weight * mean * (1 - mean) + z * z / 4)
-    return (weight * mean + z * z / 2 - margin) / (weight + z * z)
+    """The quantile of a beta distribution that lies ``z`` normal deviations down, by Paulson's cube-root approximation.
+
+    That is poor for a parameter far below 1, so these are moved in the direction that lowers the bound.
+    """
+    bad, good = mean * weight, F.greatest((1 - mean) * weight, F.lit(1.0))
+    u, v = 1 / (9 * bad), 1 / (9 * good)
+    clearance = (1 - u) ** 2 - z * z * u
+    odds = bad / good * (clearance / ((1 - u) * (1 - v) + z * F.sqrt(v * clearance + u * (1 - v) ** 2))) ** 3
+    return F.when((u < 1) & (clearance > 0), odds / (1 + odds)).otherwise(0.0)
