@@ -83,6 +83,12 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def scans_of(frame: DataFrame, table: str) -> list[str]:
+    """The Parquet scans of a snapshot's table in the final plan."""
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return [line for line in final_plan(frame).splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+
+
 def largest_task_share(frame: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage makes, with small tasks left unmerged."""
     with settings(frame.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -95,6 +101,12 @@ def data_files(warehouse: Warehouse, table: str, partition: str) -> set[str]:
     return {file for file in warehouse.read(table).inputFiles() if f"/{partition}/" in file}
 
 
+def orphaned_files(warehouse: Warehouse) -> set[Path]:
+    """The data files in the warehouse's folder that no table reads."""
+    needed = {local_path(file) for name in warehouse.names() for file in warehouse.read(name).inputFiles()}
+    return set(local_path(warehouse.location).rglob("*.parquet")) - needed
+
+
 def local_path(uri: str) -> Path:
     return Path(urlparse(uri).path)
 

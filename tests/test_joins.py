@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_rows, final_plan, largest_task_share, rows_of, settings
 from tillroll.operators.joins import lookup, repeated_lookup
-from tillroll.runtime import BROADCAST_BYTES, checkpoint, measured_checkpoint, small_frame
+from tillroll.runtime import BROADCAST_BYTES, SKEW_TABLE_BYTES, checkpoint, measured_checkpoint, small_frame
 
 FACTS = [("x", key) for key in [1] * 30 + [None] * 30 + [9] * 30 + [2, 2, 3, 8]]
 DIMENSION = [(1, "one"), (2, "two"), (3, None), (4, "unused"), (None, "nobody")]
@@ -30,6 +30,16 @@ def test_bytes_and_not_rows_decide_whether_to_broadcast(spark, text_bytes, shuff
         assert ("SortMergeJoin" in final_plan(lookup(spark.range(100), dimension, ["id"]))) == shuffled
 
 
+@pytest.mark.parametrize(("key_bytes", "value_bytes", "broadcasts"), [(1, 1, 3), (1, 5_000, 2), (5_000, 1, 0)])
+def test_even_hot_keys_are_broadcast_only_within_their_bytes(spark, key_bytes, value_bytes, broadcasts):
+    facts = small_frame(spark, [("k" * key_bytes,)] * 100 + [("rare",)], "key string")
+    dimension = small_frame(spark, [("k" * key_bytes, "v" * value_bytes)], "key string, value string")
+    with settings(spark, {**AS_IF_HUGE, SKEW_TABLE_BYTES.key: "1000"}):
+        joined = lookup(facts, dimension, ["key"])
+        assert final_plan(joined).count("BroadcastHashJoin") == broadcasts
+        assert_rows(joined, rows_of(dimension) * 100 + [("rare", None)])
+
+
 def test_a_third_of_the_rows_being_copies_does_not_overload_a_task(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
     facts = spark.range(30_000, numPartitions=8).withColumn("id", key)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from datetime import date
 
 import numpy as np
@@ -10,10 +11,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, largest_task_share, rows_of, settings
+from tests.support import assert_rows, final_plan, largest_task_share, rows_of, settings
 from tillroll.operators import ordered
 from tillroll.operators.distributions import every_day, interpolated_quantile, ranked_values
-from tillroll.runtime import MAX_BLOCKS, SAMPLE_ONE_IN, small_frame
+from tillroll.runtime import MAX_BLOCKS, SAMPLE_ONE_IN, SKEW_TABLE_BYTES, small_frame
 
 
 @pytest.fixture
@@ -56,6 +57,26 @@ def test_the_number_of_blocks_is_bounded(spark):
     assert 20 < blocks.select("block").distinct().count() <= 51
 
 
+def test_the_bytes_of_the_cuts_are_bounded(spark):
+    rows = spark.range(2_000).withColumn("text", F.repeat(F.lit("x"), 2_000))
+    with settings(spark, {SAMPLE_ONE_IN.key: "1", SKEW_TABLE_BYTES.key: "100000"}):
+        blocks = ordered.with_blocks(rows, [], ["id", "text"], "block")
+    assert 20 < blocks.select("block").distinct().count() <= 50
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_the_greatest_number_of_cuts_is_planned_in_seconds_and_without_a_nested_loop(spark, keys):
+    rows = spark.range(MAX_BLOCKS.default).withColumn("key", F.col("id") % 3)
+    with settings(spark, {SAMPLE_ONE_IN.key: "1"}):
+        numbered = ordered.number_rows(rows, ["id"], "n", keys)
+    started = time.monotonic()
+    numbered.explain()
+    assert time.monotonic() - started < 5
+    assert "NestedLoop" not in final_plan(numbered)
+    plain = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
+    assert_rows(numbered, rows_of(rows.select(plain.alias("n"), "*")))
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_a_group_of_most_rows_is_spread_over_tasks(spark, keys):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") > 50_000, F.col("id")))

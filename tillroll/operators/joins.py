@@ -7,10 +7,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.runtime import HOT_KEYS, SAMPLE_ONE_IN, Measured, checkpoint, fits_broadcast, measured_checkpoint
+from tillroll.runtime import HOT_KEYS, SAMPLE_ONE_IN, SKEW_TABLE_BYTES, Measured, measured_checkpoint, row_bytes
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,25 +47,24 @@ def lookup(
     names a cheaper frame with much the same keys to sample instead.
     """
     measured = dimension if isinstance(dimension, Measured) else measured_checkpoint(dimension)
-    if _fits_broadcast(measured):
+    if measured.is_small:
         return join_on(facts, F.broadcast(measured.frame), keys, how, nulls_match)
     split = _SplitFacts.of(facts, keys, facts if skew_from is None else skew_from)
     return split.join(measured.frame, how, nulls_match)
 
 
 def lookup_after(
-    step: Callable[[DataFrame], DataFrame], facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
+    step: Callable[[DataFrame], DataFrame], facts: DataFrame, dimension: Measured, keys: Sequence[str]
 ) -> DataFrame:
     """A left ``lookup`` of ``step(facts)``, for a step that groups by ``keys`` and perhaps by more columns.
 
     If a shuffle join is needed, the step and the join share one shuffle of the facts.
     """
-    measured = measured_checkpoint(dimension)
-    if _fits_broadcast(measured):
-        return lookup(step(facts), measured, keys)
+    if dimension.is_small:
+        return lookup(step(facts), dimension, keys)
     split = _SplitFacts.of(facts, keys, facts)
     stepped = replace(split, hot=step(split.hot), others=step(split.others.repartition(*keys)))
-    return stepped.join(measured.frame, "left")
+    return stepped.join(dimension.frame, "left")
 
 
 @contextmanager
@@ -78,7 +77,7 @@ def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[
 
     def join(dimension: Measured) -> DataFrame:
         nonlocal split
-        if _fits_broadcast(dimension):
+        if dimension.is_small:
             return lookup(facts, dimension, keys)
         if split is None:
             split = _SplitFacts.of(facts, keys, facts)
@@ -94,9 +93,13 @@ def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[
 
 @dataclass(frozen=True)
 class _SplitFacts:
-    """Facts in two parts: those of the ``busiest`` keys, at most ``spark.tillroll.hotKeys``, and the others."""
+    """Facts in two parts: those of the ``busiest`` keys, and the others.
 
-    busiest: DataFrame
+    There are at most ``spark.tillroll.hotKeys`` such keys. Neither they nor their rows of a dimension are broadcast
+    beyond ``spark.tillroll.skewTableBytes``; what does not fit is left to adaptive execution to split.
+    """
+
+    busiest: Measured
     hot: DataFrame
     others: DataFrame
 
@@ -105,16 +108,20 @@ class _SplitFacts:
         spark = facts.sparkSession
         sampled = skew_from.select(*keys).sample(fraction=1 / SAMPLE_ONE_IN.of(spark), seed=0)
         counted = sampled.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+        bytes_so_far = F.sum(row_bytes(sampled.schema)).over(Window.orderBy(F.desc("_rows"), *keys))
+        top = counted.orderBy(F.desc("_rows")).limit(HOT_KEYS.of(spark)).withColumn("_bytes", bytes_so_far)
         # The checkpoint makes sure that both parts are cut by the same keys.
-        busiest = F.broadcast(checkpoint(counted.orderBy(F.desc("_rows")).limit(HOT_KEYS.of(spark)).select(*keys)))
-        return cls(busiest, *(join_on(facts, busiest, keys, how, nulls_match=True) for how in ("semi", "anti")))
+        busiest = measured_checkpoint(top.where(F.col("_bytes") <= SKEW_TABLE_BYTES.of(spark)).select(*keys))
+        if not busiest.rows:
+            return cls(busiest, facts.limit(0), facts)
+        listed = F.broadcast(busiest.frame)
+        return cls(busiest, *(join_on(facts, listed, keys, how, nulls_match=True) for how in ("semi", "anti")))
 
     def join(self, dimension: DataFrame, how: str, nulls_match: bool = False) -> DataFrame:
-        keys = self.busiest.columns
-        hot_dimension = F.broadcast(join_on(dimension, self.busiest, keys, "semi", nulls_match=True))
-        hot = join_on(self.hot, hot_dimension, keys, how, nulls_match)
-        return hot.unionByName(join_on(self.others, dimension.hint("merge"), keys, how, nulls_match))
-
-
-def _fits_broadcast(dimension: Measured) -> bool:
-    return fits_broadcast(dimension.frame.sparkSession, dimension.size)
+        keys = self.busiest.frame.columns
+        others = join_on(self.others, dimension.hint("merge"), keys, how, nulls_match)
+        if not self.busiest.rows:
+            return others
+        needed = measured_checkpoint(join_on(dimension, F.broadcast(self.busiest.frame), keys, "semi", True))
+        strategy = "broadcast" if needed.size <= SKEW_TABLE_BYTES.of(dimension.sparkSession) else "merge"
+        return join_on(self.hot, needed.frame.hint(strategy), keys, how, nulls_match).unionByName(others)

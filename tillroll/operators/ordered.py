@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
-from tillroll.runtime import MAX_BLOCKS, SAMPLE_ONE_IN, Measured, measured_checkpoint
+from tillroll.runtime import MAX_BLOCKS, SAMPLE_ONE_IN, SKEW_TABLE_BYTES, Measured, evaluate_once, measured_checkpoint
 
 
 @dataclass(frozen=True)
@@ -107,9 +108,8 @@ def over_ordered(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
         "_block",
         *(scan.window(scan.value, within_block).alias(f"_near_{name}") for name, scan in scans.items()),
     )
-    # A cut adds at most two blocks to this table, and the number of cuts is bounded.
-    carried = F.broadcast(_across_blocks(blocked.where(F.col("_cuts").isNotNull()), keys, scans))
-    return join_on(windowed, carried, [*keys, "_block"], "left", nulls_match=True).select(
+    carried = measured_checkpoint(_across_blocks(blocked.where("_is_cut"), keys, scans))
+    return join_on(windowed, carried.join_side, [*keys, "_block"], "left", nulls_match=True).select(
         *frame.columns,
         *(scan.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name) for name, scan in scans.items()),
     )
@@ -127,14 +127,18 @@ def with_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def _cut(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``_position``, its group's sorted ``_cuts`` if any, and ``_block``, how many it has passed."""
-    # Groups whose hashes collide merely share their cuts. Without keys the hash is 0, but not as a
-    # literal, for which Catalyst would turn the hash join below into a nested loop.
-    group = F.xxhash64(*keys) if keys else F.xxhash64(*order) * 0
-    frame = frame.withColumns({"_group": group, "_position": F.struct(*order)})
-    cuts = _sample_cuts(frame.select("_group", "_position"))
-    cut_lists = cuts.frame.groupBy("_group").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-    frame = join_on(frame, F.broadcast(cut_lists), ["_group"], "left")
+    """Add each row's ``_position``, whether its group ``_is_cut``, and ``_block``, how many cuts it has passed."""
+    frame = frame.withColumn("_position", F.struct(*order))
+    # Groups whose hashes collide merely share their cuts.
+    group = [F.xxhash64(*keys).alias("_group")] if keys else []
+    cuts, kept = _sample_cuts(frame.select(*group, "_position")), [*frame.columns, "_is_cut"]
+    in_order = F.sort_array(F.collect_list("_position")).alias("_cuts")
+    if keys:
+        cut_lists = F.broadcast(cuts.frame.groupBy("_group").agg(in_order))
+        frame = join_on(frame.select("*", *group), cut_lists, ["_group"], "left")
+    else:
+        frame = frame.withColumn("_cuts", cuts.frame.agg(in_order).scalar())
+    frame = frame.withColumn("_is_cut", F.isnotnull("_cuts") if keys else F.lit(True))
 
     # A binary search, unrolled so that it stays in generated code.
     block = F.col("_block")
@@ -143,17 +147,20 @@ def _cut(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -
         further = block + 2**bit
         passed = F.get("_cuts", further - 1) <= F.col("_position")
         frame = frame.withColumn("_block", F.when(passed, further).otherwise(block))
-    return frame
+    # Traced back from a join key, these steps would unfold into an expression that triples with each of them.
+    return evaluate_once(frame, kept, block)
 
 
 def _sample_cuts(positions: DataFrame) -> Measured:
-    """One position in ``spark.tillroll.sampleOneIn``, thinned to at most ``spark.tillroll.maxBlocks``."""
+    """One position in ``spark.tillroll.sampleOneIn``, thinned to fit ``maxBlocks`` and ``skewTableBytes``."""
     spark = positions.sparkSession
-    limit = MAX_BLOCKS.of(spark)
+    most_rows, most_bytes = MAX_BLOCKS.of(spark), SKEW_TABLE_BYTES.of(spark)
     # Without rebalancing, every task of a long scan would save its few samples in a file of its own.
     cuts = measured_checkpoint(positions.sample(fraction=1 / SAMPLE_ONE_IN.of(spark), seed=0).hint("rebalance"))
-    while cuts.rows > limit:
-        cuts = measured_checkpoint(cuts.frame.sample(fraction=0.9 * limit / cuts.rows, seed=cuts.rows))
+    seeds = count(1)
+    while cuts.rows > most_rows or cuts.size > most_bytes:
+        fraction = 0.9 * min(most_rows / cuts.rows, most_bytes / cuts.size)
+        cuts = measured_checkpoint(cuts.frame.sample(fraction=fraction, seed=next(seeds)))
     return cuts
 
 

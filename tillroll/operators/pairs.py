@@ -8,11 +8,13 @@ merely asked whether they hold such a pair. The counts are exact, and no group i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.runtime import checkpoint
+from tillroll.runtime import checkpoint, measured_checkpoint
 
 # About how many items are ever held in one array.
 TILE = 128
@@ -27,6 +29,25 @@ def recurring_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     return counts.where(F.col("groups") > 1)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = TILE) -> DataFrame:
+    """A many-to-many inner join of distinct rows, for results that are pairs by definition.
+
+    A key with many rows gets a grid. Its left rows are dealt to the grid's rows and its right rows to the columns, so
+    that each cell, which may run in a task of its own, pairs about ``tile`` rows of either side.
+    """
+    axes = ("_grid_row", "_grid_column")
+    sides = left.select(*keys, F.lit(axes[0]).alias("axis")).union(right.select(*keys, F.lit(axes[1])))
+    extents = (F.ceil(F.count_if(F.col("axis") == axis) / tile).alias(axis) for axis in axes)
+    grids = measured_checkpoint(sides.groupBy(*keys).agg(*extents).where(F.col(axes[0]) * F.col(axes[1]) > 1))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(side, grids, keys).fillna(1, list(axes))
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return dealt(left, *axes).join(dealt(right, *reversed(axes)).hint("merge"), [*keys, *axes]).drop(*axes)
+
+
 def _least_huge_size(tiles: DataFrame, tile: int) -> int | None:
     """A group is huge if it exceeds a tile and has more items than there are groups of at least its size.
 

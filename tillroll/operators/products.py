@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.shop import completeness
-from tillroll.operators.joins import lookup, lookup_after
+from tillroll.operators.joins import join_on, lookup, lookup_after
 from tillroll.operators.repeats import drop_repeats
-from tillroll.schemas import ATTRIBUTES, EVENT_COLUMNS
+from tillroll.runtime import measured_checkpoint
+from tillroll.schemas import ATTRIBUTES, DELIVERY, EVENT_COLUMNS
 
 
-def record_rank(attributes: Sequence[str] = ATTRIBUTES, order: str = "seq") -> Column:
+def record_rank(attributes: Sequence[str] = ATTRIBUTES, order: Column | str = "seq") -> Column:
     """A value that is least for the best record."""
     return F.struct((len(attributes) - completeness(*attributes)).alias("missing"), order)
 
@@ -28,13 +29,15 @@ def best_records(
 ) -> DataFrame:
     """The best record of each non-null key, with its ``score`` and the key's number of ``records``.
 
+    In a catalogue that has grown, ``order`` counts within each ``delivery``, and earlier deliveries win ties.
     This is a plain aggregation, so each task passes on one record per key, and it works on streams too.
     """
+    rank = record_rank(attributes, F.struct(DELIVERY, order) if DELIVERY in catalog.columns else order)
     record = F.struct(order, *attributes, completeness(*attributes).alias("score"))
     return (
         catalog.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min_by(record, record_rank(attributes, order)).alias("best"), F.count("*").alias("records"))
+        .agg(F.min_by(record, rank).alias("best"), F.count("*").alias("records"))
         .select(key, "best.*", "records")
     )
 
@@ -76,7 +79,11 @@ def clean_and_enrich(
 ) -> DataFrame:
     """Raw events made ready for analysis: the six event columns without repeats, then the ``attributes``.
 
-    The events are shuffled once, whatever the size of the catalogue.
+    The events are shuffled once, whatever the size of the catalogue. Untimed ones go straight to the join, where
+    adaptive execution can split a busy product.
     """
-    clean = partial(drop_repeats, timed_only=timed_only)
-    return lookup_after(clean, events.select(*EVENT_COLUMNS), best_attributes(catalog, attributes), ["product_id"])
+    events, products = events.select(*EVENT_COLUMNS), measured_checkpoint(best_attributes(catalog, attributes))
+    timed = lookup_after(partial(drop_repeats, timed_only=True), events, products, ["product_id"])
+    if timed_only:
+        return timed
+    return timed.unionByName(join_on(events.where(F.isnull("event_time")), products.join_side, ["product_id"], "left"))

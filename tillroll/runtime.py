@@ -43,6 +43,7 @@ class Setting:
 
 
 BROADCAST_BYTES = Setting("spark.tillroll.broadcastBytes", 64 * 1024 * 1024)
+SKEW_TABLE_BYTES = Setting("spark.tillroll.skewTableBytes", 32 * 1024 * 1024)
 HOT_KEYS = Setting("spark.tillroll.hotKeys", 10_000)
 SAMPLE_ONE_IN = Setting("spark.tillroll.sampleOneIn", 5_000)
 MAX_BLOCKS = Setting("spark.tillroll.maxBlocks", 200_000)
@@ -116,16 +117,29 @@ class Measured:
     size: int
     totals: Mapping[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.frame.sparkSession, self.size)
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The frame as a broadcast if it is small, and otherwise as one side of a shuffle join."""
+        return self.frame.hint("broadcast" if self.is_small else "merge")
+
 
 def measured_checkpoint(frame: DataFrame, **totals: Column) -> Measured:
     """Checkpoint ``frame``, then measure what was saved and evaluate the aggregates in ``totals`` over it."""
-    row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in frame.schema), F.lit(_HASH_ENTRY_BYTES))
-    aggregates = {"_rows": F.count("*"), "_size": F.sum(row_bytes), **totals}
+    aggregates = {"_rows": F.count("*"), "_size": F.sum(row_bytes(frame.schema)), **totals}
     saved = checkpoint(frame)
     (seen,) = saved.agg(*(value.alias(name) for name, value in aggregates.items())).collect()
     return Measured(saved, seen["_rows"], seen["_size"] or 0, {name: seen[name] for name in totals})
 
 
+def row_bytes(schema: StructType) -> Column:
+    """What these columns of a row take in a join's hash table."""
+    return sum((_bytes_of(F.col(field.name), field.dataType) for field in schema), F.lit(_HASH_ENTRY_BYTES))
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("long")
     if isinstance(kind, StructType):
@@ -141,6 +155,14 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return word
 
 
+def evaluate_once(frame: DataFrame, keep: Sequence[str], *columns: Column) -> DataFrame:
+    """Select ``keep`` and ``columns`` behind a one-row generator, which Catalyst does not look through.
+
+    It would otherwise copy a column's whole expression to every place where a later filter or join mentions it.
+    """
+    return frame.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A frame of a few rows, such as a job's report. Going through Arrow spares the Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -34,8 +34,11 @@ PRODUCTS = StructType(
     ]
 )
 CATALOG = StructType([SEQ, *PRODUCTS])
+# A catalogue that has grown numbers its later deliveries from 1 in this column. The first has null.
+DELIVERY = "delivery"
 
 RAW_LINES = StructType([SEQ, StructField("file_name", StringType()), StructField("line_text", StringType())])
+RAW_RECORDS = StructType([SEQ, StructField("line_text", StringType())])
 
 EVENT_COLUMNS = tuple(EVENTS.names)
 ATTRIBUTES = ("category_id", "category_code", "brand")

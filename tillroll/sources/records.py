@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType, TimestampType
 
 from tillroll.functions import spellings
-from tillroll.runtime import checkpoint
+from tillroll.runtime import checkpoint, evaluate_once
 from tillroll.schemas import EVENT_COLUMNS, EVENTS
 
 LAYOUT_FAULT = "layout"
@@ -71,15 +71,6 @@ def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def evaluate_once(frame: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
-    """Select ``keep`` and ``columns`` behind a one-row generator.
-
-    Catalyst would otherwise push a later filter below the projection, and with it a copy of the
-    parsing expressions for every place where the filter mentions one of the columns.
-    """
-    return frame.select(*keep, F.inline(F.array(F.struct(*columns))))
-
-
 def _parse_value(text: Column, field: StructField) -> Column:
     if field.name in _UUID_COLUMNS:
         return spellings.parse_uuid(text)
