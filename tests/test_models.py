@@ -195,8 +195,23 @@ def test_the_forecast_against_the_plain_daily_mean(spark, scale, error_ratio):
 
 
 def test_a_forecast_from_one_day_of_history_covers_all_weekdays_and_ignores_the_future(spark):
-    misdated = event(-1e9, "purchase")
-    events = [misdated, event(0, "purchase", user=1), event(0, "purchase", user=2), event(60, "purchase")]
+    events = [event(0, "purchase", user=1), event(0, "purchase", user=2), event(60, "purchase")]
     catalog = catalog_frame(spark, [(10, 1, "a.b", None)])
     forecast = demand.forecast_demand(events_frame(spark, events), catalog, date(2024, 11, 1))
     assert_rows(forecast, [("a", date(2024, 11, day), int(day == 1), 2.0) for day in range(1, 31)])
+
+
+@pytest.mark.parametrize(
+    ("sold_by_days_ago", "expected"),
+    [
+        pytest.param(dict.fromkeys(range(28), 3) | {11_000: 1}, 3.0, id="ignores a misdated purchase"),
+        pytest.param(dict.fromkeys(range(300, 328), 3), 3.0, id="uses history of any age"),
+        pytest.param({day: 1 if day < 210 else 3 for day in range(420)}, 2.0, id="is moved by old history"),
+        pytest.param(dict.fromkeys(range(0, 200, 4), 1), 0.25, id="counts days without sales"),
+    ],
+)
+def test_the_forecast(spark, sold_by_days_ago, expected):
+    events = [event(-86_400 * day, "purchase", user=n) for day, sold in sold_by_days_ago.items() for n in range(sold)]
+    catalog = catalog_frame(spark, [(10, 1, "a.b", None)])
+    forecast = demand.forecast_demand(events_frame(spark, events), catalog, date(2024, 11, 1))
+    assert_rows(forecast.select("forecast"), [(expected,)] * 30)

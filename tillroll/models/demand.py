@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.shop import PURCHASE, all_present, department, is_type
@@ -12,17 +12,15 @@ from tillroll.functions.times import utc_date
 from tillroll.operators.products import clean_and_enrich
 from tillroll.runtime import checkpoint
 
-# A weekday's level is its mean with this share of days at either end pulled in, so promotions do not carry over.
+# Means pull in this share of days at either end, so that promotions and misdated purchases do not carry over.
 EXTREME_DAYS = 0.1
-# Levels come from this much history, which also keeps one misdated purchase from adding years of empty days.
-RECENT = timedelta(weeks=26)
 
 
 def forecast_demand(events: DataFrame, catalog: DataFrame, cutoff: date) -> DataFrame:
     """The ``forecast`` and ``actual`` purchases of each department for every day from ``cutoff`` to its month's end.
 
     The forecast is the whole shop's usual purchases on that weekday times the department's share, both from
-    before the cut-off. Pooling the weekly rhythm keeps it steady for departments that sell little.
+    all days before the cut-off. Pooling the weekly rhythm keeps it steady for departments that sell little.
     """
     day = F.col("event_date")
     sales = checkpoint(
@@ -41,7 +39,7 @@ def forecast_demand(events: DataFrame, catalog: DataFrame, cutoff: date) -> Data
     return (
         shares.withColumn("event_date", F.explode(F.sequence(F.lit(cutoff), F.last_day(F.lit(cutoff)))))
         .withColumn("weekday", F.weekday(day))
-        .join(_weekday_levels(past, cutoff), "weekday")
+        .join(_weekday_levels(past), "weekday")
         .join(sales, ["department", "event_date"], "left")
         .select(
             "department",
@@ -52,22 +50,30 @@ def forecast_demand(events: DataFrame, catalog: DataFrame, cutoff: date) -> Data
     )
 
 
-def _weekday_levels(past: DataFrame, cutoff: date) -> DataFrame:
-    """The shop's usual purchases on each of the seven weekdays. One not seen yet gets the mean of all days."""
-    recent = past.where(F.col("event_date") >= F.lit(cutoff - RECENT))
-    calendar = recent.agg(F.min("event_date").alias("first")).select(
-        F.explode(F.sequence("first", F.date_sub(F.lit(cutoff), 1))).alias("event_date")
-    )
+def _weekday_levels(past: DataFrame) -> DataFrame:
+    """The shop's usual purchases on each of the seven weekdays. One not seen yet gets those of any day.
+
+    That is what a day with sales usually sells, divided by the usual number of days from one such day to the next. So
+    empty days count, but the years between a misdated purchase and the others are just one odd wait.
+    """
+    # The window has no partitions, but sees only one row per day.
+    previous = F.lag("event_date").over(Window.orderBy("event_date"))
     days = checkpoint(
-        calendar.join(recent.groupBy("event_date").agg(F.sum("actual").alias("sold")), "event_date", "left").select(
-            F.weekday("event_date").alias("weekday"), F.zeroifnull("sold").alias("sold")
-        )
-    )
-    bounds = days.groupBy("weekday").agg(
-        F.percentile("sold", EXTREME_DAYS).alias("low"), F.percentile("sold", 1 - EXTREME_DAYS).alias("high")
+        past.groupBy("event_date")
+        .agg(F.sum("actual").alias("sold"))
+        .withColumn("wait", F.coalesce(F.datediff("event_date", previous), F.lit(1)))
     )
-    levels = days.join(bounds, "weekday").groupBy("weekday").agg(F.avg(F.least(F.greatest("sold", "low"), "high")))
+    levels = days.groupBy(F.weekday("event_date").alias("weekday")).agg(_usual("sold").alias("sold"))
+    any_day, wait = (days.agg(_usual(name)).scalar() for name in ("sold", "wait"))
     week = past.sparkSession.range(7, numPartitions=1).toDF("weekday")
-    return week.join(levels.toDF("weekday", "level"), "weekday", "left").select(
-        "weekday", F.coalesce("level", days.agg(F.avg("sold")).scalar(), F.lit(0.0)).alias("level")
-    )
+    return week.join(levels, "weekday", "left").select("weekday", (F.coalesce("sold", any_day) / wait).alias("level"))
+
+
+def _usual(daily_value: str) -> Column:
+    """The winsorised mean of one value per day, as an aggregate. Of two values it is the lower."""
+    values, days = F.sort_array(F.collect_list(daily_value)), F.count("*")
+    extreme, middle = F.ceil(days * EXTREME_DAYS), F.floor((days - 1) / 2)
+    places = F.least(extreme, middle), F.greatest(days - 1 - extreme, middle)
+    low, high = (F.get(values, place.cast("int")) for place in places)
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.least(F.greatest(value, low), high))
+    return F.try_divide(total, days)
