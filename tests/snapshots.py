@@ -15,16 +15,16 @@ from pyspark.sql.types import StructType
 
 from tests.support import T0, Event
 from tillroll import schemas
-from tillroll.sources.snapshot import PENDING_TABLES
+from tillroll.sources.snapshot import CATALOG_DELIVERIES, PENDING_TABLES, RESENT_TABLE
 
 SCHEMAS = {
     "shop_events": schemas.EVENT_LOG,
-    **dict.fromkeys(PENDING_TABLES, schemas.EVENTS),
+    **dict.fromkeys([*PENDING_TABLES, RESENT_TABLE], schemas.EVENTS),
     "product_catalog": schemas.CATALOG,
     "catalog_additions": schemas.CATALOG,
     "event_files": StructType().add("file_name", "string").add("header_line", "string"),
     "event_lines": schemas.RAW_LINES,
-    "catalog_lines": StructType().add("seq", "long").add("line_text", "string"),
+    **dict.fromkeys(CATALOG_DELIVERIES, schemas.RAW_RECORDS),
 }
 
 USERS = [1, 1, 1, 2, 3, 4, -5, 2**63 - 1, None]
@@ -92,6 +92,8 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
         "event_files": [(name, shuffler.choice(['"odd', None])) for name in listed],
         "event_lines": with_seq(_odd_lines(300, seed)),
         "catalog_lines": with_seq((csv_record(record),) for record in odd_records(90, seed)),
+        "catalog_update_lines": with_seq((f"{a},{b},x,",) for a in [*INVALID_FIELDS, "\r"] for b in INVALID_FIELDS),
+        RESENT_TABLE: odd_events(150, seed + 9),
     }
     for rows in tables.values():
         shuffler.shuffle(rows)

@@ -102,7 +102,8 @@ def join_fanout(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def change_impact(events: DataFrame, catalog: DataFrame, additions: DataFrame) -> DataFrame:
     """Each attribute that a refresh with the later ``additions`` would change, with the number of events affected.
 
-    The ``change`` is ``filled``, ``altered`` or, as records are replaced whole, ``emptied``.
+    The ``change`` is ``filled``, ``altered`` or, as records are replaced whole, ``emptied``. A product that
+    has no events is listed with 0.
     """
     old, new = F.col("old_value"), F.col("new_value")
     values = (
@@ -118,7 +119,8 @@ def change_impact(events: DataFrame, catalog: DataFrame, additions: DataFrame) -
         .select("product_id", F.inline(F.array(*values)))
         .where(~old.eqNullSafe(new))
         .withColumn("change", F.when(old.isNull(), "filled").when(new.isNull(), "emptied").otherwise("altered"))
-        .join(events.groupBy("product_id").agg(F.count("*").alias("events")), "product_id")
+        .join(events.groupBy("product_id").agg(F.count("*").alias("events")), "product_id", "left")
+        .fillna(0, ["events"])
     )
 
 

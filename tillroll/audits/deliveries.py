@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.shop import ratio
 from tillroll.functions.spellings import matches, parse_uuid, split_fields, unquote
-from tillroll.functions.times import utc_month
-from tillroll.operators.joins import join_on, lookup, union_all
-from tillroll.runtime import measured_checkpoint
-from tillroll.schemas import EVENT_COLUMNS, EVENTS
+from tillroll.functions.times import day_number, micros, utc_month
+from tillroll.operators.joins import lookup, union_all
+from tillroll.runtime import evaluate_once, measured_checkpoint
+from tillroll.schemas import EVENT_COLUMNS, EVENTS, PRODUCTS
 from tillroll.sources.names import EVENT_FILE, is_monthly_table
-from tillroll.sources.records import evaluate_once, parse_records
+from tillroll.sources.records import parse_records
+
+# A filter on days has at most so many ranges; the days in the shorter gaps are read too.
+_DAY_RANGES = 16
 
 
 def validate_event_files(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -56,6 +64,13 @@ def event_line_faults(lines: DataFrame) -> DataFrame:
     return parse_records(lines, EVENTS).where(~F.col("is_valid")).select("seq", "file_name", F.inline("faults"))
 
 
+def catalog_line_faults(deliveries: Mapping[str, DataFrame]) -> DataFrame:
+    """Every fault in the named tables of raw catalogue records, by record and field, for the sender to repair."""
+    records = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in deliveries.items())
+    invalid = parse_records(records, PRODUCTS, line_breaks=True).where(~F.col("is_valid"))
+    return invalid.select("table_name", "seq", F.inline("faults"))
+
+
 def session_spellings(lines: DataFrame) -> DataFrame:
     """For each session in the raw lines: how many spellings it has, and how many lines use an unusual one."""
     field = F.get(split_fields(F.col("line_text"), len(EVENTS)), EVENT_COLUMNS.index("user_session"))
@@ -80,22 +95,46 @@ def monthly_table_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def redelivered_rows(combined: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each named table with rows: how many of them the ``combined`` events already hold, equal in every column.
+    """For each named table: how many of its rows the ``combined`` events already hold, equal in every column.
 
     Combining appends blindly, and cleaning cannot undo that for untimed rows. A share near 1 means that the
-    table has been combined before.
+    table has been combined before; an empty table has none. Only the days that the tables touch are read.
     """
     offered = union_all(rows.select(*EVENT_COLUMNS, F.lit(name).alias("table_name")) for name, rows in tables.items())
-    copies = offered.groupBy(*EVENT_COLUMNS, "table_name").agg(F.count("*").alias("copies"))
-    # The offered rows are the far smaller side, so the history is first narrowed down to them.
-    wanted = offered.drop("table_name").distinct()
-    held = lookup(combined.select(*EVENT_COLUMNS), wanted, EVENT_COLUMNS, "semi", nulls_match=True)
-    return (
-        join_on(copies, held.distinct().withColumn("held", F.lit(1)), EVENT_COLUMNS, "left", nulls_match=True)
-        .groupBy("table_name")
-        .agg(F.sum("copies").alias("row_count"), F.sum(F.col("copies") * F.zeroifnull("held")).alias("already_held"))
-        .withColumn("held_share", F.col("already_held") / F.col("row_count"))
+    history = combined.select(*EVENT_COLUMNS).where(_on_days_of(offered))
+    copies = {name: f"copies_{number}" for number, name in enumerate(tables)}
+    alike = (
+        offered.unionByName(history, allowMissingColumns=True)
+        .groupBy(*EVENT_COLUMNS)
+        .agg(
+            F.bool_or(F.isnull("table_name")).alias("held"),
+            *(F.count_if(F.col("table_name") == name).alias(column) for name, column in copies.items()),
+        )
     )
+    totals = (
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.zeroifnull(F.sum(column)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.col("held"), F.col(column)))).alias("already_held"),
+        )
+        for name, column in copies.items()
+    )
+    by_table = alike.agg(F.array(*totals).alias("tables")).select(F.inline("tables"))
+    return by_table.withColumn("held_share", ratio(F.col("already_held"), F.col("row_count")))
+
+
+def _on_days_of(events: DataFrame) -> Column:
+    """A test of ``event_time`` that Parquet statistics can answer, and that holds on every day of these events."""
+    time, found = F.col("event_time"), {day for (day,) in events.select(day_number("event_time")).distinct().collect()}
+    days = sorted(found - {None})
+    gaps = sorted(sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _DAY_RANGES - 1])
+    firsts, lasts = days[:1] + [after for _, after in gaps], [before for before, _ in gaps] + days[-1:]
+
+    def midnight(day: int) -> Column:
+        return F.timestamp_micros(F.lit(micros(timedelta(days=day))))
+
+    ranges = ((time >= midnight(first)) & (time < midnight(last + 1)) for first, last in zip(firsts, lasts))
+    return reduce(operator.or_, ranges, time.isNull() if None in found else F.lit(False))
 
 
 def _audit_table(name: str, events: DataFrame) -> DataFrame:

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.shop import all_present, money_total
 from tillroll.functions.times import micros, micros_between, utc_date, utc_month
 from tillroll.operators.distributions import every_day, holds_position, ranked_values
-from tillroll.operators.joins import join_on, lookup, union_all
+from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.ordered import max_before, over_ordered
-from tillroll.operators.products import clean_and_enrich
-from tillroll.runtime import checkpoint
+from tillroll.operators.products import best_records
+from tillroll.operators.repeats import drop_repeats
+from tillroll.runtime import checkpoint, measured_checkpoint
 
 LATENESS_STEPS = {"minute": timedelta(minutes=1), "hour": timedelta(hours=1), "day": timedelta(days=1)}
 OUTLIER_FACTOR = 3
 VOLUME_FACTOR = 1.5
+NEIGHBOURING_WEEKS = (-3, -2, -1, 1, 2, 3)
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -44,19 +46,43 @@ def lateness_by_day(log: DataFrame) -> DataFrame:
 
 
 def unusual_volumes(events: DataFrame, factor: float = VOLUME_FACTOR) -> DataFrame:
-    """The UTC days with over ``factor`` times more or fewer events than the median for their weekday.
+    """The UTC days with over ``factor`` times more or fewer events than the same weekday has in the weeks around.
 
-    A ``low`` day points to an outage or a lost file, a ``high`` one to a promotion, a crawler or a double load.
+    A ``low`` day points to an outage or a lost file, a ``high`` one to a promotion, a crawler or a double load. A day
+    must stand out from the weeks before it and from those after it, so a lasting change of level is no finding. The
+    log counts as running from its first to its last day that is not low, so a misdated row stretches nothing.
     """
-    counted = checkpoint(events.groupBy(utc_date("event_time").alias("event_date")).agg(F.count("*").alias("events")))
-    volume, usual = F.col("events"), F.col("usual_events")
+    day, volume = F.col("event_date"), F.zeroifnull("events")
+    dated = events.where(F.isnotnull("event_time")).groupBy(utc_date("event_time").alias("event_date"))
+    counted = checkpoint(dated.agg(F.count("*").alias("events")))
+    is_low, is_high = volume * factor < F.col("least"), volume > factor * F.col("most")
+
+    running = every_day(counted.join(_usual_volumes(counted), "event_date").where(~is_low), "event_date")
+    calendar = checkpoint(running.withColumn("running", F.lit(True)).join(counted, "event_date", "full"))
     return (
-        every_day(counted, "event_date")
-        .join(counted, "event_date", "left")
-        .fillna(0)
-        .withColumn("usual_events", F.median(volume).over(Window.partitionBy(F.weekday("event_date"))))
-        .withColumn("verdict", F.when(volume * factor < usual, "low").when(volume > usual * factor, "high"))
-        .where(F.isnotnull("verdict"))
+        calendar.join(_usual_volumes(calendar.where(F.col("running") & (volume > 0))), "event_date")
+        .where(is_low | is_high)
+        .select(
+            day,
+            volume.alias("events"),
+            F.when(is_low, F.col("least")).otherwise(F.col("most")).alias("usual_events"),
+            F.when(is_low, "low").otherwise("high").alias("verdict"),
+        )
+    )
+
+
+def _usual_volumes(counted: DataFrame) -> DataFrame:
+    """For each day, the ``least`` and ``most`` of two medians of its weekday: in the weeks before, and in those after.
+
+    A side counts if it has at least two days with events.
+    """
+    weeks = F.col("weeks")
+    return (
+        counted.withColumn("weeks", F.explode(F.lit(list(NEIGHBOURING_WEEKS))))
+        .groupBy(F.date_add("event_date", 7 * weeks).alias("event_date"), weeks > 0)
+        .agg(F.when(F.count("*") >= 2, F.median("events")).alias("usual"))
+        .groupBy("event_date")
+        .agg(F.min("usual").alias("least"), F.max("usual").alias("most"))
     )
 
 
@@ -81,23 +107,37 @@ def price_outliers(log: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
 
 
 def reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each UTC month: the rows and prices before and after cleaning, and how many rows enrichment reaches."""
-    month = utc_month("event_time").alias("event_month")
-    raw = events.groupBy(month).agg(F.count("*").alias("raw_rows"), money_total().alias("raw_total"))
-    # Every product with a record has a score, even if all its attributes are null.
-    counted = {"kept_rows": "*", "matched_rows": "score", "categorized_rows": "category_code", "branded_rows": "brand"}
-    kept = (
-        clean_and_enrich(events, catalog, ["score", "category_code", "brand"])
-        .groupBy(month)
-        .agg(*(F.count(column).alias(name) for name, column in counted.items()), money_total().alias("kept_total"))
+    """For each UTC month: the rows and prices before and after cleaning, and how many rows enrichment reaches.
+
+    Events are summed by month and product before they meet the catalogue, so no product is a hot key.
+    """
+    month, untimed, kept_rows = utc_month("event_time").alias("event_month"), F.isnull("event_time"), F.col("kept_rows")
+    # Untimed events are all kept, so the reading of the raw log counts them on both sides.
+    raw = events.select(month, "price", F.when(untimed, F.col("product_id")), F.lit(True), untimed)
+    cleaned = drop_repeats(events, timed_only=True).select(month, "price", "product_id", F.lit(False), F.lit(True))
+    by_product = (
+        raw.union(cleaned)
+        .toDF("event_month", "price", "product_id", "raw", "kept")
+        .groupBy("event_month", "product_id")
+        .agg(
+            *(F.count_if(side).alias(f"{side}_rows") for side in ("raw", "kept")),
+            *(F.sum(F.when(F.col(side), F.col("price"))).alias(f"{side}_total") for side in ("raw", "kept")),
+        )
     )
-    return join_on(raw, kept, ["event_month"], "left", nulls_match=True).select(
-        "event_month",
-        "raw_rows",
-        (F.col("raw_rows") - F.zeroifnull("kept_rows")).alias("dropped_rows"),
-        *(F.zeroifnull(name).alias(name) for name in counted),
-        "raw_total",
-        F.zeroifnull("kept_total").alias("kept_total"),
+    # Every product with a record has a score, even if all its attributes are null.
+    reached = {"matched_rows": "score", "categorized_rows": "category_code", "branded_rows": "brand"}
+    flags = (F.isnotnull(column).alias(name) for name, column in reached.items())
+    products = measured_checkpoint(best_records(catalog).select("product_id", *flags))
+    return (
+        by_product.join(products.join_side, "product_id", "left")
+        .groupBy("event_month")
+        .agg(
+            F.sum("raw_rows").alias("raw_rows"),
+            F.sum(F.col("raw_rows") - kept_rows).alias("dropped_rows"),
+            F.sum(kept_rows).alias("kept_rows"),
+            *(F.sum(F.when(F.col(name), kept_rows).otherwise(0)).alias(name) for name in reached),
+            *(money_total(name).alias(name) for name in ("raw_total", "kept_total")),
+        )
     )
 
 

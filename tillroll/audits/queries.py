@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.audits import catalog, deliveries, events, repeats
-from tillroll.sources.snapshot import Snapshot
+from tillroll.sources.snapshot import CATALOG_DELIVERIES, Snapshot
 
 
 def validate_event_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,6 +19,12 @@ def event_line_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deliveries.event_line_faults(Snapshot(spark, sf_dir).lines)
 
 
+def catalog_line_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every fault in the records of the delivered catalogue and of its later update."""
+    snapshot = Snapshot(spark, sf_dir)
+    return deliveries.catalog_line_faults({table: snapshot.read(table) for table in CATALOG_DELIVERIES})
+
+
 def normalize_session_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivered session id in its one proper spelling, with the number of spellings it came in."""
     return deliveries.session_spellings(Snapshot(spark, sf_dir).lines)

@@ -15,8 +15,8 @@ from tillroll.operators.sql import (
     SCORE,
     best,
 )
-from tillroll.sources.snapshot import PENDING_TABLES
-from tillroll.sources.sql import LOADABLE_NAME, PARSED_LINES
+from tillroll.sources.snapshot import CATALOG_DELIVERIES, PENDING_TABLES
+from tillroll.sources.sql import LOADABLE_NAME, PARSED_LINES, catalog_faults
 
 _WITH_GAPS = f"(FROM shop_events JOIN ({EVENT_GAPS}) USING (seq))"
 
@@ -41,6 +41,10 @@ GROUP BY file_name
 
 EVENT_LINE_FAULTS = f"SELECT seq, file_name, unnest(faults, recursive := true) FROM {PARSED_LINES}"
 
+CATALOG_LINE_FAULTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, * FROM {catalog_faults(table)}" for table in CATALOG_DELIVERIES
+)
+
 NORMALIZE_SESSION_IDS = f"""
 SELECT user_session, count(*) AS line_count, count(DISTINCT t6) AS spellings,
        count(*) FILTER (t6 <> user_session) AS respelled_lines
@@ -69,11 +73,10 @@ MONTHLY_TABLE_AUDIT = " UNION ALL ".join(
 REDELIVERED_ROWS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS row_count, count(held) AS already_held,
-           count(held) / count(*) AS held_share
+           count(held) / nullif(count(*), 0) AS held_share
     FROM {table}
     LEFT JOIN (SELECT DISTINCT row({EVENT_COLUMNS}) AS held FROM {EVENTS})
         ON row({EVENT_COLUMNS}) IS NOT DISTINCT FROM held
-    HAVING count(*) > 0
     """
     for table in PENDING_TABLES
 )
@@ -101,16 +104,26 @@ FROM (
 GROUP BY 1
 """
 
+_WITH_USUAL = """(
+    SELECT event_date, events, min(usual) AS least, max(usual) AS most
+    FROM (
+        SELECT d.event_date, d.events, median(n.events) AS usual
+        FROM {days} d JOIN {neighbours} n ON abs(n.event_date - d.event_date) IN (7, 14, 21)
+        GROUP BY d.event_date, d.events, n.event_date < d.event_date HAVING count(*) >= 2
+    )
+    GROUP BY ALL
+)"""
+
 UNUSUAL_EVENT_VOLUMES = f"""
-WITH dated AS (SELECT {DAY} AS day FROM {ALL_EVENTS})
-SELECT *, if(events < usual_events, 'low', 'high') AS verdict
-FROM (
-    SELECT event_date, count(day) AS events,
-           median(count(day)) OVER (PARTITION BY dayofweek(event_date)) AS usual_events
-    FROM {CALENDAR} LEFT JOIN dated ON day = event_date
-    GROUP BY event_date
-)
-WHERE greatest(events, usual_events) > 1.5 * least(events, usual_events)
+WITH counted AS (SELECT {DAY} AS event_date, count(*) AS events FROM {ALL_EVENTS} GROUP BY 1),
+dated AS (
+    SELECT event_date AS day FROM {_WITH_USUAL.format(days="counted", neighbours="counted")} WHERE 1.5 * events >= least
+),
+filled AS (SELECT event_date, coalesce(events, 0) AS events FROM {CALENDAR} FULL JOIN counted USING (event_date)),
+running AS (FROM counted SEMI JOIN {CALENDAR} USING (event_date))
+SELECT event_date, events, if(events < least, least, most) AS usual_events, if(events < least, 'low', 'high') AS verdict
+FROM {_WITH_USUAL.format(days="filled", neighbours="running")}
+WHERE 1.5 * events < least OR events > 1.5 * most
 """
 
 PRICE_OUTLIERS = """
@@ -218,8 +231,8 @@ CATALOG_CHANGE_IMPACT = " UNION ALL ".join(
     f"""
     SELECT product_id, '{name}' AS attribute, was.{name}::VARCHAR AS old_value, grown.{name}::VARCHAR AS new_value,
            CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'emptied' ELSE 'altered' END AS change,
-           count(*) AS events
-    FROM shop_events LEFT JOIN {best()} was USING (product_id) LEFT JOIN {GROWN_BEST} grown USING (product_id)
+           count(e.seq) AS events
+    FROM {GROWN_BEST} grown LEFT JOIN {best()} was USING (product_id) LEFT JOIN shop_events e USING (product_id)
     WHERE old_value IS DISTINCT FROM new_value
     GROUP BY ALL
     """

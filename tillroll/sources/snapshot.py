@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,10 @@ from tillroll.sources.names import is_monthly_table
 
 # The tables of events that are loaded but not yet combined with the log.
 PENDING_TABLES = ("data_2025_mar", "data_2025_apr", "data_2025_may", "data_2025_june")
+# The tables of raw catalogue records: those of the first file, and of a later one.
+CATALOG_DELIVERIES = ("catalog_lines", "catalog_update_lines")
+# A month of events that was delivered again with corrections.
+RESENT_TABLE, RESENT_MONTH = "resent_2025_feb", date(2025, 2, 1)
 
 _SCHEMAS = {
     "shop_events": schemas.EVENT_LOG,
@@ -20,7 +25,8 @@ _SCHEMAS = {
     "catalog_additions": schemas.CATALOG,
     "event_files": "file_name string",
     "event_lines": schemas.RAW_LINES,
-    **dict.fromkeys(PENDING_TABLES, schemas.EVENTS),
+    **dict.fromkeys(CATALOG_DELIVERIES, schemas.RAW_RECORDS),
+    **dict.fromkeys([*PENDING_TABLES, RESENT_TABLE], schemas.EVENTS),
 }
 
 

@@ -79,6 +79,18 @@ PARSED_CATALOG = f"""(
     FROM {_fields("catalog_lines", _CATALOG_FIELD, 4)}
 )"""
 
+
+def catalog_faults(table: str) -> str:
+    return f"""(
+        SELECT seq, unnest(list_filter([
+            if(NOT well_formed, {{'field': 'layout', 'raw_value': line_text}}, NULL),
+            if({_integer("t1", "INT")} IS NULL, {{'field': 'product_id', 'raw_value': t1}}, NULL),
+            if({_integer("t2", "BIGINT")} IS NULL, {{'field': 'category_id', 'raw_value': t2}}, NULL)
+        ], lambda fault: fault.raw_value IS NOT NULL), recursive := true)
+        FROM {_fields(table, _CATALOG_FIELD, 4)}
+    )"""
+
+
 LOADABLE_NAME = "regexp_full_match(file_name, '[A-Za-z][A-Za-z0-9_]*[.]csv')"
 MONTHLY_NAME = rf"({LOADABLE_NAME} AND lower(file_name) LIKE 'data\_202_\____.csv' ESCAPE '\')"
 FILE_STEM = "lower(file_name[:-5])"
