@@ -11,13 +11,13 @@ import pytest
 from tests import brute_force
 from tests.faults import Crash, crashing
 from tests.snapshots import csv_record, odd_records
-from tests.support import assert_rows, at, catalog_frame, event, rows_of, settings
-from tillroll import build_warehouse, cli, schemas
+from tests.support import assert_rows, at, catalog_frame, event, events_frame, orphaned_files, rows_of, settings
+from tillroll import Warehouse, best_records, build_warehouse, cli, schemas
 from tillroll.audits.deliveries import validate_event_files
 from tillroll.plans import loading
 from tillroll.plans.drills import run_until_stopped
 from tillroll.runtime import small_frame
-from tillroll.sources.delivery import InvalidFile, join_quoted_lines, read_folder, read_lines
+from tillroll.sources.delivery import CsvFile, Dialect, InvalidFile, read_folder
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}
 
@@ -122,7 +122,70 @@ def test_an_unfinished_file_shows_no_rows_and_a_finished_one_is_skipped(warehous
     load = partial(loading.load_event_files, folder=str(folder), mode="resume", parallel_tables=1)
     assert run_until_stopped(load, warehouse, publications=1)
     assert (warehouse.read("a").count(), warehouse.read("b").count()) == (1, 0)
-    assert_rows(load(warehouse).select("file_name", "status"), [("a.csv", "already_loaded"), ("b.csv", "loaded")])
+    report = load(Warehouse.open(warehouse.spark, warehouse.database))
+    assert_rows(report.select("file_name", "status"), [("a.csv", "already_loaded"), ("b.csv", "loaded")])
+    assert orphaned_files(warehouse) == set()
+
+
+def test_a_file_that_changed_after_a_stop_is_read_again(warehouse, folder):
+    write_file(folder, "a.csv", [anonymous(1)])
+    load = partial(loading.load_event_files, folder=str(folder), mode="resume")
+    assert run_until_stopped(load, warehouse, publications=0)
+    write_file(folder, "a.csv", [anonymous(2)])
+    load(warehouse)
+    assert_rows(warehouse.read("a"), [anonymous(2)])
+
+
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_a_damaged_redelivery_keeps_the_stored_month(warehouse, folder, mode):
+    for lines, status in (([anonymous(1)], "loaded"), ([anonymous(2), "x"], "rejected")):
+        write_file(folder, "a.csv", lines)
+        assert_rows(loading.load_event_files(warehouse, str(folder), mode).select("status"), [(status,)])
+        assert_rows(warehouse.read("a"), [anonymous(1)])
+
+
+def test_appending_a_file_rewrites_no_stored_file(warehouse, folder):
+    write_file(folder, "a.csv", [anonymous(1)])
+    files = []
+    for _ in range(2):
+        loading.load_event_files(warehouse, str(folder))
+        files.append(set(warehouse.read("a").inputFiles()))
+    assert files[0] and files[0] < files[1]
+
+
+def test_appending_to_an_attached_table_leaves_its_folder_alone(spark, warehouse, folder, tmp_path):
+    events_frame(spark, [anonymous(0)]).write.parquet(str(tmp_path / "theirs"))
+    warehouse.attach("a", str(tmp_path / "theirs"), schemas.EVENTS)
+    write_file(folder, "a.csv", [anonymous(1)])
+    loading.load_event_files(warehouse, str(folder))
+    assert_rows(warehouse.read("a"), [anonymous(0), anonymous(1)])
+    assert_rows(spark.read.parquet(str(tmp_path / "theirs")), [anonymous(0)])
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_each_file_of_a_mixed_folder_sets_its_own_line_ending(warehouse, folder, line_breaks):
+    broken = anonymous(3, kind="two\r\nlines\n")
+    write_file(folder, "unix.csv", [anonymous(1)])
+    write_file(folder, "windows.csv", [anonymous(2)], newline="\r\n")
+    write_file(folder, "quoted.csv", [broken], newline="\r\n")
+    write_file(folder, "stray_return.csv", [",,,,,\r"])
+    write_file(folder, "stray_feed.csv", [",,,,,\n,,,,,"], newline="\r\n")
+    loading.load_event_files(warehouse, str(folder), dialect=Dialect("auto", line_breaks))
+    expected = [("unix", *anonymous(1)), ("windows", *anonymous(2))] + [("quoted", *broken)] * line_breaks
+    assert_rows(loading.loaded_events(warehouse, warehouse.names()), expected)
+
+
+def test_a_file_in_parts_has_one_header_and_a_record_may_span_two_parts(spark, warehouse, folder):
+    parts = {"part-9": 'header\n1,,"a\n', "part-10": 'b\nc",\n' + "2,,,\n" * 40, "part-11": "", "part-12": "3,,,\n"}
+    (folder / "item.csv").mkdir()
+    for name, text in (parts | {"_SUCCESS": ""}).items():
+        (folder / "item.csv" / name).write_text(text)
+    with settings(spark, TINY_SPLITS):
+        loading.load_catalog(warehouse, str(folder))
+        lines = sorted(rows_of(CsvFile.open(spark, str(folder / "item.csv")).numbered_lines()))
+    expected = [(1, 1, "a\nb\nc"), *((place, 2, None) for place in range(2, 42)), (42, 3, None)]
+    assert_rows(warehouse.read("items").select("seq", "product_id", "category_code"), expected)
+    assert [text for _, text in lines] == "".join(parts.values()).splitlines()[1:]
 
 
 @pytest.mark.parametrize("packing", [{}, {"spark.sql.files.maxPartitionNum": "3"}])
@@ -130,9 +193,9 @@ def test_a_file_read_in_many_splits_keeps_its_order_and_loses_only_the_header(sp
     lines = [str(n) * (n % 70) for n in range(100)]
     write_file(folder, "a.csv", lines, header="h" * 300)
     with settings(spark, TINY_SPLITS | packing):
-        read = read_lines(spark, str(folder), "a.csv")
+        read = CsvFile.open(spark, str(folder / "a.csv")).numbered_lines()
         assert read.rdd.getNumPartitions() > 2
-        assert [text for _, _, text in sorted(rows_of(read))] == lines
+        assert [text for _, text in sorted(rows_of(read))] == lines
 
 
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
@@ -152,10 +215,10 @@ def test_an_invalid_catalogue_leaves_no_table_so_that_the_load_can_be_retried(wa
     assert warehouse.names() == []
 
 
-def test_a_quote_left_open_is_reported_before_the_rest_of_the_file_is_gathered(spark):
-    lines = small_frame(spark, enumerate(["1,2,a,b", '1,2,"open', *["3,4,c,d"] * 50]), "seq long, line_text string")
-    with pytest.raises(InvalidFile, match="runs on for 410 bytes"):
-        join_quoted_lines(lines, max_record_bytes=100)
+@pytest.mark.parametrize("last", ["5,6,e,f", '5,6,"open too'])
+def test_a_quote_left_open_is_found_without_gathering_the_rest_of_the_file(spark, folder, last):
+    write_file(folder, "item.csv", ["1,2,a,b", '1,2,"open', *["3,4,c,d"] * 50, last])
+    assert_rows(CsvFile.open(spark, str(folder / "item.csv")).records(), [(1, "1,2,a,b"), (2, '"')])
 
 
 def test_the_catalogue_is_required_and_loaded_only_once(warehouse, folder):
@@ -166,16 +229,14 @@ def test_the_catalogue_is_required_and_loaded_only_once(warehouse, folder):
     assert_rows(warehouse.read("items"), [(1, 1, None, None, None)])
 
 
-def test_additions_are_numbered_after_the_stored_records(spark, warehouse):
-    warehouse.write("items", catalog_frame(spark, [(1, 1, "a", "b"), (2, 1, "a", "b")]))
-    loading.extend_catalog(warehouse, catalog_frame(spark, [(9, 1, "a", "b"), (8, 1, "a", "b")]))
-    assert_rows(warehouse.read("items").select("seq", "product_id"), [(10, 1), (20, 2), (21, 9), (22, 8)])
-
-
-def test_a_catalogue_without_room_for_more_numbers_is_renumbered(spark, warehouse):
-    warehouse.write("items", small_frame(spark, [(2**63 - 1, 1, 1, "a", "b"), (-4, 2, 1, "a", "b")], schemas.CATALOG))
-    loading.extend_catalog(warehouse, catalog_frame(spark, [(9, 1, "a", "b")]))
-    assert_rows(warehouse.read("items").select("seq", "product_id"), [(1, 2), (2, 1), (3, 9)])
+def test_later_deliveries_lose_ties_whatever_their_numbers_and_change_no_stored_file(spark, warehouse):
+    warehouse.write("items", small_frame(spark, [(2**63 - 1, 1, 1, "a", "stored")], schemas.CATALOG))
+    files = set(warehouse.read("items").inputFiles())
+    loading.extend_catalog(warehouse, catalog_frame(spark, [(1, 1, "a", "second"), (2, 1, "a", "second")]))
+    loading.extend_catalog(warehouse, catalog_frame(spark, [(2, 1, "a", "third"), (3, 1, "a", "x"), (3, 1, "a", "y")]))
+    best = best_records(warehouse.read("items")).select("product_id", "brand")
+    assert_rows(best, [(1, "stored"), (2, "second"), (3, "x")])
+    assert files < set(warehouse.read("items").inputFiles())
 
 
 def test_salvaged_and_quarantined_lines_together_are_the_input(spark, warehouse):

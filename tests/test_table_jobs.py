@@ -8,13 +8,24 @@ from decimal import Decimal
 from itertools import count
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.faults import Crash, crashing
 from tests.snapshots import odd_events, odd_records
-from tests.support import assert_rows, catalog_frame, data_files, event, events_frame, log_frame, numbered, rows_of
-from tillroll import schemas
-from tillroll.plans import build, export, maintenance, merging
+from tests.support import (
+    assert_rows,
+    catalog_frame,
+    data_files,
+    event,
+    events_frame,
+    log_frame,
+    numbered,
+    rows_of,
+)
+from tillroll import Warehouse, schemas
+from tillroll.plans import build, export, maintenance, merging, restating
 from tillroll.plans.drills import run_until_stopped
 from tillroll.sources.names import is_monthly_table
 
@@ -114,6 +125,61 @@ def test_a_stopped_build_does_only_the_remaining_stages(spark, loaded):
     assert_rows(six_columns(loaded), brute_force.cleaned(OCTOBER + NOVEMBER))
 
 
+def test_a_new_run_publishes_what_a_stopped_build_had_written(spark, loaded):
+    assert run_until_stopped(build.build_in_stages, loaded, publications=2)
+    (side_table,) = (name for name in loaded.names() if name[0].isdigit())
+    written = set(loaded.read(side_table).inputFiles())
+    build.build_in_stages(Warehouse.open(spark, loaded.database))
+    assert set(loaded.read("customers").inputFiles()) == written
+    assert loaded.names() == ["customers", "data_2024_oct", "items"]
+
+
+def test_a_repaired_month_with_as_many_rows_and_a_new_catalogue_are_noticed(spark, loaded):
+    build.build_in_stages(loaded)
+    repaired, records = [row._replace(price=Decimal(9)) for row in OCTOBER], [(10, 1, "new", "new")]
+    loaded.write("data_2024_oct", events_frame(spark, repaired), "replace")
+    with pytest.raises(maintenance.NeedsRebuild, match="data_2024_oct"):
+        maintenance.add_months(loaded)
+    assert build.build_in_stages(loaded) == ["combine", "clean", "enrich"]
+    loaded.write("items", catalog_frame(spark, records * len(RECORDS)), "replace")
+    assert build.build_in_stages(loaded) == ["enrich"]
+    assert_rows(loaded.read("customers"), brute_force.enriched(brute_force.cleaned(repaired), records))
+
+
+def test_a_restated_month_changes_its_neighbour_as_a_fresh_build_would_even_after_crashes(spark, loaded):
+    december = 60 + 30 * 86_400
+    others = [event(59.5), event(None), *(event(december + wait, user=user) for user in (1, 2) for wait in (0, 1, 2))]
+    resent, elsewhere = [event(60.5), event(december - 1, user=2)], [event(None), event(59.999999), event(december)]
+    restating.MonthlyLog(loaded).start(events_frame(spark, [*others, event(99), event(december - 1)]))
+    october = data_files(loaded, "customers", "month=2024-10-01")
+    delivery = events_frame(spark, resent + elsewhere)
+    for step in count(0, 3):
+        try:
+            restating.MonthlyLog(crashing(loaded, step)).restate(date(2024, 11, 9), delivery)
+            break
+        except Crash:
+            continue
+    fresh = brute_force.enriched(brute_force.cleaned(others + resent), RECORDS)
+    assert_rows(loaded.read("customers").drop("month"), fresh)
+    assert_rows(six_columns(loaded, "raw_events"), others + resent)
+    assert_rows(six_columns(loaded, "raw_events_set_aside"), elsewhere)
+    assert october and data_files(loaded, "customers", "month=2024-10-01") == october
+
+
+def test_a_csv_export_is_replaced_wholly_or_not_at_all(spark, tmp_path):
+    folder, header = str(tmp_path / "export"), ",".join(schemas.EVENT_COLUMNS) + "\n"
+    events = events_frame(spark, [event(0.25, 'a "b",\r\nc', price="-0.5", session=""), event(None, " x\\", None, None)])
+    export.export_csv(events_frame(spark, OCTOBER), folder)
+    export.export_csv(events, folder)
+    with pytest.raises(PySparkException, match="bad row"):
+        export.export_csv(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("bad row")).alias("x")), folder)
+    assert_rows(
+        export.exported_records(spark, folder),
+        [('2024-10-31 23:59:00.250000 UTC,"a ""b"",\r\nc",10,-0.50,1,""',), (", x\\,,,1,a",)],
+    )
+    assert all(file.read_text().startswith(header) for file in (tmp_path / "export" / "current").glob("part-*"))
+
+
 def test_a_build_that_crashes_anywhere_ends_as_an_undisturbed_one(loaded):
     for step in count(3, 2):
         try:

@@ -13,12 +13,14 @@ from tillroll.audits.deliveries import validate_event_files
 from tillroll.discovery import snapshot_queries
 from tillroll.plans import build, loading, maintenance
 from tillroll.runtime import start_session
-from tillroll.sources.delivery import InvalidFile, read_folder
+from tillroll.sources.delivery import Dialect, InvalidFile, read_folder
 from tillroll.sources.warehouse import Warehouse
 
 FAILED = 1
 SOME_FILES_REJECTED = 3
 
+_LINE_ENDINGS = {"lf": "\n", "crlf": "\r\n", "auto": "auto"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = parse_arguments(argv)
@@ -44,9 +46,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tillroll", description="Build and maintain a warehouse of shop events.")
     parser.add_argument("--database", default="shop", help="the database that holds the tables (default: shop)")
     parser.add_argument("--location", help="where a new database keeps its files")
-    parser.add_argument(
-        "--crlf", dest="newline", action="store_const", const="\r\n", default="\n", help="files end lines with CR LF"
-    )
+    parser.add_argument("--endings", choices=_LINE_ENDINGS, default="lf", help="how lines end; auto asks each file")
+    parser.add_argument("--crlf", dest="endings", action="store_const", const="crlf", help="the same as --endings crlf")
+    parser.add_argument("--line-breaks", action="store_true", help="allow line breaks inside quotes in event files")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, purpose: str, *folders: str, handler=_run_job) -> argparse.ArgumentParser:
@@ -82,8 +84,12 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def _dialect(options: argparse.Namespace) -> Dialect:
+    return Dialect(_LINE_ENDINGS[options.endings], options.line_breaks)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
-    return _report(validate_event_files(*read_folder(spark, options.events_folder, options.newline)), "verdict")
+    return _report(validate_event_files(*read_folder(spark, options.events_folder, _dialect(options))), "verdict")
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -96,16 +102,16 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse, newline = Warehouse.open(spark, options.database, options.location), options.newline
+    warehouse, dialect = Warehouse.open(spark, options.database, options.location), _dialect(options)
     match options.command:
         case "build":
-            return _report(build.build_warehouse(warehouse, options.events_folder, options.catalog_folder, newline))
+            return _report(build.build_warehouse(warehouse, options.events_folder, options.catalog_folder, dialect))
         case "create-tables":
             return _report(loading.create_event_tables(warehouse, options.events_folder))
         case "load-events":
-            return _report(loading.load_event_files(warehouse, options.events_folder, options.mode, newline))
+            return _report(loading.load_event_files(warehouse, options.events_folder, options.mode, dialect))
         case "load-catalog":
-            loaded = loading.load_catalog(warehouse, options.catalog_folder, newline=newline)
+            loaded = loading.load_catalog(warehouse, options.catalog_folder, newline=dialect.newline)
             print("Loaded the catalogue." if loaded else "The catalogue table exists; nothing was loaded.")
         case "consolidate":
             print("Combined:", *maintenance.consolidate(warehouse, overwrite=options.overwrite))

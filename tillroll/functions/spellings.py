@@ -37,6 +37,11 @@ def occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
+def has_proper_quotes(record: Column) -> Column:
+    """Whether the record is a row of well-formed fields, however many."""
+    return matches(record, f"{_FIELD}(?:,{_FIELD})*+")
+
+
 def split_fields(record: Column, width: int, line_breaks: bool = False) -> Column:
     """The record's fields with their quotes still on, or null unless it has ``width`` well-formed ones.
 
@@ -59,6 +64,19 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).when(field != "", field)
 
 
+def quote(text: Column) -> Column:
+    """The field that ``unquote`` turns back into this text, with quotes only where they are needed."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when((text != "") & matches(text, _BARE_FIELD), text).otherwise(quoted)
+
+
+def spell_instant(time: Column) -> Column:
+    """Like ``2025-01-31 08:05:00.250000 UTC``, whatever the session's time zone."""
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
+    whole, fraction = F.substring_index(clock.cast("string"), ".", 1), F.pmod(F.unix_micros(time), F.lit(1_000_000))
+    return F.concat(whole, F.lit("."), F.lpad(fraction.cast("string"), 6, "0"), F.lit(" UTC"))
+
+
 def parse_instant(text: Column) -> Column:
     """A real date with an optional clock time and zone. Without a zone it is UTC."""
     zoned = (

@@ -8,22 +8,24 @@ from tillroll.operators.products import clean_and_enrich, enrich
 from tillroll.operators.repeats import drop_repeats
 from tillroll.plans.loading import load_event_files
 from tillroll.plans.maintenance import monthly_tables, read_tables
-from tillroll.sources.delivery import read_catalog
+from tillroll.sources.delivery import Dialect, read_catalog
 from tillroll.sources.names import CATALOG_FILE, CATALOG_TABLE, EVENTS_TABLE
 from tillroll.sources.warehouse import Warehouse
 
 
-def build_warehouse(warehouse: Warehouse, events_folder: str, catalog_folder: str, newline: str = "\n") -> DataFrame:
+def build_warehouse(
+    warehouse: Warehouse, events_folder: str, catalog_folder: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Go from the delivered CSV files to one cleaned event table with category and brand.
 
-    Returns the status of every event file. A rejected file contributes nothing, whereas an invalid catalogue
-    stops the job before any table changes. Each file replaces its table, so a second run leaves the same tables.
+    Returns the status of every event file. A rejected file leaves its table as it was, and an invalid catalogue
+    stops the job before any table changes. A valid file replaces its table, so a second run leaves the same tables.
     Monthly tables that earlier deliveries loaded stay, and are combined too.
 
     Combining, cleaning and enriching are one query, which writes the combined events once.
     """
-    catalog = read_catalog(warehouse.spark, catalog_folder, CATALOG_FILE, newline)
-    report = load_event_files(warehouse, events_folder, "replace", newline)
+    catalog = read_catalog(warehouse.spark, catalog_folder, CATALOG_FILE, dialect.newline)
+    report = load_event_files(warehouse, events_folder, "replace", dialect)
     warehouse.write(CATALOG_TABLE, catalog, "replace")
 
     months = monthly_tables(warehouse)
@@ -36,11 +38,12 @@ def build_in_stages(warehouse: Warehouse, table: str = EVENTS_TABLE, catalog: st
     """Combine the monthly tables, clean them and enrich them, going on from where an earlier run stopped.
 
     Each stage replaces ``table`` and records itself in the same step, so none is ever done twice. That
-    costs a write per stage, and suits builds too long to start over. A change in the monthly tables or
-    their row counts starts a new build. Returns the stages that this run did.
+    costs a write per stage, and suits builds too long to start over. What a stopped run had written in full is
+    published, not computed again. A change in a monthly table starts a new build, and one in the catalogue
+    repeats the enrichment. Returns the stages that this run finished.
     """
-    warehouse.recover(table)
-    months = monthly_tables(warehouse, table)
+    warehouse.recover(table, keep_staged=True)
+    months, products = monthly_tables(warehouse, table), warehouse.version(catalog)
     stages = {
         "combine": lambda: read_tables(warehouse, months),
         "clean": lambda: drop_repeats(warehouse.read(table)),
@@ -48,8 +51,12 @@ def build_in_stages(warehouse: Warehouse, table: str = EVENTS_TABLE, catalog: st
     }
     notes = warehouse.notes(table)
     finished = notes.get("stages", []) if notes.get("months") == months else []
+    if notes.get("catalog") != products:
+        finished = [stage for stage in finished if stage != "enrich"]
     remaining = [stage for stage in stages if stage not in finished]
     for stage in remaining:
         finished = [*finished, stage]
-        warehouse.replace(table, stages[stage](), {"months": months, "stages": finished})
+        notes = {"months": months, "catalog": products, "stages": finished}
+        warehouse.replace(table, stages[stage](), notes, reuse=True)
+    warehouse.discard(table)
     return remaining

@@ -18,19 +18,20 @@ class _StoppingWarehouse(Warehouse):
     allowed: int = 0
     attempts: Iterator[int] = field(default_factory=count)
 
-    def publish(self, name: str) -> None:
+    def publish(self, name: str, add: bool = False) -> None:
         if next(self.attempts) >= self.allowed:
             raise _Stopped(name)
-        super().publish(name)
+        super().publish(name, add)
 
 
 def run_until_stopped(job: Callable[[Warehouse], object], warehouse: Warehouse, publications: int) -> bool:
     """Let ``job`` publish so many tables, then stop it with its next one written but not published.
 
-    Nothing is tidied up, as after a crash. Returns whether the job got far enough to be stopped.
+    As after a crash, nothing is tidied up, and all that the run knew is lost. Returns whether the job got far enough to
+    be stopped.
     """
     try:
-        job(_StoppingWarehouse(warehouse.metastore, warehouse.database_id, warehouse.staged, allowed=publications))
+        job(_StoppingWarehouse(warehouse.metastore, warehouse.database_id, allowed=publications))
     except _Stopped:
         return True
     return False

@@ -1,18 +1,26 @@
-"""Handing the enriched log to consumers that take it a page at a time."""
+"""Handing the enriched events to consumers: in Parquet pages, or as CSV files for a database's bulk load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillroll import schemas
 from tillroll.functions.shop import money_total
+from tillroll.functions.spellings import quote, spell_instant
 from tillroll.operators.ordered import number_rows
 from tillroll.operators.products import enrich
+from tillroll.sources.delivery import CsvFile
+from tillroll.sources.folders import OwnFolder, exists, rename
 
 PAGE_ROWS = 100_000
+CURRENT_EXPORT = "current"
 
+# The lowest bits of an increasing id count the rows of a task.
+_ROWS_PER_TASK = 2**33
 _PAGES = StructType([*schemas.EVENT_LOG, *(schemas.PRODUCTS[name] for name in schemas.ATTRIBUTES)]).add("page", "long")
 
 
@@ -42,3 +50,43 @@ def page_manifest(pages: DataFrame) -> DataFrame:
         F.count("brand").alias("branded_rows"),
         money_total().alias("price_total"),
     )
+
+
+def export_csv(table: DataFrame, folder: str) -> None:
+    """Write ``table`` to ``<folder>/current`` as CSV files that load without loss, each with a header.
+
+    Null is an empty field, and the empty text is ``""``. The files are written out of sight and then renamed into
+    place, so a job that fails shows nothing. An earlier export moves to ``replaced-<id>``, for its owner to delete.
+    """
+    spark, current = table.sparkSession, f"{folder}/{CURRENT_EXPORT}"
+    header = F.concat_ws(",", *(quote(F.lit(name)) for name in table.columns))
+    begins_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    record = F.concat_ws(",", *map(_field, table.schema))
+    lines = table.select(F.explode(F.when(begins_file, F.array(header, record)).otherwise(F.array(record))))
+    # The first task writes a file even if it has no rows, so it gets just a header.
+    files = spark.range(1, numPartitions=1).select(header.alias("value")).union(lines)
+
+    staging = OwnFolder.make(spark, folder, "_staging")
+    try:
+        files.write.mode("append").option("maxRecordsPerFile", 0).text(staging.path)
+    except Exception:
+        staging.remove()
+        raise
+    if exists(spark, current):
+        rename(spark, current, f"{folder}/replaced-{uuid.uuid4().hex}")
+    rename(spark, staging.path, current)
+
+
+def exported_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``record_text`` of every record of the current export, headers excepted."""
+    records = CsvFile.open(spark, f"{folder}/{CURRENT_EXPORT}").records()
+    header = records.where(F.col("seq") == 1).select("line_text").scalar()
+    return records.where(F.col("line_text") != header).select(F.col("line_text").alias("record_text"))
+
+
+def _field(column: StructField) -> Column:
+    value = F.col(column.name)
+    if isinstance(column.dataType, StringType):
+        return quote(value)
+    text = spell_instant(value) if isinstance(column.dataType, TimestampType) else value.cast("string")
+    return F.coalesce(text, F.lit(""))

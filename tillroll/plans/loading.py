@@ -6,6 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import astuple
 from functools import partial
 from typing import NamedTuple
 
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.shop import money_total
 from tillroll.operators.joins import union_all
-from tillroll.operators.ordered import number_rows
-from tillroll.runtime import small_frame
-from tillroll.sources.delivery import read_catalog, read_lines
-from tillroll.sources.folders import list_files
+from tillroll.runtime import checkpoint, small_frame
+from tillroll.sources.delivery import CsvFile, Dialect, delivered_files, read_catalog
+from tillroll.sources.folders import stamp
 from tillroll.sources.names import CATALOG_FILE, CATALOG_TABLE, CSV_SUFFIX, EVENTS_TABLE, table_for_file
 from tillroll.sources.records import parse_records, sort_out_lines
 from tillroll.sources.warehouse import Warehouse
@@ -27,8 +27,6 @@ from tillroll.sources.warehouse import Warehouse
 LOAD_MODES = ("append", "resume", "replace")
 # A file that would load into one of the warehouse's own tables has a bad name.
 RESERVED_TABLES = (EVENTS_TABLE, CATALOG_TABLE)
-# Beyond this a catalogue is renumbered from 1, to leave room for more records.
-_MAX_SEQ = 2**62
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +48,7 @@ def create_event_tables(warehouse: Warehouse, folder: str, reserved: Collection[
     Reports each file as ``created``, ``exists`` (the table is left alone), ``bad_name`` or ``ignored``.
     """
     report = []
-    for file_name in list_files(warehouse.spark, folder):
+    for file_name in delivered_files(warehouse.spark, folder):
         if (table := table_for_file(file_name)) and table not in reserved:
             warehouse.recover(table)
             created = warehouse.create(table, schemas.EVENTS)
@@ -64,22 +62,22 @@ def load_event_files(
     warehouse: Warehouse,
     folder: str,
     mode: str = "append",
-    newline: str = "\n",
+    dialect: Dialect = Dialect(),
     parallel_tables: int = 8,
     reserved: Collection[str] = RESERVED_TABLES,
 ) -> DataFrame:
     """Load each CSV file in ``folder`` into the table named after it, wholly or not at all.
 
-    One invalid line rejects its file, and the others load all the same. Each table records which files it
-    holds. ``append`` adds a file even if it is on that record, ``resume`` then skips it, and ``replace``
-    leaves each table with the rows of this delivery only.
+    One invalid line rejects its file, whose table stays as it was, and the others load all the same. Each table
+    records which files it holds. ``append`` adds a file even if it is on that record, ``resume`` then skips it, and
+    ``replace`` leaves each table that gets a valid file with the rows of this delivery only.
 
     Reports each file as ``loaded``, ``rejected``, ``already_loaded``, ``bad_name`` or ``ignored``.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"The mode must be one of {LOAD_MODES}, not {mode!r}.")
     report, files_by_table = [], defaultdict(list)
-    for file_name in list_files(warehouse.spark, folder):
+    for file_name in delivered_files(warehouse.spark, folder):
         if (table := table_for_file(file_name)) and table not in reserved:
             files_by_table[table].append(file_name)
         else:
@@ -88,7 +86,7 @@ def load_event_files(
     # Each file is a Spark job of its own. Running several keeps the cluster busy through the small ones.
     in_callers_job_group = inheritable_thread_target(warehouse.spark)
     loads = [
-        partial(in_callers_job_group(_load_table), warehouse, table, folder, file_names, mode, newline)
+        partial(in_callers_job_group(_load_table), warehouse, table, folder, file_names, mode, dialect)
         for table, file_names in files_by_table.items()
     ]
     with ThreadPoolExecutor(parallel_tables) as pool:
@@ -133,13 +131,11 @@ def load_catalog(warehouse: Warehouse, folder: str, table: str = CATALOG_TABLE,
 
 
 def extend_catalog(warehouse: Warehouse, additions: DataFrame, table: str = CATALOG_TABLE) -> None:
-    """Append later records, renumbered to follow the stored ones, so that they lose ties against them."""
+    """Append later records as the next ``delivery``, so that they lose ties against the stored ones."""
     warehouse.recover(table)
-    last = warehouse.read(table).agg(F.max("seq")).first()[0] or 0
-    if last > _MAX_SEQ:
-        warehouse.replace(table, _renumbered(warehouse.read(table), after=0))
-        last = warehouse.read(table).count()
-    warehouse.append(table, _renumbered(additions, after=last))
+    warehouse.add_column(table, schemas.DELIVERY, "int")
+    last = warehouse.read(table).agg(F.max(schemas.DELIVERY)).first()[0] or 0
+    warehouse.append(table, additions.withColumn(schemas.DELIVERY, F.lit(last + 1)))
 
 
 def salvage_lines(warehouse: Warehouse, lines: DataFrame, table: str, quarantine: str) -> None:
@@ -149,46 +145,48 @@ def salvage_lines(warehouse: Warehouse, lines: DataFrame, table: str, quarantine
     warehouse.write(table, valid, "replace")
 
 
-def _renumbered(records: DataFrame, after: int) -> DataFrame:
-    numbered = number_rows(records, ["seq"], "position")
-    return numbered.select((F.col("position") + after).alias("seq"), *schemas.PRODUCTS.names)
-
-
 def _refusal(file_name: str) -> FileStatus:
     return FileStatus(file_name, "bad_name" if file_name.endswith(CSV_SUFFIX) else "ignored")
 
 
 def _load_table(
-    warehouse: Warehouse, table: str, folder: str, file_names: Sequence[str], mode: str, newline: str
+    warehouse: Warehouse, table: str, folder: str, file_names: Sequence[str], mode: str, dialect: Dialect
 ) -> list[FileStatus]:
     """Load the files of one table in turn. There are several only when their names differ in case."""
-    warehouse.recover(table)
+    warehouse.recover(table, keep_staged=True)
     extend = mode != "replace" and warehouse.exists(table)
     report = []
     for file_name in file_names:
         if mode == "resume" and file_name in warehouse.notes(table).get("files", []):
             report.append(FileStatus(file_name, "already_loaded", table))
-            continue
-        lines = read_lines(warehouse.spark, folder, file_name, newline)
-        report.append(_load_file(warehouse, table, file_name, lines, extend))
-        extend = extend or report[-1].status == "loaded"
-    if not extend:
-        warehouse.replace(table, small_frame(warehouse.spark, [], schemas.EVENTS))
+        else:
+            report.append(_load_file(warehouse, table, folder, file_name, dialect, extend))
+            extend = extend or report[-1].status == "loaded"
+    warehouse.discard(table)
+    warehouse.create(table, schemas.EVENTS)
     return report
 
 
-def _load_file(warehouse: Warehouse, table: str, file_name: str, lines: DataFrame, extend: bool) -> FileStatus:
-    """Stage all lines with a flag for validity, and publish them if all are valid. The file is read just once."""
-    rows, files = parse_records(lines, schemas.EVENTS).select(*schemas.EVENT_COLUMNS, "is_valid"), [file_name]
-    if extend:
-        rows = warehouse.read(table).unionByName(rows, allowMissingColumns=True)
-        files = [*warehouse.notes(table).get("files", []), file_name]
-    staged = warehouse.stage(table, rows, {"files": files}, hidden=["is_valid"])
+def _load_file(
+    warehouse: Warehouse, table: str, folder: str, file_name: str, dialect: Dialect, extend: bool
+) -> FileStatus:
+    """Stage the file's rows with a flag for validity, and publish them if all are valid. It is read just once."""
+    spark, path = warehouse.spark, f"{folder}/{file_name}"
+    file = CsvFile.open(spark, path, dialect.newline)
+    texts = (file.records() if dialect.line_breaks else file.lines()).select("line_text")
+    rows = parse_records(texts, schemas.EVENTS, dialect.line_breaks).select(*schemas.EVENT_COLUMNS, "is_valid")
+    held = warehouse.notes(table).get("files", []) if extend else []
+    notes = {"files": [*held, file_name], "last_source": [path, *stamp(spark, path), *astuple(dialect)]}
+    staged = warehouse.stage(table, rows, notes, hidden=["is_valid"], reuse=True)
 
-    ((total, invalid),) = staged.agg(F.count("is_valid"), F.count_if(~F.col("is_valid"))).collect()
+    ((total, invalid),) = staged.agg(F.count("*"), F.count_if(~F.col("is_valid"))).collect()
     if invalid:
         log.warning("Rejected %s: %d of its %d lines are invalid.", file_name, invalid, total)
         warehouse.discard(table)
+    elif not extend or warehouse.can_add_files(table, schemas.EVENTS):
+        warehouse.publish(table, add=extend)
     else:
-        warehouse.publish(table)
+        # A table that was made elsewhere keeps its files as they are, so it is copied into the warehouse.
+        both = warehouse.read(table).unionByName(checkpoint(staged.drop("is_valid")), allowMissingColumns=True)
+        warehouse.replace(table, both, {"files": notes["files"]})
     return FileStatus(file_name, "rejected" if invalid else "loaded", table, total, invalid)

@@ -23,11 +23,11 @@ class NeedsRebuild(RuntimeError):
     """Adding to the combined table could lose or double rows; it has to be built again from the monthly tables."""
 
 
-def monthly_tables(warehouse: Warehouse, target: str = EVENTS_TABLE) -> dict[str, int]:
-    """The tables and views with a monthly name, and their row counts. The ``target`` is never its own source."""
-    warehouse.recover_all(is_monthly_table)
+def monthly_tables(warehouse: Warehouse, target: str = EVENTS_TABLE) -> dict[str, str | None]:
+    """The tables and views with a monthly name, and their versions. The ``target`` is never its own source."""
+    warehouse.recover_all(lambda name: is_monthly_table(name) and name != target)
     names = (name for name in warehouse.names() if is_monthly_table(name) and name != target)
-    return {name: warehouse.read(name).count() for name in names}
+    return {name: warehouse.version(name) for name in names}
 
 
 def read_tables(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
@@ -77,9 +77,9 @@ def add_months(warehouse: Warehouse, table: str = EVENTS_TABLE, catalog: str = C
     held, months = notes.get("months", {}), monthly_tables(warehouse, table)
     if notes.get("in_doubt"):
         raise NeedsRebuild(f"A consolidation into {table} was stopped, so it is unknown which months it holds.")
-    if changed := [name for name, rows in months.items() if held.get(name) not in (None, 0, rows)]:
+    if changed := [name for name, version in months.items() if held.get(name) and held[name] != version]:
         raise NeedsRebuild(f"{table} holds an earlier state of {', '.join(changed)}.")
-    new = [name for name, rows in months.items() if rows and not held.get(name)]
+    new = [name for name, version in months.items() if version and not held.get(name)]
     updated = clean_and_enrich(read_tables(warehouse, [table, *new]), warehouse.read(catalog))
     warehouse.replace(table, updated, {**notes, "months": held | months})
     return new

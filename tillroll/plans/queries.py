@@ -13,12 +13,12 @@ from tillroll import schemas
 from tillroll.functions.shop import money_total
 from tillroll.operators.joins import join_on, union_all
 from tillroll.operators.products import clean_and_enrich
-from tillroll.plans import build, export, loading, maintenance, merging
+from tillroll.plans import build, export, loading, maintenance, merging, restating
 from tillroll.plans.drills import run_until_stopped
 from tillroll.runtime import checkpoint, scratch_folder, unique_name
 from tillroll.sources.database import Database
 from tillroll.sources.names import CATALOG_TABLE, EVENTS_TABLE
-from tillroll.sources.snapshot import PENDING_TABLES, Snapshot
+from tillroll.sources.snapshot import PENDING_TABLES, RESENT_MONTH, RESENT_TABLE, Snapshot
 from tillroll.sources.warehouse import BATCH, WRITE_MODES, TableExists, Warehouse
 
 
@@ -74,10 +74,19 @@ def resume_warehouse_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table built from the pending months by a job that is stopped before its last step and run again."""
     warehouse = _warehouse_without_events(Snapshot(spark, sf_dir))
     run_until_stopped(build.build_in_stages, warehouse, publications=2)
-    build.build_in_stages(warehouse)
+    build.build_in_stages(Warehouse.open(spark, warehouse.database))
     return warehouse.read(EVENTS_TABLE)
 
 
+def restate_resent_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The warehouse of the log and the first pending month, after a month is replaced by its corrected delivery."""
+    snapshot = Snapshot(spark, sf_dir)
+    log = restating.MonthlyLog(_warehouse_without_events(snapshot))
+    log.start(snapshot.events.union(snapshot.read(PENDING_TABLES[0])))
+    log.restate(RESENT_MONTH, snapshot.read(RESENT_TABLE))
+    return log.warehouse.read(log.table).drop(restating.MONTH)
+
+
 def purge_crawler_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event log after all events of crawlers are deleted."""
     warehouse = Warehouse.scratch(spark)
@@ -140,6 +149,13 @@ def export_enriched_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export.page_manifest(export.read_pages(spark, folder))
 
 
+def export_warehouse_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The CSV records of the cleaned, enriched log, as read back from the exported files."""
+    snapshot, folder = Snapshot(spark, sf_dir), scratch_folder(spark, "export")
+    export.export_csv(clean_and_enrich(snapshot.events, snapshot.catalog), folder)
+    return export.exported_records(spark, folder)
+
+
 def database_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first pending month as read back from a new table of the database that the session names."""
     database, table = Database.from_session(spark), unique_name("events")

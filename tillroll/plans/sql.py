@@ -29,6 +29,13 @@ REFRESH_ENRICHMENT = f"SELECT * FROM {enriched(EVENTS, GROWN_BEST)}"
 
 RESUME_WAREHOUSE_BUILD = f"SELECT * FROM {enriched(cleaned(NEW_MONTHS))}"
 
+_RESTATED_LOG = f"""(
+    FROM (FROM {EVENTS} UNION ALL FROM data_2025_mar) WHERE {MONTH} IS DISTINCT FROM DATE '2025-02-01'
+    UNION ALL FROM resent_2025_feb WHERE {MONTH} = DATE '2025-02-01'
+)"""
+
+RESTATE_RESENT_MONTH = f"SELECT * FROM {enriched(cleaned(_RESTATED_LOG))}"
+
 PURGE_CRAWLER_EVENTS = """
 SELECT * FROM shop_events
 WINDOW same_user AS (PARTITION BY user_id)
@@ -69,6 +76,17 @@ FROM (SELECT *, (row_number() OVER (ORDER BY seq) - 1) // 100000 + 1 AS page FRO
 GROUP BY page
 """
 
+_QUOTED = r"""if(regexp_matches({0}, '^$|[,"\r\n]'), '"' || replace({0}, '"', '""') || '"', {0})"""
+
+EXPORT_WAREHOUSE_CSV = f"""
+SELECT concat(
+    strftime(make_timestamp(epoch_us(event_time)), '%Y-%m-%d %H:%M:%S.%f UTC'), ',', {_QUOTED.format("event_type")},
+    ',', product_id, ',', price, ',', user_id, ',', {_QUOTED.format("user_session")},
+    ',', category_id, ',', {_QUOTED.format("category_code")}, ',', {_QUOTED.format("brand")}
+) AS record_text
+FROM {enriched(cleaned())}
+"""
+
 DATABASE_ROUND_TRIP = "SELECT * FROM data_2025_mar"
 
 SALVAGE_EVENT_LINES = f"SELECT seq, file_name, {EVENT_COLUMNS} FROM {PARSED_LINES} WHERE is_valid"

@@ -2,48 +2,151 @@
 
 Files are read as text and parsed by ``records``. Spark's CSV reader would skip blank lines that should
 reject a file, and would need a single task for any file that has line breaks inside quotes.
+
+A sender that writes in parallel may deliver a file as a folder of that name with a ``_SUCCESS`` mark, as Spark and
+Hadoop jobs do. Its parts are named alike but for a rising number, each ends at the end of a line, and only the first
+has the header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.spellings import occurrences
-from tillroll.operators.joins import union_all
-from tillroll.operators.ordered import number_rows, over_ordered, sum_before
+from tillroll.functions.spellings import has_proper_quotes, occurrences
+from tillroll.operators.joins import lookup, union_all
 from tillroll.runtime import checkpoint, measured_checkpoint, small_frame
-from tillroll.sources.folders import list_files, no_glob
+from tillroll.sources.folders import exists, is_folder, list_files, list_folders, no_glob
 from tillroll.sources.names import table_for_file
 from tillroll.sources.records import parse_records
 
-# A quote left open swallows the lines after it. A record of this size is taken for such an accident.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
+_COMPLETE = "_SUCCESS"
 
 
 class InvalidFile(ValueError):
     """A file that has to be wholly valid is not."""
 
 
-def read_lines(spark: SparkSession, folder: str, file_name: str, newline: str = "\n") -> DataFrame:
-    """A file's lines after its header, as ``seq``, ``file_name`` and ``line_text``; ``seq`` rises with gaps."""
-    # The splits of a single file are numbered in file order, so these ids follow the lines,
-    # come out the same when a task is retried, and are 0 for the header alone.
-    lines = spark.read.text(no_glob(f"{folder}/{file_name}"), lineSep=newline).select(
-        F.monotonically_increasing_id().alias("seq"),
-        F.lit(file_name).alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
-    return lines.where(F.col("seq") > 0)
+@dataclass(frozen=True)
+class Dialect:
+    """How lines end, where ``auto`` lets each file's header decide, and whether event files may have
+    ``line_breaks`` inside quotes. A catalogue always may. Allowing them costs a shuffle of the file.
+    """
+
+    newline: Literal["\n", "\r\n", "auto"] = "\n"
+    line_breaks: bool = False
+
+
+@dataclass(frozen=True)
+class CsvFile:
+    spark: SparkSession
+    parts: Sequence[str]
+    newline: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, newline: str = "\n") -> CsvFile:
+        parts = [path]
+        if is_folder(spark, path):
+            names = (name for name in list_files(spark, path) if not name.startswith(("_", ".")))
+            parts = [f"{path}/{name}" for name in sorted(names, key=lambda name: (len(name), name))]
+        if newline == "auto":
+            header = spark.read.text(list(map(no_glob, parts[:1])), lineSep="\n").first()
+            newline = "\r\n" if header and header.value.endswith("\r") else "\n"
+        return cls(spark, parts, newline)
+
+    def lines(self) -> DataFrame:
+        """The ``line_text`` of every line after the header, in one scan. ``split`` and ``place`` give their order."""
+        # The splits of a single part are numbered in order, so its header alone has the place 0.
+        first = self._scan(self.parts[:1]).where(F.col("place") > 0)
+        return first.union(self._scan(self.parts[1:])) if self.parts[1:] else first
+
+    def numbered_lines(self) -> DataFrame:
+        """``line_text`` with a ``seq`` that rises along the file, with gaps."""
+        lines, place = self.lines(), F.col("place")
+        if len(self.parts) == 1:
+            return lines.select(place.alias("seq"), "line_text")
+        splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max(place).alias("last"))
+        shifts = splits.select("split", (F.sum("lines").over(_up_to_split()) - F.col("last")).alias("shift"))
+        return lookup(lines, shifts, ["split"]).select((place + F.col("shift")).alias("seq"), "line_text")
+
+    def records(self) -> DataFrame:
+        """The ``line_text`` of every record, line breaks within quotes included, and its position ``seq`` from 1.
+
+        A record with a stray or unclosed quote is never put together, since it could swallow the rest of the file. Its
+        text is a lone quote, which is invalid too.
+        """
+        text, starts_open, ends_open = F.col("line_text"), F.col("starts_open"), F.col("ends_open")
+        lines = self._lines_in_records()
+        pieces = lines.where(starts_open | ends_open)
+        closed = F.concat_ws("", F.when(starts_open, '"'), text, F.when(ends_open, '"'))
+        is_broken = F.bool_or(~has_proper_quotes(closed)) | F.bool_and(ends_open)
+        broken = measured_checkpoint(pieces.groupBy("seq").agg(is_broken.alias("broken")).where("broken").select("seq"))
+        in_order = F.sort_array(F.collect_list(F.struct("split", "place", text)))["line_text"]
+        joined = lookup(pieces, broken, ["seq"], "anti").groupBy("seq").agg(F.array_join(in_order, self.newline))
+        whole = lines.where(~starts_open & ~ends_open).select("seq", text)
+        return whole.union(joined).union(broken.frame.select("seq", F.lit('"')))
+
+    def _lines_in_records(self) -> DataFrame:
+        """Each line with its record's ``seq``, and whether it ``starts_open`` or ``ends_open`` inside quotes.
+
+        A line ends inside quotes if an odd number of them came before. They are counted within each split, and a
+        table of one row per split tells what all earlier splits add to that.
+        """
+        odd = occurrences(F.col("line_text"), '"') % 2
+        so_far = Window.partitionBy("split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+        lines = checkpoint(
+            self.lines()
+            .withColumns({"parity": F.sum(odd).over(so_far) % 2, "lines": F.count("*").over(so_far)})
+            .withColumn("odd_ends", F.sum("parity").over(so_far))
+        )
+        ended = F.when(F.col("inherited") == 1, F.col("odd_ends")).otherwise(F.col("lines") - F.col("odd_ends"))
+        splits = (
+            lines.groupBy("split")
+            .agg(*(F.max_by(name, "place").alias(name) for name in ("parity", "lines", "odd_ends")))
+            .withColumn("inherited", (F.sum("parity").over(_up_to_split()) - F.col("parity")) % 2)
+            .select("split", "inherited", (F.sum(ended).over(_up_to_split()) - ended).alias("ended_before"))
+        )
+        still_open = (F.col("inherited") + F.col("parity")) % 2
+        return lookup(lines, splits, ["split"]).withColumns(
+            {
+                "seq": F.col("ended_before") + ended + still_open,
+                "starts_open": still_open != odd,
+                "ends_open": still_open == 1,
+            }
+        )
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        # A task reads each of its splits from start to end, so places come out the same when it is retried.
+        return self.spark.read.text(list(map(no_glob, parts)), lineSep=self.newline).select(
+            F.struct(
+                F.length("_metadata.file_name").alias("digits"), "_metadata.file_name", "_metadata.file_block_start"
+            ).alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+
 
+def delivered_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in ``folder``, those in parts included, in byte order. Other subfolders do not count."""
+    in_parts = (name for name in list_folders(spark, folder) if exists(spark, f"{folder}/{name}/{_COMPLETE}"))
+    return sorted([*list_files(spark, folder), *in_parts])
 
-def read_folder(spark: SparkSession, folder: str, newline: str = "\n") -> tuple[DataFrame, DataFrame]:
+
+def read_folder(spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> tuple[DataFrame, DataFrame]:
     """The folder's listing and the data lines of its event files. ``seq`` orders the lines within a file."""
-    names = list_files(spark, folder)
-    lines = [read_lines(spark, folder, name, newline) for name in names if table_for_file(name)]
+
+    def read(name: str) -> DataFrame:
+        file = CsvFile.open(spark, f"{folder}/{name}", dialect.newline)
+        return (file.records() if dialect.line_breaks else file.numbered_lines()).withColumn("file_name", F.lit(name))
+
+    names = delivered_files(spark, folder)
     listing = small_frame(spark, [(name,) for name in names], "file_name string")
-    return listing, union_all([small_frame(spark, [], schemas.RAW_LINES), *lines])
+    return listing, union_all([small_frame(spark, [], schemas.RAW_LINES), *map(read, filter(table_for_file, names))])
 
 
 def stream_lines(spark: SparkSession, folder: str, newline: str = "\n") -> DataFrame:
@@ -56,32 +159,11 @@ def stream_lines(spark: SparkSession, folder: str, newline: str = "\n") -> DataF
     )
 
 
-def join_quoted_lines(lines: DataFrame, newline: str = "\n", max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Put lines together into records, each with its ``line_text`` and the ``seq`` of its first line.
-
-    A record of several lines runs from one line with an odd number of quotes to the next. So a running count
-    of such lines places every line, without reading the file from start to end in one task.
-    """
-    text = F.col("line_text")
-    odd = occurrences(text, '"') % 2
-    counted = checkpoint(over_ordered(lines.select("seq", text), [], ["seq"], odd_before=sum_before(odd)))
-    is_piece = odd + F.col("odd_before") % 2 > 0
-    pieces = counted.where(is_piece).groupBy(F.floor(F.col("odd_before") / 2))
-
-    longest = pieces.agg(F.sum(F.octet_length(text) + 1).alias("size")).agg(F.max("size")).first()[0] or 0
-    if longest > max_record_bytes:
-        raise InvalidFile(f"A record runs on for {longest} bytes; a quote was probably left open.")
-    in_order = F.sort_array(F.collect_list(F.struct("seq", text)))["line_text"]
-    joined = pieces.agg(F.min("seq").alias("seq"), F.array_join(in_order, newline).alias("line_text"))
-    return counted.where(~is_piece).select("seq", text).unionByName(joined.select("seq", text))
-
-
 def read_catalog(spark: SparkSession, folder: str, file_name: str, newline: str = "\n") -> DataFrame:
     """The typed records of a catalogue file with their position ``seq``. One invalid record fails the whole read."""
-    if file_name not in list_files(spark, folder):
+    if file_name not in delivered_files(spark, folder):
         raise FileNotFoundError(f"There is no {file_name} in {folder}.")
-    joined = join_quoted_lines(read_lines(spark, folder, file_name, newline), newline)
-    records = number_rows(joined.withColumnRenamed("seq", "line"), ["line"], "seq")
+    records = CsvFile.open(spark, f"{folder}/{file_name}", newline).records()
     parsed = parse_records(records, schemas.PRODUCTS, line_breaks=True).select(*schemas.CATALOG.names, "is_valid")
     invalid = F.when(~F.col("is_valid"), F.col("seq"))
     checked = measured_checkpoint(parsed, invalid=F.count(invalid), first=F.min(invalid))
@@ -91,3 +173,8 @@ def read_catalog(spark: SparkSession, folder: str, file_name: str, newline: str
             f"the first at position {checked.totals['first']}."
         )
     return checked.frame.drop("is_valid")
+
+
+def _up_to_split() -> WindowSpec:
+    """This window has no partitions, but sees only one row per split."""
+    return Window.orderBy("split").rowsBetween(Window.unboundedPreceding, 0)

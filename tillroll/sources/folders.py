@@ -11,6 +11,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +32,27 @@ def require(spark: SparkSession, path: str) -> None:
     _locate(spark, path, must_exist=True)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path).isDirectory()
+
+
+def stamp(spark: SparkSession, path: str) -> list[int]:
+    """The size and the time of the last change, which differ once a file has been delivered anew."""
+    status = _status(spark, path)
+    return [status.getLen(), status.getModificationTime()]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files directly in ``folder``, in byte order."""
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())
@@ -67,13 +89,18 @@ class OwnFolder:
         file_system.delete(path, True)
 
 
+def _status(spark: SparkSession, name: str) -> JavaObject:
+    file_system, path = _locate(spark, name, must_exist=True)
+    return file_system.getFileStatus(path)
+
+
 def _entries(spark: SparkSession, folder: str) -> list:
     file_system, path = _locate(spark, folder, must_exist=True)
     return list(file_system.listStatus(path))
 
 
 def _locate(spark: SparkSession, name: str, must_exist: bool = False) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if must_exist and not file_system.exists(path):
         raise FileNotFoundError(f"There is no {name}.")

@@ -66,6 +66,9 @@ class Metastore:
         """Add rows whose columns are matched by name, with null for those they lack."""
         rows.to(self.read(name).schema).write.insertInto(self._id(name))
 
+    def add_column(self, name: str, column: str, kind: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._id(name)} ADD COLUMN {_quoted(column)} {kind}")
+
     def rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._id(name)} RENAME TO {self._id(new_name)}")
 

@@ -1,16 +1,19 @@
 """A database of Parquet tables, with changes that survive a stop at any point.
 
 Parquet tables have no transactions. New content is therefore written to a new folder, and the catalog is
-pointed at it once it is complete. No file is moved, so this is as quick on an object store as anywhere. A job's
+pointed at it once it is complete. That moves no file, so it is as quick on an object store as anywhere. A job's
 progress is kept in the table's *notes*, which change together with the rows, so the two cannot disagree.
 After a stop, ``recover`` puts a table right.
 
-Published files are never deleted, and running queries can finish with them; ``unused_folders`` tells which
-may go. One job at a time may change a table. A reader can find it missing for the moment between two renames.
+Published files stay, so that running queries can finish with them; ``unused_folders`` tells which may go. Only a
+stream releases the partitions that it has itself written and replaced.
+
+One job at a time may change a table. A reader can find it missing for the moment between two renames.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 from collections.abc import Callable, Collection, Mapping
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.runtime import shared_folder, unique_name
-from tillroll.sources.folders import OwnFolder, absolute, list_folders, no_glob, require
+from tillroll.sources.folders import OwnFolder, absolute, list_files, list_folders, no_glob, rename, require
 from tillroll.sources.metastore import Metastore, partition_value
 from tillroll.sources.names import TABLE_NAME
 
@@ -36,6 +39,7 @@ _STAGED = "0_staged_"
 _RETIRED = "0_retired_"
 
 Notes = Mapping[str, Any]
+Locations = Mapping[str, str | None]
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +55,9 @@ class Warehouse:
     database_id: str
     # The folders that this run has staged and not yet published, by table.
     staged: dict[str, OwnFolder] = field(default_factory=dict, repr=False)
+    # The folders of partitions that this run has written, by table and value, and those it has replaced since.
+    _live_partitions: dict[tuple[str, str], OwnFolder] = field(default_factory=dict, init=False, repr=False)
+    _replaced_partitions: dict[str, list[OwnFolder]] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
@@ -87,6 +94,14 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.metastore.read(name)
 
+    def version(self, name: str) -> str | None:
+        """A text that changes with every write to the table or to the tables of a view; None while it has no rows.
+
+        Every write makes files with new names, whoever does it, so their names stand for the content.
+        """
+        rows = self.read(name)
+        return None if rows.isEmpty() else hashlib.sha256(repr(sorted(rows.inputFiles())).encode()).hexdigest()[:32]
+
     def notes(self, name: str) -> Notes:
         """What was recorded with the table's current rows; empty if nothing was, or there is no table."""
         return self.metastore.properties(name).get("notes", {}) if self.exists(name) else {}
@@ -130,17 +145,27 @@ class Warehouse:
         else:
             self.metastore.insert(name, rows)
 
-    def replace(self, name: str, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make ``rows``, which may be computed from the table itself, its whole content."""
-        self.stage(name, rows, notes)
+    def add_column(self, name: str, column: str, kind: str) -> None:
+        """Give the table this column, unless it has it. Stored rows read as null there, and no file changes."""
+        if column not in self.read(name).columns:
+            self.metastore.add_column(name, column, kind)
+
+    def replace(self, name: str, rows: DataFrame, notes: Notes | None = None, reuse: bool = False) -> None:
+        """Make ``rows``, which may be computed from the table itself, its whole content. See ``stage``."""
+        self.stage(name, rows, notes, reuse=reuse)
         self.publish(name)
 
-    def stage(self, name: str, rows: DataFrame, notes: Notes | None = None, hidden: Collection[str] = ()) -> DataFrame:
+    def stage(
+        self, name: str, rows: DataFrame, notes: Notes | None = None, hidden: Collection[str] = (), reuse: bool = False
+    ) -> DataFrame:
         """Write the table's next content out of sight and return it. ``publish`` or ``discard`` must follow.
 
         A partitioned table stays so. The ``hidden`` columns are there to check the content by, and do not
-        become columns of the table.
+        become columns of the table. If the ``notes`` identify the content, ``reuse`` takes over what a stopped run
+        has staged with the same notes; they are stored last, so that content is complete.
         """
+        if reuse and self.metastore.exists(_STAGED + name) and self._staged_notes(name) == notes:
+            return self.spark.read.schema(rows.schema).parquet(self.metastore.location(_STAGED + name))
         self.discard(name)
         column = self.metastore.partition_column(name) if self.exists(name) else None
         partition_by = column if column in rows.columns else None
@@ -157,9 +182,20 @@ class Warehouse:
             self.metastore.set_properties(_STAGED + name, notes=notes)
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
-    def publish(self, name: str) -> None:
-        """Let the staged content take the table's place."""
-        del self.staged[name]
+    def can_add_files(self, name: str, schema: StructType) -> bool:
+        """Whether the table is one plain folder of this warehouse with just these columns."""
+        is_own = self._is_own((self.metastore.location(name) or "").rpartition("/")[2])
+        return is_own and self.read(name).schema == schema and not self.metastore.partition_column(name)
+
+    def publish(self, name: str, add: bool = False) -> None:
+        """Let the staged content take the table's place, or ``add`` its files to a table that ``can_add_files``."""
+        self.staged.pop(name, None)
+        if add:
+            # Once this is recorded the change counts as made, and recovery will finish it.
+            addition = {"folder": self.metastore.location(_STAGED + name), "notes": self._staged_notes(name) or {}}
+            self.metastore.set_properties(name, addition=addition)
+            self._apply_addition(name, **addition)
+            return
         if self.exists(name):
             self._release_retired(name)
             self.metastore.rename(name, _RETIRED + name)
@@ -188,7 +224,16 @@ class Warehouse:
         # Once this is recorded the change counts as made, and recovery will finish it.
         patch = {"folder": folder, "column": column, "values": sorted(map(str, values)), "notes": notes or {}}
         self.metastore.set_properties(name, patch=patch)
-        self._apply_patch(name, **patch)
+        for value, location in self._apply_patch(name, **patch).items():
+            if replaced := self._live_partitions.pop((name, value), None):
+                self._replaced_partitions.setdefault(name, []).append(replaced)
+            if location:
+                self._live_partitions[name, value] = OwnFolder(self.spark, location)
+
+    def release_replaced_partitions(self, name: str) -> None:
+        """Remove the files of the partitions that this run has written and since replaced."""
+        for folder in self._replaced_partitions.pop(name, []):
+            folder.remove()
 
     def put_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the partition ``batch = batch_id``, in place of any earlier attempt at that batch."""
@@ -197,17 +242,21 @@ class Warehouse:
         rows.write.parquet(location)
         self._point_partitions(name, BATCH, {str(batch_id): location})
 
-    def recover(self, name: str) -> None:
+    def recover(self, name: str, keep_staged: bool = False) -> None:
         """Leave the table whole and without side tables, wherever an earlier change to it stopped.
 
-        A stopped replacement is undone, and a stopped change of partitions is finished. Call this before
-        reading a table or its notes in order to change it.
+        A stopped replacement is undone, and a stopped addition or change of partitions is finished. Call this before
+        reading a table or its notes in order to change it. ``keep_staged`` leaves staged content for reuse.
         """
         if not self.exists(name) and self.metastore.exists(_RETIRED + name):
             self.metastore.rename(_RETIRED + name, name)
-        if self.exists(name) and (patch := self.metastore.properties(name).get("patch")):
+        unfinished = self.metastore.properties(name) if self.exists(name) else {}
+        if patch := unfinished.get("patch"):
             self._apply_patch(name, **patch)
-        self.discard(name)
+        if addition := unfinished.get("addition"):
+            self._apply_addition(name, **addition)
+        if not keep_staged:
+            self.discard(name)
         self._release_retired(name)
 
     def recover_all(self, wanted: Callable[[str], bool]) -> None:
@@ -229,7 +278,7 @@ class Warehouse:
         unused, in_use = [], roots | {folder for folder, _ in parts}
         for folder in list_folders(self.spark, self.location):
             path = f"{self.location}/{folder}"
-            if folder in pending or not re.fullmatch(rf"\w+-{self.database_id}-\w+", folder):
+            if folder in pending or not self._is_own(folder):
                 continue
             if folder in in_use:
                 unused += [f"{path}/{part}" for part in list_folders(self.spark, path) if (folder, part) not in parts]
@@ -241,6 +290,12 @@ class Warehouse:
         # The name only labels the folder, so a long one is shortened to fit the file system.
         return OwnFolder.make(self.spark, self.location, f"{_checked(name)[:100]}-{self.database_id}")
 
+    def _is_own(self, folder_name: str) -> bool:
+        return re.fullmatch(rf"\w+-{self.database_id}-\w+", folder_name) is not None
+
+    def _staged_notes(self, name: str) -> Notes | None:
+        return self.metastore.properties(_STAGED + name).get("notes")
+
     def _release_retired(self, name: str) -> None:
         retired = _RETIRED + name
         if self.metastore.exists(retired) and self.metastore.is_managed(retired):
@@ -250,13 +305,24 @@ class Warehouse:
         else:
             self.metastore.drop(retired)
 
-    def _apply_patch(self, name: str, folder: str, column: str, values: list[str], notes: Notes) -> None:
+    def _apply_addition(self, name: str, folder: str, notes: Notes) -> None:
+        """Every step of this can be done again."""
+        self.metastore.drop(_STAGED + name)
+        home = self.metastore.location(name)
+        for file in list_files(self.spark, folder):
+            if file.endswith(".parquet"):
+                rename(self.spark, f"{folder}/{file}", f"{home}/{file}")
+        self.metastore.set_properties(name, notes=notes, addition=None)
+
+    def _apply_patch(self, name: str, folder: str, column: str, values: list[str], notes: Notes) -> Locations:
         """Every step of this can be done again."""
         written = {partition_value(label): f"{folder}/{label}" for label in list_folders(self.spark, folder)}
-        self._point_partitions(name, column, dict.fromkeys(values) | written)
+        locations = dict.fromkeys(values) | written
+        self._point_partitions(name, column, locations)
         self.metastore.set_properties(name, notes=notes, patch=None)
+        return locations
 
-    def _point_partitions(self, name: str, column: str, locations: Mapping[str, str | None]) -> None:
+    def _point_partitions(self, name: str, column: str, locations: Locations) -> None:
         """Give each partition its new folder, or drop it if it has none."""
         existing = self.metastore.partitions(name)
         for value in existing & locations.keys():
