@@ -16,7 +16,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.faults import Crash, crashing
-from tests.support import assert_matches_sql, assert_rows, at, catalog_frame, event, log_frame, numbered, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    catalog_frame,
+    event,
+    local_path,
+    log_frame,
+    numbered,
+    run_sql,
+    settings,
+)
 from tillroll import Snapshot, schemas
 from tillroll.plans.merging import merge_events
 from tillroll.runtime import small_frame
@@ -151,6 +162,25 @@ def test_only_the_last_day_stays_open_and_later_rows_are_set_aside(spark, wareho
     )
 
 
+def test_the_state_on_disk_stays_near_one_open_day(spark, warehouse):
+    job, day_of_rows = CleanAndEnrich(warehouse, "result", catalog_frame(spark, [])), 5
+    for batch_id in range(20):
+        job.write_batch(small_frame(spark, [(batch_id, *event(batch_id * DAY / 4))], schemas.EVENT_LOG), batch_id)
+    open_files = local_path(warehouse.location).glob(f"*/settled_in={OPEN}/*.parquet")
+    assert day_of_rows <= sum(pq.read_metadata(file).num_rows for file in open_files) <= 2 * day_of_rows
+    assert warehouse.read("result").count() == 20
+
+
+def test_the_pairs_of_one_user_product_and_hour_are_spread_over_tasks(spark, warehouse):
+    events = [event(100 + n, "cart") for n in range(600)] + [event(1_000 + n, "purchase") for n in range(600)]
+    job = CartConversions(warehouse, "result")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job.write_batch(job.transform(log_frame(spark, events)), 0)
+    written = [pq.read_metadata(local_path(file)).num_rows for file in warehouse.read("result").inputFiles()]
+    assert sum(written) == warehouse.read("result").distinct().count() == 600 * 600
+    assert max(written) < 0.35 * sum(written)
+
+
 def test_batches_out_of_load_order_are_refused(spark, warehouse):
     job = CleanAndEnrich(warehouse, "result", catalog_frame(spark, []))
     job.write_batch(log_frame(spark, [event(0), event(5)]), 0)

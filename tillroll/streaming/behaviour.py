@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.shop import CART, PURCHASE, all_present, is_type
 from tillroll.functions.times import day_number, micros, micros_between, period_number, periods_touched, shifted
+from tillroll.operators.pairs import tiled_join
 from tillroll.operators.runs import merge_spans
 from tillroll.plans.merging import END_DAY, days_in_reach, end_day
 from tillroll.runtime import checkpoint
@@ -87,7 +88,7 @@ class CartConversions(MergingJob):
         self.warehouse.replace_partitions(self.state_table, grown, "day", days, notes)
 
     def _pairs(self, carts_from: DataFrame, purchases_from: DataFrame) -> DataFrame:
-        """A range join by periods as long as the patience, so a busy user and product is split by time."""
+        """A range join by periods as long as the patience, so a busy user and product is split by time and tile."""
         periods = periods_touched("event_time", shifted("event_time", self.patience), self.patience)
         carts = carts_from.where(is_type(CART)).select(
             *_BUYER_KEY, F.explode(periods).alias("period"), F.col("event_time").alias("cart_time")
@@ -98,7 +99,7 @@ class CartConversions(MergingJob):
             F.col("event_time").alias("purchase_time"),
         )
         return (
-            carts.join(purchases, [*_BUYER_KEY, "period"])
+            tiled_join(carts, purchases, [*_BUYER_KEY, "period"])
             .withColumn("wait_us", micros_between("cart_time", "purchase_time"))
             .where(F.col("wait_us").between(0, micros(self.patience)))
             .drop("period")

@@ -51,7 +51,10 @@ class StreamJob(ABC):
 
 
 class MergingJob(StreamJob):
-    """A job whose state is a table. That table's notes hold the last batch merged, which is never merged again."""
+    """A job whose state is a table. That table's notes hold the last batch merged, which is never merged again.
+
+    The files of the partitions that a batch replaces are removed one batch later, if this run wrote them.
+    """
 
     @property
     def state_table(self) -> str:
@@ -61,6 +64,7 @@ class MergingJob(StreamJob):
         self.warehouse.recover(self.state_table)
         notes = self.warehouse.notes(self.state_table)
         if batch_id > notes.get("batch", -1):
+            self.warehouse.release_replaced_partitions(self.state_table)
             self.merge(batch, {**notes, "batch": batch_id})
 
     @abstractmethod
