@@ -1,8 +1,10 @@
 """Byte-level BPE with the ranks of a ``.tiktoken`` file, merged by Spark's higher-order functions.
 
-A task cuts a block of texts into words and keeps each distinct word once. ``aggregate`` then folds the ranked merges
-over the bytes of those words, looking ranks up in a literal map, and every text is put together from its words' ids.
-Words are distinct per block rather than per corpus, so nothing is shuffled and no frequent word is a hot key.
+Tasks cut blocks of texts into words and keep each distinct word of a block once. ``aggregate`` folds the ranked merges
+over a word's bytes, looking ranks up in a literal map, and every text is put together from the ids of its words.
+
+The words that most blocks have in common are folded once for the whole corpus and broadcast, as many as fit
+``spark.tillroll.broadcastBytes``. The rare ones are folded in their block. So texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -11,10 +13,10 @@ import base64
 import heapq
 import json
 import os
-import zlib
+import string
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -27,28 +29,29 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import offsets
 from tillroll.llm.corpus import doc_id, readable
+from tillroll.llm.storage import workspace
 from tillroll.llm.tasks import Batches, Columns, map_batches, text_blocks
+from tillroll.runtime import fits_broadcast
 
 # The pattern that cuts text into words for the vocabularies of this family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 16 * 1024 * 1024
+_BLOCK_BYTES = 8 * 1024 * 1024
 _BLOCK_SCHEMA = """
-    words array<struct<guarded: binary, ids: array<int>>>, texts array<struct<doc_id: long, words: array<int>>>
+    known array<array<int>>, unknown array<array<long>>, texts array<struct<doc_id: long, words: array<int>>>
 """
-_CHUNKS_AT_ONCE = 20_000
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
-# No UTF-8 text has this byte, so a word between two of them needs no test for its ends.
-_GUARD = b"\xff"
 # The fold takes quadratic time. Longer words get the same merges from a heap.
-_LONGEST_FOLDED = 250
-# A part of a word is one int: the rank of its merge with the next part, above the place where it starts.
-_PLACE_BITS = 8
-_NO_RANK = 2**22
-# Spark searches a map from end to end, so the literal is an array of many tiny maps.
-_RANK_BUCKETS = 2**14
+_LONGEST_FOLDED = 255
+# The fold's state has one number for each seam between tokens, the word's two ends included. From the highest bits
+# down it holds the rank of merging there, the seam's place, and the ids to its left and right. The least merges next.
+_ID_BITS, _PLACE_SHIFT, _RANK_SHIFT = 18, 36, 44
+# Both the rank of a pair that is no token and the id beyond a word's ends.
+_NONE = 2**_ID_BITS - 1
+# Spark searches a map from end to end, so the literal is an array of this prime number of tiny maps.
+_RANK_BUCKETS = 32_749
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,8 @@ class Vocabulary:
     ranks: Mapping[bytes, int]
 
     def __post_init__(self) -> None:
-        if any(bytes([byte]) not in self.ranks for byte in range(256)) or max(self.ranks.values()) >= _NO_RANK:
-            raise ValueError(f"A vocabulary needs a token for every single byte, and ranks below {_NO_RANK}.")
+        if any(bytes([byte]) not in self.ranks for byte in range(256)) or max(self.ranks.values()) >= _NONE:
+            raise ValueError(f"A vocabulary needs a token for every single byte, and ranks below {_NONE}.")
 
     @classmethod
     def read(cls, name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> Vocabulary:
@@ -67,6 +70,10 @@ class Vocabulary:
         fields = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().split()
         return cls({base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2], strict=True)})
 
+    @cached_property
+    def byte_ids(self) -> np.ndarray:
+        return np.array([self.ranks[bytes([byte])] for byte in range(256)])
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row's whole text, without special tokens.
@@ -74,15 +81,16 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Of equally ranked merges the leftmost goes first. A null or empty text has no ids, and words may have any length.
     Rows are independent, so null and repeated ids are handed on as they are. No documents give no rows.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    blocks = map_batches(documents.select(doc_id(), readable()), partial(_word_blocks, ranks), _BLOCK_SCHEMA)
-    rank_of = _rank_lookup(vocabulary)
-    ids_by_word = F.transform("words", lambda word: F.coalesce(word["ids"], _fold_merges(word["guarded"], rank_of)))
+    broadcast, texts = documents.sparkSession.sparkContext.broadcast, documents.select(doc_id(), readable())
+    shared, rank_map = broadcast(vocabulary), _rank_map(vocabulary)
+    common = broadcast(_common_words(texts, shared, rank_map))
+    ids_by_word = F.concat("known", _let(rank_map, lambda ranks: F.transform("unknown", partial(_fold_merges, ranks))))
 
     def assembled(ids: Column, text: Column) -> Column:
         tokens = F.flatten(F.transform(text["words"], lambda word: ids[word]))
         return F.struct(text["doc_id"].alias("doc_id"), tokens.alias("ids"))
 
+    blocks = map_batches(texts, partial(_word_blocks, shared, common), _BLOCK_SCHEMA)
     return blocks.select(F.inline(_let(ids_by_word, lambda ids: F.transform("texts", partial(assembled, ids)))))
 
 
@@ -96,91 +104,144 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]
+    """``body(value)`` with the value computed once, as the finish of a fold over nothing."""
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, body)
+
+
+def _rank_map(vocabulary: Vocabulary) -> Column:
+    """For every two ids whose bytes together are a token, that token's rank."""
+    ranks, buckets = vocabulary.ranks, [{} for _ in range(_RANK_BUCKETS)]
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                pair = ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]
+                buckets[pair % _RANK_BUCKETS][pair] = rank
+    # The optimiser folds this into a literal.
+    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, long>>")
 
 
-def _rank_lookup(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-    for token, rank in vocabulary.ranks.items():
-        if _GUARD not in token:
-            buckets[zlib.crc32(token) % _RANK_BUCKETS][token.hex().upper()] = rank
-    # The optimiser folds this into a literal.
-    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
-    return lambda piece: table[F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1)][F.hex(piece)]
+def _fold_merges(rank_map: Column, unranked: Column) -> Column:
+    """The ids of a word, from the seams between its single bytes."""
+
+    def ranked(seam: Column) -> Column:
+        pair = seam.bitwiseAND(2**_PLACE_SHIFT - 1)
+        rank = F.coalesce(rank_map[pair % _RANK_BUCKETS][pair.cast("string")], F.lit(_NONE))
+        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(seam)
+
+    def merged(seams: Column, position: Column, token: Column) -> Column:
+        unrank = 2**_RANK_SHIFT - 1
+        before = seams[position - 2].bitwiseAND(unrank - _NONE).bitwiseOR(token)
+        after = seams[position].bitwiseAND(unrank - (_NONE << _ID_BITS)).bitwiseOR(F.shiftleft(token, _ID_BITS))
+        front, back = F.slice(seams, 1, position - 2), F.slice(seams, position + 2, _LONGEST_FOLDED)
+        return F.flatten(F.array(front, F.transform(F.array(before, after), ranked), back))
 
+    def merge_at(seams: Column, position: Column) -> Column:
+        token = F.shiftright(F.element_at(seams, position), _RANK_SHIFT)
+        return F.when(position == 1, seams).otherwise(_let(token, partial(merged, seams, position)))
 
-def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids of a guarded word. The fold's state lists its parts, so that the least entry is the next merge."""
+    def merge_best(seams: Column, _: Column) -> Column:
+        return _let(F.array_position(seams, F.array_min(seams)).cast("int"), partial(merge_at, seams))
 
-    def rank(start: Column, stop: Column) -> Column:
-        return rank_of(F.substring(word, start, stop - start))
+    def ids(seams: Column) -> Column:
+        return F.transform(F.slice(seams, 1, F.size(seams) - 1), lambda seam: seam.bitwiseAND(_NONE).cast("int"))
 
-    def part(start: Column, stop: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank(start, stop), F.lit(_NO_RANK)), _PLACE_BITS).bitwiseOR(start)
+    return F.aggregate(F.array_repeat(F.lit(0), F.size(unranked) - 2), F.transform(unranked, ranked), merge_best, ids)
 
-    def start_of(entry: Column) -> Column:
-        return entry.bitwiseAND(2**_PLACE_BITS - 1)
 
-    def merged_at(parts: Column, position: Column) -> Column:
-        changed = F.array(position - 2, position - 1)
-        renewed = F.transform(changed, lambda at: part(start_of(parts[at]), start_of(parts[at + 3])))
-        return F.concat(F.slice(parts, 1, position - 2), renewed, F.slice(parts, position + 2, 2**_PLACE_BITS))
+def _common_words(texts: DataFrame, vocabulary: Broadcast, rank_map: Column) -> pa.Table:
+    """The ``word`` and ``ids`` of the words in most blocks, down to where even one id for each byte would not fit."""
 
-    def merge_best(parts: Column, _: Column) -> Column:
-        position = F.array_position(parts, F.array_min(parts)).cast("int")
-        is_done = F.array_min(parts) >= _NO_RANK << _PLACE_BITS
-        return F.when(is_done, parts).otherwise(_let(position, partial(merged_at, parts)))
+    def list_words(batches: Batches) -> Iterator[Columns]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            yield [_split(block["text"])[0]]
 
-    def ids(parts: Column) -> Column:
-        between_guards = F.sequence(F.lit(1), F.size(parts) - 3)
-        return F.transform(between_guards, lambda at: rank(start_of(parts[at]), start_of(parts[at + 1])))
+    def add_seams(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield batch["word"], _seams(batch["word"], vocabulary.value)
 
-    size = F.octet_length(word)
-    single_bytes = F.transform(F.sequence(F.lit(1), size + 1), lambda start: part(start, start + 2))
-    return F.aggregate(F.array_repeat(F.lit(0), size - 3), single_bytes, merge_best, ids)
+    spark, length = texts.sparkSession, F.octet_length("word")
+    with workspace(spark, "words") as work:
+        counted = map_batches(texts, list_words, "word string").groupBy("word").count()
+        recurring = work.store(counted.where((F.col("count") > 1) & (length <= _LONGEST_FOLDED)))
+        too_rare, size = 1, 0
+        for count, more in sorted(recurring.groupBy("count").agg(F.sum(5 * length + 8)).collect(), reverse=True):
+            if not fits_broadcast(spark, size := size + more):
+                too_rare = count
+                break
+        chosen = recurring.where(F.col("count") > too_rare).select("word")
+        words = map_batches(chosen, add_seams, "word string, seams array<long>")
+        ids = _let(rank_map, lambda ranks: _fold_merges(ranks, F.col("seams")))
+        return words.select("word", ids.alias("ids")).toArrow()
 
 
-def _word_blocks(ranks: Broadcast, batches: Batches) -> Iterator[Columns]:
-    """One row for each block: its distinct words, and its texts as places among them."""
-    split = regex.compile(SPLIT_PATTERN).findall
+def _word_blocks(vocabulary: Broadcast, common: Broadcast, batches: Batches) -> Iterator[Columns]:
+    """One row for each block: the ids of its known words, the seams of the others, and its texts as places in both."""
     for block in text_blocks(batches, _BLOCK_BYTES):
-        chunks, first_chunks = _chunks(block["text"])
-        distinct = (chunks.dictionary[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(chunks), _CHUNKS_AT_ONCE))
-        matches = pa.concat_arrays([pa.array(map(split, some.to_pylist()), pa.list_(pa.string())) for some in distinct])
-        words = matches.values.dictionary_encode()
-        by_chunk = pa.ListArray.from_arrays(matches.offsets, words.indices).take(chunks.indices)
-        by_text = pa.ListArray.from_arrays(by_chunk.offsets.take(first_chunks), by_chunk.values)
-        texts = pa.StructArray.from_arrays([block["doc_id"], by_text], ["doc_id", "words"])
-        columns = _foldable(words.dictionary.cast(pa.binary()), ranks), texts
+        words, by_text = _split(block["text"])
+        found = pc.index_in(common.value["word"], words)
+        is_long = pc.binary_length(words).to_numpy() > _LONGEST_FOLDED
+        long_words = words.filter(is_long).cast(pa.binary()).to_pylist()
+        by_heap = [_merge_long_word(word, vocabulary.value.ranks) for word in long_words]
+        looked_up = common.value["ids"].filter(found.is_valid())
+        known_ids = pa.concat_arrays([*looked_up.chunks, pa.array(by_heap, looked_up.type)])
+
+        known = np.concatenate([found.drop_null().to_numpy(), np.flatnonzero(is_long)])
+        unknown = np.delete(np.arange(len(words)), known)
+        places = np.argsort(np.concatenate([known, unknown])).astype(np.int32)[by_text.values.to_numpy()]
+        placed = [block["doc_id"], pa.ListArray.from_arrays(by_text.offsets, places)]
+        texts = pa.StructArray.from_arrays(placed, ["doc_id", "words"])
+        columns = known_ids, _seams(words.take(unknown), vocabulary.value), texts
         yield [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of the texts, and each text as places among them."""
+    chunks, first_chunks = _chunks(texts)
+    distinct = chunks.dictionary.cast(pa.string())
+    after_space = pc.if_else(pc.starts_with(distinct, " "), pc.utf8_slice_codeunits(distinct, 1), distinct)
+    is_word = pc.utf8_is_alpha(after_space).to_numpy(zero_copy_only=False)
+    whole = pa.ListArray.from_arrays(np.arange(is_word.sum() + 1), distinct.filter(is_word))
+    matched = map(regex.compile(SPLIT_PATTERN).findall, distinct.filter(~is_word).to_pylist())
+    matches = pa.concat_arrays([whole, pa.array(matched, whole.type)])
+    matches = matches.take(np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1)
+    words = matches.values.dictionary_encode()
+    by_chunk = pa.ListArray.from_arrays(matches.offsets, words.indices).take(chunks.indices)
+    return words.dictionary, pa.ListArray.from_arrays(by_chunk.offsets.take(first_chunks), by_chunk.values)
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space that no white space follows, and tell where the chunks of each text begin.
+    """Cut texts where the pattern is sure to begin a match, and tell where the chunks of each text begin.
 
-    The pattern always begins a match there, so it needs to run on distinct chunks only.
+    That is at a space that no white space follows, and at a full stop or comma after an ASCII letter. The pattern then
+    needs to run only on the distinct chunks that are more than a word.
     """
-    bounds = offsets(pc.binary_length(texts).to_numpy())
-    content = pa.concat_arrays([texts]).buffers()[2]
-    data = np.frombuffer(content, np.uint8, bounds[-1])
+    data, bounds = _bytes_of(texts)
     is_cut = data == ord(" ")
     is_cut[:-1] &= ~np.isin(np.arange(256), _SPACE_LEADS)[data[1:]]
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[stops] = np.isin(data[stops - 1], list(string.ascii_letters.encode()))
     filled = bounds[1:] > bounds[:-1]
     is_cut[bounds[1:][filled] - 1] = is_cut[bounds[:-1][filled]] = False
     cuts = np.flatnonzero(is_cut)
     before = np.searchsorted(cuts, bounds)
     edges = np.insert(cuts, before, bounds)
-    chunks = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), content)
+    chunks = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
     return chunks.dictionary_encode(), before + np.arange(len(bounds))
 
 
-def _foldable(words: pa.Array, ranks: Broadcast) -> pa.StructArray:
-    ids: list[list[int] | None] = [None] * len(words)
-    for place in np.flatnonzero(pc.binary_length(words).to_numpy() > _LONGEST_FOLDED):
-        ids[place] = _merge_long_word(words[place].as_py(), ranks.value)
-    guarded = pc.binary_join_element_wise(_GUARD, words, _GUARD, b"")
-    return pa.StructArray.from_arrays([guarded, pa.array(ids, pa.list_(pa.int32()))], ["guarded", "ids"])
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes end to end, and where each begins."""
+    bounds = offsets(pc.binary_length(texts).to_numpy())
+    return np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, bounds[-1]), bounds
+
+
+def _seams(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Each word as the fold's first state, still without ranks."""
+    data, bounds = _bytes_of(words)
+    left, right = (np.insert(vocabulary.byte_ids[data], ends, _NONE) for ends in (bounds[:-1], bounds[1:]))
+    bounds = bounds + np.arange(len(bounds))
+    places = np.arange(len(left)) - np.repeat(bounds[:-1], np.diff(bounds))
+    return pa.ListArray.from_arrays(bounds, places << _PLACE_SHIFT | left << _ID_BITS | right)
 
 
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
