@@ -72,7 +72,7 @@ def test_most_edited_copies_are_found_with_their_exact_similarity(spark):
         return set(zip(*(text.split()[skip:] for skip in range(3))))
 
     def weight(some):
-        return sum(math.log1p(len(items) / sum(" ".join(shingle) in text for _, text in items)) for shingle in some)
+        return sum(math.log1p(len(items) / sum(shingle in shingles(text) for _, text in items)) for shingle in some)
 
     found = rows_of(decontamination.find_leaks(documents_frame(spark, rows), benchmark_frame(spark, items)))
     assert len(found) >= 0.9 * len(rows)

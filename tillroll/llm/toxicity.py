@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import offsets, sorted_set
+from tillroll.llm.arrays import offsets
 from tillroll.llm.corpus import readable, whole_row
 from tillroll.llm.lexicon import Matcher, folded_words
 from tillroll.llm.tasks import Batches, Columns, carrying_row, map_batches, text_blocks
@@ -40,10 +40,11 @@ THRESHOLD = 0.7
 _SEED_WEIGHT, _SEED_BIAS = 4.0, -4.0
 # Added to every length, so that one match does not make a very short text look saturated.
 _SMOOTHING_WORDS = 25
-_STEM_LENGTHS = range(4, 9)
+# The lengths of the word beginnings that may become terms.
+_STEMS = range(4, 9)
 # The least log likelihood ratio of a term against chance. A large vocabulary has many words that reach less by luck.
 _LEAST_EVIDENCE = 7.0
-_WEIGHT_VARIANCE = 25.0
+_WEIGHT_VARIANCE = 400.0
 _STEPS = 400
 
 
@@ -120,32 +121,45 @@ def _match_blocks(terms: Sequence[str], exceptions: Sequence[str], batches: Batc
         yield block["row"], *(pa.ListArray.from_arrays(bounds, np.concatenate(lists)) for lists in (found, rates))
 
 
-def _count_terms(batches: Batches) -> Iterator[Columns]:
-    """The words and word beginnings of each block, with the numbers of toxic and of all documents that hold them."""
+def _count_words(batches: Batches) -> Iterator[Columns]:
+    """The words of each block, with the numbers of toxic and of all documents that hold them."""
     for block in text_blocks(batches):
         vocabularies = (list(set(folded_words(text))) for text in block["text"].to_pylist())
         listed = pa.array(vocabularies, pa.list_(pa.string()), size=len(block))
-        words, rows = listed.values.dictionary_encode(), pc.list_parent_indices(listed).to_numpy()
-        is_toxic, lengths = block["toxic"].to_numpy(zero_copy_only=False), pc.utf8_length(words.dictionary)
-        stems = (
-            pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(words.dictionary, 0, length), None)
-            for length in _STEM_LENGTHS
-        )
-        for spelled in (words.dictionary, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)):
-            terms = spelled.dictionary_encode()
-            numbers = terms.indices.fill_null(-1).take(words.indices).to_numpy().astype(np.int64)
-            term, row = np.divmod(sorted_set((numbers * len(block) + rows)[numbers >= 0]), len(block))
-            yield terms.dictionary, np.bincount(term, is_toxic[row]), np.bincount(term)
+        words, is_toxic = listed.values.dictionary_encode(), block["toxic"].take(pc.list_parent_indices(listed))
+        yield words.dictionary, np.bincount(words.indices, is_toxic), np.bincount(words.indices)
 
 
 def _telling_terms(labelled: DataFrame, chance: float, limit: int) -> list[str]:
-    """The terms that are found mostly in toxic documents, although these hold only the share ``chance`` of the text."""
-    counts = map_batches(labelled.select("text", "toxic"), _count_terms, "term string, toxic long, documents long")
-    toxic, documents = F.sum("toxic"), F.sum("documents")
+    """The terms that are found mostly in toxic documents, although these hold only the share ``chance`` of the text.
+
+    A word beginning has the counts of all its words.
+    """
+    word, toxic, documents = F.col("word"), F.sum("toxic"), F.sum("documents")
+    stems = (F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("*"))) for length in _STEMS)
     evidence = _surprise(toxic, documents * chance) + _surprise(documents - toxic, documents * (1 - chance))
-    rated = counts.groupBy("term").agg(evidence.alias("evidence"), (toxic / documents).alias("precision"))
-    telling = rated.where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("precision") >= (1 + chance) / 2))
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
+    telling = (
+        map_batches(labelled.select("text", "toxic"), _count_words, "word string, toxic long, documents long")
+        .groupBy(word)
+        .agg(toxic.alias("toxic"), documents.alias("documents"))
+        .withColumn("term", F.explode(F.array(word, *stems)))
+        .where(F.isnotnull("term"))
+        .groupBy("term")
+        .agg(evidence.alias("evidence"), (toxic / documents).alias("precision"))
+        .where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("precision") >= (1 + chance) / 2))
+    )
+    return _most_specific(dict(telling.orderBy(F.desc("evidence"), "term").limit(limit).drop("precision").collect()))
+
+
+def _most_specific(evidence: Mapping[str, float]) -> list[str]:
+    """The terms without the beginnings that tell no more than a longer term does, as ``path*`` beside ``pathetic``."""
+    outdone = {
+        stem
+        for term, own in evidence.items()
+        for stem in (f"{term[:length]}*" for length in _STEMS)
+        if stem != term and evidence.get(stem, own) <= own
+    }
+    return [term for term in evidence if term not in outdone]
 
 
 def _surprise(seen: Column, expected: Column) -> Column:
