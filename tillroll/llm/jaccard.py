@@ -9,7 +9,7 @@ After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search", 202
    many tokens of their own to link with anything outside. The rows of all other groups are stored whole.
 3. **Bounds.** A document looks up its rarest tokens. Its overlap with any member of a group is at most its hits in that
    group's row plus the tokens that it did not look up, so widely shared passages are hardly ever touched.
-4. **Opening.** Only groups whose bound reaches the threshold are compared with the document, member by member.
+4. **Opening.** Only where the bound reaches the threshold are members of the group compared with the document.
 
 Counts are combined before they are shuffled. Joins go through ``lookup`` or are between stored tables, where adaptive
 execution splits a busy key.
@@ -91,25 +91,32 @@ class _Join:
         )
 
     def _links_to_centres(self, originals: DataFrame) -> DataFrame:
-        """Proven links from documents to the centre of each of their buckets: the one whose buckets are fullest."""
+        """Proven links from documents to the centre of each of their buckets: the one with the least of its own."""
         entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-        shared = lookup(entries, entries.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"], "inner")
-        rated = self.work.store(shared.withColumn("company", F.sum("count").over(Window.partitionBy("doc_id"))))
-        centres = rated.groupBy("bucket").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("b"))
-        paired = lookup(rated, centres, ["bucket"], "inner").select(F.col("doc_id").alias("a"), "b")
-        pairs = self.work.store(paired.where(F.col("a") != F.col("b")).distinct())
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        return self._verified(pairs, self.work.store(self._sets(involved.withColumn("group", F.col("doc_id")))))
+        crowded = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+        neighbours = self.work.store(lookup(entries, crowded, ["bucket"], "semi"))
+        sets = self.work.store(self._sets(neighbours.select("doc_id", F.col("doc_id").alias("group")).distinct()))
+        rated = self.work.store(neighbours.join(self._not_isolated(sets, sets).toDF("doc_id", "own"), "doc_id"))
+        centres = rated.groupBy("bucket").agg(F.min(F.struct("own", "doc_id"))["doc_id"].alias("b"))
+        pairs = lookup(rated, centres, ["bucket"], "inner").select(F.col("doc_id").alias("a"), "b")
+        return self.work.store(self._verified(pairs.where(F.col("a") != F.col("b")).distinct(), sets))
 
     def _open_members(self, members: DataFrame) -> DataFrame:
         """The members of the groups that a part of the matrix cannot prove to be isolated.
 
-        Tokens that all rows of a group hold, and no other group, are missing from every overlap that leaves it. The
-        part is twice the share of tokens that a link may miss, which settles a group if half of its text is its own.
+        The part is twice the share of tokens that a link may miss, which settles a group if half its text is its own.
+        """
+        listed = members.select("doc_id", "group").distinct()
+        part = self._sets(listed, min(2 * float(1 - self.threshold), 1))
+        return lookup(listed, self.work.store(self._not_isolated(members, part)), ["group"], "semi")
+
+    def _not_isolated(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """The groups that may link with another of these, each with the share of its tokens that are its ``own``.
+
+        Those are the tokens that all its rows hold and no other group, so every overlap that leaves it lacks them.
         """
-        part = self._sets(members.select("doc_id", "group").distinct(), min(2 * float(1 - self.threshold), 1))
         own_tokens = (
-            part.select("group", F.explode("tokens").alias("token"))
+            sets.select("group", F.explode("tokens").alias("token"))
             .groupBy("token")
             .agg(F.min("group").alias("group"), F.max("group").alias("last"), F.count("*").alias("rows"))
             .where(F.col("group") == F.col("last"))
@@ -117,66 +124,80 @@ class _Join:
             .agg(F.count("*").alias("own"))
         )
         groups = members.groupBy("group").agg(F.count("*").alias("rows"), F.max("size").alias("largest"))
-        may_link = F.zeroifnull("own") <= _misses(F.col("largest"), self.threshold)
-        undecided = groups.join(own_tokens, ["group", "rows"], "left").where(may_link).select("group")
-        return lookup(members, undecided, ["group"], "semi").select("doc_id", "group").distinct()
+        own, largest = F.zeroifnull("own"), F.col("largest")
+        undecided = groups.join(own_tokens, ["group", "rows"], "left").where(own <= _misses(largest, self.threshold))
+        return undecided.select("group", (own / largest).alias("own"))
 
     def _links_between(self, members: DataFrame) -> DataFrame:
         """The pairs of groups between which there is a link."""
-        sets = self.work.store(self._sets(members).distinct())
-        extents = F.struct(F.count("*").alias("members"), F.min("size").alias("smallest"), "group")
-        groups = self.work.store(sets.groupBy("group").agg(extents.alias("rank"), F.max("size").alias("largest")))
-        qualifying = self.work.store(self._qualifying(sets, groups))
+        sets = self.work.store(self._sets(members).withColumn("query", F.monotonically_increasing_id()))
+        extents = sets.groupBy("group").agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
+        marks = F.monotonically_increasing_id().alias("rank"), (F.col("members") == 1).alias("lone")
+        ranked = lookup(sets, extents.orderBy("members", "smallest", "group").select("group", *marks), ["group"])
+        qualifying = self.work.store(self._qualifying(ranked))
+
+        # One link joins two groups, so one member is tried first, which mostly spares opening the group.
+        settled = self.work.store(self._verified(qualifying.select("source", "target", "a", "b"), sets))
+        unsettled = self.work.store(qualifying.join(settled, ["source", "target"], "anti").drop("b"))
+        targets = unsettled.select("target").distinct()
+        holders = lookup(sets.withColumnRenamed("group", "target"), targets, ["target"], "semi")
+        opened = unsettled.withColumn("token", F.explode("needed")).join(
+            holders.select("target", "size", F.explode("tokens").alias("token"), F.col("doc_id").alias("b")),
+            ["target", "size", "token"],
+        )
+        late = self.work.store(self._verified(opened.select(settled.columns).distinct(), sets))
+        return settled.union(late).select("source", "target").toDF("a", "b")
 
-        # One link joins two groups. The member that names a group is tried first, which mostly spares opening it.
-        settled = self.work.store(self._verified(qualifying.withColumn("b", F.col("target")), sets))
-        unsettled = self.work.store(qualifying.join(settled, ["source", "target"], "anti"))
-        opened = unsettled.join(sets.select(F.col("group").alias("target"), F.col("doc_id").alias("b")), "target")
-        return settled.unionByName(self._verified(opened, sets)).select("source", "target").toDF("a", "b")
+    def _qualifying(self, sets: DataFrame) -> DataFrame:
+        """Each document ``a`` of a group ``source``, with the rows of the matrix that its bound does not rule out.
 
-    def _qualifying(self, sets: DataFrame, groups: DataFrame) -> DataFrame:
-        """Each document ``a`` of a group ``source`` with the groups ``target`` that its bound does not rule out.
+        A row is the union of the sets of one ``size`` in a group ``target``, and ``b`` is one of them. Only those that
+        hold one of the ``needed`` tokens can be linked with the document.
 
         A document asks only groups that outrank its own, by members and then by size. So the members of a huge group
         ask nobody, and a group of one is asked only by documents that are no larger, which may miss fewer tokens.
         """
-        entries = lookup(sets, groups, ["group"]).select(
-            "doc_id", F.xxhash64("tokens").alias("variant"), "size", "rank", F.explode("tokens").alias("token")
+        entries = sets.withColumn("token", F.explode("tokens"))
+        row = [F.col(own).alias(name) for own, name in (("rank", "held_by"), ("group", "target"), ("size", "row_size"))]
+        matrix = self.work.store(entries.groupBy("token", "lone", *row).agg(F.min("doc_id").alias("b")))
+        columns = matrix.groupBy("token").agg(
+            F.count("*").alias("holders"), F.min("held_by").alias("lowest"), F.max("held_by").alias("highest")
         )
-        matrix = self.work.store(entries.select("token", F.col("rank").alias("target")).distinct())
-        columns = matrix.groupBy("token").agg(F.count("*").alias("holders"), F.max("target").alias("highest"))
-        cost = F.when(F.col("highest") > F.col("rank"), F.col("holders")).otherwise(0)
-        priced = lookup(entries, columns.where(F.col("holders") > 1), ["token"]).withColumn("cost", cost)
+        shared = self.work.store(columns.where(F.col("lowest") < F.col("highest")).drop("lowest")).hint("merge")
+        askable = entries.join(shared, "token").where(F.col("highest") > F.col("rank"))
 
-        document, size = Window.partitionBy("doc_id", "variant"), F.col("size")
+        query, size = Window.partitionBy("query"), F.col("size")
+        absent = size - F.count("*").over(query)
         against_larger = _misses(size, 2 * self.threshold / (1 + self.threshold))
         misses = F.when(F.col("lone"), against_larger).otherwise(_misses(size, self.threshold))
         probes = self.work.store(
-            priced.withColumns(
+            askable.withColumns(
                 {
-                    "place": F.row_number().over(document.orderBy("cost", "token")),
-                    "absent": F.count_if(F.col("cost") == 0).over(document),
-                    "cheap": F.count_if(F.col("cost") <= _CHEAP_COLUMN).over(document),
+                    "absent": absent,
+                    "place": absent + F.row_number().over(query.orderBy("holders", "token")),
+                    "cheap": absent + F.count_if(F.col("holders") <= _CHEAP_COLUMN).over(query),
                 }
             )
-            .withColumn("lone", F.explode(F.lit([False, True])))
+            # From here on ``lone`` is the kind of group that is asked.
+            .withColumn("lone", F.explode(F.array_distinct(F.array(F.lit(False), "lone"))))
             .withColumn("asked", F.greatest(misses + 1, "cheap"))
-            .where((F.col("absent") <= misses) & (F.col("cost") > 0) & (F.col("place") <= F.col("asked")))
-            .where(~F.col("lone") | (F.col("rank.members") == 1))
-            .select("token", "lone", "doc_id", "variant", "size", "rank", "asked")
-        )
-        hits = (
-            probes.join(matrix.withColumn("lone", F.col("target.members") == 1), ["token", "lone"])
-            .where(F.col("target") > F.col("rank"))
-            .groupBy("doc_id", "variant", "size", "asked", F.col("rank.group").alias("source"), "target")
-            .agg(F.count("*").alias("hits"))
-            .withColumn("group", F.col("target.group"))
+            .where((F.col("absent") <= misses) & (F.col("place") <= F.col("asked")))
+            .select("token", "lone", "query", "rank", "size", "place", "asked")
         )
-        overlap = F.least(F.col("hits") + size - F.col("asked"), F.col("largest"))
+        is_needed = self._similar(size - F.col("place") + 1, size, F.col("row_size"))
+        overlap = F.least(F.col("hits") + size - F.col("asked"), F.col("row_size"))
         return (
-            hits.join(groups.select("group", "largest"), "group")
-            .where(self._similar(overlap, size, F.greatest(overlap, F.col("target.smallest"))))
-            .select(F.col("doc_id").alias("a"), "source", F.col("group").alias("target"))
+            probes.join(matrix, ["token", "lone"])
+            .where(F.col("held_by") > F.col("rank"))
+            .groupBy("query", "size", "asked", "target", "row_size")
+            .agg(
+                F.count("*").alias("hits"),
+                F.min_by("b", "place").alias("b"),
+                F.collect_list(F.when(is_needed, F.col("token"))).alias("needed"),
+            )
+            .where(self._similar(overlap, size, F.col("row_size")))
+            .join(sets.select("query", F.col("doc_id").alias("a"), F.col("group").alias("source")), "query")
+            .select("source", "a", "target", F.col("row_size").alias("size"), "b", "needed")
         )
 
     def _sets(self, members: DataFrame, share: float = 1.0) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.runtime import shared_folder, stored
 from tillroll.sources.folders import OwnFolder, absolute
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class ArrayFolder:
@@ -71,6 +73,17 @@ def _flattened(arrays: Mapping[str, Any], prefix: str = "") -> Iterator[tuple[st
             yield prefix + key, value
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of a job in this block when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Where one call of an operator keeps what only it needs."""
@@ -78,7 +91,8 @@ class Workspace:
     folder: OwnFolder
 
     def store(self, frame: DataFrame) -> DataFrame:
-        return stored(frame, self.folder.path)
+        with freeing_shuffles(frame.sparkSession):
+            return stored(frame, self.folder.path)
 
     def arrays(self) -> ArrayFolder:
         return ArrayFolder.make(self.folder.spark, "arrays", self.folder.path)
