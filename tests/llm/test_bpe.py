@@ -14,7 +14,7 @@ from tillroll.llm import bpe
 from tillroll.runtime import small_frame
 
 PIECES = [
-    *"abst'  \n\t\r1é日😀.\x00\x1c\x85\xa0 　 ​", "'ll", "'S", " the", "мир", " —", "<|endoftext|>",
+    *"abst'  \n\t\r1é日😀.\x00\x1c\x85\xa0\u2003\u3000\u1680\u200b", "'ll", "'S", " the", "мир", " —", "<|endoftext|>",
 ]
 
 

@@ -38,7 +38,8 @@ def brute_force(training, rows, discount):
             base = smoothed = (words[after] + 0.5) / (words.total() + 0.5 * (len(words) + 1))
             for seen in filter(None, (followers[(word,)], followers[before, word])):
                 smoothed = (max(seen[after] - discount, 0) + discount * len(seen) * smoothed) / seen.total()
-            totals[doc_id].update(tokens=1, known=int(words[after] > 0), base=math.log10(base), score=math.log10(smoothed))
+            totals[doc_id].update(tokens=1, known=int(words[after] > 0))
+            totals[doc_id].update(base=math.log10(base), score=math.log10(smoothed))
     return totals, words.total()
 
 
@@ -67,7 +68,8 @@ def test_words_split_over_shards_keep_their_counts_and_context_still_helps(spark
     rows = [*UNSEEN, *shuffled, (0, "w1 hot w2 hot w3 hot")]
     scored = {row.doc_id: row for row in model.score(documents_frame(spark, rows)).collect()}
     for doc_id, expected in brute_force(TRAINING, rows, 1.0)[0].items():
-        assert (scored[doc_id].n_known, scored[doc_id].base_score) == (expected["known"], pytest.approx(expected["base"]))
+        assert scored[doc_id].n_known == expected["known"]
+        assert scored[doc_id].base_score == pytest.approx(expected["base"])
     for doc_id, _ in UNSEEN:
         assert scored[doc_id].score > scored[doc_id].base_score > scored[-doc_id].score
 

@@ -30,7 +30,8 @@ def brute_force(rows, min_documents=3):
 
 def odd_rows():
     chance = random.Random(0)
-    common = ["x" * 19, "x" * 20, "\t" + "X" * 20 + " \r", "\xa0" + "x" * 20, "é" * 19, "😀" * 20, "É" * 20, "é" * 20, ""]
+    common = ["x" * 19, "x" * 20, "\t" + "X" * 20 + " \r", "\xa0" + "x" * 20]
+    common += ["é" * 19, "😀" * 20, "É" * 20, "é" * 20, ""]
     lines = common * 9 + [prose(6, seed) for seed in range(150)]
     rows = [(n - 20, "\n".join(chance.choices(lines, k=chance.randint(1, 9)))) for n in range(100)]
     long_text = "\n".join([*lines, *(prose(8, seed) for seed in range(20_000))])

@@ -20,7 +20,9 @@ def labels_frame(spark, rows):
     return small_frame(spark, rows, "doc_id long, toxic int")
 
 
-@pytest.mark.parametrize("disguised", ["IDIOTS!!!", "1d10t5", "іdіоtѕ", "ｉｄｉｏｔｓ", "id​iots", "id!ots$$$", "𝐢𝐝𝐢𝐨𝐭𝐬"])
+@pytest.mark.parametrize(
+    "disguised", ["IDIOTS!!!", "1d10t5", "іdіоtѕ", "ｉｄｉｏｔｓ", "id\u200biots", "id!ots$$$", "𝐢𝐝𝐢𝐨𝐭𝐬"]
+)
 def test_disguises_are_folded_away(disguised):
     assert folded_words(f"You,{disguised}") == ["you", "idiots"]
 
@@ -73,7 +75,8 @@ def test_invented_insults_are_learnt_and_their_unseen_forms_recognised(spark):
 
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(3, 0), (4, None)]])
 def test_without_both_labels_nothing_is_learnt(spark, labels):
-    assert ToxicityModel().learn(documents_frame(spark, TOXIC + HARMLESS), labels_frame(spark, labels)) == ToxicityModel()
+    documents = documents_frame(spark, TOXIC + HARMLESS)
+    assert ToxicityModel().learn(documents, labels_frame(spark, labels)) == ToxicityModel()
 
 
 def test_learning_from_empty_texts_and_scoring_no_documents(spark):

@@ -32,6 +32,7 @@ _LETTER = r"\p{L}"
 _GRAM_BITS = 40
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_BYTES = 64 * 1024
+_CHARS_AT_ONCE = 128 * 1024
 _MATRIX_CELLS = 4_000_000
 # Texts up to this length are preferred as landmarks, which keeps the model small.
 _HANDY_CHARS = 10_000
@@ -48,15 +49,18 @@ class Spectra:
     @classmethod
     def of(cls, texts: pa.Array, longest_gram: int) -> Spectra:
         lowered = pc.utf8_lower(texts).to_pylist()
-        chars = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
-        first_keys = np.arange(len(lowered) + 1, dtype=np.uint64) << _GRAM_BITS
-        owners = np.repeat(first_keys[:-1], [len(text) for text in lowered])
-        hashes, keys = np.zeros(len(chars) + 1, np.uint64), []
-        for extra in range(longest_gram):
-            hashes = (hashes[:-1] + chars[extra:]) * _MULTIPLIER
-            in_one_text = owners[: len(hashes)] == owners[extra:]
-            keys.append(sorted_set((owners[extra:] | hashes >> (64 - _GRAM_BITS))[in_one_text]))
-        ordered = sorted_set(np.concatenate(keys))
+        joined, ends = "".join(lowered), np.cumsum([len(text) for text in lowered])
+        first_keys, ordered = np.arange(len(lowered) + 1, dtype=np.uint64) << _GRAM_BITS, np.zeros(0, np.uint64)
+        for start in range(0, len(joined), _CHARS_AT_ONCE):
+            piece = joined[start : start + _CHARS_AT_ONCE + longest_gram]
+            chars = np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
+            owners = np.repeat(first_keys[:-1], np.diff(np.clip(ends - start, 0, len(piece)), prepend=0))
+            hashes, keys = np.zeros(len(chars) + 1, np.uint64), [ordered]
+            for extra in range(longest_gram):
+                hashes = (hashes[:-1] + chars[extra:]) * _MULTIPLIER
+                in_one_text = owners[: len(hashes)] == owners[extra:]
+                keys.append(sorted_set((owners[extra:] | hashes >> (64 - _GRAM_BITS))[in_one_text]))
+            ordered = sorted_set(np.concatenate(keys))
         return cls(ordered & (2**_GRAM_BITS - 1), np.searchsorted(ordered, first_keys))
 
     def matrices(self, columns: np.ndarray) -> Iterator[np.ndarray]:

@@ -61,7 +61,9 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM documents WINDOW copies AS (PARTITION BY {_TEXT})
 """
 
-VERBATIM_LEAKS = "SELECT doc_id, EXISTS (FROM benchmark b WHERE contains(d.text, b.text)) AS contaminated FROM documents d"
+VERBATIM_LEAKS = """
+SELECT doc_id, EXISTS (FROM benchmark b WHERE contains(d.text, b.text)) AS contaminated FROM documents d
+"""
 
 # DuckDB has no CRC-32, so this folds the bits of the id's digits through the reversed polynomial 0xEDB88320.
 _ID_CRC32 = """xor(4294967295, list_reduce(
