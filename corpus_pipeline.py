@@ -46,8 +46,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the BPE ``ids`` and their number ``n_tokens`` for each row. Null and empty texts have none."""
-    return bpe.encode(docs, bpe.Vocabulary.read()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """``doc_id``, the BPE ``ids`` and their number for each row, with a digest of what they decode to.
+
+    That digest equals the text's if nothing was lost. Null and empty texts have no ids.
+    """
+    vocabulary, ids = bpe.Vocabulary.read(), F.col("ids")
+    return bpe.encode(docs, vocabulary).withColumns(
+        {"n_tokens": F.size(ids).cast("long"), "decoded_sha256": F.sha2(bpe.decode(ids, vocabulary), 256)}
+    )
 
 
 STAGES = [
