@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, settings
 from tillroll import schemas
 from tillroll.runtime import small_frame
-from tillroll.sources.records import parse_records, sort_out_lines
+from tillroll.sources.records import parse_records, sorted_out_lines
 
 UUID = "0123abcd-0000-4000-8000-00000000000f"
 
@@ -132,6 +132,6 @@ def test_bytes_that_are_not_utf8_are_invalid(spark):
 def test_quarantine_keeps_the_line_and_names_its_faulty_fields(spark):
     header = ",".join(schemas.EVENT_COLUMNS)
     lines = small_frame(spark, [(1, "f", ",,,,,"), (2, "f", header), (3, "g", "")], schemas.RAW_LINES)
-    valid, invalid = sort_out_lines(lines)
-    assert_rows(valid, [(1, "f", *[None] * 6)])
-    assert_rows(invalid, [(2, "f", header, "event_time,product_id,price,user_id,user_session"), (3, "g", "", "layout")])
+    with sorted_out_lines(lines) as (valid, invalid):
+        assert_rows(valid, [(1, "f", *[None] * 6)])
+        assert_rows(invalid, [(2, "f", header, "event_time,product_id,price,user_id,user_session"), (3, "g", "", "layout")])

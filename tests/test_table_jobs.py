@@ -168,9 +168,9 @@ def test_a_restated_month_changes_its_neighbour_as_a_fresh_build_would_even_afte
 
 def test_a_csv_export_is_replaced_wholly_or_not_at_all(spark, tmp_path):
     folder, header = str(tmp_path / "export"), ",".join(schemas.EVENT_COLUMNS) + "\n"
-    events = events_frame(spark, [event(0.25, 'a "b",\r\nc', price="-0.5", session=""), event(None, " x\\", None, None)])
+    awkward = [event(0.25, 'a "b",\r\nc', price="-0.5", session=""), event(None, " x\\", None, None)]
     export.export_csv(events_frame(spark, OCTOBER), folder)
-    export.export_csv(events, folder)
+    export.export_csv(events_frame(spark, awkward), folder)
     with pytest.raises(PySparkException, match="bad row"):
         export.export_csv(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("bad row")).alias("x")), folder)
     assert_rows(

@@ -11,7 +11,7 @@ from tillroll.operators.distributions import every_day, interpolated_quantile, r
 from tillroll.operators.ordered import following, group_total, over_ordered, previous, rows_before
 from tillroll.operators.products import best_records, clean_and_enrich
 from tillroll.operators.repeats import drop_repeats
-from tillroll.runtime import checkpoint
+from tillroll.runtime import checkpoint, stored
 from tillroll.schemas import EVENT_COLUMNS
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -103,7 +103,7 @@ def price_quartiles(events: DataFrame) -> DataFrame:
 def price_history(events: DataFrame) -> DataFrame:
     """Each product's price periods as the events show them, taking the lowest positive price at each instant."""
     price = F.col("price")
-    instants = checkpoint(
+    instants = stored(
         events.where(all_present("product_id", "event_time") & (price > 0))
         .groupBy("product_id", "event_time")
         .agg(F.min(price).alias("price"))

@@ -11,7 +11,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import following, max_before, over_ordered, previous
 from tillroll.operators.products import best_records, enrich
 from tillroll.operators.repeats import REPEAT_KEY, drop_repeats
-from tillroll.runtime import checkpoint
+from tillroll.runtime import stored
 from tillroll.schemas import EVENT_COLUMNS, JOURNEY_KEY, SESSION_KEY
 
 # Events of the same instant are taken to have happened in this order.
@@ -55,7 +55,7 @@ def buying_session_events(events: DataFrame) -> DataFrame:
 def transitions(events: DataFrame) -> DataFrame:
     """How often each step follows each other within a session, from ``start`` to ``end``, without repeats."""
     steps = events.where(all_present(*SESSION_KEY) & is_type(*STEPS)).select(*REPEAT_KEY, "event_time")
-    cleaned = checkpoint(drop_repeats(steps, tie_break=(), timed_only=True))
+    cleaned = stored(drop_repeats(steps, tie_break=(), timed_only=True))
     step = F.col("event_type")
     order = ["event_time", F.array_position(F.lit(list(STEPS)), step), "product_id"]
     neighbours = over_ordered(cleaned, SESSION_KEY, order, before=previous(step), after=following(step))
@@ -73,7 +73,7 @@ def purchase_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per category: how many products viewed in a session were then put in the cart, and then bought."""
     steps = events.where(all_present(*JOURNEY_KEY, "event_time") & is_type(VIEW, CART, PURCHASE))
     first_view, last_purchase = F.col("first_view"), F.col("last_purchase")
-    journeys = checkpoint(
+    journeys = stored(
         steps.groupBy(*JOURNEY_KEY)
         .agg(
             F.min(_time_of(VIEW)).alias("first_view"),
@@ -128,7 +128,7 @@ def purchase_cart_match(events: DataFrame) -> DataFrame:
     """
     buyer_key = ["user_id", "product_id"]
     steps = events.where(all_present(*buyer_key) & is_type(CART, PURCHASE))
-    cleaned = checkpoint(drop_repeats(steps.select(*EVENT_COLUMNS), timed_only=True))
+    cleaned = stored(drop_repeats(steps.select(*EVENT_COLUMNS), timed_only=True))
     order = ["event_time", is_type(PURCHASE), "user_session"]
     return (
         over_ordered(cleaned, buyer_key, order, cart=max_before(_cart()))

@@ -21,7 +21,7 @@ from tillroll.runtime import checkpoint, small_frame
 from tillroll.sources.delivery import CsvFile, Dialect, delivered_files, read_catalog
 from tillroll.sources.folders import stamp
 from tillroll.sources.names import CATALOG_FILE, CATALOG_TABLE, CSV_SUFFIX, EVENTS_TABLE, table_for_file
-from tillroll.sources.records import parse_records, sort_out_lines
+from tillroll.sources.records import parse_records, sorted_out_lines
 from tillroll.sources.warehouse import Warehouse
 
 LOAD_MODES = ("append", "resume", "replace")
@@ -140,9 +140,9 @@ def extend_catalog(warehouse: Warehouse, additions: DataFrame, table: str = CATA
 
 def salvage_lines(warehouse: Warehouse, lines: DataFrame, table: str, quarantine: str) -> None:
     """Store the valid ones among raw event ``lines`` in ``table`` and the rest in ``quarantine``, replacing both."""
-    valid, invalid = sort_out_lines(lines)
-    warehouse.write(quarantine, invalid, "replace")
-    warehouse.write(table, valid, "replace")
+    with sorted_out_lines(lines) as (valid, invalid):
+        warehouse.write(quarantine, invalid, "replace")
+        warehouse.write(table, valid, "replace")
 
 
 def _refusal(file_name: str) -> FileStatus:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillroll.sources.folders import no_glob
+from tillroll.sources.folders import OwnFolder, no_glob
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -94,10 +94,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, which is compressed and lets each later read take only what it needs.
 
-    Spark does not clean these files up, so ``folder`` should be one that the caller removes.
+    The files go into ``folder``. Without one they stay in the shared folder until the application ends.
     """
     spark = frame.sparkSession
-    path = f"{folder or shared_folder(spark)}/{unique_name('table')}"
+    if folder is None:
+        own = OwnFolder.make(spark, shared_folder(spark), "stored")
+        own.remove_at_exit()
+        folder = own.path
+    path = f"{folder}/{unique_name('table')}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(no_glob(path))
 

@@ -88,6 +88,10 @@ class OwnFolder:
         file_system, path = _locate(self.spark, self.path)
         file_system.delete(path, True)
 
+    def remove_at_exit(self) -> None:
+        file_system, path = _locate(self.spark, self.path)
+        file_system.deleteOnExit(path)
+
 
 def _status(spark: SparkSession, name: str) -> JavaObject:
     file_system, path = _locate(spark, name, must_exist=True)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType, TimestampType
 
 from tillroll.functions import spellings
-from tillroll.runtime import checkpoint, evaluate_once
+from tillroll.runtime import evaluate_once, shared_folder, stored
 from tillroll.schemas import EVENT_COLUMNS, EVENTS
+from tillroll.sources.folders import OwnFolder
 
 LAYOUT_FAULT = "layout"
 
@@ -50,25 +54,29 @@ def parse_records(records: DataFrame, schema: StructType, line_breaks: bool = Fa
     )
 
 
-def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw event lines once, and return the valid ones as typed events and the invalid ones verbatim.
+@contextmanager
+def sorted_out_lines(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse raw event lines once, and give the block the valid ones as typed events and the invalid ones verbatim.
 
     Both keep ``seq`` and ``file_name``. An invalid line has its faulty fields as the ``reason``.
     """
     invalid = ~F.col("is_valid")
-    checked = checkpoint(
-        parse_records(lines, EVENTS).select(
-            "seq",
-            "file_name",
-            *EVENT_COLUMNS,
-            F.when(invalid, F.col("line_text")).alias("line_text"),
-            F.when(invalid, F.array_join("faults.field", ",")).alias("reason"),
-        )
-    )
-    return (
-        checked.where(F.isnull("reason")).drop("line_text", "reason"),
-        checked.where(F.isnotnull("reason")).drop(*EVENT_COLUMNS),
+    parsed = parse_records(lines, EVENTS).select(
+        "seq",
+        "file_name",
+        *EVENT_COLUMNS,
+        F.when(invalid, F.col("line_text")).alias("line_text"),
+        F.when(invalid, F.array_join("faults.field", ",")).alias("reason"),
     )
+    folder = OwnFolder.make(lines.sparkSession, shared_folder(lines.sparkSession), "lines")
+    try:
+        checked = stored(parsed, folder.path)
+        yield (
+            checked.where(F.isnull("reason")).drop("line_text", "reason"),
+            checked.where(F.isnotnull("reason")).drop(*EVENT_COLUMNS),
+        )
+    finally:
+        folder.remove()
 
 
 def _parse_value(text: Column, field: StructField) -> Column:

@@ -19,7 +19,7 @@ from tillroll.plans.merging import EventMerge
 from tillroll.runtime import Measured, measured_checkpoint
 from tillroll.schemas import EVENT_COLUMNS
 from tillroll.sources.names import MONTHLY_FILE
-from tillroll.sources.records import sort_out_lines
+from tillroll.sources.records import sorted_out_lines
 from tillroll.sources.warehouse import Notes
 from tillroll.streaming.job import MergingJob, StreamJob
 
@@ -34,10 +34,10 @@ class LoadEvents(StreamJob):
         return stream.where(matches(F.col("file_name"), MONTHLY_FILE))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        valid, invalid = sort_out_lines(batch)
         source = F.lower(F.substring_index("file_name", ".", 1)).alias("source_table")
-        self.warehouse.put_batch(self.table, valid.select("seq", source, *EVENT_COLUMNS), batch_id)
-        self.warehouse.put_batch(f"{self.table}_quarantine", invalid, batch_id)
+        with sorted_out_lines(batch) as (valid, invalid):
+            self.warehouse.put_batch(self.table, valid.select("seq", source, *EVENT_COLUMNS), batch_id)
+            self.warehouse.put_batch(f"{self.table}_quarantine", invalid, batch_id)
 
 
 @dataclass
