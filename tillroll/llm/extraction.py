@@ -27,13 +27,18 @@ from tillroll.llm.tasks import Batches, Columns, carrying_row, map_batches, text
 # Tags, and words in classes, ids and roles, by which sites commonly mark what surrounds an article, and the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice notices "
-    "pager pagination popup promo recommended related replies reply respond share sharing side sidebar signup social "
-    "sponsor sponsored subscribe tags toolbar topbar widget".split()
+    "ad adbox ads adslot adv alert aside byline complementary contentinfo crumbs cta dialog foot ftr hdr legal login "
+    "meta modal pager popular rail replies reply respond side tags teaser trending".split()
+)
+# These also count as part of a word, as in "cookiebar".
+_FURNITURE_STEMS = re.compile(
+    "adsbygoogle|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disclaimer|discussion|disqus|footer|"
+    "gdpr|header|masthead|menu|^nav|nav$|newsletter|notice|pagination|popup|promo|recommended|^related|^shar(e|ing)|"
+    "sidebar|signup|social|sponsor|subscribe|toolbar|topbar|widget"
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Text directly in one of these is no mere paragraph of the element around it.
+_CONTAINER_TAGS = frozenset("article body main section td".split())
 
 _CAPACITY_PER_LOG_ODDS = 100
 _LONG_BLOCK_CHARS = 600
@@ -99,12 +104,16 @@ def _ties(blocks: list[Block], model: BlockModel) -> Iterator[tuple[int, int, fl
     for place, block in enumerate(blocks):
         if place:
             yield place - 1, place, model.adjacency * _closeness(blocks[place - 1].box, block.box)
-        kind = (block.box.parent, block.box.tag, block.box.names)
-        if kind in last_of_kind:
-            yield last_of_kind[kind], place, model.kinship
+        if (kind := _kind(block.box)) in last_of_kind:
+            # Divisions without a name may be anything, so being alike says little about them.
+            yield last_of_kind[kind], place, model.kinship * (0.25 if kind[1:] == ("div", "") else 1)
         last_of_kind[kind] = place
 
 
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.names
+
+
 def _closeness(a: Element, b: Element) -> float:
     """1 for siblings or closer kin, halved by each further step through the tree, and 0 from eight steps on."""
     for steps in range(8):
@@ -142,14 +151,16 @@ def _article_holders(page: Page, marked: set[Element]) -> set[Element]:
 
 def _densest_part(page: Page, furniture: set[Element], marked: set[Element]) -> Element:
     """The element with the most plain text just below it, or the ``<article>`` around that element."""
+    headed = {element.parent for element in page.elements if element.tag == "h1" and element not in furniture}
+    alike = Counter(map(_kind, {block.box for block in page.blocks if block.has_breaks or block.box.names} | headed))
     scores: Counter[Element] = Counter({page.elements[0]: 0})
     for block in page.blocks:
-        if block.holder not in furniture:
-            chars = _plain_chars(block) * (10 if block.box in marked else 1)
-            parent = block.box if _marks_article(block.box) else block.box.parent or block.box
-            scores[parent] += chars
-            scores[parent.parent or parent] += 0.45 * chars if parent.parent else 0
-    headed = {element.parent for element in page.elements if element.tag == "h1" and element not in furniture}
+        if block.holder not in furniture and (box := block.box).tag != "h1":
+            chars = _plain_chars(block) * (10 if box in marked else 1)
+            is_whole = box.tag == "div" and (block.has_breaks or box in headed or _marks_article(box))
+            home = box if box.tag in _CONTAINER_TAGS or (is_whole and alike[_kind(box)] == 1) else box.parent
+            scores[home] += chars
+            scores[home.parent or home] += 0.45 * chars if home.parent else 0
     best = around = max(scores, key=lambda element: scores[element] * (3 if element in headed else 1))
     while around and around.tag != "article":
         around = around.parent
@@ -178,7 +189,7 @@ def _ancestors(page: Page, elements: set[Element]) -> set[Element]:
 
 
 def _marks_furniture(element: Element) -> bool:
-    named = element.tag != "main" and not _FURNITURE_WORDS.isdisjoint(_words_of(element.names))
+    named = any(word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word) for word in _words_of(element.names))
     return named or element.tag in _FURNITURE_TAGS
 
 

@@ -38,6 +38,7 @@ class Block:
 
     text: str
     link_share: float
+    has_breaks: bool
     box: Element
     holder: Element
 
@@ -70,6 +71,7 @@ class _BlockReader(HTMLParser):
         self._pieces: list[str] = []
         self._holder: Element | None = None
         self._chars = self._link_chars = 0
+        self._has_breaks = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS and not (self._hidden_by and self._hidden_by.tag in _UNREAD_TAGS):
@@ -77,6 +79,7 @@ class _BlockReader(HTMLParser):
             while self._boxes[-1].tag in ("p", *_ENDS.get(tag, ())):
                 self.handle_endtag(self._boxes[-1].tag)
         elif tag == "br":
+            self._has_breaks = True
             self.handle_data(" ")
         elif tag == "a":
             self.handle_endtag("a")
@@ -120,9 +123,9 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if self._holder:
-            text = " ".join("".join(self._pieces).split())
-            self.page.blocks.append(Block(text, self._link_chars / self._chars, self._boxes[-1], self._holder))
-        self._pieces, self._holder, self._chars, self._link_chars = [], None, 0, 0
+            text, link_share = " ".join("".join(self._pieces).split()), self._link_chars / self._chars
+            self.page.blocks.append(Block(text, link_share, self._has_breaks, self._boxes[-1], self._holder))
+        self._pieces, self._holder, self._chars, self._link_chars, self._has_breaks = [], None, 0, 0, False
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
