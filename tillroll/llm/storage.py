@@ -28,8 +28,11 @@ class ArrayFolder:
 
     @classmethod
     def make(cls, spark: SparkSession, label: str, parent: str | None = None) -> ArrayFolder:
-        """A new folder in ``parent``, by default in the shared folder."""
-        return cls(absolute(spark, OwnFolder.make(spark, parent or shared_folder(spark), label).path))
+        """A new folder in ``parent``. Without one it lies in the shared folder until the application ends."""
+        folder = OwnFolder.make(spark, parent or shared_folder(spark), label)
+        if parent is None:
+            folder.remove_at_exit()
+        return cls(absolute(spark, folder.path))
 
     def save(self, name: str, arrays: Mapping[str, Any]) -> int:
         """Store a nested mapping of arrays and return its bytes. The file appears whole, however often a task runs."""

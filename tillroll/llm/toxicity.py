@@ -68,13 +68,14 @@ class ToxicityModel:
         verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
         labelled = lookup(documents.select("doc_id", readable()), verdicts, ["doc_id"], "inner")
         size = F.octet_length("text") + 1
-        sizes = dict(labelled.groupBy("toxic").agg(F.sum(size)).collect())
-        if len(sizes) < 2:
+        rows, toxic_share = labelled.agg(F.count("*"), F.sum(size * F.col("toxic").cast("int")) / F.sum(size)).first()
+        if toxic_share in (None, 0, 1):
             return self
-        telling = _telling_terms(labelled, sizes[True] / sum(sizes.values()), new_terms)
+        telling = _telling_terms(labelled, toxic_share, new_terms)
         terms = list(dict.fromkeys([*self.weights, *telling]))
 
-        drawn = labelled.select(F.struct(F.xxhash64("doc_id", "text").alias("draw"), "toxic").alias("row"), "text")
+        draw = F.struct(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rows)).alias("draw"), "doc_id", "toxic")
+        drawn = labelled.where(draw["draw"] < examples).select(draw.alias("row"), "text")
         sample = _matches(drawn, terms, self.exceptions).orderBy("row").limit(examples).toArrow().flatten()
         prior = np.array([*(self.weights.get(term, 0.0) for term in terms), self.bias])
         *weights, bias = _fit_weights(sample, prior).tolist()
