@@ -26,7 +26,8 @@ def test_fingerprints_are_the_bitwise_majority_of_each_window(spark):
     texts = [(length, [signed(chance.getrandbits(64)) for _ in range(length)]) for length in (0, 3, 4, 21, 75)]
 
     def simhash(words):
-        return signed(sum(1 << bit for bit in range(64) if 2 * sum(word >> bit & 1 for word in words) > len(words)))
+        features = [word ^ (before << 1) * (word % 2) for before, word in zip([0, *words], words)]
+        return signed(sum(1 << bit for bit in range(64) if 2 * sum(own >> bit & 1 for own in features) > len(words)))
 
     assert_rows(
         decontamination.window_fingerprints(small_frame(spark, texts, "key int, words array<long>"), "key", sizes, 3),
@@ -94,7 +95,9 @@ def test_odd_rows(spark, any_scale):
     assert_rows(report, leaking + [(doc_id, False, 0, 0.0) for doc_id, _ in CLEAN])
 
 
-@pytest.mark.parametrize(("rows", "items", "kept"), [(LEAKING + CLEAN, ITEMS, CLEAN), (CLEAN, [], CLEAN), ([], ITEMS, [])])
+@pytest.mark.parametrize(
+    ("rows", "items", "kept"), [(LEAKING + CLEAN, ITEMS, CLEAN), (CLEAN, [], CLEAN), ([], ITEMS, [])]
+)
 def test_clean_documents_stay_with_all_their_columns(spark, rows, items, kept):
     documents, benchmark = documents_frame(spark, rows), benchmark_frame(spark, items)
     assert_rows(decontamination.drop_contaminated(documents, benchmark), unchanged(kept))

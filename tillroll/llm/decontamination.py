@@ -28,6 +28,7 @@ _STRIDE = 4
 MIN_ITEM_WORDS = WINDOW_SIZES[0] + _STRIDE - 1
 
 _BLOCKS, _BLOCK_BITS = 4, 16
+_SHORT_WORD = 3
 # Kana and Chinese characters, which are written without spaces and so count as a word each.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
@@ -79,13 +80,27 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: flo
 
 
 def _word_hashes() -> Column:
-    return F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+    """A hash for each word of ``text``, which is odd if the word is short."""
+
+    def hashed(word: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word), 1).bitwiseOR((F.length(word) <= _SHORT_WORD).cast("long"))
+
+    return F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), hashed)
+
+
+def _feature(place: int) -> Column:
+    """The hash of a window's word, mixed with the one before if it is short.
+
+    Short words are the frequent ones. Taken alone, they would make all windows of a language look alike.
+    """
+    word, before = (F.coalesce(F.get("words", at), F.lit(0)) for at in (place, place - 1))
+    return word.bitwiseXOR(F.shiftleft(before, 1).bitwiseAND(F.shiftright(F.shiftleft(word, 63), 63)))
 
 
 def window_fingerprints(texts: DataFrame, key: str, sizes: Sequence[int], stride: int) -> DataFrame:
     """``key``, ``start``, ``size`` and SimHash ``fingerprint`` of the windows of the 64-bit hashes in ``words``.
 
-    A bit is set if more than half of the window's words have it. The 64 tallies are kept as bit planes, of which the
+    A bit is set if more than half of the window's features have it. The 64 tallies are kept as bit planes, of which the
     n-th holds bit n of them all, so that a few bitwise operations add a word. Sizes are multiples of four, and each
     window goes on from the tallies of the next smaller one.
     """
@@ -95,7 +110,7 @@ def window_fingerprints(texts: DataFrame, key: str, sizes: Sequence[int], stride
     windows = windows.withColumn("words", F.slice("words", F.col("start") + 1, max(sizes)))
     planes = [F.lit(0).cast("long")] * 2
     for size in range(4, max(sizes) + 1, 4):
-        added = {f"word_{n}": F.coalesce(F.get("words", size - 4 + n), F.lit(0)) for n in range(4)}
+        added = {f"word_{n}": _feature(size - 4 + n) for n in range(4)}
         summed = _add_four(planes, *map(F.col, added))[: size.bit_length()]
         tallies = {f"plane_{n}": plane for n, plane in enumerate(summed)}
         windows, planes = windows.withColumns(added).withColumns(tallies).drop(*added), list(map(F.col, tallies))
