@@ -8,9 +8,9 @@ import random
 import pytest
 
 from tests.llm.support import documents_frame, edited, prose, unchanged, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 from tillroll.llm import decontamination
-from tillroll.runtime import small_frame
+from tillroll.runtime import BROADCAST_BYTES, small_frame
 
 
 def benchmark_frame(spark, rows):
@@ -40,8 +40,8 @@ def test_fingerprints_are_the_bitwise_majority_of_each_window(spark):
     )
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 11])
-def test_the_blocks_find_every_fingerprint_within_the_radius_and_no_other(spark, radius):
+@pytest.mark.parametrize(("radius", "conf"), [(0, {}), (3, {}), (7, {}), (7, {BROADCAST_BYTES.key: "12000"}), (11, {})])
+def test_the_blocks_find_every_fingerprint_within_the_radius_and_no_other(spark, radius, conf):
     chance = random.Random(radius)
     indexed = [chance.getrandbits(64) for _ in range(5)]
     asked = [chance.choice(indexed) ^ sum(1 << bit for bit in chance.sample(range(64), n % 14)) for n in range(700)]
@@ -50,7 +50,8 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_and_no_other(spark,
         for values, sizes in ((asked, (8, 12)), (indexed, (8,)))
     )
     near = {(8, signed(a), signed(b)) for a in asked for b in indexed if (a ^ b).bit_count() <= radius}
-    assert set(rows_of(decontamination.within_radius(windows, index, radius))) == near
+    with settings(spark, conf):
+        assert set(rows_of(decontamination.within_radius(windows, index, radius))) == near
 
 
 def test_whole_items_of_every_length_are_found_at_every_offset(spark):

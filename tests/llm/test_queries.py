@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tests.faults import losing_shuffle_files
-from tests.support import assert_matches_sql, assert_rows, settings, snapshot_folder, sql_rows
+from tests.support import assert_matches_sql, assert_rows, snapshot_folder, sql_rows
 from tillroll.llm import bpe, queries, sql
 from tillroll.llm.corpus import Corpus
 
@@ -30,7 +30,7 @@ def test_url_verdicts_follow_the_rules(spark, folder):
 @pytest.mark.parametrize("query", [queries.repeated_lines, queries.near_duplicate_classes, queries.exact_copy_groups])
 def test_equals_its_sql_although_shuffle_files_are_lost(spark, query):
     folder = snapshot_folder("sf0.001")
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}), losing_shuffle_files(spark) as hit:
+    with losing_shuffle_files(spark) as hit:
         assert_matches_sql(query(spark, folder), getattr(sql, query.__name__.upper()), folder)
     assert hit
 

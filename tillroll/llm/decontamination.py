@@ -8,11 +8,12 @@
    every fingerprint within the radius (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 3. A candidate tells where the item would begin. The item's shingles are sought in that stretch of the document.
 
-Only built-in functions are used. While the index fits a broadcast, nothing but candidates is shuffled.
+Only built-in functions are used, and nothing but candidates is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import doc_id, without_documents
-from tillroll.operators.joins import lookup
-from tillroll.runtime import checkpoint
+from tillroll.operators.joins import lookup, union_all
+from tillroll.runtime import BROADCAST_BYTES, Measured, checkpoint, fits_broadcast, measured_checkpoint
 
 WINDOW_SIZES = (4, 8, 12, 16, 24, 32, 40, 48, 64)
 _STRIDE = 4
@@ -160,19 +161,31 @@ def _block_keys() -> Column:
 def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
     """The rows of ``windows`` with each ``match``: a fingerprint of ``indexed`` with the same size and within
     ``radius`` bits. A pair appears once for every block that finds it.
+
+    Windows take far more room than their text. So an index too large for a broadcast is cut into parts, and the
+    windows are computed again for each; they are shuffled only if broadcasting is off.
     """
     flipped = (bits for count in range(radius // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), count))
-    index = (
+    index = measured_checkpoint(
         indexed.select("fingerprint", F.explode(_block_keys()).alias("block"))
         .withColumn("flips", F.explode(F.lit([sum(1 << bit for bit in bits) for bits in flipped])))
         .groupBy(F.col("block").bitwiseXOR(F.col("flips")).alias("block"))
         .agg(F.collect_set("fingerprint").alias("matches"))
     )
-    return (
-        lookup(windows.withColumn("block", F.explode(_block_keys())), index, ["block"], "inner")
-        .select(*windows.columns, F.explode("matches").alias("match"))
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match"))) <= radius)
-    )
+    probes, spark = windows.withColumn("block", F.explode(_block_keys())), windows.sparkSession
+
+    def search(part: DataFrame | Measured) -> DataFrame:
+        return (
+            lookup(probes, part, ["block"], "inner")
+            .select(*windows.columns, F.explode("matches").alias("match"))
+            .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match"))) <= radius)
+        )
+
+    if index.is_small or not fits_broadcast(spark, 1):
+        return search(index)
+    parts = math.ceil(1.2 * index.size / BROADCAST_BYTES.of(spark))
+    part_of = F.pmod(F.xxhash64("block"), F.lit(parts))
+    return union_all(checkpoint(search(index.frame.where(part_of == number))) for number in range(parts))
 
 
 def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
