@@ -49,10 +49,11 @@ PAGES = {
     "misleading wrappers": f"<body class=sidebar><form><div class=with-sidebar>{LINKS}<div>{BODY}</div></div></form>",
     "unseen text": f"<title>{OTHER}</title><style>p{{}}</style><article><script>a='</p>'</script><!-- {OTHER} -->"
     f"<p hidden>{OTHER}</p>{BODY}<span style='display: none'>{OTHER}</span><![if odd]></article>",
-    "lines in one element": f"<div>{LINKS}</div><div>Head line<br>{FIRST}<br>Short.<br>{SECOND}</div><div>© 2031</div>",
+    "lines in one box": f"<div>{LINKS}</div><div>Head line<br>{FIRST}<br>Short.<br>{SECOND}</div><div>© 2031</div>",
     "divisions as paragraphs": "<div><h1>Head line</h1>"
     + "".join(f"<div class=post-text>{text}</div>" for text in (FIRST, "Short.", SECOND))
     + f"</div><div class=cookiebar>{OTHER}</div><div>© 2031</div>",
+    "site name": f"<div id=main><header><h1>Site</h1></header><div>{BODY}</div></div>",
     "bare paragraphs": BODY,
 }
 

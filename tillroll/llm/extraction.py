@@ -54,7 +54,7 @@ class BlockModel:
     in_furniture: float = -9.0
     link_share: float = -5.0
     length: float = 1.2
-    headline: float = 1.8
+    outer_headline: float = 1.8
     adjacency: float = 0.7
     kinship: float = 0.7
 
@@ -87,6 +87,7 @@ def _log_odds(page: Page, model: BlockModel) -> Iterator[float]:
     marked = _with_descendants(page, {element for element in page.elements if _marks_article(element)})
     furniture = _furniture(page)
     densest = _with_descendants(page, {_densest_part(page, furniture, marked)})
+    has_headline = any(element.tag == "h1" for element in densest - furniture)
     for block in page.blocks:
         yield (
             model.bias
@@ -95,7 +96,7 @@ def _log_odds(page: Page, model: BlockModel) -> Iterator[float]:
             + model.in_furniture * (block.holder in furniture)
             + model.link_share * block.link_share
             + model.length * math.sqrt(min(len(block.text) / _LONG_BLOCK_CHARS, 1))
-            + model.headline * (block.box.tag == "h1")
+            + model.outer_headline * (block.box.tag == "h1" and not has_headline)
         )
 
 
