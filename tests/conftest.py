@@ -12,7 +12,7 @@ from tillroll.runtime import unique_name
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     # A JVM zone with daylight saving shows up any instant that passes through local time.
-    java_options = f"-Duser.timezone=America/New_York -Dderby.system.home={home}"
+    java_options = f"-Duser.timezone=America/New_York -Dderby.system.home={home} -XX:+UseParallelGC"
     session = start_session(
         "local[*]",
         {
@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

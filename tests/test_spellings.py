@@ -132,6 +132,7 @@ def test_bytes_that_are_not_utf8_are_invalid(spark):
 def test_quarantine_keeps_the_line_and_names_its_faulty_fields(spark):
     header = ",".join(schemas.EVENT_COLUMNS)
     lines = small_frame(spark, [(1, "f", ",,,,,"), (2, "f", header), (3, "g", "")], schemas.RAW_LINES)
+    faulty = "event_time,product_id,price,user_id,user_session"
     with sorted_out_lines(lines) as (valid, invalid):
         assert_rows(valid, [(1, "f", *[None] * 6)])
-        assert_rows(invalid, [(2, "f", header, "event_time,product_id,price,user_id,user_session"), (3, "g", "", "layout")])
+        assert_rows(invalid, [(2, "f", header, faulty), (3, "g", "", "layout")])
