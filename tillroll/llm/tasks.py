@@ -18,10 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tillroll
-from tillroll.runtime import scratch_folder
+from tillroll.runtime import Setting, scratch_folder
 from tillroll.sources.folders import absolute, write_file
 
 BLOCK_BYTES = 4 * 1024 * 1024
+# A batch is held several times over outside of the JVM's heap, so batches of long texts must be kept small.
+BATCH_BYTES = Setting("spark.tillroll.textBatchBytes", 6 * 1024 * 1024)
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Any]
@@ -37,6 +39,8 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]],
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from pa.table(list(columns), schema=arrow_schema).to_batches()
+            # Arrow would hold on to its peak memory, even after the task.
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, struct)
 
@@ -54,6 +58,7 @@ def carrying_row(frame: DataFrame, schema: str) -> StructType:
 
 def _prepare(spark: SparkSession, schema: StructType | str) -> tuple[StructType, pa.Schema]:
     _ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES.of(spark))
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return struct, to_arrow_schema(struct)
 
