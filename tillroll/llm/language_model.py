@@ -6,14 +6,14 @@ and a symbol's probability is shared among its words as their counts are. So no
 
 A trigram belongs to the shard of its middle word, where all that smoothing needs is at hand. Counts travel there to
 build the shard's trie. To score, the trigrams of the texts travel there too, and only sums per document come back. A
-task thus maps one shard at a time, however large the model grows. A word with more occurrences than a shard takes is
+task thus maps one shard at a time, however large the model grows. A word that would crowd its shard is
 split by the word before it, and each part learns what follows it by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -24,21 +24,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import begins_run, find_sorted, offsets
+from tillroll.llm.arrays import begins_run, find_sorted, mix, offsets
 from tillroll.llm.corpus import doc_id
 from tillroll.llm.ngram_trie import SYMBOL_BITS, SYMBOLS, Trie
-from tillroll.llm.parcels import Post, gathered, opened, spread
-from tillroll.llm.storage import ArrayFolder, workspace
+from tillroll.llm.parcels import Combine, Post, gathered, opened, spread
+from tillroll.llm.storage import ArrayFolder, freeing_shuffles, workspace
 from tillroll.llm.tasks import Batches, Columns, map_batches, split_words, text_blocks
 
 _END = 0
 _BLOCK_BYTES = 8 * 1024 * 1024
+# No word may fill more than this share of a shard.
+_WORD_SHARE = 0.25
 _TRIGRAM = ("before", "word", "after")
+_SUMS = "doc_id long, n_tokens long, n_known long, base_score double, gain double"
 
 
 @dataclass(frozen=True)
 class _Summary:
-    """What every task needs: a table of fixed size, and the ``heavy`` words, which are fewer than the shards."""
+    """What every task needs: a table of fixed size, and the ``heavy`` words, at most four for each shard."""
 
     tokens: int
     distinct: int
@@ -53,7 +56,7 @@ class _Summary:
             partial_counts = map_batches(texts, _count_words, "word long, count long")
             counts = work.store(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
             by_symbol = counts.groupBy(F.pmod("word", F.lit(SYMBOLS))).agg(F.sum("count"), F.count("*")).toArrow()
-            heavy = counts.where(F.col("count") > shard_tokens).toArrow().sort_by("word")
+            heavy = counts.where(F.col("count") > _WORD_SHARE * shard_tokens).toArrow().sort_by("word")
         symbols, tokens, distinct = (column.to_numpy() for column in by_symbol.columns)
         weights = np.bincount(symbols, tokens + 0.5 * distinct, SYMBOLS).astype(np.float32)
         totals = int(tokens.sum()), int(distinct.sum())
@@ -74,7 +77,8 @@ class _Summary:
     def shard_of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         shards, heavy = word >> SYMBOL_BITS, find_sorted(self.heavy, word)
         split = heavy >= 0
-        shards[split] += before[split] % (self.heavy_counts[heavy[split]] // self.shard_tokens + 1)
+        parts = np.ceil(self.heavy_counts / (_WORD_SHARE * self.shard_tokens)).astype(np.int64)
+        shards[split] += before[split] % parts[heavy[split]]
         return shards % self.shards
 
 
@@ -99,10 +103,10 @@ class TrigramModel:
         spark, texts = documents.sparkSession, documents.select("text")
         summary = spark.sparkContext.broadcast(_Summary.of(texts, shard_tokens))
         files, post = ArrayFolder.make(spark, "trigram-model"), Post(summary.value.shards, ("word",), fan_out)
-        counts = gathered(post.send(texts, partial(_count_trigrams, summary), _added_up))
-        written = map_batches(counts, partial(_write_tries, files, summary, discount), "shard long").rdd
-        filled_shards = frozenset(row.shard for row in written.collect())
-        written.cleanShuffleDependencies(blocking=True)
+        counts = gathered(post.send(texts, partial(_count_trigrams, summary), _by_trigram))
+        written = map_batches(counts, partial(_write_tries, files, summary, discount), "shard long")
+        with freeing_shuffles(spark):
+            filled_shards = frozenset(row.shard for row in written.collect())
         return cls(files, filled_shards, summary, post)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -113,32 +117,47 @@ class TrigramModel:
         added up. A model that has seen nothing gives every text 0. No documents give no rows.
         """
         requests = self.post.send(documents.select(doc_id(), "text"), partial(_list_trigrams, self.summary))
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, gain double"
-        return (
-            map_batches(spread(requests), self._answer, schema)
-            .groupBy("doc_id")
-            .agg(
-                F.sum("n_tokens").alias("n_tokens"),
-                F.sum("n_known").alias("n_known"),
-                F.lit(self.summary.value.tokens).cast("long").alias("train_tokens"),
-                F.sum("base_score").alias("base_score"),
-                (F.sum("base_score") + F.sum("gain")).alias("score"),
-            )
+        answers = replace(self.post, runs=()).send(spread(requests), self._answer, _by_document)
+        return map_batches(gathered(answers), _total_answers, _SUMS).select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            F.lit(self.summary.value.tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            (F.col("base_score") + F.col("gain")).alias("score"),
         )
 
-    def _answer(self, batches: Batches) -> Iterator[Columns]:
+    def _answer(self, batches: Batches) -> Iterator[pa.Table]:
         summary: _Summary = self.summary.value
         unigram = summary.unigram
         for shard, parcels in groupby(opened(batches), itemgetter(0)):
             trie = Trie(self.files.load(str(shard)), unigram) if shard in self.filled_shards else None
-            for _, table in parcels:
-                before, word, after = (table[name].to_numpy() for name in _TRIGRAM)
-                counts, gains = trie.look_up(before, word, after) if trie else np.zeros((2, len(word)))
-                heavy = find_sorted(summary.heavy, word)
-                counts[heavy >= 0] = summary.heavy_counts[heavy[heavy >= 0]]
-                ids = table["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-                terms = None, counts > 0, np.log10((counts + 0.5) / summary.total_weight), gains
-                yield ids.dictionary, *(np.bincount(ids.indices.to_numpy(), term) for term in terms)
+            yield _combined((_sum_terms(table, trie, summary) for _, table in parcels), _by_document)
+
+
+def _sum_terms(trigrams: pa.Table, trie: Trie | None, summary: _Summary) -> pa.Table:
+    """What these trigrams add to each document, addressed to the shard that totals it."""
+    before, word, after = (trigrams[name].to_numpy() for name in _TRIGRAM)
+    counts, gains = trie.look_up(before, word, after) if trie else np.zeros((2, len(word)))
+    heavy = find_sorted(summary.heavy, word)
+    counts[heavy >= 0] = summary.heavy_counts[heavy[heavy >= 0]]
+    ids = trigrams["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    total = partial(np.bincount, ids.indices.to_numpy())
+    return pa.table(
+        {
+            "shard": mix(ids.dictionary.fill_null(0).to_numpy().view(np.uint64)) % summary.shards,
+            "doc_id": ids.dictionary,
+            "n_tokens": total(),
+            "n_known": total(counts > 0).astype(np.int64),
+            "base_score": total(np.log10((counts + 0.5) / summary.total_weight)),
+            "gain": total(gains),
+        }
+    )
+
+
+def _total_answers(batches: Batches) -> Iterator[Columns]:
+    for _, parcels in groupby(opened(batches), itemgetter(0)):
+        yield _combined((table for _, table in parcels), _by_document).drop_columns("shard").columns
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
@@ -182,20 +201,34 @@ def _list_trigrams(summary: Broadcast, batches: Batches) -> Iterator[pa.Table]:
         yield _records(summary.value, vocabulary, keys[order], doc_id=block["doc_id"].take(rows))
 
 
-def _added_up(counts: pa.Table) -> pa.Table:
-    summed = counts.group_by(["shard", *_TRIGRAM], use_threads=False).aggregate([("count", "sum")])
-    return summed.rename_columns({"count_sum": "count"}).sort_by("word")
+def _summed(records: pa.Table, keys: list[str]) -> pa.Table:
+    values = [name for name in records.column_names if name not in keys]
+    summed = records.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
+    return summed.rename_columns({f"{name}_sum": name for name in values})
+
+
+def _by_trigram(counts: pa.Table) -> pa.Table:
+    return _summed(counts, ["shard", *_TRIGRAM]).sort_by("word")
+
+
+def _by_document(sums: pa.Table) -> pa.Table:
+    return _summed(sums, ["shard", "doc_id"]).sort_by("doc_id")
+
+
+def _combined(tables: Iterable[pa.Table], combine: Combine) -> pa.Table:
+    """``combine`` of all tables. It also runs whenever what is held has doubled, so memory follows the result."""
+    held: list[pa.Table] = []
+    for table in tables:
+        if held and sum(map(len, held)) >= 2 * len(held[0]):
+            held = [combine(pa.concat_tables(held))]
+        held.append(table)
+    return combine(pa.concat_tables(held))
 
 
 def _write_tries(files: ArrayFolder, summary: Broadcast, discount: float, batches: Batches) -> Iterator[Columns]:
     unigram = summary.value.unigram
     for shard, parcels in groupby(opened(batches), itemgetter(0)):
-        held, room = [], 2 * summary.value.shard_tokens
-        for _, table in parcels:
-            held.append(table)
-            if sum(map(len, held)) > room:
-                held = [_added_up(pa.concat_tables(held))]
-                room = max(room, 2 * len(held[0]))
-        columns = (column.to_numpy() for column in pa.concat_tables(held).select([*_TRIGRAM, "count"]).columns)
+        counts = _combined((table for _, table in parcels), _by_trigram)
+        columns = (counts[name].to_numpy() for name in (*_TRIGRAM, "count"))
         files.save(str(shard), Trie.encode(*columns, unigram, discount))
         yield [[shard]]
