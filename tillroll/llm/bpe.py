@@ -3,8 +3,9 @@
 Tasks cut blocks of texts into words and keep each distinct word of a block once. ``aggregate`` folds the ranked merges
 over a word's bytes, looking ranks up in a literal map, and every text is put together from the ids of its words.
 
-The words that most blocks have in common are folded once for the whole corpus and broadcast, as many as fit
-``spark.tillroll.broadcastBytes``. The rare ones are folded in their block. So texts are never shuffled.
+The words that most blocks have in common are folded once for the whole corpus, into a file that every task maps and
+that is no larger than ``spark.tillroll.broadcastBytes``. The rare ones are folded in their block.
+So texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import offsets
 from tillroll.llm.corpus import doc_id, readable
-from tillroll.llm.storage import workspace
+from tillroll.llm.storage import ArrayFolder, workspace
 from tillroll.llm.tasks import Batches, Columns, map_batches, text_blocks
 from tillroll.runtime import fits_broadcast
 
@@ -81,9 +82,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Of equally ranked merges the leftmost goes first. A null or empty text has no ids, and words may have any length.
     Rows are independent, so null and repeated ids are handed on as they are. No documents give no rows.
     """
-    broadcast, texts = documents.sparkSession.sparkContext.broadcast, documents.select(doc_id(), readable())
-    shared, rank_map = broadcast(vocabulary), _rank_map(vocabulary)
-    common = broadcast(_common_words(texts, shared, rank_map))
+    texts, rank_map = documents.select(doc_id(), readable()), _rank_map(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    common = _fold_common_words(texts, shared, rank_map)
     ids_by_word = F.concat("known", _let(rank_map, lambda ranks: F.transform("unknown", partial(_fold_merges, ranks))))
 
     def assembled(ids: Column, text: Column) -> Column:
@@ -148,8 +149,8 @@ def _fold_merges(rank_map: Column, unranked: Column) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), F.size(unranked) - 2), F.transform(unranked, ranked), merge_best, ids)
 
 
-def _common_words(texts: DataFrame, vocabulary: Broadcast, rank_map: Column) -> pa.Table:
-    """The ``word`` and ``ids`` of the words in most blocks, down to where even one id for each byte would not fit."""
+def _fold_common_words(texts: DataFrame, vocabulary: Broadcast, rank_map: Column) -> ArrayFolder:
+    """Store the words of most blocks with their ids, down to where even one id for each byte would not fit."""
 
     def list_words(batches: Batches) -> Iterator[Columns]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -171,19 +172,37 @@ def _common_words(texts: DataFrame, vocabulary: Broadcast, rank_map: Column) ->
         chosen = recurring.where(F.col("count") > too_rare).select("word")
         words = map_batches(chosen, add_seams, "word string, seams array<long>")
         ids = _let(rank_map, lambda ranks: _fold_merges(ranks, F.col("seams")))
-        return words.select("word", ids.alias("ids")).toArrow()
+        folded, files = work.store(words.select("word", ids.alias("ids"))), ArrayFolder.make(spark, "common-words")
+        map_batches(folded.coalesce(1), partial(_save_words, files), "size long").collect()
+        return files
 
 
-def _word_blocks(vocabulary: Broadcast, common: Broadcast, batches: Batches) -> Iterator[Columns]:
+def _save_words(files: ArrayFolder, batches: Batches) -> Iterator[Columns]:
+    if filled := list(filter(len, batches)):
+        words, ids = (column.combine_chunks() for column in pa.Table.from_batches(filled).columns)
+        data, bounds = _bytes_of(words)
+        arrays = {"bounds": bounds.astype(np.int32), "id_bounds": ids.offsets.to_numpy(), "ids": ids.values.to_numpy()}
+        yield [[files.save("words", {"bytes": data, **arrays})]]
+
+
+def _load_words(files: ArrayFolder) -> tuple[pa.Array, pa.ListArray]:
+    if not files.holds("words"):
+        return pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    arrays = files.load("words")
+    ids = pa.ListArray.from_arrays(arrays["id_bounds"], arrays["ids"])
+    return pa.StringArray.from_buffers(len(ids), pa.py_buffer(arrays["bounds"]), pa.py_buffer(arrays["bytes"])), ids
+
+
+def _word_blocks(vocabulary: Broadcast, common: ArrayFolder, batches: Batches) -> Iterator[Columns]:
     """One row for each block: the ids of its known words, the seams of the others, and its texts as places in both."""
+    common_words, common_ids = _load_words(common)
     for block in text_blocks(batches, _BLOCK_BYTES):
         words, by_text = _split(block["text"])
-        found = pc.index_in(common.value["word"], words)
+        found = pc.index_in(common_words, words)
         is_long = pc.binary_length(words).to_numpy() > _LONGEST_FOLDED
         long_words = words.filter(is_long).cast(pa.binary()).to_pylist()
         by_heap = [_merge_long_word(word, vocabulary.value.ranks) for word in long_words]
-        looked_up = common.value["ids"].filter(found.is_valid())
-        known_ids = pa.concat_arrays([*looked_up.chunks, pa.array(by_heap, looked_up.type)])
+        known_ids = pa.concat_arrays([common_ids.filter(found.is_valid()), pa.array(by_heap, common_ids.type)])
 
         known = np.concatenate([found.drop_null().to_numpy(), np.flatnonzero(is_long)])
         unknown = np.delete(np.arange(len(words)), known)
