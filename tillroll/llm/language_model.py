@@ -6,8 +6,8 @@ and a symbol's probability is shared among its words as their counts are. So no
 
 A trigram belongs to the shard of its middle word, where all that smoothing needs is at hand. Counts travel there to
 build the shard's trie. To score, the trigrams of the texts travel there too, and only sums per document come back. A
-task thus maps one shard at a time, however large the model grows. A word that would crowd its shard is
-split by the word before it, and each part learns what follows it by itself.
+task thus maps one shard at a time, however large the model grows. A word that would crowd its shard is split by the
+word before it, and each part learns what follows it by itself.
 """
 
 from __future__ import annotations
@@ -104,8 +104,8 @@ class TrigramModel:
         summary = spark.sparkContext.broadcast(_Summary.of(texts, shard_tokens))
         files, post = ArrayFolder.make(spark, "trigram-model"), Post(summary.value.shards, ("word",), fan_out)
         counts = gathered(post.send(texts, partial(_count_trigrams, summary), _by_trigram))
-        written = map_batches(counts, partial(_write_tries, files, summary, discount), "shard long")
         with freeing_shuffles(spark):
+            written = map_batches(counts, partial(_write_tries, files, summary, discount), "shard long")
             filled_shards = frozenset(row.shard for row in written.collect())
         return cls(files, filled_shards, summary, post)
 

@@ -78,7 +78,7 @@ def _flattened(arrays: Mapping[str, Any], prefix: str = "") -> Iterator[tuple[st
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of a job in this block when it ends, not at some later garbage collection."""
+    """Frames that are made and run in this block drop their shuffle files at once, not at a garbage collection."""
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, True)
     try:
