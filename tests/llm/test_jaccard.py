@@ -62,14 +62,20 @@ def test_the_matrix_finds_every_link_even_if_grouping_finds_none(spark, monkeypa
     assert_rows(found, brute_force(odd_rows(), width, threshold))
 
 
-def test_huge_groups_and_common_passages_take_few_comparisons(spark, monkeypatch):
-    compared, verify = [], jaccard._Join._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each step that compares whole sets."""
+    counts, verify = [], jaccard._Join._verified
 
     def counting(self, pairs, sets):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(self, pairs, sets)
 
     monkeypatch.setattr(jaccard._Join, "_verified", counting)
+    return counts
+
+
+def test_huge_groups_and_common_passages_take_few_comparisons(spark, compared):
     original, passage = prose(150, 0), prose(80, 1)
     near = [(n, edited(original, 1, n)) for n in range(1_000)]
     apart = [(n, f"{passage} {prose(12, n)}") for n in range(1_000, 2_000)]
@@ -78,5 +84,12 @@ def test_huge_groups_and_common_passages_take_few_comparisons(spark, monkeypatch
     assert sum(compared) < 8 * 2_000
 
 
+def test_a_family_whose_original_is_missing_takes_few_comparisons(spark, compared):
+    # With three edits a text is linked with the original, but hardly ever with another such text.
+    rows = [(n, edited(prose(150, 0), 3 + n % 2, n)) for n in range(600)]
+    assert_rows(jaccard.near_duplicates(documents_frame(spark, rows)), brute_force(rows, 5, 0.8))
+    assert sum(compared) < 8 * len(rows)
+
+
 def test_no_documents(spark):
     assert_rows(jaccard.drop_near_duplicates(documents_frame(spark, [])), [])

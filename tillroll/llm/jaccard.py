@@ -6,9 +6,12 @@ After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search", 202
    its min-hash buckets, and the links so proven form the groups. A group is thus connected already and needs no pairs
    within it, however large it is. Grouping only saves work: the next steps find whatever it missed.
 2. **Matrix.** A group's row is the union of its members' tokens. A part of the columns shows that most groups have too
-   many tokens of their own to link with anything outside. The rows of all other groups are stored whole.
-3. **Bounds.** A document looks up its rarest tokens. Its overlap with any member of a group is at most its hits in that
-   group's row plus the tokens that it did not look up, so widely shared passages are hardly ever touched.
+   many tokens of their own to link with anything outside. The other rows are stored, with every column in which
+   a document may have to find them.
+3. **Bounds.** A document looks up its rarest tokens, so widely shared passages are hardly ever touched. Its overlap
+   with any member of a group is at most its hits in the rare columns of that group's row plus its common tokens, and
+   at most what both have left from their first hit on (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+   Detection", 2008; Sandes et al., "Bitmap Filter", 2020).
 4. **Opening.** Only where the bound reaches the threshold are members of the group compared with the document.
 
 Counts are combined before they are shuffled. Joins go through ``lookup`` or are between stored tables, where adaptive
@@ -134,72 +137,107 @@ class _Join:
         extents = sets.groupBy("group").agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
         marks = F.monotonically_increasing_id().alias("rank"), (F.col("members") == 1).alias("lone")
         ranked = lookup(sets, extents.orderBy("members", "smallest", "group").select("group", *marks), ["group"])
-        qualifying = self.work.store(self._qualifying(ranked))
+        entries = self.work.store(self._rare_entries(ranked))
+        qualifying = self.work.store(self._qualifying(entries))
 
         # One link joins two groups, so one member is tried first, which mostly spares opening the group.
         settled = self.work.store(self._verified(qualifying.select("source", "target", "a", "b"), sets))
-        unsettled = self.work.store(qualifying.join(settled, ["source", "target"], "anti").drop("b"))
-        targets = unsettled.select("target").distinct()
-        holders = lookup(sets.withColumnRenamed("group", "target"), targets, ["target"], "semi")
-        opened = unsettled.withColumn("token", F.explode("needed")).join(
-            holders.select("target", "size", F.explode("tokens").alias("token"), F.col("doc_id").alias("b")),
-            ["target", "size", "token"],
+        unsettled = self.work.store(qualifying.where(~F.col("lone")).join(settled, ["source", "target"], "anti"))
+        opened = (
+            unsettled.select("source", "a", "size", "target", "row_size", F.inline("needed"))
+            .join(_as_cells(entries), ["target", "row_size", "token"])
+            .where(self._may_begin_link())
         )
         late = self.work.store(self._verified(opened.select(settled.columns).distinct(), sets))
         return settled.union(late).select("source", "target").toDF("a", "b")
 
-    def _qualifying(self, sets: DataFrame) -> DataFrame:
-        """Each document ``a`` of a group ``source``, with the rows of the matrix that its bound does not rule out.
+    def _rare_entries(self, sets: DataFrame) -> DataFrame:
+        """The tokens by which a set meets other groups: ``cheap`` ones, and those that may be the rarest of a link.
 
-        A row is the union of the sets of one ``size`` in a group ``target``, and ``b`` is one of them. Only those that
-        hold one of the ``needed`` tokens can be linked with the document.
+        A token's tail is itself and the more common tokens of its set. ``tail`` counts them, ``costly`` those that are
+        not cheap, and each flips one bit of ``parity``. No overlap that needs the token is larger than its ``reach``.
+        """
+        entries = sets.select("query", "rank", "size", F.explode("tokens").alias("token"))
+        unions = entries.drop("query").distinct()
+        columns = unions.groupBy("token").agg(
+            F.count("*").alias("holders"), F.min("rank").alias("lowest"), F.max("rank").alias("highest")
+        )
+        shared = self.work.store(columns.where(F.col("lowest") < F.col("highest")).drop("lowest")).hint("merge")
+
+        common_first = Window.partitionBy("query").orderBy(F.desc("holders"), "token")
+        tail = common_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("token").bitwiseAND(63).cast("int"))
+        return (
+            entries.join(shared, "token")
+            .select(
+                "query",
+                "size",
+                "token",
+                "highest",
+                (F.col("holders") <= _CHEAP_COLUMN).alias("cheap"),
+                F.count("*").over(tail).alias("tail"),
+                F.count_if(F.col("holders") > _CHEAP_COLUMN).over(tail).alias("costly"),
+                F.bit_xor(bit).over(tail).alias("parity"),
+                F.count("*").over(whole).alias("reach"),
+            )
+            .withColumn("reach", F.when(F.col("cheap"), F.col("reach")).otherwise(F.col("tail")))
+            .where(F.col("size") - F.col("reach") <= _misses(F.col("size"), self.threshold))
+            .join(sets.drop("size", "tokens"), "query")
+        )
+
+    def _qualifying(self, entries: DataFrame) -> DataFrame:
+        """Each document ``a`` of a group ``source``, with the rows of the matrix that its bounds do not rule out.
+
+        A row is the union of the sets of one ``row_size`` in a group ``target``, and ``b`` is one of them. Only those
+        that hold one of the ``needed`` tokens can be linked with the document.
 
         A document asks only groups that outrank its own, by members and then by size. So the members of a huge group
         ask nobody, and a group of one is asked only by documents that are no larger, which may miss fewer tokens.
         """
-        entries = sets.withColumn("token", F.explode("tokens"))
-        row = [F.col(own).alias(name) for own, name in (("rank", "held_by"), ("group", "target"), ("size", "row_size"))]
-        matrix = self.work.store(entries.groupBy("token", "lone", *row).agg(F.min("doc_id").alias("b")))
-        columns = matrix.groupBy("token").agg(
-            F.count("*").alias("holders"), F.min("held_by").alias("lowest"), F.max("held_by").alias("highest")
+        parity = F.min("row_parity")
+        matrix = self.work.store(
+            _as_cells(entries)
+            .groupBy("token", "lone", "held_by", "target", "row_size")
+            .agg(
+                F.max_by("b", "row_tail").alias("b"),
+                F.max("row_tail").alias("row_tail"),
+                F.when(parity == F.max("row_parity"), parity).alias("row_parity"),
+            )
         )
-        shared = self.work.store(columns.where(F.col("lowest") < F.col("highest")).drop("lowest")).hint("merge")
-        askable = entries.join(shared, "token").where(F.col("highest") > F.col("rank"))
-
-        query, size = Window.partitionBy("query"), F.col("size")
-        absent = size - F.count("*").over(query)
+        size, is_needed = F.col("size"), self._may_begin_link()
         against_larger = _misses(size, 2 * self.threshold / (1 + self.threshold))
         misses = F.when(F.col("lone"), against_larger).otherwise(_misses(size, self.threshold))
-        probes = self.work.store(
-            askable.withColumns(
-                {
-                    "absent": absent,
-                    "place": absent + F.row_number().over(query.orderBy("holders", "token")),
-                    "cheap": absent + F.count_if(F.col("holders") <= _CHEAP_COLUMN).over(query),
-                }
-            )
+        probes = (
+            entries.where(F.col("highest") > F.col("rank"))
             # From here on ``lone`` is the kind of group that is asked.
             .withColumn("lone", F.explode(F.array_distinct(F.array(F.lit(False), "lone"))))
-            .withColumn("asked", F.greatest(misses + 1, "cheap"))
-            .where((F.col("absent") <= misses) & (F.col("place") <= F.col("asked")))
-            .select("token", "lone", "query", "rank", "size", "place", "asked")
+            .where(size - F.col("reach") <= misses)
+            .withColumnsRenamed({"group": "source", "doc_id": "a"})
         )
-        is_needed = self._similar(size - F.col("place") + 1, size, F.col("row_size"))
-        overlap = F.least(F.col("hits") + size - F.col("asked"), F.col("row_size"))
         return (
             probes.join(matrix, ["token", "lone"])
-            .where(F.col("held_by") > F.col("rank"))
-            .groupBy("query", "size", "asked", "target", "row_size")
+            .where((F.col("held_by") > F.col("rank")) & (F.col("cheap") | is_needed))
+            .groupBy("query", "source", "a", "size", "target", "row_size", "lone")
             .agg(
-                F.count("*").alias("hits"),
-                F.min_by("b", "place").alias("b"),
-                F.collect_list(F.when(is_needed, F.col("token"))).alias("needed"),
+                (F.count_if("cheap") + F.max("costly")).alias("overlap"),
+                F.max_by("b", "tail").alias("b"),
+                F.collect_list(F.when(is_needed, F.struct("token", "tail", "parity"))).alias("needed"),
             )
-            .where(self._similar(overlap, size, F.col("row_size")))
-            .join(sets.select("query", F.col("doc_id").alias("a"), F.col("group").alias("source")), "query")
-            .select("source", "a", "target", F.col("row_size").alias("size"), "b", "needed")
+            .where((F.size("needed") > 0) & self._similar(F.col("overlap"), size, F.col("row_size")))
+            .drop("query", "overlap")
         )
 
+    def _may_begin_link(self) -> Column:
+        """Whether a document's token can be the rarest one that it shares with a linked set of a row.
+
+        Their overlap then lies within both tails, and each bit in which the parities differ is a token of only one.
+        """
+        tail, row_tail = F.col("tail"), F.col("row_tail")
+        unshared = F.zeroifnull(F.bit_count(F.col("parity").bitwiseXOR(F.col("row_parity"))))
+        overlap = F.least(tail, row_tail, F.shiftright(tail + row_tail - unshared, 1))
+        return self._similar(overlap, F.col("size"), F.col("row_size"))
+
     def _sets(self, members: DataFrame, share: float = 1.0) -> DataFrame:
         """The ``size`` of each member's set, and those of its ``tokens`` that lie in that share of all columns."""
         texts = lookup(self.documents, members, ["doc_id"], "inner")
@@ -217,6 +255,12 @@ class _Join:
         return overlap * (least + whole) >= (size + other_size) * least
 
 
+def _as_cells(entries: DataFrame) -> DataFrame:
+    """The entries under the names that they have on the side that is asked."""
+    cells = entries.select("token", "lone", "rank", "group", "doc_id", "size", "tail", "parity")
+    return cells.toDF("token", "lone", "held_by", "target", "b", "row_size", "row_tail", "row_parity")
+
+
 def _misses(size: Column, shared: Fraction) -> Column:
     """How many tokens of a set an overlap may lack that has to hold this share of them."""
     return F.call_function("div", size * (shared.denominator - shared.numerator), F.lit(shared.denominator))
