@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.memory import release_native_memory
 from tillroll.runtime import shared_folder, stored
 from tillroll.sources.folders import OwnFolder, absolute
 
@@ -103,9 +104,14 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
-    """A new folder that is removed when the block ends, so a result must be checkpointed before that."""
+    """A new folder that is removed when the block ends, so a result must be checkpointed before that.
+
+    Such a block runs many jobs, so unused memory is given back before and after it.
+    """
+    release_native_memory(spark)
     folder = OwnFolder.make(spark, shared_folder(spark), label)
     try:
         yield Workspace(folder)
     finally:
         folder.remove()
+    release_native_memory(spark)
