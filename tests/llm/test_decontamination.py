@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -102,3 +104,36 @@ def test_odd_rows(spark, any_scale):
 def test_clean_documents_stay_with_all_their_columns(spark, rows, items, kept):
     documents, benchmark = documents_frame(spark, rows), benchmark_frame(spark, items)
     assert_rows(decontamination.drop_contaminated(documents, benchmark), unchanged(kept))
+
+
+def brute_force(rows, items, threshold=0.6):
+    def shingles(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    holders = Counter(shingle for _, text in items for shingle in shingles(text.split()))
+    for (doc_id, text), (item_id, item) in product(rows, items):
+        words, wanted = text.split(), item.split()
+        weights = {shingle: math.log1p(len(items) / holders[shingle]) for shingle in shingles(wanted)}
+        stretches = (words[start : start + len(wanted) + len(wanted) // 4 * 2] for start in range(len(words)))
+        best = max(sum(weights[shingle] for shingle in shingles(stretch) & weights.keys()) for stretch in stretches)
+        if (similarity := round(best / sum(weights.values()), 9)) >= threshold:
+            yield (doc_id, item_id), similarity
+
+
+def test_shortened_edited_and_scattered_copies_equal_brute_force(spark, any_scale):
+    items = [(n, f"{'answer with one word ' * (n % 2)}{prose(15 + 4 * n, n)}") for n in range(12)]
+
+    def copies(text):
+        words = text.split()
+        front, back = " ".join(words[: len(words) // 2]), " ".join(words[len(words) // 2 :])
+        yield from (" ".join(words[: len(words) * tenths // 10]) for tenths in (6, 7, 8))
+        yield from (edited(text, edits, edits) for edits in range(1, 6))
+        yield from (f"{front} {prose(gap, 500)} {back}" for gap in (3, 15, 30, 90))
+        yield from (f"{back} {front}", f"{front} {front} {front}", f"{front} {prose(9, 501)} {text}")
+
+    changed = [copy for _, text in items for copy in copies(text)]
+    rows = [(n, f"{prose(n % 7, 1000 + n)} {copy} {prose(n % 3, 2000)}") for n, copy in enumerate(changed)]
+    found = rows_of(decontamination.find_leaks(documents_frame(spark, rows), benchmark_frame(spark, items)))
+    expected = dict(brute_force(rows, items))
+    assert len(found) == len(expected)
+    assert {(doc_id, item_id): similarity for doc_id, item_id, similarity in found} == pytest.approx(expected)

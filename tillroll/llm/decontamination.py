@@ -1,14 +1,14 @@
-"""Benchmark items that have leaked into documents, found by SimHash windows and proven by weighted shingles.
+"""Benchmark items that have leaked into documents, found by an exact join of weighted shingles.
 
-1. An item gets the largest of ``WINDOW_SIZES`` that leaves three of its words over, and the SimHash of each of its
-   windows of that size is indexed. Documents get windows of all sizes in use at every fourth word. So wherever an
-   item is copied, one window of the document has exactly the words of an indexed one.
-2. A fingerprint is four blocks of 16 bits. Two that differ in at most ``radius`` bits differ in at most
-   ``radius // 4`` bits of some block, and the index lists all such neighbours of its blocks. Equi-joins therefore find
-   every fingerprint within the radius (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
-3. A candidate tells where the item would begin. The item's shingles are sought in that stretch of the document.
+1. The shingle at every word of a document is looked up in an index of the items. The index leaves out an item's
+   commonest shingles, such as a template's, as long as they weigh less than half the threshold. So a document that
+   reaches the threshold has the other half in indexed shingles, which makes it a candidate.
+2. All shingles of the item are then located in the candidate, and a running sum gives the weight of every stretch.
 
-Only built-in functions are used, and nothing but candidates is shuffled.
+Only built-in functions are used. While the index fits a broadcast, nothing but matches is shuffled.
+
+``window_fingerprints`` and ``within_radius`` search by SimHash instead (Norouzi et al., "Fast Search in Hamming Space
+with Multi-Index Hashing", 2012). ``find_leaks`` does not use them, as no radius covers all that reaches its threshold.
 """
 
 from __future__ import annotations
@@ -25,37 +25,36 @@ from tillroll.operators.joins import lookup, union_all
 from tillroll.runtime import BROADCAST_BYTES, Measured, checkpoint, fits_broadcast, measured_checkpoint
 
 WINDOW_SIZES = (4, 8, 12, 16, 24, 32, 40, 48, 64)
-_STRIDE = 4
-MIN_ITEM_WORDS = WINDOW_SIZES[0] + _STRIDE - 1
+MIN_ITEM_WORDS = 7
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-_SHORT_WORD = 3
+_DIGITS = 9
 # Kana and Chinese characters, which are written without spaces and so count as a word each.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
 
-def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, radius: int = 7, shingle_words: int = 3, threshold: float = 0.6
-) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, shingle_words: int = 3, threshold: float = 0.6) -> DataFrame:
     """``doc_id``, ``item_id`` and ``similarity`` for every item of ``benchmark`` that a document holds.
 
     Words are runs of letters and digits in lower case, so layout and punctuation do not matter. The similarity is the
     share of the item's shingles that one stretch of the document holds, each weighted by its rarity among the items.
-    It must reach ``threshold``. A whole copy is always found, an edited one if a window stays within ``radius`` bits.
+    A stretch is a quarter longer than the item at either end, which leaves room for inserted words. The best stretch
+    counts, and every pair that reaches ``threshold`` is found.
 
     Texts and items of any length are read whole. An item that is null or has under ``MIN_ITEM_WORDS`` words is no
     evidence of a leak and matches nothing, and so does a null text. Rows with the same id, null included, count as one
     document or item with the best similarity of its texts. If either table is empty, so is the result.
     """
-    if not 1 <= shingle_words <= WINDOW_SIZES[0] or not 0 <= radius < 3 * _BLOCKS:
-        raise ValueError(f"Shingles take 1 to {WINDOW_SIZES[0]} words, and the radius 0 to {3 * _BLOCKS - 1} bits.")
-    worded = benchmark.select("item_id", _word_hashes().alias("words")).where(F.size("words") >= MIN_ITEM_WORDS)
+    if not 1 <= shingle_words <= WINDOW_SIZES[0]:
+        raise ValueError(f"Shingles take 1 to {WINDOW_SIZES[0]} words.")
+    worded = benchmark.select("item_id", _words()).where(F.size("words") >= MIN_ITEM_WORDS)
     named = checkpoint(worded.withColumn("item", F.xxhash64("words")))
     items = checkpoint(named.select("item", "words").distinct())
     texts = documents.select(F.struct(doc_id(), F.xxhash64("text").alias("variant")).alias("document"), "text")
 
-    found = _similarities(_candidates(texts, items, radius), texts, items, shingle_words)
+    widths, shares = [shingle_words], checkpoint(_shingle_shares(items, shingle_words))
+    found = _similarities(checkpoint(_candidates(texts, shares, widths, threshold)), texts, shares, widths)
     return (
         found.where(F.col("similarity") >= threshold)
         .join(named.select("item", "item_id"), "item")
@@ -80,17 +79,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: flo
     return without_documents(documents, find_leaks(documents, benchmark, **options))
 
 
-def _word_hashes() -> Column:
-    """A hash for each word of ``text``, which is odd if the word is short."""
-
-    def hashed(word: Column) -> Column:
-        return F.shiftleft(F.xxhash64(word), 1).bitwiseOR((F.length(word) <= _SHORT_WORD).cast("long"))
-
-    return F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), hashed)
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words")
 
 
 def _feature(place: int) -> Column:
-    """The hash of a window's word, mixed with the one before if it is short.
+    """The hash of a window's word, mixed with the one before if it is odd, which marks a short word.
 
     Short words are the frequent ones. Taken alone, they would make all windows of a language look alike.
     """
@@ -188,46 +182,62 @@ def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFr
     return union_all(checkpoint(search(index.frame.where(part_of == number))) for number in range(parts))
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Each ``document`` with the ``places`` (``item``, its ``length``, the word ``origin``) where an item may stand."""
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _STRIDE - 1 <= F.size("words"))
-    shapes = items.select("item", F.size("words").alias("length"), F.array_max(fitting).alias("size"))
-    sizes = sorted(shapes.agg(F.collect_set("size")).first()[0]) or WINDOW_SIZES[:1]
-    indexed = checkpoint(window_fingerprints(items, "item", sizes, 1).join(shapes, ["item", "size"]))
-
-    windows = window_fingerprints(texts.select("document", _word_hashes().alias("words")), "document", sizes, _STRIDE)
-    matched = within_radius(windows, indexed, radius).select("document", "start", "size", "match")
-    return (
-        matched.join(indexed.withColumnsRenamed({"fingerprint": "match", "start": "offset"}), ["size", "match"])
-        .select("document", F.struct("item", "length", (F.col("start") - F.col("offset")).alias("origin")).alias("at"))
-        .groupBy("document")
-        .agg(F.collect_set("at").alias("places"))
-    )
+def _shingle(start: Column, width: int) -> Column:
+    """The hash of ``width`` of the ``words``, or of as many as are left."""
+    return F.xxhash64(*(F.get("words", start + n) for n in range(width)))
 
 
-def _shingles(words: Column, width: int) -> Column:
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(*(words[at + n] for n in range(width)))))
+def _shingled(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each ``document`` with the ``shingle`` of each width at every ``start``."""
+    starts = F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1)))
+    shingles = F.explode(F.array(*(_shingle(F.col("start"), width) for width in widths)))
+    placed = texts.select("document", _words()).withColumn("start", starts)
+    return placed.select("document", "start", shingles.alias("shingle"))
 
 
 def _shingle_shares(items: DataFrame, width: int) -> DataFrame:
-    """Each ``shingle`` of an ``item`` with its ``share`` of the item's weight, by inverse item frequency."""
-    held = items.select("item", F.explode(_shingles(F.col("words"), width)).alias("shingle"))
+    """Each ``shingle`` of an ``item`` with its ``share`` of the item's weight, by inverse item frequency, and the
+    ``span``: how many shingles begin in a stretch.
+    """
+    count = F.size("words") - width + 1
+    shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), count - 1), lambda start: _shingle(start, width)))
+    span = count + 2 * F.shiftright(F.size("words"), 2)
+    held = items.select("item", span.alias("span"), F.explode(shingles).alias("shingle"))
     weights = held.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("item"))
-    return lookup(held, weights, ["shingle"]).select("item", "shingle", share.alias("share"))
-
-
-def _similarities(candidates: DataFrame, texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    suspects = lookup(texts, candidates, ["document"], "inner")
-    placed = suspects.withColumn("words", _word_hashes()).select("document", "words", F.inline("places"))
-    # A quarter of the item's length on either side leaves room for inserted words.
-    margin = F.shiftright("length", 2)
-    first = F.greatest(F.col("origin") - margin, F.lit(0))
-    stretch = F.slice("words", first + 1, F.col("origin") + F.col("length") + margin - first)
-    candidate = ["document", "item", "origin"]
-    # Repeated rows give the same stretch, which must count once.
-    stretches = placed.select(*candidate, stretch.alias("words")).distinct()
-    shingled = stretches.select(*candidate, F.explode(_shingles(F.col("words"), width)).alias("shingle"))
-    shared = lookup(shingled, _shingle_shares(items, width), ["item", "shingle"], "inner")
-    return shared.groupBy(candidate).agg(F.round(F.sum("share"), 9).alias("similarity"))
+    return lookup(held, weights, ["shingle"]).select("item", "span", "shingle", share.alias("share"))
+
+
+def _candidates(texts: DataFrame, shares: DataFrame, widths: Sequence[int], threshold: float) -> DataFrame:
+    """Every ``document`` and ``item`` whose similarity may reach ``threshold``."""
+    half = threshold / 2 - 10**-_DIGITS
+    index = (
+        shares.withColumn("so_far", F.sum("share").over(Window.partitionBy("item").orderBy("share", "shingle")))
+        .where(F.col("so_far") >= half)
+        .groupBy("shingle")
+        .agg(F.collect_list(F.struct("item", "share")).alias("holders"))
+    )
+    matches = lookup(_shingled(texts, widths), index, ["shingle"], "inner").select("document", F.inline("holders"))
+    summed = matches.groupBy("document", "item").agg(F.sum("share").alias("share"))
+    return summed.where(F.col("share") >= half).drop("share")
+
+
+def _similarities(candidates: DataFrame, texts: DataFrame, shares: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``similarity`` of each candidate's best stretch."""
+    pair, start, share = ["document", "item"], F.col("start"), F.col("share")
+    suspects = lookup(texts, candidates.select("document").distinct(), ["document"], "inner")
+    # Repeated rows give the same matches, which must count once.
+    matches = lookup(_shingled(suspects, widths), shares.select("shingle").distinct(), ["shingle"], "inner").distinct()
+    shared = matches.join(candidates.join(shares, "item").hint("merge"), ["document", "shingle"])
+
+    # A match counts in the stretches that reach it and begin after the match before it of the same shingle.
+    earlier = F.lag(start).over(Window.partitionBy(*pair, "shingle").orderBy(start))
+    enters = F.struct(F.col("first").alias("stretch"), share.alias("change"))
+    leaves = F.struct((start + 1).alias("stretch"), (-share).alias("change"))
+    return (
+        shared.withColumn("first", F.greatest(earlier, start - F.col("span")) + 1)
+        .select(*pair, F.inline(F.array(enters, leaves)))
+        .withColumn("held", F.sum("change").over(Window.partitionBy(*pair).orderBy("stretch")))
+        .groupBy(pair)
+        .agg(F.round(F.max("held"), _DIGITS).alias("similarity"))
+    )
