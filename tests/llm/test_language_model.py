@@ -1,4 +1,4 @@
-"""The tries give the scores of the same model kept in plain dictionaries, up to quantisation."""
+"""The tries give the scores of the same model kept in plain dictionaries."""
 
 from __future__ import annotations
 
@@ -78,3 +78,12 @@ def test_no_documents(spark):
     model = TrigramModel.fit(documents_frame(spark, []))
     assert_rows(model.score(documents_frame(spark, [])), [])
     assert_rows(model.score(documents_frame(spark, [(1, "a b")])), [(1, 3, 0, 0, 0.0, 0.0)])
+
+
+@pytest.mark.parametrize(("discount", "shard_tokens"), [(1.0, 100), (0.6, 400), (1.0, 1_000_000)])
+def test_scores_do_not_depend_on_how_words_are_split(spark, discount, shard_tokens):
+    rows = [*TRAINING, *UNSEEN, (300, "w1 hot w2 hot w3 hot never hot seen w1")]
+    model = TrigramModel.fit(documents_frame(spark, TRAINING), discount, shard_tokens)
+    scores = dict(rows_of(model.score(documents_frame(spark, rows)).select("doc_id", "score")))
+    expected, _ = brute_force(TRAINING, rows, discount)
+    assert scores == pytest.approx({doc_id: sums["score"] for doc_id, sums in expected.items()}, rel=1e-6)

@@ -7,14 +7,15 @@ and a symbol's probability is shared among its words as their counts are. So no
 A trigram belongs to the shard of its middle word, where all that smoothing needs is at hand. Counts travel there to
 build the shard's trie. To score, the trigrams of the texts travel there too, and only sums per document come back. A
 task thus maps one shard at a time, however large the model grows. A word that would crowd its shard is split by the
-word before it, and each part learns what follows it by itself.
+word before it, which leaves the context of every trigram whole. Its bigrams are added up over all parts, in a trie of
+their own that each part consults.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import begins_run, find_sorted, mix, offsets
+from tillroll.llm.arrays import begins_run, find_sorted, mix, offsets, places_by_value
 from tillroll.llm.corpus import doc_id
 from tillroll.llm.ngram_trie import SYMBOL_BITS, SYMBOLS, Trie
 from tillroll.llm.parcels import Combine, Post, gathered, opened, spread
@@ -41,7 +42,10 @@ _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, gain doubl
 
 @dataclass(frozen=True)
 class _Summary:
-    """What every task needs: a table of fixed size, and the ``heavy`` words, at most four for each shard."""
+    """What every task needs: a table of fixed size, and the ``heavy`` words, at most four for each shard.
+
+    The bigrams of the n-th heavy word have the n-th address after the shards.
+    """
 
     tokens: int
     distinct: int
@@ -58,7 +62,7 @@ class _Summary:
             by_symbol = counts.groupBy(F.pmod("word", F.lit(SYMBOLS))).agg(F.sum("count"), F.count("*")).toArrow()
             heavy = counts.where(F.col("count") > _WORD_SHARE * shard_tokens).toArrow().sort_by("word")
         symbols, tokens, distinct = (column.to_numpy() for column in by_symbol.columns)
-        weights = np.bincount(symbols, tokens + 0.5 * distinct, SYMBOLS).astype(np.float32)
+        weights = np.maximum(np.bincount(symbols, tokens + 0.5 * distinct, SYMBOLS), 0.5)
         totals = int(tokens.sum()), int(distinct.sum())
         return cls(*totals, shard_tokens, weights, heavy["word"].to_numpy(), heavy["count"].to_numpy())
 
@@ -102,7 +106,8 @@ class TrigramModel:
             raise ValueError("The discount must be above 0 and at most 1.")
         spark, texts = documents.sparkSession, documents.select("text")
         summary = spark.sparkContext.broadcast(_Summary.of(texts, shard_tokens))
-        files, post = ArrayFolder.make(spark, "trigram-model"), Post(summary.value.shards, ("word",), fan_out)
+        files = ArrayFolder.make(spark, "trigram-model")
+        post = Post(summary.value.shards + len(summary.value.heavy), ("word",), fan_out)
         counts = gathered(post.send(texts, partial(_count_trigrams, summary), _by_trigram))
         with freeing_shuffles(spark):
             written = map_batches(counts, partial(_write_tries, files, summary, discount), "shard long")
@@ -129,17 +134,29 @@ class TrigramModel:
 
     def _answer(self, batches: Batches) -> Iterator[pa.Table]:
         summary: _Summary = self.summary.value
-        unigram = summary.unigram
         for shard, parcels in groupby(opened(batches), itemgetter(0)):
-            trie = Trie(self.files.load(str(shard)), unigram) if shard in self.filled_shards else None
-            yield _combined((_sum_terms(table, trie, summary) for _, table in parcels), _by_document)
+            tries_of = cache(self._tries)
+            yield _combined((_sum_terms(table, shard, tries_of, summary) for _, table in parcels), _by_document)
+
+    def _tries(self, shard: int) -> dict[str, Trie]:
+        stored = self.files.load(str(shard)) if shard in self.filled_shards else {}
+        return {name: arrays if name == "words" else Trie(arrays) for name, arrays in stored.items()}
 
 
-def _sum_terms(trigrams: pa.Table, trie: Trie | None, summary: _Summary) -> pa.Table:
+def _sum_terms(
+    trigrams: pa.Table, shard: int, tries_of: Callable[[int], dict[str, Trie]], summary: _Summary
+) -> pa.Table:
     """What these trigrams add to each document, addressed to the shard that totals it."""
     before, word, after = (trigrams[name].to_numpy() for name in _TRIGRAM)
-    counts, gains = trie.look_up(before, word, after) if trie else np.zeros((2, len(word)))
-    heavy = find_sorted(summary.heavy, word)
+    heavy, counts = find_sorted(summary.heavy, word), np.zeros(len(word))
+    unigram = summary.unigram[after]
+    smoothed = unigram.copy()
+    for number, rows in places_by_value(heavy):
+        if tries := tries_of(shard if number < 0 else summary.shards + number):
+            smoothed[rows] = tries["bigrams"].smooth(np.zeros_like(rows), word[rows], after[rows], unigram[rows])
+    if tries := tries_of(shard):
+        smoothed = tries["trigrams"].smooth(before, word, after, smoothed)
+        counts = np.append(tries["words"]["counts"], 0)[find_sorted(tries["words"]["hashes"], word)]
     counts[heavy >= 0] = summary.heavy_counts[heavy[heavy >= 0]]
     ids = trigrams["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode")
     total = partial(np.bincount, ids.indices.to_numpy())
@@ -150,7 +167,7 @@ def _sum_terms(trigrams: pa.Table, trie: Trie | None, summary: _Summary) -> pa.T
             "n_tokens": total(),
             "n_known": total(counts > 0).astype(np.int64),
             "base_score": total(np.log10((counts + 0.5) / summary.total_weight)),
-            "gain": total(gains),
+            "gain": total(np.log10(smoothed / unigram)),
         }
     )
 
@@ -190,7 +207,16 @@ def _count_trigrams(summary: Broadcast, batches: Batches) -> Iterator[pa.Table]:
         vocabulary, keys, _ = _trigram_keys(block["text"])
         keys.sort()
         firsts = np.flatnonzero(begins_run(keys))
-        yield _records(summary.value, vocabulary, keys[firsts], count=np.diff(firsts, append=len(keys)))
+        counts = _records(summary.value, vocabulary, keys[firsts], count=np.diff(firsts, append=len(keys)))
+        yield pa.concat_tables([counts, _heavy_bigrams(summary.value, counts)])
+
+
+def _heavy_bigrams(summary: _Summary, counts: pa.Table) -> pa.Table:
+    """The ``counts`` of the heavy words, added up over the words before them."""
+    heavy = find_sorted(summary.heavy, counts["word"].to_numpy())
+    columns = {name: counts[name].to_numpy()[heavy >= 0] for name in counts.column_names}
+    columns |= {"shard": summary.shards + heavy[heavy >= 0], "before": np.zeros_like(columns["before"])}
+    return _by_trigram(pa.table(columns)).sort_by([("word", "ascending"), ("after", "ascending")])
 
 
 def _list_trigrams(summary: Broadcast, batches: Batches) -> Iterator[pa.Table]:
@@ -226,9 +252,13 @@ def _combined(tables: Iterable[pa.Table], combine: Combine) -> pa.Table:
 
 
 def _write_tries(files: ArrayFolder, summary: Broadcast, discount: float, batches: Batches) -> Iterator[Columns]:
-    unigram = summary.value.unigram
     for shard, parcels in groupby(opened(batches), itemgetter(0)):
         counts = _combined((table for _, table in parcels), _by_trigram)
-        columns = (counts[name].to_numpy() for name in (*_TRIGRAM, "count"))
-        files.save(str(shard), Trie.encode(*columns, unigram, discount))
+        before, word, after, count = (counts[name].to_numpy() for name in (*_TRIGRAM, "count"))
+        tries = {"bigrams": Trie.encode(np.zeros_like(before), word, after, count, discount)}
+        if shard < summary.value.shards:
+            tries["trigrams"] = Trie.encode(before, word, after, count, discount)
+            hashes, node = np.unique(word, return_inverse=True)
+            tries["words"] = {"hashes": hashes, "counts": np.bincount(node, count)}
+        files.save(str(shard), tries)
         yield [[shard]]

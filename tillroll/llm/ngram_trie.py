@@ -1,7 +1,8 @@
-"""One shard of a trigram model, as a trie of Elias-Fano levels.
+"""One order of one shard of an n-gram model, as a trie of Elias-Fano levels.
 
 After Pibiri and Venturini, "Handling Massive N-Gram Datasets Efficiently", 2019. The root level lists words. Under a
-word hang the symbols that follow it and the symbols that precede it, and under the latter, those that follow both.
+word hang the symbols that precede it, and under each of these, those that follow both. Counts are stored exactly, so a
+probability does not depend on what else the trie holds.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ SYMBOLS = 2**SYMBOL_BITS
 
 
 class Level:
-    """The children of the nodes above: a symbol and a log10 value in eight bits for each.
+    """The children of the nodes above, each with a symbol.
 
     Pointers give each parent's range of children. A child is stored as its symbol plus the last entry of the range
     before, which makes the whole level one increasing sequence.
@@ -27,17 +28,15 @@ class Level:
 
     def __init__(self, arrays: Mapping[str, Any]) -> None:
         self._pointers, self._entries = EliasFano(arrays["pointers"]), EliasFano(arrays["entries"])
-        self._values = arrays["values"]
 
     @staticmethod
-    def encode(keys: np.ndarray, parents: int, values: np.ndarray) -> dict[str, Any]:
-        """``keys`` are sorted and distinct, each a parent's number above a symbol."""
-        owners, steps = keys >> SYMBOL_BITS, keys % SYMBOLS + 1
+    def encode(keys: np.ndarray, parents: int, symbols: int) -> dict[str, Any]:
+        """``keys`` are sorted and distinct, each a parent's number times ``symbols`` plus a symbol."""
+        owners, steps = keys // symbols, keys % symbols + 1
         gaps = np.where(begins_run(owners), steps, np.diff(steps, prepend=0))
         return {
             "pointers": EliasFano.of(offsets(np.bincount(owners, minlength=parents))).arrays,
             "entries": EliasFano.of(offsets(gaps)).arrays,
-            "values": _quantised(values),
         }
 
     def find(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -52,80 +51,51 @@ class Level:
         children[asked[found]] = places[found] - 1
         return children
 
-    def values(self, children: np.ndarray) -> np.ndarray:
-        return _restored(self._values, children)
-
-
-def _quantised(values: np.ndarray) -> dict[str, np.ndarray]:
-    logs = np.log10(values)
-    step = min(logs.min(initial=0), -1e-9) / 255
-    return {"codes": np.rint(logs / step).astype(np.uint8), "step": np.array([step])}
-
-
-def _restored(quantised: Mapping[str, np.ndarray], places: np.ndarray) -> np.ndarray:
-    return quantised["codes"][places] * quantised["step"][0]
-
 
 class Trie:
-    """``unigram`` holds the probability of every symbol without a context."""
+    """The counts of what follows each context, which is a word and the symbol before it."""
 
-    def __init__(self, arrays: Mapping[str, Any], unigram: np.ndarray) -> None:
-        self._arrays, self._unigram = arrays, unigram
-        self._bigrams, self._contexts, self._trigrams = (Level(arrays[n]) for n in ("bigrams", "contexts", "trigrams"))
+    def __init__(self, arrays: Mapping[str, Any]) -> None:
+        self._words, self._discount = arrays["words"], arrays["discount"][0]
+        self._contexts, self._followers = Level(arrays["contexts"]), Level(arrays["followers"])
+        self._totals, self._kinds, self._counts = (EliasFano(arrays[name]) for name in ("totals", "kinds", "counts"))
 
     @staticmethod
     def encode(
-        before: np.ndarray, word: np.ndarray, after: np.ndarray, count: np.ndarray, unigram: np.ndarray, discount: float
+        before: np.ndarray, word: np.ndarray, after: np.ndarray, count: np.ndarray, discount: float
     ) -> dict[str, Any]:
-        """Smooth trigram counts by interpolated absolute discounting.
+        """Add up the counts of each n-gram, and for each context their total and how many kinds there are.
 
         An n-gram that the discount uses up has just the probability that backing off gives it, so it is not stored.
+        Neither is a context that has no others.
         """
+        symbols = int(max(before.max(), after.max())) + 1
         words, node = np.unique(word, return_inverse=True)
-        bigrams, bigram = np.unique(node << SYMBOL_BITS | after, return_inverse=True)
-        totals, backoffs, own = _discounted(bigrams, np.bincount(bigram, count), discount)
-        smoothed = own + backoffs[bigrams >> SYMBOL_BITS] * unigram[bigrams % SYMBOLS]
-        arrays = {
+        contexts, context = np.unique(node * symbols + before, return_inverse=True)
+        ngrams, ngram = np.unique(context * symbols + after, return_inverse=True)
+        counts, owners = np.bincount(ngram, count), ngrams // symbols
+        kept = counts > discount
+        used, context = np.unique(owners[kept], return_inverse=True)
+        sums = {"totals": np.bincount(owners, counts)[used], "kinds": np.bincount(owners)[used], "counts": counts[kept]}
+        return {
             "words": words,
-            "counts": EliasFano.of(offsets(totals.astype(np.int64))).arrays,
-            "backoffs": _quantised(backoffs),
-            "bigrams": Level.encode(bigrams[own > 0], len(words), smoothed[own > 0]),
+            "discount": np.array([discount], float),
+            "contexts": Level.encode(contexts[used], len(words), symbols),
+            "followers": Level.encode(context * symbols + ngrams[kept] % symbols, len(used), symbols),
+            **{name: EliasFano.of(offsets(values.astype(np.int64))).arrays for name, values in sums.items()},
         }
 
-        contexts, node = np.unique(node << SYMBOL_BITS | before, return_inverse=True)
-        trigrams, trigram = np.unique(node << SYMBOL_BITS | after, return_inverse=True)
-        _, backoffs, own = _discounted(trigrams, np.bincount(trigram, count), discount)
-        shorter = np.zeros(len(trigrams))
-        shorter[trigram] = smoothed[bigram]
-        smoothed, trigrams = (own + backoffs[trigrams >> SYMBOL_BITS] * shorter)[own > 0], trigrams[own > 0]
-        used, node = np.unique(trigrams >> SYMBOL_BITS, return_inverse=True)
-        return arrays | {
-            "contexts": Level.encode(contexts[used], len(words), backoffs[used]),
-            "trigrams": Level.encode(node << SYMBOL_BITS | trigrams % SYMBOLS, len(used), smoothed),
-        }
+    def smooth(self, before: np.ndarray, word: np.ndarray, after: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram by absolute discounting, interpolated with that in a ``shorter`` context."""
+        contexts = self._contexts.find(find_sorted(self._words, word), before)
+        known = np.flatnonzero(contexts >= 0)
+        contexts, smoothed = contexts[known], shorter.copy()
+        ngrams = self._followers.find(contexts, after[known])
+        mass = self._discount * _steps(self._kinds, contexts) * shorter[known]
+        mass[ngrams >= 0] += _steps(self._counts, ngrams[ngrams >= 0]) - self._discount
+        smoothed[known] = mass / _steps(self._totals, contexts)
+        return smoothed
+
 
-    def look_up(self, before: np.ndarray, word: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each word, and log10 of how much likelier the two symbols of context make the one after it."""
-        nodes = find_sorted(self._arrays["words"], word)
-        counts, gains, known = np.zeros(len(word), np.int64), np.zeros(len(word)), nodes >= 0
-        running = EliasFano(self._arrays["counts"])
-        counts[known] = np.diff(running[np.arange(len(running))])[nodes[known]]
-
-        def take_stored(level: Level, parents: np.ndarray) -> None:
-            children = level.find(parents, after)
-            seen = children >= 0
-            gains[seen] = level.values(children[seen]) - np.log10(self._unigram[after[seen]])
-
-        gains[known] = _restored(self._arrays["backoffs"], nodes[known])
-        take_stored(self._bigrams, nodes)
-        contexts = self._contexts.find(nodes, before)
-        gains[contexts >= 0] += self._contexts.values(contexts[contexts >= 0])
-        take_stored(self._trigrams, contexts)
-        return counts, gains
-
-
-def _discounted(keys: np.ndarray, counts: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each context's total and the share that it leaves to a shorter context, and the share that each n-gram keeps."""
-    contexts = keys >> SYMBOL_BITS
-    totals = np.bincount(contexts, counts)
-    return totals, discount * np.bincount(contexts) / totals, (counts - discount) / totals[contexts]
+def _steps(running: EliasFano, places: np.ndarray) -> np.ndarray:
+    return running[places + 1] - running[places]
