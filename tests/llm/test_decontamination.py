@@ -89,12 +89,13 @@ def test_most_edited_copies_are_found_with_their_exact_similarity(spark):
 ITEM, UNSPACED = prose(16, 0), "".join(map(chr, range(0x4E00, 0x4E10)))
 ITEMS = [(1, ITEM), (1, ITEM), (2, ITEM), (None, UNSPACED), (3, None), (4, ""), (5, "too short to tell")]
 LEAKING = [(1, ITEM), (1, ITEM), (None, f"{ITEM} {ITEM}"), (2, f"{prose(60_000, 1)} {ITEM}"), (3, f"見{UNSPACED}。")]
-CLEAN = [(4, None), (5, ""), (6, "too short to tell"), (7, " ".join(reversed(ITEM.split()))), (8, ITEM[:40])]
+LEAKING += [(6, "too short to tell")]
+CLEAN = [(4, None), (5, ""), (9, "too short to say"), (7, " ".join(reversed(ITEM.split()))), (8, ITEM[:40])]
 
 
 def test_odd_rows(spark, any_scale):
     report = decontamination.contamination(documents_frame(spark, LEAKING + CLEAN), benchmark_frame(spark, ITEMS))
-    leaking = [(doc_id, True, 1 if doc_id == 3 else 2, 1.0) for doc_id, _ in LEAKING]
+    leaking = [(doc_id, True, 1 if doc_id in (3, 6) else 2, 1.0) for doc_id, _ in LEAKING]
     assert_rows(report, leaking + [(doc_id, False, 0, 0.0) for doc_id, _ in CLEAN])
 
 
@@ -137,3 +138,15 @@ def test_shortened_edited_and_scattered_copies_equal_brute_force(spark, any_scal
     expected = dict(brute_force(rows, items))
     assert len(found) == len(expected)
     assert {(doc_id, item_id): similarity for doc_id, item_id, similarity in found} == pytest.approx(expected)
+
+
+def test_short_items_are_found_at_every_offset(spark):
+    items = [(length, prose(length, length, "qrstuvwxyz")) for length in range(1, 7)]
+    rows = [
+        (10 * item + offset, f"{prose(offset, 1000)} {text} {prose(offset % 2, 1001)}")
+        for item, text in items
+        for offset in range(5)
+    ]
+    apart = [(-item, " and ".join(text.split())) for item, text in items[1:]]
+    found = decontamination.find_leaks(documents_frame(spark, rows + apart), benchmark_frame(spark, items))
+    assert_rows(found, [(doc_id, doc_id // 10, 1.0) for doc_id, _ in rows])

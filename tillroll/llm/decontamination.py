@@ -25,7 +25,6 @@ from tillroll.operators.joins import lookup, union_all
 from tillroll.runtime import BROADCAST_BYTES, Measured, checkpoint, fits_broadcast, measured_checkpoint
 
 WINDOW_SIZES = (4, 8, 12, 16, 24, 32, 40, 48, 64)
-MIN_ITEM_WORDS = 7
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 _DIGITS = 9
@@ -42,18 +41,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, shingle_words: int =
     A stretch is a quarter longer than the item at either end, which leaves room for inserted words. The best stretch
     counts, and every pair that reaches ``threshold`` is found.
 
-    Texts and items of any length are read whole. An item that is null or has under ``MIN_ITEM_WORDS`` words is no
-    evidence of a leak and matches nothing, and so does a null text. Rows with the same id, null included, count as one
-    document or item with the best similarity of its texts. If either table is empty, so is the result.
+    Texts and items of any length are read whole. An item that is shorter than a shingle must occur word for word. One
+    that is null or has no words matches nothing, and so does a null text. Rows with the same id, null included, count
+    as one document or item with the best similarity of its texts. If either table is empty, so is the result.
     """
     if not 1 <= shingle_words <= WINDOW_SIZES[0]:
         raise ValueError(f"Shingles take 1 to {WINDOW_SIZES[0]} words.")
-    worded = benchmark.select("item_id", _words()).where(F.size("words") >= MIN_ITEM_WORDS)
+    worded = benchmark.select("item_id", _words()).where(F.size("words") > 0)
     named = checkpoint(worded.withColumn("item", F.xxhash64("words")))
     items = checkpoint(named.select("item", "words").distinct())
     texts = documents.select(F.struct(doc_id(), F.xxhash64("text").alias("variant")).alias("document"), "text")
 
-    widths, shares = [shingle_words], checkpoint(_shingle_shares(items, shingle_words))
+    widths = sorted(items.agg(F.collect_set(F.least(F.size("words"), F.lit(shingle_words)))).first()[0]) or [1]
+    shares = checkpoint(_shingle_shares(items, shingle_words))
     found = _similarities(checkpoint(_candidates(texts, shares, widths, threshold)), texts, shares, widths)
     return (
         found.where(F.col("similarity") >= threshold)
@@ -199,7 +199,7 @@ def _shingle_shares(items: DataFrame, width: int) -> DataFrame:
     """Each ``shingle`` of an ``item`` with its ``share`` of the item's weight, by inverse item frequency, and the
     ``span``: how many shingles begin in a stretch.
     """
-    count = F.size("words") - width + 1
+    count = F.greatest(F.size("words") - width + 1, F.lit(1))
     shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), count - 1), lambda start: _shingle(start, width)))
     span = count + 2 * F.shiftright(F.size("words"), 2)
     held = items.select("item", span.alias("span"), F.explode(shingles).alias("shingle"))
