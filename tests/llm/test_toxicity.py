@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents_frame, prose, unchanged
 from tests.support import assert_rows, rows_of
+from tests.support import settings as spark_settings
 from tillroll.llm.lexicon import Matcher, folded_words
 from tillroll.llm.toxicity import THRESHOLD, ToxicityModel
 from tillroll.runtime import small_frame
@@ -83,3 +85,25 @@ def test_learning_from_empty_texts_and_scoring_no_documents(spark):
     model = ToxicityModel().learn(documents_frame(spark, [(1, None), (2, "")]), labels_frame(spark, [(1, 1), (2, 0)]))
     assert model.weights.keys() == ToxicityModel().weights.keys()
     assert_rows(model.score(documents_frame(spark, [])), [])
+
+
+def learnt_from(spark, toxic_texts):
+    texts = [*toxic_texts, *(prose(2_000, seed, "abc") for seed in range(300))]
+    labels = labels_frame(spark, [(n, int(n < len(toxic_texts))) for n in range(len(texts))])
+    return ToxicityModel().learn(documents_frame(spark, list(enumerate(texts))), labels)
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    insults = ["".join(letters) for letters in product("qrstuvwxyz", repeat=4)][:5_200]
+    texts = [" ".join([*insults[first::52], "ab" * variant]) for first in range(52) for variant in range(4)]
+    assert learnt_from(spark, texts).weights.keys() - ToxicityModel().weights.keys() == set(insults)
+
+
+def test_copies_of_a_text_are_no_further_evidence(spark):
+    texts = [f"vuzz {prose(30, seed, 'defghijk')}" for seed in range(8)]
+    assert learnt_from(spark, texts + texts[:1] * 100) == learnt_from(spark, texts)
+
+
+def test_a_lexicon_that_is_too_large_is_refused_rather_than_cut(spark):
+    with spark_settings(spark, {"spark.tillroll.lexiconBytes": "10"}), pytest.raises(ValueError, match="lexiconBytes"):
+        learnt_from(spark, ["vuzz", "vuzz qrax"])

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import offsets
 from tillroll.llm.corpus import readable, whole_row
 from tillroll.llm.lexicon import Matcher, folded_words
+from tillroll.llm.storage import workspace
 from tillroll.llm.tasks import Batches, Columns, carrying_row, map_batches, text_blocks
 from tillroll.operators.joins import lookup
+from tillroll.runtime import Setting, checkpoint, measured_checkpoint
 
 # Common English abuse, and harmless phrases that contain abusive words.
 SEED_TERMS = (
@@ -36,6 +38,8 @@ EXCEPTIONS = (
 )
 
 THRESHOLD = 0.7
+# Every task holds the whole lexicon, so learning fails if the new terms take more than this.
+LEXICON_BYTES = Setting("spark.tillroll.lexiconBytes", 64 * 1024 * 1024)
 
 _SEED_WEIGHT, _SEED_BIAS = 4.0, -4.0
 # Added to every length, so that one match does not make a very short text look saturated.
@@ -56,27 +60,28 @@ class ToxicityModel:
     bias: float = _SEED_BIAS
     exceptions: Sequence[str] = EXCEPTIONS
 
-    def learn(
-        self, documents: DataFrame, labels: DataFrame, new_terms: int = 5000, examples: int = 50_000
-    ) -> ToxicityModel:
+    def learn(self, documents: DataFrame, labels: DataFrame, *, examples: int = 50_000) -> ToxicityModel:
         """A model that has also learnt from the documents with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-        The best ``new_terms`` are chosen by counts over all labelled texts, and weights are fitted on at most
-        ``examples`` of these, chosen by their hash. Null labels and ids are ignored, and of several labels for an id
-        the highest holds. Unless both labels occur, the model stays as it is.
+        Each distinct labelled text counts once. Every term with enough evidence in them is taken, and weights are
+        fitted on at most ``examples`` of them, chosen by their hash. Terms beyond ``spark.tillroll.lexiconBytes`` raise
+        a ``ValueError``. Null labels and ids are ignored, and of several labels for an id or a text the highest holds.
+        Unless both labels occur, the model stays as it is.
         """
         verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
-        labelled = lookup(documents.select("doc_id", readable()), verdicts, ["doc_id"], "inner")
-        size = F.octet_length("text") + 1
-        rows, toxic_share = labelled.agg(F.count("*"), F.sum(size * F.col("toxic").cast("int")) / F.sum(size)).first()
-        if toxic_share in (None, 0, 1):
-            return self
-        telling = _telling_terms(labelled, toxic_share, new_terms)
-        terms = list(dict.fromkeys([*self.weights, *telling]))
-
-        draw = F.struct(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rows)).alias("draw"), "doc_id", "toxic")
-        drawn = labelled.where(draw["draw"] < examples).select(draw.alias("row"), "text")
-        sample = _matches(drawn, terms, self.exceptions).orderBy("row").limit(examples).toArrow().flatten()
+        copies = lookup(documents.select("doc_id", readable()), verdicts, ["doc_id"], "inner")
+        with workspace(documents.sparkSession, "labelled-texts") as work:
+            labelled = work.store(copies.groupBy("text").agg(F.max("toxic").alias("toxic")))
+            size = F.octet_length("text") + 1
+            rows, chance = labelled.agg(F.count("*"), F.sum(size * F.col("toxic").cast("int")) / F.sum(size)).first()
+            if chance in (None, 0, 1):
+                return self
+            terms = list(dict.fromkeys([*self.weights, *_telling_terms(labelled, chance)]))
+
+            hashed = F.xxhash64("text")
+            draw = F.struct(F.pmod(hashed, F.lit(rows)).alias("draw"), hashed.alias("hash"), "toxic")
+            drawn = labelled.where(draw["draw"] < examples).select(draw.alias("row"), "text")
+            sample = _matches(drawn, terms, self.exceptions).orderBy("row").limit(examples).toArrow().flatten()
         prior = np.array([*(self.weights.get(term, 0.0) for term in terms), self.bias])
         *weights, bias = _fit_weights(sample, prior).tolist()
         return ToxicityModel({term: weight for term, weight in zip(terms, weights) if weight}, bias, self.exceptions)
@@ -131,36 +136,43 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
         yield words.dictionary, np.bincount(words.indices, is_toxic), np.bincount(words.indices)
 
 
-def _telling_terms(labelled: DataFrame, chance: float, limit: int) -> list[str]:
+def _telling_terms(labelled: DataFrame, chance: float) -> list[str]:
     """The terms that are found mostly in toxic documents, although these hold only the share ``chance`` of the text.
 
     A word beginning has the counts of all its words.
     """
     word, toxic, documents = F.col("word"), F.sum("toxic"), F.sum("documents")
-    stems = (F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("*"))) for length in _STEMS)
     evidence = _surprise(toxic, documents * chance) + _surprise(documents - toxic, documents * (1 - chance))
     telling = (
         map_batches(labelled.select("text", "toxic"), _count_words, "word string, toxic long, documents long")
         .groupBy(word)
         .agg(toxic.alias("toxic"), documents.alias("documents"))
-        .withColumn("term", F.explode(F.array(word, *stems)))
+        .withColumn("term", F.explode(F.array(word, *_stems(word))))
         .where(F.isnotnull("term"))
         .groupBy("term")
         .agg(evidence.alias("evidence"), (toxic / documents).alias("precision"))
         .where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("precision") >= (1 + chance) / 2))
     )
-    return _most_specific(dict(telling.orderBy(F.desc("evidence"), "term").limit(limit).drop("precision").collect()))
+    kept = measured_checkpoint(_most_specific(checkpoint(telling)))
+    if kept.size > LEXICON_BYTES.of(labelled.sparkSession):
+        raise ValueError(f"The {kept.rows} learnt terms take {kept.size} bytes. Raise {LEXICON_BYTES.key} to use them.")
+    return sorted(kept.frame.toArrow()["term"].to_pylist())
 
 
-def _most_specific(evidence: Mapping[str, float]) -> list[str]:
+def _stems(word: Column) -> list[Column]:
+    return [F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("*"))) for length in _STEMS]
+
+
+def _most_specific(telling: DataFrame) -> DataFrame:
     """The terms without the beginnings that tell no more than a longer term does, as ``path*`` beside ``pathetic``."""
-    outdone = {
-        stem
-        for term, own in evidence.items()
-        for stem in (f"{term[:length]}*" for length in _STEMS)
-        if stem != term and evidence.get(stem, own) <= own
-    }
-    return [term for term in evidence if term not in outdone]
+    rivals = (
+        telling.withColumn("stem", F.explode(F.array(*_stems(F.replace("term", F.lit("*"))))))
+        .where(F.col("stem") != F.col("term"))
+        .groupBy(F.col("stem").alias("term"))
+        .agg(F.max("evidence").alias("rival"))
+    )
+    tells_more = F.isnull("rival") | (F.col("evidence") > F.col("rival"))
+    return telling.join(rivals, "term", "left").where(tells_more).select("term")
 
 
 def _surprise(seen: Column, expected: Column) -> Column:
