@@ -87,3 +87,12 @@ def test_scores_do_not_depend_on_how_words_are_split(spark, discount, shard_toke
     scores = dict(rows_of(model.score(documents_frame(spark, rows)).select("doc_id", "score")))
     expected, _ = brute_force(TRAINING, rows, discount)
     assert scores == pytest.approx({doc_id: sums["score"] for doc_id, sums in expected.items()}, rel=1e-6)
+
+
+def test_words_of_a_large_vocabulary_share_no_counts(spark):
+    training = [(n, " ".join(f"a w{n}x{k} b " * 2 for k in range(1_000))) for n in range(20)]
+    rows = [training[0], (20, " ".join(f"a unseen{k} b" for k in range(300)))]
+    model = TrigramModel.fit(documents_frame(spark, training), shard_tokens=8_000)
+    scores = dict(rows_of(model.score(documents_frame(spark, rows)).select("doc_id", "score")))
+    expected, _ = brute_force(training, rows, 1.0)
+    assert scores == pytest.approx({doc_id: sums["score"] for doc_id, sums in expected.items()}, rel=1e-9)

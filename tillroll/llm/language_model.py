@@ -1,8 +1,7 @@
 """Scoring texts with a trigram model that is stored as memory-mapped Elias-Fano tries.
 
 Tokens are the words of a text, lowered from A to Z and split at ASCII white space, and then one end. Every distinct
-word is counted under its 64-bit hash. As the neighbour of another word it is one of about a million hashed symbols,
-and a symbol's probability is shared among its words as their counts are. So no vocabulary has to be joined or cut off.
+word is counted under its 64-bit hash and gets an id of its own, which tasks look up in the shared folder.
 
 A trigram belongs to the shard of its middle word, where all that smoothing needs is at hand. Counts travel there to
 build the shard's trie. To score, the trigrams of the texts travel there too, and only sums per document come back. A
@@ -27,10 +26,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import begins_run, find_sorted, mix, offsets, places_by_value
 from tillroll.llm.corpus import doc_id
-from tillroll.llm.ngram_trie import SYMBOL_BITS, SYMBOLS, Trie
+from tillroll.llm.ngram_trie import Trie
 from tillroll.llm.parcels import Combine, Post, gathered, opened, spread
 from tillroll.llm.storage import ArrayFolder, freeing_shuffles, workspace
 from tillroll.llm.tasks import Batches, Columns, map_batches, split_words, text_blocks
+from tillroll.llm.word_ids import WordIds
 
 _END = 0
 _BLOCK_BYTES = 8 * 1024 * 1024
@@ -42,29 +42,27 @@ _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, gain doubl
 
 @dataclass(frozen=True)
 class _Summary:
-    """What every task needs: a table of fixed size, and the ``heavy`` words, at most four for each shard.
+    """What every task needs: where the ``words`` are, and the ids of the ``heavy`` ones, at most four for each shard.
 
     The bigrams of the n-th heavy word have the n-th address after the shards.
     """
 
     tokens: int
-    distinct: int
     shard_tokens: int
-    symbol_weights: np.ndarray
+    words: WordIds
     heavy: np.ndarray
     heavy_counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, shard_tokens: int) -> _Summary:
+    def of(cls, texts: DataFrame, shard_tokens: int, fan_out: int) -> _Summary:
         with workspace(texts.sparkSession, "word-counts") as work:
             partial_counts = map_batches(texts, _count_words, "word long, count long")
             counts = work.store(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-            by_symbol = counts.groupBy(F.pmod("word", F.lit(SYMBOLS))).agg(F.sum("count"), F.count("*")).toArrow()
-            heavy = counts.where(F.col("count") > _WORD_SHARE * shard_tokens).toArrow().sort_by("word")
-        symbols, tokens, distinct = (column.to_numpy() for column in by_symbol.columns)
-        weights = np.maximum(np.bincount(symbols, tokens + 0.5 * distinct, SYMBOLS), 0.5)
-        totals = int(tokens.sum()), int(distinct.sum())
-        return cls(*totals, shard_tokens, weights, heavy["word"].to_numpy(), heavy["count"].to_numpy())
+            tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+            words = WordIds.of(counts, distinct // shard_tokens + 1, fan_out)
+            frequent = counts.where(F.col("count") > _WORD_SHARE * shard_tokens)
+            heavy = map_batches(frequent, partial(_numbered, words), "word long, count long").toArrow().sort_by("word")
+        return cls(tokens, shard_tokens, words, heavy["word"].to_numpy(), heavy["count"].to_numpy())
 
     @property
     def shards(self) -> int:
@@ -72,14 +70,10 @@ class _Summary:
 
     @property
     def total_weight(self) -> float:
-        return self.tokens + 0.5 * (self.distinct + 1)
-
-    @property
-    def unigram(self) -> np.ndarray:
-        return self.symbol_weights / self.total_weight
+        return self.tokens + 0.5 * (self.words.distinct + 1)
 
     def shard_of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        shards, heavy = word >> SYMBOL_BITS, find_sorted(self.heavy, word)
+        shards, heavy = word.astype(np.int64), find_sorted(self.heavy, word)
         split = heavy >= 0
         parts = np.ceil(self.heavy_counts / (_WORD_SHARE * self.shard_tokens)).astype(np.int64)
         shards[split] += before[split] % parts[heavy[split]]
@@ -105,7 +99,7 @@ class TrigramModel:
         if not 0 < discount <= 1:
             raise ValueError("The discount must be above 0 and at most 1.")
         spark, texts = documents.sparkSession, documents.select("text")
-        summary = spark.sparkContext.broadcast(_Summary.of(texts, shard_tokens))
+        summary = spark.sparkContext.broadcast(_Summary.of(texts, shard_tokens, fan_out))
         files = ArrayFolder.make(spark, "trigram-model")
         post = Post(summary.value.shards + len(summary.value.heavy), ("word",), fan_out)
         counts = gathered(post.send(texts, partial(_count_trigrams, summary), _by_trigram))
@@ -140,7 +134,7 @@ class TrigramModel:
 
     def _tries(self, shard: int) -> dict[str, Trie]:
         stored = self.files.load(str(shard)) if shard in self.filled_shards else {}
-        return {name: arrays if name == "words" else Trie(arrays) for name, arrays in stored.items()}
+        return {name: Trie(arrays) for name, arrays in stored.items()}
 
 
 def _sum_terms(
@@ -148,16 +142,14 @@ def _sum_terms(
 ) -> pa.Table:
     """What these trigrams add to each document, addressed to the shard that totals it."""
     before, word, after = (trigrams[name].to_numpy() for name in _TRIGRAM)
-    heavy, counts = find_sorted(summary.heavy, word), np.zeros(len(word))
-    unigram = summary.unigram[after]
+    heavy, counts = find_sorted(summary.heavy, word), summary.words.counts(after)
+    unigram = (counts + 0.5) / summary.total_weight
     smoothed = unigram.copy()
     for number, rows in places_by_value(heavy):
         if tries := tries_of(shard if number < 0 else summary.shards + number):
             smoothed[rows] = tries["bigrams"].smooth(np.zeros_like(rows), word[rows], after[rows], unigram[rows])
     if tries := tries_of(shard):
         smoothed = tries["trigrams"].smooth(before, word, after, smoothed)
-        counts = np.append(tries["words"]["counts"], 0)[find_sorted(tries["words"]["hashes"], word)]
-    counts[heavy >= 0] = summary.heavy_counts[heavy[heavy >= 0]]
     ids = trigrams["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode")
     total = partial(np.bincount, ids.indices.to_numpy())
     return pa.table(
@@ -166,7 +158,7 @@ def _sum_terms(
             "doc_id": ids.dictionary,
             "n_tokens": total(),
             "n_known": total(counts > 0).astype(np.int64),
-            "base_score": total(np.log10((counts + 0.5) / summary.total_weight)),
+            "base_score": total(np.log10(unigram)),
             "gain": total(np.log10(smoothed / unigram)),
         }
     )
@@ -184,30 +176,35 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
         yield np.append(words.hashes.view(np.int64)[counts > 0], _END), np.append(counts[counts > 0], len(block))
 
 
-def _trigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words; for each token, the middle word's place among them above the two symbols; and each text's
-    number of tokens. Two ends stand before a text.
-    """
-    words = split_words(texts)
-    vocabulary, end = np.append(words.hashes.view(np.int64), _END), len(words.hashes)
-    tokens = np.insert(words.codes, offsets(words.counts)[1:], end)
-    middle, after = np.roll(tokens, 1), (vocabulary % SYMBOLS).astype(np.uint64)[tokens]
-    before = np.where(middle == end, _END, np.roll(after, 2))
-    return vocabulary, (middle.astype(np.uint64) << SYMBOL_BITS | before) << SYMBOL_BITS | after, words.counts + 1
+def _numbered(words: WordIds, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        yield words.ids(batch["word"].to_numpy()).astype(np.int64), batch["count"]
 
 
-def _records(summary: _Summary, vocabulary: np.ndarray, keys: np.ndarray, **more: np.ndarray | pa.Array) -> pa.Table:
-    word = vocabulary[keys >> 2 * SYMBOL_BITS]
-    before, after = ((part & (SYMBOLS - 1)).astype(np.int32) for part in (keys >> SYMBOL_BITS, keys))
+def _sorted_trigrams(texts: pa.Array, known: WordIds) -> tuple[list[np.ndarray], np.ndarray]:
+    """The three ids of each token's trigram, sorted by the middle one, and its text's row. Two ends precede a text."""
+    words = split_words(texts)
+    ids, ranks = np.unique(known.ids(np.append(words.hashes.view(np.int64), _END)), return_inverse=True)
+    end, size = ranks[-1], len(ids)
+    after = np.insert(ranks[words.codes], offsets(words.counts)[1:], end)
+    word = np.roll(after, 1)
+    before = np.where(word == end, end, np.roll(after, 2))
+    # One key sorts faster than three, as long as it fits 64 bits.
+    order = np.argsort((word * size + before) * size + after) if size < 2**21 else np.lexsort((after, before, word))
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts + 1)
+    return [ids[column[order]] for column in (before, word, after)], rows[order]
+
+
+def _records(summary: _Summary, trigrams: list[np.ndarray], **more: np.ndarray | pa.Array) -> pa.Table:
+    before, word, after = trigrams
     return pa.table({"shard": summary.shard_of(before, word), "before": before, "word": word, "after": after, **more})
 
 
 def _count_trigrams(summary: Broadcast, batches: Batches) -> Iterator[pa.Table]:
     for block in text_blocks(batches, _BLOCK_BYTES):
-        vocabulary, keys, _ = _trigram_keys(block["text"])
-        keys.sort()
-        firsts = np.flatnonzero(begins_run(keys))
-        counts = _records(summary.value, vocabulary, keys[firsts], count=np.diff(firsts, append=len(keys)))
+        trigrams, rows = _sorted_trigrams(block["text"], summary.value.words)
+        firsts = np.flatnonzero(np.any([begins_run(ids) for ids in trigrams], axis=0))
+        counts = _records(summary.value, [ids[firsts] for ids in trigrams], count=np.diff(firsts, append=len(rows)))
         yield pa.concat_tables([counts, _heavy_bigrams(summary.value, counts)])
 
 
@@ -221,10 +218,8 @@ def _heavy_bigrams(summary: _Summary, counts: pa.Table) -> pa.Table:
 
 def _list_trigrams(summary: Broadcast, batches: Batches) -> Iterator[pa.Table]:
     for block in text_blocks(batches, _BLOCK_BYTES):
-        vocabulary, keys, lengths = _trigram_keys(block["text"])
-        order = np.argsort(keys)
-        rows = np.repeat(np.arange(len(block), dtype=np.int32), lengths)[order]
-        yield _records(summary.value, vocabulary, keys[order], doc_id=block["doc_id"].take(rows))
+        trigrams, rows = _sorted_trigrams(block["text"], summary.value.words)
+        yield _records(summary.value, trigrams, doc_id=block["doc_id"].take(rows))
 
 
 def _summed(records: pa.Table, keys: list[str]) -> pa.Table:
@@ -258,7 +253,5 @@ def _write_tries(files: ArrayFolder, summary: Broadcast, discount: float, batche
         tries = {"bigrams": Trie.encode(np.zeros_like(before), word, after, count, discount)}
         if shard < summary.value.shards:
             tries["trigrams"] = Trie.encode(before, word, after, count, discount)
-            hashes, node = np.unique(word, return_inverse=True)
-            tries["words"] = {"hashes": hashes, "counts": np.bincount(node, count)}
         files.save(str(shard), tries)
         yield [[shard]]

@@ -15,9 +15,6 @@ import numpy as np
 from tillroll.llm.arrays import begins_run, find_sorted, offsets
 from tillroll.llm.succinct import EliasFano
 
-SYMBOL_BITS = 20
-SYMBOLS = 2**SYMBOL_BITS
-
 
 class Level:
     """The children of the nodes above, each with a symbol.
