@@ -5,16 +5,17 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, event, events_frame, rows_of
+from tests.support import assert_rows, event, events_frame, rows_of, settings
 from tillroll.analytics.affinity import frequent_sets
 from tillroll.operators.graphs import component_roots, pagerank
 from tillroll.operators.pairs import recurring_pairs
-from tillroll.runtime import small_frame
+from tillroll.runtime import BROADCAST_BYTES, measured_checkpoint, small_frame
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, any_scale):
@@ -45,6 +46,14 @@ def test_pagerank_equals_the_power_method(spark, any_scale):
     assert dict(rows_of(ranked)) == pytest.approx(dict(enumerate(scores)), rel=1e-12)
 
 
+def test_pagerank_does_not_broadcast_the_scores_in_every_iteration(spark):
+    ring = spark.range(100).selectExpr("id AS source", "(id + 1) % 100 AS target", "1 AS weight")
+    with settings(spark, {BROADCAST_BYTES.key: "15000"}), patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        ranked = pagerank(spark.range(100).toDF("node"), ring, iterations=5)
+    assert sum(measured_checkpoint(*call.args).size for call in broadcast.call_args_list) <= 15_000
+    assert dict(rows_of(ranked)) == pytest.approx(dict.fromkeys(range(100), 0.01), rel=1e-12)
+
+
 @pytest.mark.parametrize("tile", [1, 4, 100])
 @pytest.mark.parametrize("largest", [(9, 15, 22), (28, 29, 30, 30)], ids=["unlike", "alike"])
 def test_recurring_pairs_are_exact_whichever_groups_count_as_huge(spark, any_scale, tile, largest):

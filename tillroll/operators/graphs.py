@@ -72,7 +72,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     )
 
     scored, score = shares, F.lit(1 / node_count)
-    with repeated_lookup(shares, ["node"]) as shares_with:
+    with repeated_lookup(shares, ["node"], iterations) as shares_with:
         for _ in range(iterations):
             inflows = scored.groupBy("target").agg(F.sum(score * F.col("share"))).toDF("node", "inflow")
             received = measured_checkpoint(inflows, flow=F.sum("inflow"))

@@ -10,7 +10,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.runtime import HOT_KEYS, SAMPLE_ONE_IN, SKEW_TABLE_BYTES, Measured, measured_checkpoint, row_bytes
+from tillroll.runtime import (
+    HOT_KEYS,
+    SAMPLE_ONE_IN,
+    SKEW_TABLE_BYTES,
+    Measured,
+    fits_broadcast,
+    measured_checkpoint,
+    row_bytes,
+)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -68,26 +76,30 @@ def lookup_after(
 
 
 @contextmanager
-def repeated_lookup(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[Measured], DataFrame]]:
+def repeated_lookup(facts: DataFrame, keys: Sequence[str], times: int = 1) -> Iterator[Callable[[Measured], DataFrame]]:
     """A left ``lookup`` for loops, where the same checkpointed ``facts`` meet a new dimension each time.
 
-    If a shuffle join is needed, the facts are shuffled once and cached until the ``with`` block ends.
+    Every broadcast passes through one process, so the ``times`` dimensions of a loop share one
+    ``spark.tillroll.broadcastBytes``. Beyond that, the facts are shuffled once and cached until the ``with``
+    block ends.
     """
     split: _SplitFacts | None = None
 
     def join(dimension: Measured) -> DataFrame:
         nonlocal split
-        if dimension.is_small:
+        if fits_broadcast(facts.sparkSession, times * dimension.size):
             return lookup(facts, dimension, keys)
         if split is None:
             split = _SplitFacts.of(facts, keys, facts)
-            split = replace(split, others=split.others.repartition(*keys).sortWithinPartitions(*keys).persist())
+            others = split.others.repartition(*keys).sortWithinPartitions(*keys)
+            split = replace(split, hot=split.hot.persist(), others=others.persist())
         return split.join(dimension.frame, "left")
 
     try:
         yield join
     finally:
         if split is not None:
+            split.hot.unpersist()
             split.others.unpersist()
 
 
@@ -122,6 +134,6 @@ class _SplitFacts:
         others = join_on(self.others, dimension.hint("merge"), keys, how, nulls_match)
         if not self.busiest.rows:
             return others
-        needed = measured_checkpoint(join_on(dimension, F.broadcast(self.busiest.frame), keys, "semi", True))
+        needed = measured_checkpoint(join_on(dimension, F.broadcast(self.busiest.frame), keys, "semi", nulls_match))
         strategy = "broadcast" if needed.size <= SKEW_TABLE_BYTES.of(dimension.sparkSession) else "merge"
         return join_on(self.hot, needed.frame.hint(strategy), keys, how, nulls_match).unionByName(others)
