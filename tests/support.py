@@ -84,6 +84,23 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def plan_metric(frame: DataFrame, operator: str, metric: str) -> int:
+    """The total of a metric over all operators of this name in the final plan."""
+    frame.collect()
+    total, pending = 0, [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == operator:
+            total += node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending.extend(node.children().apply(n) for n in range(node.children().size()))
+    return total
+
+
 def scans_of(frame: DataFrame, table: str) -> list[str]:
     """The Parquet scans of a snapshot's table in the final plan."""
     with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):

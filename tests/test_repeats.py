@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, at, event, events_frame, final_plan, log_frame
+from tests.snapshots import odd_events
+from tests.support import AS_IF_HUGE, assert_rows, at, event, events_frame, final_plan, log_frame, plan_metric, settings
 from tillroll.operators.repeats import as_bursts, burst_members, drop_repeats, merge_bursts
 from tillroll.operators.runs import merge_spans
 from tillroll.runtime import small_frame
@@ -106,3 +107,17 @@ def test_cleaning_takes_one_shuffle_which_splits_keys_by_time(spark):
     (exchange,) = (line for line in plan.splitlines() if "Exchange" in line)
     assert "_block" in exchange
     assert "partial_min" in plan
+
+
+def test_merging_bursts_sorts_nothing_before_its_one_shuffle(spark):
+    after, before = final_plan(merge_bursts(as_bursts(events_frame(spark, [event(0), event(100)])))).split("Exchange")
+    assert "Sort" in after
+    assert "Sort" not in before
+
+
+def test_merging_bursts_combines_the_copies_of_a_busy_session_before_the_shuffle(spark):
+    rows = [event(59, user=None, session=None), event(60, user=None, session=None)] * 1_000 + odd_events(300, seed=3)
+    with settings(spark, AS_IF_HUGE):
+        merged = merge_bursts(as_bursts(events_frame(spark, rows))).drop("repeated_until")
+        assert 0 < plan_metric(merged, "Exchange", "shuffleRecordsWritten") <= 300
+        assert_rows(merged, brute_force.cleaned(rows))

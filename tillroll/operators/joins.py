@@ -103,6 +103,12 @@ def repeated_lookup(facts: DataFrame, keys: Sequence[str], times: int = 1) -> It
             split.others.unpersist()
 
 
+def split_busiest(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
+    """The rows of the busiest keys, or None if a sample shows no such key, and the others, which are evenly spread."""
+    split = _SplitFacts.of(rows, keys, rows)
+    return split.hot if split.busiest.rows else None, split.others
+
+
 @dataclass(frozen=True)
 class _SplitFacts:
     """Facts in two parts: those of the ``busiest`` keys, and the others.

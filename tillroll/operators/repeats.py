@@ -19,7 +19,7 @@ from tillroll.functions.times import micros, micros_between, period_number, peri
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import over_ordered, previous
 from tillroll.operators.runs import first_of_runs, merge_spans
-from tillroll.schemas import EVENT_COLUMNS
+from tillroll.schemas import EVENT_COLUMNS, SESSION_KEY
 
 REPEAT_KEY = ("user_id", "user_session", "event_type", "product_id")
 REPEAT_GAP = timedelta(seconds=1)
@@ -65,7 +65,7 @@ def merge_bursts(bursts: DataFrame, gap: timedelta = REPEAT_GAP) -> DataFrame:
         F.col("repeated_until").alias("end_time"),
         F.struct("event_time", *nulls_last("price")).alias("kept"),
     )
-    merged = merge_spans(spans, REPEAT_KEY, gap, {"kept": F.min})
+    merged = merge_spans(spans, REPEAT_KEY, gap, {"kept": F.min}, spread_by=SESSION_KEY)
     unpacked = merged.select(*REPEAT_KEY, "kept.*", F.col("end_time").alias("repeated_until"))
     return unpacked.select(*BURST_COLUMNS).unionByName(bursts.where(~timed))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import micros, micros_between, period_number, periods_touched, shifted
+from tillroll.operators.joins import split_busiest
 from tillroll.runtime import checkpoint
 
 # One row in this many lies close enough to the end of its block to be shown to the next.
@@ -41,21 +42,40 @@ def first_of_runs(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelt
 
 
 def merge_spans(
-    spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures, having: Column | None = None
+    spans: DataFrame,
+    keys: Sequence[str],
+    gap: timedelta,
+    measures: Measures,
+    having: Column | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Merge each key's spans (``start_time`` to ``end_time``) that overlap or lie at most ``gap`` apart.
 
     ``measures`` maps each further column to the aggregate that merges it, such as ``F.sum`` or ``F.min``.
     The result has the shape of the input, so stored runs can later be merged with new rows. ``having``
     filters the result, and spares saving the runs that are known to fail it.
+
+    Combining spans before the shuffle means sorting all that a task reads, and only pays for the busiest keys. The
+    others are sorted after it, in pieces as small as the shuffle's partitions. They are spread by all keys, or by
+    those in ``spread_by``: rows that stay together compress better, in the shuffle and in any table made from it.
     """
+    _check_gap(gap)
+    spread_by, wanted = spread_by or keys, F.lit(True) if having is None else having
+    hot, others = split_busiest(spans, spread_by)
+    merged = _merge(others.repartition(*spread_by), keys, gap, measures).where(wanted)
+    return merged if hot is None else merged.unionByName(_merge_in_blocks(hot, keys, gap, measures, wanted))
+
+
+def _merge_in_blocks(
+    spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures, wanted: Column
+) -> DataFrame:
     block = _block_length(gap)
     reach = shifted("end_time", gap)
     home = period_number("start_time", block)
     shown = spans.withColumn("_block", F.explode(periods_touched("start_time", reach, block))).withColumns(
         {name: F.when(F.col("_block") == home, F.col(name)) for name in measures}
     )
-    whole, wanted = home == period_number(reach, block), F.lit(True) if having is None else having
+    whole = home == period_number(reach, block)
     pieces = checkpoint(_merge(shown, [*keys, "_block"], gap, measures).drop("_block").where(wanted | ~whole))
     # At most two pieces of a block touch its edges, so few are left to merge by key alone.
     return pieces.where(whole).unionByName(_merge(pieces.where(~whole), keys, gap, measures).where(wanted))
@@ -75,6 +95,10 @@ def _merge(spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Meas
 
 
 def _block_length(gap: timedelta) -> timedelta:
+    _check_gap(gap)
+    return gap * _GAPS_PER_BLOCK
+
+
+def _check_gap(gap: timedelta) -> None:
     if gap <= timedelta(0):
         raise ValueError(f"The gap must be positive, not {gap}.")
-    return gap * _GAPS_PER_BLOCK
