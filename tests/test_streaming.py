@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,6 +23,7 @@ from tests.support import (
     at,
     catalog_frame,
     event,
+    final_plan,
     local_path,
     log_frame,
     numbered,
@@ -209,3 +211,12 @@ def test_two_jobs_in_one_warehouse_keep_their_own_state(spark, warehouse):
     for job in (CartConversions(warehouse, "hour"), CartConversions(warehouse, "day", timedelta(days=1))):
         job.write_batch(job.transform(events), 0)
     assert (warehouse.read("hour").count(), warehouse.read("day").count()) == (0, 1)
+
+
+def test_a_batch_is_merged_with_the_stored_bursts_without_a_sort_before_the_shuffle(spark, warehouse):
+    job = RemoveRepeats(warehouse, "result")
+    job.write_batch(log_frame(spark, [event(0), event(2)]), 0)
+    with patch.object(warehouse, "replace_partitions", wraps=warehouse.replace_partitions) as write:
+        job.write_batch(log_frame(spark, [event(1), event(100)]), 1)
+    assert "Sort" not in final_plan(write.call_args.args[1]).split("Exchange")[-1]
+    assert_rows(warehouse.read("result").select(*schemas.EVENT_COLUMNS), [event(0), event(100)])
