@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_rows, final_plan, largest_task_share, rows_of, settings
-from tillroll.operators.joins import lookup, repeated_lookup
+from tillroll.operators.joins import lookup, lookup_by_popularity, repeated_lookup
 from tillroll.runtime import BROADCAST_BYTES, SKEW_TABLE_BYTES, checkpoint, measured_checkpoint, small_frame
 
 FACTS = [("x", key) for key in [1] * 30 + [None] * 30 + [9] * 30 + [2, 2, 3, 8]]
@@ -23,6 +23,19 @@ def test_lookup_equals_a_plain_join(spark, any_scale, how, nulls_match):
     assert_rows(lookup(facts, dimension, ["key"], how, nulls_match), rows_of(expected))
 
 
+@pytest.mark.parametrize(
+    ("budget", "counted"), [(0, FACTS), (1, FACTS), (200, FACTS), (250, FACTS), (200, FACTS[-3:]), (200, [])]
+)
+def test_lookup_by_popularity_equals_a_left_join_whichever_keys_count_as_popular(spark, budget, counted):
+    facts, skew_from = (small_frame(spark, rows, "tag string, key int") for rows in (FACTS, counted))
+    dimension = measured_checkpoint(small_frame(spark, DIMENSION, "key int, name string"))
+    names = {key: name for key, name in DIMENSION if key is not None}
+    with settings(spark, {BROADCAST_BYTES.key: str(budget)}):
+        assert not dimension.is_small
+        joined = lookup_by_popularity(facts, dimension, ["key"], skew_from)
+        assert_rows(joined, [(tag, key, names.get(key)) for tag, key in FACTS])
+
+
 @pytest.mark.parametrize(("text_bytes", "shuffled"), [(10, False), (10_000, True)])
 def test_bytes_and_not_rows_decide_whether_to_broadcast(spark, text_bytes, shuffled):
     dimension = spark.range(20).select("id", F.struct(F.repeat(F.lit("x"), text_bytes).alias("text")).alias("nested"))

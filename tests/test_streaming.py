@@ -27,12 +27,13 @@ from tests.support import (
     local_path,
     log_frame,
     numbered,
+    plan_metric,
     run_sql,
     settings,
 )
 from tillroll import Snapshot, schemas
 from tillroll.plans.merging import merge_events
-from tillroll.runtime import small_frame
+from tillroll.runtime import BROADCAST_BYTES, small_frame
 from tillroll.sources.delivery import stream_lines
 from tillroll.streaming import sql
 from tillroll.streaming.behaviour import CartConversions, UserVisits
@@ -220,3 +221,14 @@ def test_a_batch_is_merged_with_the_stored_bursts_without_a_sort_before_the_shuf
         job.write_batch(log_frame(spark, [event(1), event(100)]), 1)
     assert "Sort" not in final_plan(write.call_args.args[1]).split("Exchange")[-1]
     assert_rows(warehouse.read("result").select(*schemas.EVENT_COLUMNS), [event(0), event(100)])
+
+
+def test_only_the_events_of_rare_products_are_shuffled_again_for_a_large_catalogue(spark, warehouse):
+    events = [event(2 * n, product=product) for n, product in enumerate([1, 2, 3] * 20 + list(range(10, 40)))]
+    catalog = catalog_frame(spark, [(product, product, "a.b", "zed") for product in range(100)])
+    with settings(spark, {BROADCAST_BYTES.key: "1000"}):
+        with patch.object(warehouse, "replace_partitions", wraps=warehouse.replace_partitions) as write:
+            CleanAndEnrich(warehouse, "result", catalog).write_batch(log_frame(spark, events), 0)
+        assert plan_metric(write.call_args.args[1], "SortMergeJoin", "numOutputRows") == 30
+    expected = [(*row, row.product_id, "a.b", "zed") for row in events]
+    assert_rows(warehouse.read("result").select(*schemas.ENRICHED_COLUMNS), expected)

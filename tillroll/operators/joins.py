@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.runtime import (
+    BROADCAST_BYTES,
     HOT_KEYS,
     SAMPLE_ONE_IN,
     SKEW_TABLE_BYTES,
     Measured,
+    checkpoint,
     fits_broadcast,
     measured_checkpoint,
     row_bytes,
@@ -61,6 +63,33 @@ def lookup(
     return split.join(measured.frame, how, nulls_match)
 
 
+def lookup_by_popularity(
+    facts: DataFrame, dimension: Measured, keys: Sequence[str], skew_from: DataFrame | None = None
+) -> DataFrame:
+    """A left ``lookup`` for wide facts, which moves as few of them as it can.
+
+    If the dimension does not fit ``spark.tillroll.broadcastBytes``, its most used rows fill those bytes, and only
+    the facts of the rarer keys go through a shuffle join. This costs a count of the keys of ``facts``, or of
+    ``skew_from``. The facts that stay also keep their order, and with it their size in a compressed file.
+    """
+    spark = facts.sparkSession
+    if dimension.is_small or not fits_broadcast(spark, 1):
+        return lookup(facts, dimension, keys, skew_from=skew_from)
+    uses = (facts if skew_from is None else skew_from).groupBy(*keys).agg(F.count("*").alias("_uses"))
+    # A null or unknown key may be popular too, so it gets a row of nulls.
+    used = checkpoint(join_on(uses, dimension.join_side, keys, "left"))
+    # The keys of n facts have fewer than sqrt(2n) different counts, so this window is small.
+    bytes_so_far = F.sum(F.sum(row_bytes(dimension.frame.schema))).over(Window.orderBy(F.desc("_uses")))
+    tiers = used.groupBy("_uses").agg(bytes_so_far.alias("_bytes"))
+    (least_uses,) = tiers.where(F.col("_bytes") <= BROADCAST_BYTES.of(spark)).agg(F.min("_uses")).first()
+    if least_uses is None:
+        return lookup(facts, dimension, keys, skew_from=skew_from)
+    popular = F.broadcast(used.where(F.col("_uses") >= least_uses).drop("_uses"))
+    rare_facts, rare_rows = (join_on(side, popular, keys, "anti", True) for side in (facts, dimension.frame))
+    rare = join_on(rare_facts, rare_rows.hint("merge"), keys, "left")
+    return join_on(facts, popular, keys, "inner", nulls_match=True).unionByName(rare)
+
+
 def lookup_after(
     step: Callable[[DataFrame], DataFrame], facts: DataFrame, dimension: Measured, keys: Sequence[str]
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.spellings import matches
 from tillroll.functions.times import micros
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, lookup_by_popularity
 from tillroll.operators.ordered import max_before, over_ordered
 from tillroll.operators.products import best_attributes
 from tillroll.operators.repeats import BURST_COLUMNS, REPEAT_GAP, as_bursts, merge_bursts
@@ -87,7 +87,7 @@ class CleanAndEnrich(MergingJob):
             bursts = bursts.unionByName(still_open.select(*BURST_COLUMNS))
         reachable_until = F.unix_micros("repeated_until") + micros(REPEAT_GAP + self.allowed_lateness)
         settled_in = F.when(reachable_until >= F.lit(progress["newest"]), OPEN).otherwise(notes["batch"]).cast("long")
-        enriched = lookup(merge_bursts(bursts), self._products, ["product_id"], skew_from=bursts)
+        enriched = lookup_by_popularity(merge_bursts(bursts), self._products, ["product_id"], skew_from=bursts)
         self.warehouse.replace_partitions(
             self.table, enriched.withColumn("settled_in", settled_in), "settled_in", [OPEN], {**notes, **progress}
         )
