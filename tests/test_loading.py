@@ -5,18 +5,29 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import partial
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
 from tests import brute_force
 from tests.faults import Crash, crashing
 from tests.snapshots import csv_record, odd_records
-from tests.support import assert_rows, at, catalog_frame, event, events_frame, orphaned_files, rows_of, settings
+from tests.support import (
+    assert_rows,
+    at,
+    catalog_frame,
+    event,
+    events_frame,
+    final_plan,
+    orphaned_files,
+    rows_of,
+    settings,
+)
 from tillroll import Warehouse, best_records, build_warehouse, cli, schemas
 from tillroll.audits.deliveries import validate_event_files
 from tillroll.plans import loading
 from tillroll.plans.drills import run_until_stopped
-from tillroll.runtime import small_frame
+from tillroll.runtime import checkpoint, small_frame
 from tillroll.sources.delivery import CsvFile, Dialect, InvalidFile, read_folder
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "0"}
@@ -207,6 +218,24 @@ def test_catalogue_records_that_span_lines_and_splits_come_back_exactly(spark, w
     assert_rows(warehouse.read("items"), [(place, *record) for place, record in enumerate(records, start=1)])
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_records_are_found_without_shuffling_the_file_however_its_lines_are_batched(spark, folder, batch_rows):
+    texts = [f'{n},,"' + 'a ""b""\n' * (n % 5) + '",é' for n in range(60)]
+    write_file(folder, "item.csv", texts)
+    batching = {"spark.sql.files.maxPartitionNum": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}
+    with settings(spark, TINY_SPLITS | batching):
+        with patch("tillroll.sources.delivery.checkpoint", wraps=checkpoint) as saved:
+            records = CsvFile.open(spark, str(folder / "item.csv")).records()
+        assert "Exchange" not in final_plan(*saved.call_args.args)
+    assert_rows(records, enumerate(texts, start=1))
+
+
+def test_bytes_that_are_not_utf8_stay_in_their_record(spark, folder):
+    (folder / "item.csv").write_bytes(b"header\n1,\xff\xfe\n2,b\n")
+    records = CsvFile.open(spark, str(folder / "item.csv")).records()
+    assert_rows(records.selectExpr("seq", "binary(line_text)"), [(1, b"1,\xff\xfe"), (2, b"2,b")])
+
+
 @pytest.mark.parametrize("bad", ["1,2,a", '1,"",a,b', '1,2,"open,b', '1,2,st"ray,b', "1,2.0,a,b", ""])
 def test_an_invalid_catalogue_leaves_no_table_so_that_the_load_can_be_retried(warehouse, folder, bad):
     write_file(folder, "item.csv", ["1,2,a,b", bad, "3,4,c,d"])

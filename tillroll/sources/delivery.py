@@ -10,12 +10,17 @@ has the header.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll import schemas
 from tillroll.functions.spellings import has_proper_quotes, occurrences
@@ -35,7 +40,7 @@ class InvalidFile(ValueError):
 @dataclass(frozen=True)
 class Dialect:
     """How lines end, where ``auto`` lets each file's header decide, and whether event files may have
-    ``line_breaks`` inside quotes. A catalogue always may. Allowing them costs a shuffle of the file.
+    ``line_breaks`` inside quotes. A catalogue always may. Allowing them costs a checkpoint of the file.
     """
 
     newline: Literal["\n", "\r\n", "auto"] = "\n"
@@ -97,13 +102,8 @@ class CsvFile:
         A line ends inside quotes if an odd number of them came before. They are counted within each split, and a
         table of one row per split tells what all earlier splits add to that.
         """
-        odd = occurrences(F.col("line_text"), '"') % 2
-        so_far = Window.partitionBy("split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-        lines = checkpoint(
-            self.lines()
-            .withColumns({"parity": F.sum(odd).over(so_far) % 2, "lines": F.count("*").over(so_far)})
-            .withColumn("odd_ends", F.sum("parity").over(so_far))
-        )
+        # Another scan might cut the file elsewhere, so the checkpoint keeps the lines with their splits.
+        lines = checkpoint(_count_along_splits(self.lines()))
         ended = F.when(F.col("inherited") == 1, F.col("odd_ends")).otherwise(F.col("lines") - F.col("odd_ends"))
         splits = (
             lines.groupBy("split")
@@ -115,7 +115,7 @@ class CsvFile:
         return lookup(lines, splits, ["split"]).withColumns(
             {
                 "seq": F.col("ended_before") + ended + still_open,
-                "starts_open": still_open != odd,
+                "starts_open": still_open != F.col("odd"),
                 "ends_open": still_open == 1,
             }
         )
@@ -175,6 +175,31 @@ def read_catalog(spark: SparkSession, folder: str, file_name: str, newline: str
     return checked.frame.drop("is_valid")
 
 
+def _count_along_splits(lines: DataFrame) -> DataFrame:
+    """Add whether a line has an ``odd`` number of quotes, and three counts from the start of its split to its end.
+
+    They are the ``parity`` of the quotes, the number of ``lines``, and the ``odd_ends``, lines that end at parity 1.
+    The task that reads a split counts as it goes, where a window would first shuffle and sort the whole text.
+    """
+    marked = lines.withColumn("odd", occurrences(F.col("line_text"), '"') % 2)
+    counts = ["parity", "lines", "odd_ends"]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, before = None, (0, 0, 0)
+        for batch in filter(len, batches):
+            changes = [np.asarray(pc.not_equal(field[1:], field[:-1])) for field in batch["split"].flatten()]
+            for start, stop in pairwise([0, *(np.flatnonzero(np.any(changes, axis=0)) + 1), len(batch)]):
+                piece = batch.slice(start, stop - start)
+                if (current := piece["split"][0].as_py()) != split:
+                    split, before = current, (0, 0, 0)
+                parity = (before[0] + np.cumsum(piece["odd"].to_numpy(), dtype=np.int64)) % 2
+                values = parity, before[1] + np.arange(1, len(piece) + 1, dtype=np.int64), before[2] + np.cumsum(parity)
+                before = [value[-1] for value in values]
+                yield pa.record_batch([*piece.columns, *values], names=[*piece.schema.names, *counts])
+
+    return marked.mapInArrow(count, StructType([*marked.schema, *(StructField(name, LongType()) for name in counts)]))
+
+
 def _up_to_split() -> WindowSpec:
     """This window has no partitions, but sees only one row per split."""
     return Window.orderBy("split").rowsBetween(Window.unboundedPreceding, 0)
