@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from tests import brute_force
 from tests.snapshots import odd_events, odd_records
-from tests.support import AS_IF_HUGE, assert_rows, catalog_frame, event, events_frame, final_plan, settings
+from tests.support import AS_IF_HUGE, assert_rows, catalog_frame, event, events_frame, final_plan, plan_metric, settings
 from tillroll import best_records, clean_and_enrich, enrich
+from tillroll.runtime import BROADCAST_BYTES
 
 RECORDS = [
     (10, 100, None, None),
@@ -61,6 +62,16 @@ def test_events_are_not_shuffled_for_a_small_catalogue(spark):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_refreshing_from_a_large_catalogue_shuffles_only_the_events_of_rare_products(spark):
+    events = [event(0, product=product) for product in [10, 11, 999, None] * 20 + list(range(20, 50))]
+    records = [(product, product, "new", None) for product in range(100)]
+    stale = enrich(events_frame(spark, events), catalog_frame(spark, RECORDS))
+    with settings(spark, {BROADCAST_BYTES.key: "1000"}):
+        refreshed = enrich(stale, catalog_frame(spark, records))
+        assert plan_metric(refreshed, "SortMergeJoin", "numOutputRows") == 30
+        assert_rows(refreshed, brute_force.enriched(events, records))
+
+
 def test_cleaning_and_joining_share_their_shuffle_for_a_huge_catalogue(spark):
     with settings(spark, AS_IF_HUGE):
         plan = final_plan(clean_and_enrich(events_frame(spark, odd_events(300, seed=3)), catalog_frame(spark, RECORDS)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.shop import completeness
-from tillroll.operators.joins import join_on, lookup, lookup_after
+from tillroll.operators.joins import join_on, lookup_after, lookup_by_popularity
 from tillroll.operators.repeats import drop_repeats
 from tillroll.runtime import measured_checkpoint
 from tillroll.schemas import ATTRIBUTES, DELIVERY, EVENT_COLUMNS
@@ -69,9 +69,11 @@ def enrich(
 ) -> DataFrame:
     """Give each event these ``attributes`` of its product's best record, replacing any it has.
 
-    No event is lost or multiplied; a null or unknown product gets nulls. For ``skew_from`` see ``lookup``.
+    No event is lost or multiplied; a null or unknown product gets nulls. If the catalogue is too large to
+    broadcast, only the events of its rarer products are shuffled. For ``skew_from`` see ``lookup``.
     """
-    return lookup(events.drop(*attributes), best_attributes(catalog, attributes), ["product_id"], skew_from=skew_from)
+    products = measured_checkpoint(best_attributes(catalog, attributes))
+    return lookup_by_popularity(events.drop(*attributes), products, ["product_id"], skew_from)
 
 
 def clean_and_enrich(

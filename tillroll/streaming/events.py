@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.spellings import matches
 from tillroll.functions.times import micros
-from tillroll.operators.joins import lookup, lookup_by_popularity
+from tillroll.operators.joins import lookup_by_popularity
 from tillroll.operators.ordered import max_before, over_ordered
 from tillroll.operators.products import best_attributes
 from tillroll.operators.repeats import BURST_COLUMNS, REPEAT_GAP, as_bursts, merge_bursts
@@ -51,7 +51,7 @@ class EnrichEvents(StreamJob):
         return measured_checkpoint(best_attributes(self.catalog))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.put_batch(self.table, lookup(batch, self._products, ["product_id"]), batch_id)
+        self.warehouse.put_batch(self.table, lookup_by_popularity(batch, self._products, ["product_id"]), batch_id)
 
 
 class RemoveRepeats(MergingJob):
