@@ -34,6 +34,9 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Settings under which a few thousand rows are far too many to sort in the session's shuffle partitions.
+SMALL_SORTS = {"spark.tillroll.sortRows": "200", SAMPLE_ONE_IN.key: "10", "spark.sql.shuffle.partitions": "2"}
+
 
 class Event(NamedTuple):
     event_time: datetime | None
@@ -114,6 +117,11 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+def most_rows_of_a_task(frame: DataFrame) -> int:
+    """How many rows the busiest task of the last stage makes."""
+    return max(Counter(row[-1] for row in rows_of(frame.withColumn("task", F.spark_partition_id()))).values())
+
+
 def data_files(warehouse: Warehouse, table: str, partition: str) -> set[str]:
     """The files that the table now reads for a partition."""
     return {file for file in warehouse.read(table).inputFiles() if f"/{partition}/" in file}

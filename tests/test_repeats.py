@@ -11,7 +11,19 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.snapshots import odd_events
-from tests.support import AS_IF_HUGE, assert_rows, at, event, events_frame, final_plan, log_frame, plan_metric, settings
+from tests.support import (
+    AS_IF_HUGE,
+    SMALL_SORTS,
+    assert_rows,
+    at,
+    event,
+    events_frame,
+    final_plan,
+    log_frame,
+    most_rows_of_a_task,
+    plan_metric,
+    settings,
+)
 from tillroll.operators.repeats import as_bursts, burst_members, drop_repeats, merge_bursts
 from tillroll.operators.runs import merge_spans
 from tillroll.runtime import small_frame
@@ -115,6 +127,15 @@ def test_merging_bursts_sorts_nothing_before_its_one_shuffle(spark):
     assert "Sort" not in before
 
 
+@pytest.mark.parametrize("users", [2_000, 8_000])
+def test_the_bursts_that_one_task_merges_do_not_grow_with_the_input(spark, users):
+    rows = [event(0, user=user) for user in range(users)]
+    with settings(spark, SMALL_SORTS):
+        merged = merge_bursts(as_bursts(events_frame(spark, rows))).drop("repeated_until")
+        assert most_rows_of_a_task(merged) <= 400
+        assert_rows(merged, rows)
+
+
 def test_merging_bursts_combines_the_copies_of_a_busy_session_before_the_shuffle(spark):
     rows = [event(59, user=None, session=None), event(60, user=None, session=None)] * 1_000 + odd_events(300, seed=3)
     with settings(spark, AS_IF_HUGE):

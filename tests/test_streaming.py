@@ -18,6 +18,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.faults import Crash, crashing
 from tests.support import (
+    SMALL_SORTS,
     assert_matches_sql,
     assert_rows,
     at,
@@ -26,6 +27,7 @@ from tests.support import (
     final_plan,
     local_path,
     log_frame,
+    most_rows_of_a_task,
     numbered,
     plan_metric,
     run_sql,
@@ -223,6 +225,22 @@ def test_a_batch_is_merged_with_the_stored_bursts_without_a_sort_before_the_shuf
     assert_rows(warehouse.read("result").select(*schemas.EVENT_COLUMNS), [event(0), event(100)])
 
 
+@pytest.mark.parametrize("days", [1, 30])
+def test_a_large_batch_is_written_by_tasks_of_bounded_size_into_few_files(spark, warehouse, days):
+    first = [event(user % days * DAY + second, user=user) for user in range(1_500) for second in (0, 2)]
+    bridges = [event(user % days * DAY + 1, user=user) for user in range(100)]
+    second, job = [*bridges, event(None), event(None)], RemoveRepeats(warehouse, "result")
+    with settings(spark, SMALL_SORTS):
+        for batch_id, rows in enumerate([first, second]):
+            with patch.object(warehouse, "replace_partitions", wraps=warehouse.replace_partitions) as write:
+                job.write_batch(log_frame(spark, rows), batch_id)
+            assert most_rows_of_a_task(write.call_args.args[1]) <= 600
+    assert len(warehouse.read("result").inputFiles()) <= days + max(16, spark.sparkContext.defaultParallelism)
+    earlier, later = first[::2], first[1::2]
+    expected = [*earlier, *later[len(bridges) :], event(None), event(None)]
+    assert_rows(warehouse.read("result").select(*schemas.EVENT_COLUMNS), expected)
+
+
 def test_only_the_events_of_rare_products_are_shuffled_again_for_a_large_catalogue(spark, warehouse):
     events = [event(2 * n, product=product) for n, product in enumerate([1, 2, 3] * 20 + list(range(10, 40)))]
     catalog = catalog_frame(spark, [(product, product, "a.b", "zed") for product in range(100)])

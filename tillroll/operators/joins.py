@@ -20,6 +20,7 @@ from tillroll.runtime import (
     fits_broadcast,
     measured_checkpoint,
     row_bytes,
+    sorting_tasks,
 )
 
 
@@ -133,9 +134,22 @@ def repeated_lookup(facts: DataFrame, keys: Sequence[str], times: int = 1) -> It
 
 
 def split_busiest(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
-    """The rows of the busiest keys, or None if a sample shows no such key, and the others, which are evenly spread."""
-    split = _SplitFacts.of(rows, keys, rows)
-    return split.hot if split.busiest.rows else None, split.others
+    """The rows of the busiest keys, or None if a sample shows no such key, and the others, shuffled by key.
+
+    The same sample tells how many partitions the others need for a task to sort one. The session's number of
+    shuffle partitions does not grow with the rows, and adaptive execution cannot split a partition of a grouping.
+    """
+    spark = rows.sparkSession
+    # Without rebalancing, every task of a long scan would save its few samples in a file of its own.
+    sampled = measured_checkpoint(_sample_keys(rows, keys).hint("rebalance"))
+    split = _SplitFacts.by_sample(rows, sampled.frame)
+    tasks = sorting_tasks(spark, sampled.rows * SAMPLE_ONE_IN.of(spark))
+    others = split.others.repartition(tasks, *keys) if tasks else split.others.repartition(*keys)
+    return split.hot if split.busiest.rows else None, others
+
+
+def _sample_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).sample(fraction=1 / SAMPLE_ONE_IN.of(rows.sparkSession), seed=0)
 
 
 @dataclass(frozen=True)
@@ -152,8 +166,11 @@ class _SplitFacts:
 
     @classmethod
     def of(cls, facts: DataFrame, keys: Sequence[str], skew_from: DataFrame) -> _SplitFacts:
-        spark = facts.sparkSession
-        sampled = skew_from.select(*keys).sample(fraction=1 / SAMPLE_ONE_IN.of(spark), seed=0)
+        return cls.by_sample(facts, _sample_keys(skew_from, keys))
+
+    @classmethod
+    def by_sample(cls, facts: DataFrame, sampled: DataFrame) -> _SplitFacts:
+        spark, keys = facts.sparkSession, sampled.columns
         counted = sampled.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
         bytes_so_far = F.sum(row_bytes(sampled.schema)).over(Window.orderBy(F.desc("_rows"), *keys))
         top = counted.orderBy(F.desc("_rows")).limit(HOT_KEYS.of(spark)).withColumn("_bytes", bytes_so_far)

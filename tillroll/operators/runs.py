@@ -56,13 +56,13 @@ def merge_spans(
     filters the result, and spares saving the runs that are known to fail it.
 
     Combining spans before the shuffle means sorting all that a task reads, and only pays for the busiest keys. The
-    others are sorted after it, in pieces as small as the shuffle's partitions. They are spread by all keys, or by
+    others are sorted after it, in pieces of about ``spark.tillroll.sortRows``. They are spread by all keys, or by
     those in ``spread_by``: rows that stay together compress better, in the shuffle and in any table made from it.
     """
     _check_gap(gap)
     spread_by, wanted = spread_by or keys, F.lit(True) if having is None else having
     hot, others = split_busiest(spans, spread_by)
-    merged = _merge(others.repartition(*spread_by), keys, gap, measures).where(wanted)
+    merged = _merge(others, keys, gap, measures).where(wanted)
     return merged if hot is None else merged.unionByName(_merge_in_blocks(hot, keys, gap, measures, wanted))
 
 

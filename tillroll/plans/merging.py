@@ -17,7 +17,7 @@ from tillroll.operators.products import best_records, merge_best_records
 from tillroll.operators.repeats import REPEAT_GAP, as_bursts, merge_bursts
 from tillroll.runtime import checkpoint
 from tillroll.schemas import EVENT_COLUMNS
-from tillroll.sources.warehouse import Notes, Warehouse, clustered
+from tillroll.sources.warehouse import Notes, Warehouse, clustered, clustered_by_count
 
 # Tables of runs are partitioned by the UTC day on which a run ends, as text.
 END_DAY = "end_day"
@@ -59,6 +59,8 @@ class EventMerge:
     days: list[str]
     before: DataFrame
     after: DataFrame
+    # The stored and the new bursts side by side, which tell how large each partition can get.
+    unmerged: DataFrame
 
     @classmethod
     def plan(cls, warehouse: Warehouse, table: str, events: DataFrame) -> EventMerge:
@@ -73,7 +75,9 @@ class EventMerge:
             before = stored.where(F.col(END_DAY).isin(days)).drop(END_DAY)
         # Untimed events never change, so those of each delivery get a partition that is not touched again.
         partition = F.coalesce(end_day("repeated_until"), F.lit(f"untimed-{uuid.uuid4().hex}"))
-        return cls(days, before, merge_bursts(before.unionByName(arrivals)).withColumn(END_DAY, partition))
+        bursts = before.unionByName(arrivals)
+        after = merge_bursts(bursts).withColumn(END_DAY, partition)
+        return cls(days, before, after, bursts.withColumn(END_DAY, partition))
 
     def changes(self) -> DataFrame:
         """The events that the merge inserts and deletes, marked in the column ``change``."""
@@ -89,7 +93,8 @@ class EventMerge:
         return balance.unionByName(untimed).select(change, *EVENT_COLUMNS)
 
     def apply(self, warehouse: Warehouse, table: str, notes: Notes) -> None:
-        warehouse.replace_partitions(table, clustered(self.after, END_DAY), END_DAY, self.days, notes)
+        filed = clustered_by_count(self.after, END_DAY, self.unmerged)
+        warehouse.replace_partitions(table, filed, END_DAY, self.days, notes)
 
 
 def merge_events(

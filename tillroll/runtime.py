@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -47,6 +48,7 @@ SKEW_TABLE_BYTES = Setting("spark.tillroll.skewTableBytes", 32 * 1024 * 1024)
 HOT_KEYS = Setting("spark.tillroll.hotKeys", 10_000)
 SAMPLE_ONE_IN = Setting("spark.tillroll.sampleOneIn", 5_000)
 MAX_BLOCKS = Setting("spark.tillroll.maxBlocks", 200_000)
+SORT_ROWS = Setting("spark.tillroll.sortRows", 400_000)
 
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -112,6 +114,15 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return not switched_off and size <= BROADCAST_BYTES.of(spark)
 
 
+def sorting_tasks(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks keep all cores busy and sort at most ``spark.tillroll.sortRows`` of so many rows each.
+
+    None if one task could sort them all, which leaves the choice to adaptive execution.
+    """
+    tasks = math.ceil(rows / SORT_ROWS.of(spark))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed frame with its row count, its bytes as a join table and any further totals."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.runtime import shared_folder, unique_name
+from tillroll.runtime import shared_folder, small_frame, sorting_tasks, unique_name
 from tillroll.sources.folders import OwnFolder, absolute, list_files, list_folders, no_glob, rename, require
 from tillroll.sources.metastore import Metastore, partition_value
 from tillroll.sources.names import TABLE_NAME
@@ -342,6 +343,30 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def clustered_by_count(rows: DataFrame, column: str, counts_from: DataFrame) -> DataFrame:
+    """Like ``clustered``, but a writing task, which sorts all that it gets, has about ``spark.tillroll.sortRows``.
+
+    Adaptive execution only knows compressed bytes, which may stand for many times as many rows. Here the partitions
+    are counted in ``counts_from``, a cheaper frame with much the same values in ``column``. Small ones share a task,
+    and a large one is dealt to several by the task that made each row, which also spreads exact copies.
+    """
+    spark = rows.sparkSession
+    counts = dict(counts_from.groupBy(column).count().collect())
+    total = sum(counts.values())
+    tasks = sorting_tasks(spark, total)
+    if not tasks:
+        return clustered(rows, column)
+    share, placed, places = math.ceil(total / tasks), 0, []
+    for value, count in counts.items():
+        places.append((value, placed // share, math.ceil(count / share)))
+        placed += count
+    schema = StructType([rows.schema[column]]).add("_first_task", "integer").add("_tasks", "integer")
+    maker = F.spark_partition_id()
+    task = F.coalesce(F.col("_first_task") + maker % F.col("_tasks"), maker % tasks)
+    dealt = rows.join(F.broadcast(small_frame(spark, places, schema)), column, "left").withColumn("_task", task)
+    return dealt.repartitionById(tasks, "_task").select(*rows.columns)
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(TABLE_NAME, name):
         raise ValueError(f"{name!r} is not a valid name for a table or database.")
