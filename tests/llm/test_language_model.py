@@ -96,3 +96,11 @@ def test_words_of_a_large_vocabulary_share_no_counts(spark):
     scores = dict(rows_of(model.score(documents_frame(spark, rows)).select("doc_id", "score")))
     expected, _ = brute_force(training, rows, 1.0)
     assert scores == pytest.approx({doc_id: sums["score"] for doc_id, sums in expected.items()}, rel=1e-9)
+
+
+def test_a_shard_answers_for_more_documents_than_it_sends_at_once(spark):
+    model = TrigramModel.fit(documents_frame(spark, TRAINING))
+    documents = spark.range(1_200_000, numPartitions=8).selectExpr("id % 600000 AS doc_id", "'w1' AS text")
+    scored = model.score(documents).selectExpr("n_tokens", "round(score, 9) AS score")
+    expected = brute_force(TRAINING, [(0, "w1")] * 2, 1.0)[0][0]
+    assert rows_of(scored.groupBy(*scored.columns).count()) == [(4, pytest.approx(expected["score"]), 600_000)]

@@ -28,6 +28,20 @@ def test_elias_fano_reads_and_searches_like_a_sorted_array(numbers, others):
     assert coded.successor(targets).tolist() == np.searchsorted(values, targets).tolist()
 
 
+def test_a_search_among_crowded_values_takes_only_a_few_reads():
+    class Counting(EliasFano):
+        reads = 0
+
+        def _low(self, places):
+            self.reads += len(places)
+            return super()._low(places)
+
+    values, targets = np.append(3 * np.arange(5_000), 2**40), np.arange(15_000)
+    coded = Counting.of(values)
+    assert coded.successor(targets).tolist() == np.searchsorted(values, targets).tolist()
+    assert coded.reads <= 3 * len(targets)
+
+
 def test_both_codes_take_about_two_bits_more_than_the_mean_gap():
     values = np.sort(np.random.default_rng(0).integers(0, 10_000 * 2**10, 10_000))
     assert 8 * len(golomb_encode(values)) / len(values) < 12

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+_STRETCH_ROWS = 32_768
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
@@ -26,6 +28,52 @@ def begins_run(values: np.ndarray) -> np.ndarray:
     return begins
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The places of the rows that differ from the row before them."""
+    begins = begins_run(columns[0])
+    for column in columns[1:]:
+        begins |= begins_run(column)
+    return np.flatnonzero(begins)
+
+
+def stretches(count: int) -> Iterator[slice]:
+    """So many rows in pieces whose scratch arrays stay in the processor's cache and need no fresh memory."""
+    return (slice(start, min(start + _STRETCH_ROWS, count)) for start in range(0, count, _STRETCH_ROWS))
+
+
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of non-negative whole numbers, by the first column, then the second, and so on.
+
+    NumPy sorts values several times faster than places. So a row is read as one long number, and sorted by as many
+    bits at a time as fit into 64 above its place, the lowest first.
+    """
+    count, order = len(columns[0]), None
+    place_bits = count.bit_length()
+    *first_bits, width = offsets([int(column.max(initial=1)).bit_length() for column in reversed(columns)]).tolist()
+    for done in range(0, width, 64 - place_bits):
+        keys = np.arange(count, dtype=np.uint64)
+        for rows in stretches(count):
+            for column, first_bit in zip(reversed(columns), first_bits):
+                bits = column[rows if order is None else order[rows]].astype(np.uint64)
+                keys[rows] |= (bits >> max(done - first_bit, 0)) << (max(first_bit - done, 0) + place_bits)
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        moves = keys.view(np.int64)
+        if order is not None:
+            for rows in stretches(count):
+                moves[rows] = order[moves[rows]]
+        order = moves
+    return order
+
+
+def sums_by_key(keys: Sequence[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of the non-negative columns ``keys`` in ascending order, and the sum of each one's values."""
+    order = sort_order(*keys)
+    ordered = [column[order] for column in keys]
+    starts = run_starts(*ordered)
+    return [column[starts] for column in ordered], np.add.reduceat(values[order], starts)
+
+
 def sorted_set(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[begins_run(ordered)]

@@ -24,7 +24,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import begins_run, find_sorted, mix, offsets, places_by_value
+from tillroll.llm.arrays import (
+    find_sorted,
+    mix,
+    offsets,
+    places_by_value,
+    run_starts,
+    sort_order,
+    stretches,
+    sums_by_key,
+)
 from tillroll.llm.corpus import doc_id
 from tillroll.llm.ngram_trie import Trie
 from tillroll.llm.parcels import Combine, Post, gathered, opened, spread
@@ -34,9 +43,11 @@ from tillroll.llm.word_ids import WordIds
 
 _END = 0
 _BLOCK_BYTES = 8 * 1024 * 1024
+_SUMS_AT_ONCE = 500_000
 # No word may fill more than this share of a shard.
 _WORD_SHARE = 0.25
 _TRIGRAM = ("before", "word", "after")
+_WHOLE_SUMS = ("doc_id", "n_tokens", "n_known")
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score double, gain double"
 
 
@@ -72,8 +83,16 @@ class _Summary:
     def total_weight(self) -> float:
         return self.tokens + 0.5 * (self.words.distinct + 1)
 
+    def unigram(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + 0.5) / self.total_weight
+
+    def heavy_numbers(self, word: np.ndarray) -> np.ndarray:
+        """Which of the heavy words each one is, or -1. Equal neighbours are looked up once."""
+        starts = run_starts(word)
+        return np.repeat(find_sorted(self.heavy, word[starts]).astype(word.dtype), np.diff(starts, append=len(word)))
+
     def shard_of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        shards, heavy = word.astype(np.int64), find_sorted(self.heavy, word)
+        shards, heavy = word % self.shards, self.heavy_numbers(word)
         split = heavy >= 0
         parts = np.ceil(self.heavy_counts / (_WORD_SHARE * self.shard_tokens)).astype(np.int64)
         shards[split] += before[split] % parts[heavy[split]]
@@ -116,7 +135,7 @@ class TrigramModel:
         added up. A model that has seen nothing gives every text 0. No documents give no rows.
         """
         requests = self.post.send(documents.select(doc_id(), "text"), partial(_list_trigrams, self.summary))
-        answers = replace(self.post, runs=()).send(spread(requests), self._answer, _by_document)
+        answers = replace(self.post, runs=_WHOLE_SUMS).send(spread(requests), self._answer, _by_document)
         return map_batches(gathered(answers), _total_answers, _SUMS).select(
             "doc_id",
             "n_tokens",
@@ -129,44 +148,81 @@ class TrigramModel:
     def _answer(self, batches: Batches) -> Iterator[pa.Table]:
         summary: _Summary = self.summary.value
         for shard, parcels in groupby(opened(batches), itemgetter(0)):
-            tries_of = cache(self._tries)
-            yield _combined((_sum_terms(table, shard, tries_of, summary) for _, table in parcels), _by_document)
+            tries_of, sums = cache(self._tries), []
+            for _, trigrams in parcels:
+                if sum(map(len, sums)) >= _SUMS_AT_ONCE:
+                    yield pa.concat_tables(sums)
+                    sums = []
+                counts = summary.words.counts(trigrams["after"].to_numpy())
+                gains = _gains(trigrams, counts, shard, tries_of, summary)
+                for rows in stretches(len(trigrams)):
+                    sums.append(_sum_terms(trigrams["doc_id"][rows], counts[rows], gains[rows], summary))
+            yield pa.concat_tables(sums)
 
     def _tries(self, shard: int) -> dict[str, Trie]:
         stored = self.files.load(str(shard)) if shard in self.filled_shards else {}
         return {name: Trie(arrays) for name, arrays in stored.items()}
 
 
-def _sum_terms(
-    trigrams: pa.Table, shard: int, tries_of: Callable[[int], dict[str, Trie]], summary: _Summary
-) -> pa.Table:
-    """What these trigrams add to each document, addressed to the shard that totals it."""
-    before, word, after = (trigrams[name].to_numpy() for name in _TRIGRAM)
-    heavy, counts = find_sorted(summary.heavy, word), summary.words.counts(after)
-    unigram = (counts + 0.5) / summary.total_weight
-    smoothed = unigram.copy()
-    for number, rows in places_by_value(heavy):
+def _gains(
+    trigrams: pa.Table, counts: np.ndarray, shard: int, tries_of: Callable[[int], dict[str, Trie]], summary: _Summary
+) -> np.ndarray:
+    """What its context adds to the log10 probability of each trigram's last word, which was learnt ``counts`` times.
+
+    The trigrams are taken in sorted order, where those that share a bigram or a context can share its search.
+    """
+    columns, gains = [trigrams[name].to_numpy() for name in ("word", "before", "after")], np.empty(len(trigrams))
+    order = sort_order(*columns)
+    for rows in stretches(len(order)):
+        word, before, after = (column[order[rows]] for column in columns)
+        unigram = summary.unigram(counts[order[rows]])
+        smoothed = _smooth_bigrams(word, after, unigram, shard, tries_of, summary)
+        if tries := tries_of(shard):
+            smoothed = tries["trigrams"].smooth(before, word, after, smoothed)
+        gains[order[rows]] = np.log10(smoothed / unigram)
+    return gains
+
+
+def _smooth_bigrams(
+    word: np.ndarray,
+    after: np.ndarray,
+    unigram: np.ndarray,
+    shard: int,
+    tries_of: Callable[[int], dict[str, Trie]],
+    summary: _Summary,
+) -> np.ndarray:
+    """The probability of each bigram. Equal ones are looked up once."""
+    order = sort_order(word, after)
+    starts = run_starts(word[order], after[order])
+    word, after, distinct = (column[order[starts]] for column in (word, after, unigram))
+    for number, rows in places_by_value(summary.heavy_numbers(word)):
         if tries := tries_of(shard if number < 0 else summary.shards + number):
-            smoothed[rows] = tries["bigrams"].smooth(np.zeros_like(rows), word[rows], after[rows], unigram[rows])
-    if tries := tries_of(shard):
-        smoothed = tries["trigrams"].smooth(before, word, after, smoothed)
-    ids = trigrams["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    total = partial(np.bincount, ids.indices.to_numpy())
+            distinct[rows] = tries["bigrams"].smooth(np.zeros_like(rows), word[rows], after[rows], distinct[rows])
+    smoothed = np.empty_like(unigram)
+    smoothed[order] = np.repeat(distinct, np.diff(starts, append=len(order)))
+    return smoothed
+
+
+def _sum_terms(doc_ids: pa.ChunkedArray, counts: np.ndarray, gains: np.ndarray, summary: _Summary) -> pa.Table:
+    """What these tokens add to each document, addressed to the shard that totals it."""
+    ids = doc_ids.combine_chunks().dictionary_encode(null_encoding="encode")
+    total, numbers = partial(np.bincount, ids.indices.to_numpy()), ids.dictionary.fill_null(0).to_numpy()
     return pa.table(
         {
-            "shard": mix(ids.dictionary.fill_null(0).to_numpy().view(np.uint64)) % summary.shards,
+            "shard": mix(numbers.view(np.uint64)) % summary.shards,
             "doc_id": ids.dictionary,
             "n_tokens": total(),
             "n_known": total(counts > 0).astype(np.int64),
-            "base_score": total(np.log10(unigram)),
-            "gain": total(np.log10(smoothed / unigram)),
+            "base_score": total(np.log10(summary.unigram(counts))),
+            "gain": total(gains),
         }
-    )
+    ).take(np.argsort(numbers))
 
 
 def _total_answers(batches: Batches) -> Iterator[Columns]:
     for _, parcels in groupby(opened(batches), itemgetter(0)):
-        yield _combined((table for _, table in parcels), _by_document).drop_columns("shard").columns
+        sums = _collected((table for _, table in parcels), _by_document)
+        yield _by_document(sums).drop_columns("shard").columns
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
@@ -184,15 +240,14 @@ def _numbered(words: WordIds, batches: Batches) -> Iterator[Columns]:
 def _sorted_trigrams(texts: pa.Array, known: WordIds) -> tuple[list[np.ndarray], np.ndarray]:
     """The three ids of each token's trigram, sorted by the middle one, and its text's row. Two ends precede a text."""
     words = split_words(texts)
-    ids, ranks = np.unique(known.ids(np.append(words.hashes.view(np.int64), _END)), return_inverse=True)
-    end, size = ranks[-1], len(ids)
-    after = np.insert(ranks[words.codes], offsets(words.counts)[1:], end)
-    word = np.roll(after, 1)
-    before = np.where(word == end, end, np.roll(after, 2))
-    # One key sorts faster than three, as long as it fits 64 bits.
-    order = np.argsort((word * size + before) * size + after) if size < 2**21 else np.lexsort((after, before, word))
+    ids = known.ids(np.append(words.hashes.view(np.int64), _END))
+    end = ids[-1]
+    tokens = np.insert(ids[words.codes], np.append(0, offsets(words.counts)), end)
+    word, after = tokens[1:-1], tokens[2:]
+    before = np.where(word == end, end, tokens[:-2])
+    order = sort_order(word, before, after)
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts + 1)
-    return [ids[column[order]] for column in (before, word, after)], rows[order]
+    return [column[order] for column in (before, word, after)], rows[order]
 
 
 def _records(summary: _Summary, trigrams: list[np.ndarray], **more: np.ndarray | pa.Array) -> pa.Table:
@@ -203,17 +258,18 @@ def _records(summary: _Summary, trigrams: list[np.ndarray], **more: np.ndarray |
 def _count_trigrams(summary: Broadcast, batches: Batches) -> Iterator[pa.Table]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         trigrams, rows = _sorted_trigrams(block["text"], summary.value.words)
-        firsts = np.flatnonzero(np.any([begins_run(ids) for ids in trigrams], axis=0))
+        firsts = run_starts(*trigrams)
         counts = _records(summary.value, [ids[firsts] for ids in trigrams], count=np.diff(firsts, append=len(rows)))
         yield pa.concat_tables([counts, _heavy_bigrams(summary.value, counts)])
 
 
 def _heavy_bigrams(summary: _Summary, counts: pa.Table) -> pa.Table:
     """The ``counts`` of the heavy words, added up over the words before them."""
-    heavy = find_sorted(summary.heavy, counts["word"].to_numpy())
-    columns = {name: counts[name].to_numpy()[heavy >= 0] for name in counts.column_names}
-    columns |= {"shard": summary.shards + heavy[heavy >= 0], "before": np.zeros_like(columns["before"])}
-    return _by_trigram(pa.table(columns)).sort_by([("word", "ascending"), ("after", "ascending")])
+    heavy = summary.heavy_numbers(counts["word"].to_numpy())
+    rows = np.flatnonzero(heavy >= 0)
+    columns = {name: counts[name].to_numpy()[rows] for name in counts.column_names}
+    columns |= {"shard": summary.shards + heavy[rows], "before": np.zeros_like(columns["before"])}
+    return _by_trigram(pa.table(columns))
 
 
 def _list_trigrams(summary: Broadcast, batches: Batches) -> Iterator[pa.Table]:
@@ -229,26 +285,28 @@ def _summed(records: pa.Table, keys: list[str]) -> pa.Table:
 
 
 def _by_trigram(counts: pa.Table) -> pa.Table:
-    return _summed(counts, ["shard", *_TRIGRAM]).sort_by("word")
+    keys = [counts[name].to_numpy() for name in ("shard", "word", "before", "after")]
+    (shard, word, before, after), count = sums_by_key(keys, counts["count"].to_numpy())
+    return pa.table({"shard": shard, "before": before, "word": word, "after": after, "count": count})
 
 
 def _by_document(sums: pa.Table) -> pa.Table:
     return _summed(sums, ["shard", "doc_id"]).sort_by("doc_id")
 
 
-def _combined(tables: Iterable[pa.Table], combine: Combine) -> pa.Table:
-    """``combine`` of all tables. It also runs whenever what is held has doubled, so memory follows the result."""
+def _collected(tables: Iterable[pa.Table], combine: Combine) -> pa.Table:
+    """All tables in one. ``combine`` runs whenever what is held has doubled, so memory follows the distinct keys."""
     held: list[pa.Table] = []
     for table in tables:
         if held and sum(map(len, held)) >= 2 * len(held[0]):
             held = [combine(pa.concat_tables(held))]
         held.append(table)
-    return combine(pa.concat_tables(held))
+    return pa.concat_tables(held)
 
 
 def _write_tries(files: ArrayFolder, summary: Broadcast, discount: float, batches: Batches) -> Iterator[Columns]:
     for shard, parcels in groupby(opened(batches), itemgetter(0)):
-        counts = _combined((table for _, table in parcels), _by_trigram)
+        counts = _collected((table for _, table in parcels), _by_trigram)
         before, word, after, count = (counts[name].to_numpy() for name in (*_TRIGRAM, "count"))
         tries = {"bigrams": Trie.encode(np.zeros_like(before), word, after, count, discount)}
         if shard < summary.value.shards:

@@ -12,7 +12,7 @@ from typing import Any
 
 import numpy as np
 
-from tillroll.llm.arrays import begins_run, find_sorted, offsets
+from tillroll.llm.arrays import begins_run, find_sorted, offsets, run_starts, sums_by_key
 from tillroll.llm.succinct import EliasFano
 
 
@@ -39,12 +39,12 @@ class Level:
     def find(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The number of each parent's child with that symbol; -1 if it has none, or if the parent is -1."""
         children, asked = np.full(len(parents), -1), np.flatnonzero(parents >= 0)
-        is_new = begins_run(parents[asked])
-        distinct, which = parents[asked][is_new], np.cumsum(is_new) - 1
-        targets = self._entries[self._pointers[distinct]][which] + symbols[asked] + 1
+        starts = run_starts(parents[asked])
+        distinct, lengths = parents[asked[starts]], np.diff(starts, append=len(asked))
+        targets = np.repeat(self._entries[self._pointers[distinct]] + 1, lengths) + symbols[asked]
         places = self._entries.successor(targets)
-        found = places <= self._pointers[distinct + 1][which]
-        found[found] = self._entries[places[found]] == targets[found]
+        found = np.flatnonzero(places <= np.repeat(self._pointers[distinct + 1], lengths))
+        found = found[self._entries[places[found]] == targets[found]]
         children[asked[found]] = places[found] - 1
         return children
 
@@ -67,30 +67,38 @@ class Trie:
         Neither is a context that has no others.
         """
         symbols = int(max(before.max(), after.max())) + 1
-        words, node = np.unique(word, return_inverse=True)
-        contexts, context = np.unique(node * symbols + before, return_inverse=True)
-        ngrams, ngram = np.unique(context * symbols + after, return_inverse=True)
-        counts, owners = np.bincount(ngram, count), ngrams // symbols
-        kept = counts > discount
-        used, context = np.unique(owners[kept], return_inverse=True)
-        sums = {"totals": np.bincount(owners, counts)[used], "kinds": np.bincount(owners)[used], "counts": counts[kept]}
+        (word, before, after), counts = sums_by_key((word, before, after), count)
+        words, starts, kept = word[begins_run(word)], run_starts(word, before), np.flatnonzero(counts > discount)
+        kinds = np.diff(starts, append=len(counts))
+        owners = np.searchsorted(starts, kept, side="right") - 1
+        is_new = begins_run(owners)
+        used, firsts, context = owners[is_new], kept[is_new], np.cumsum(is_new) - 1
+        contexts = np.searchsorted(words, word[firsts]) * symbols + before[firsts]
+        sums = {"totals": np.add.reduceat(counts, starts)[used], "kinds": kinds[used], "counts": counts[kept]}
         return {
             "words": words,
             "discount": np.array([discount], float),
-            "contexts": Level.encode(contexts[used], len(words), symbols),
-            "followers": Level.encode(context * symbols + ngrams[kept] % symbols, len(used), symbols),
+            "contexts": Level.encode(contexts, len(words), symbols),
+            "followers": Level.encode(context * symbols + after[kept], len(used), symbols),
             **{name: EliasFano.of(offsets(values.astype(np.int64))).arrays for name, values in sums.items()},
         }
 
     def smooth(self, before: np.ndarray, word: np.ndarray, after: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram by absolute discounting, interpolated with that in a ``shorter`` context."""
-        contexts = self._contexts.find(find_sorted(self._words, word), before)
-        known = np.flatnonzero(contexts >= 0)
-        contexts, smoothed = contexts[known], shorter.copy()
-        ngrams = self._followers.find(contexts, after[known])
-        mass = self._discount * _steps(self._kinds, contexts) * shorter[known]
-        mass[ngrams >= 0] += _steps(self._counts, ngrams[ngrams >= 0]) - self._discount
-        smoothed[known] = mass / _steps(self._totals, contexts)
+        """The probability of each n-gram by absolute discounting, interpolated with that in a ``shorter`` context.
+
+        Neighbours that share a context look it up once.
+        """
+        starts = run_starts(word, before)
+        contexts = self._contexts.find(find_sorted(self._words, word[starts]), before[starts])
+        stored, lengths = contexts >= 0, np.diff(starts, append=len(word))
+        known = np.flatnonzero(np.repeat(stored, lengths))
+        contexts, lengths, smoothed = contexts[stored], lengths[stored], shorter.copy()
+        which = np.repeat(np.arange(len(contexts)), lengths)
+        ngrams = self._followers.find(contexts[which], after[known])
+        seen = np.flatnonzero(ngrams >= 0)
+        mass = self._discount * _steps(self._kinds, contexts)[which] * shorter[known]
+        mass[seen] += _steps(self._counts, ngrams[seen]) - self._discount
+        smoothed[known] = mass / _steps(self._totals, contexts)[which]
         return smoothed
 
 

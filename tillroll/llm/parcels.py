@@ -26,7 +26,7 @@ Combine = Callable[[pa.Table], pa.Table]
 
 @dataclass(frozen=True)
 class Post:
-    """Carries records to the shard in their column ``shard``. Columns in ``runs`` repeat their values in a row."""
+    """Carries records to the shard in their column ``shard``. Columns in ``runs`` change little from row to row."""
 
     shards: int
     runs: tuple[str, ...] = ()
@@ -48,17 +48,20 @@ class Post:
     def _deal(self, records: Callable[[Batches], Iterator[pa.Table]], span: int, batches: Batches) -> Iterator[Columns]:
         for table in records(batches):
             addresses = (table["shard"].to_numpy() // span).astype(np.min_scalar_type(self.shards))
-            dealt = dict(places_by_value(addresses))
-            yield list(dealt), [self._pack(table.take(places)) for places in dealt.values()]
+            # Taking rows from a table in several chunks would copy all of it for every address.
+            whole, dealt = table.combine_chunks(), dict(places_by_value(addresses))
+            yield list(dealt), [self._pack(whole.take(places)) for places in dealt.values()]
 
     def _pack(self, table: pa.Table) -> bytes:
         sink, runs = pa.BufferOutputStream(), ["shard", *self.runs]
         pq.write_table(
             table,
             sink,
-            compression="zstd",
-            use_dictionary=runs,
-            column_encoding={name: "BYTE_STREAM_SPLIT" for name in table.column_names if name not in runs},
+            compression="lz4",
+            use_dictionary=False,
+            column_encoding={
+                name: "DELTA_BINARY_PACKED" if name in runs else "BYTE_STREAM_SPLIT" for name in table.column_names
+            },
             write_statistics=False,
             store_schema=False,
         )

@@ -13,6 +13,8 @@ Arrays = Mapping[str, np.ndarray]
 
 # A field is read with one unaligned 64-bit load, of which up to seven bits belong to the field before.
 _WIDEST_FIELD = 56
+# A search skips to a stretch of values and then halves that so many times.
+_HALVINGS = 2
 
 
 def _pack_fields(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,7 +65,8 @@ def golomb_decode(code: bytes, count: int) -> np.ndarray:
 class EliasFano:
     """A non-decreasing sequence in about ``2 + log2(mean gap)`` bits a value, readable without decoding it.
 
-    The low bits stay where they are stored. The high bits, a unary code, get a select directory on first use.
+    The low bits stay where they are stored. The high bits, a unary code, get a select directory on first use. A search
+    starts from evenly spaced skip values, so it takes the same few reads however closely the values crowd together.
     """
 
     def __init__(self, arrays: Arrays) -> None:
@@ -81,33 +84,31 @@ class EliasFano:
         return self._count
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return ((self._ones[places] - places) << self._width) | self._low(places)
+        return self._high.take(places) | self._low(places)
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The place of the first value that is at least each target; the length if there is none."""
-        buckets = np.minimum(targets >> self._width, len(self._bucket_starts) - 2)
-        first, last = self._bucket_starts[buckets], self._bucket_starts[buckets + 1]
-        low = targets & ((1 << self._width) - 1)
-        unsettled = np.flatnonzero(first < last)
-        while len(unsettled):
-            middle = (first[unsettled] + last[unsettled]) >> 1
-            below = self._low(middle) < low[unsettled]
-            first[unsettled[below]] = middle[below] + 1
-            last[unsettled[~below]] = middle[~below]
-            unsettled = unsettled[first[unsettled] < last[unsettled]]
-        return first
+        places = np.searchsorted(self._skip_values, targets) << _HALVINGS
+        if not self._count:
+            return places
+        for halving in reversed(range(_HALVINGS)):
+            step = 1 << halving
+            places += step * (self[np.minimum(places + (step - 1), self._count - 1)] < targets)
+        return np.minimum(places, self._count)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         return _read_fields(self.arrays["low"], self._width, places)
 
     @cached_property
-    def _ones(self) -> np.ndarray:
-        return np.flatnonzero(np.unpackbits(self.arrays["high"]))
+    def _high(self) -> np.ndarray:
+        ones = np.flatnonzero(np.unpackbits(self.arrays["high"]).view(bool))
+        return (ones - np.arange(self._count)) << self._width
 
     @cached_property
-    def _bucket_starts(self) -> np.ndarray:
-        zeros = np.flatnonzero(np.unpackbits(~self.arrays["high"]))
-        return np.concatenate([[0], zeros - np.arange(len(zeros)), [self._count]])
+    def _skip_values(self) -> np.ndarray:
+        """The last value of each full stretch."""
+        stretch = 1 << _HALVINGS
+        return self[np.arange(stretch - 1, self._count, stretch)]
 
 
 class PerfectHash:
